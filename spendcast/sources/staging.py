@@ -1,0 +1,49 @@
+"""Replacing partitions of a Parquet folder with rows computed from that same folder.
+
+Spark's overwrite removes the old files before the new ones are in place, so a stop in between would lose rows. The new
+rows are therefore staged first, and a note lists the partitions that they replace until the copy has finished.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendcast.sources import storage
+
+
+@dataclass(frozen=True)
+class Staging:
+    """The staging area of the table at `table_path`, whose schema `ddl` ends in `partition_column`."""
+
+    spark: SparkSession
+    folder: str
+    table_path: str
+    ddl: str
+    partition_column: str
+
+    def replace(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Make `rows` the whole content of the listed partitions, and leave the others alone."""
+        storage.overwriting(rows).partitionBy(self.partition_column).parquet(f"{self.folder}/rows")
+        storage.write_note(self.spark, f"{self.folder}/pending", " ".join(partitions))
+        self.finish()
+
+    def pending(self) -> list[str]:
+        """Return the partitions whose new rows are staged but may not have reached the table."""
+        return storage.read_note(self.spark, f"{self.folder}/pending").split()
+
+    def rows(self) -> DataFrame:
+        """Return the staged rows."""
+        return self.spark.read.schema(self.ddl).parquet(f"{self.folder}/rows")
+
+    def finish(self) -> None:
+        """Copy pending partitions into the table. This can be repeated any number of times."""
+        pending = self.pending()
+        if not pending:
+            return
+        rows = self.rows()
+        storage.overwriting(rows, keep_other_partitions=True).partitionBy(self.partition_column).parquet(self.table_path)
+        for subfolder in (f"{self.partition_column}={value}" for value in pending):
+            if not storage.exists(self.spark, f"{self.folder}/rows/{subfolder}"):
+                storage.overwriting(rows.drop(self.partition_column).limit(0)).parquet(f"{self.table_path}/{subfolder}")
+        storage.write_note(self.spark, f"{self.folder}/pending", "")
