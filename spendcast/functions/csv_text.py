@@ -1,10 +1,13 @@
-"""Splitting a CSV line into fields, and the rules that a field has to meet for each column type.
+"""Checking a CSV line against column types, and reading its fields.
 
-Spark's CSV reader repairs stray quotes, trims numbers and accepts '1,250' as a decimal. A load that must refuse such
-lines, and say which line failed and why, needs the checks as expressions.
+Spark's CSV reader repairs stray quotes and accepts '1,250' as a decimal. A load that must refuse such lines, and say
+which line failed and why, needs stricter rules. They are patterns, so a good line costs a single match.
+
+Fields are separated by commas and may stand in double quotes, with inner quotes doubled. Nothing is trimmed, and an
+empty field is null.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,42 +16,61 @@ from pyspark.sql import functions as F
 MAX_TEXT_LENGTH = 60
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_TEXT_FIELD = rf'(?:"(?:[^"]|""){{0,{MAX_TEXT_LENGTH}}}+"|[^",]{{0,{MAX_TEXT_LENGTH}}}+)'
+
+_YEARLY_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_4 = r"(?:0[48]|[2468][048]|[13579][26])"
+_REAL_DATE = rf"(?!0000)\d{{4}}-(?:{_YEARLY_DAY})|(?:\d\d{_MULTIPLE_OF_4}|{_MULTIPLE_OF_4}00)-02-29"
 
 
-class FieldType(NamedTuple):
-    """A rule for non-empty fields, and the reason that is reported for a field that breaks it."""
+class FieldRule(NamedTuple):
+    """The pattern that a field must match, and the reason that is reported if it doesn't."""
 
+    pattern: str
     reason: str
-    accepts: Callable[[Column], Column]
 
 
-def split_fields(line: Column) -> Column:
-    """Split a line into its fields, still quoted; null if a quote is unbalanced or stands inside a bare field."""
-    well_quoted = _matches(line, f"{_FIELD}(?:,{_FIELD})*+")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+def _field_holding(value: str) -> str:
+    return f'(?:{value}|"(?:{value})?")?'
 
 
-def unquote(field: Column) -> Column:
-    """Return a field's text without its quotes and with doubled quotes undone; null if the text is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+# The rule for each SQL type that a loaded table may have.
+FIELD_RULES = {
+    "string": FieldRule(_TEXT_FIELD, "length"),
+    "date": FieldRule(_field_holding(_REAL_DATE), "date"),
+    "int": FieldRule(_field_holding(r"-?\d{1,9}+"), "number"),
+    "decimal(38,0)": FieldRule(_field_holding(r"-?\d{1,38}+"), "number"),
+    "double": FieldRule(_field_holding(r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"), "number"),
+}
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def fits(line: Column, types: Sequence[str]) -> Column:
+    """Return whether a line has exactly one well-quoted, fitting field for each SQL type."""
+    return _first_fields_fit(line, types, len(types))
 
 
-def _is_real_date(text: Column) -> Column:
-    return _matches(text, r"(?!0000)\d{4}-\d\d-\d\d") & text.try_cast("date").isNotNull()
+def first_fault(bad_line: Column, types: Sequence[str]) -> Column:
+    """Return 'fields' if a line's quoting or number of fields is wrong, else the reason of its first unfit field."""
+    fault = F.when(~_first_fields_fit(bad_line, types, 0), "fields")
+    for count, sql_type in enumerate(types, start=1):
+        fault = fault.when(~_first_fields_fit(bad_line, types, count), FIELD_RULES[sql_type].reason)
+    return fault
 
 
-# The rule for each SQL type that a loaded table may have.
-FIELD_TYPES = {
-    "string": FieldType("length", lambda text: F.length(text) <= MAX_TEXT_LENGTH),
-    "date": FieldType("date", _is_real_date),
-    "int": FieldType("number", lambda text: _matches(text, r"-?\d{1,9}")),
-    "decimal(38,0)": FieldType("number", lambda text: _matches(text, r"-?\d{1,38}")),
-    "double": FieldType("number", lambda text: _matches(text, r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?")),
-}
+def split_fields(line: Column) -> Column:
+    """Split a well-quoted line into its fields, which keep their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def field_value(field_sql: str, sql_type: str) -> Column:
+    """Return the typed value of a field that fits its type."""
+    inner = f"""replace(substring({field_sql}, 2, length({field_sql}) - 2), '""', '"')"""
+    text = f"""IF(startswith({field_sql}, '"'), {inner}, {field_sql})"""
+    return F.expr(f"""IF({field_sql} IN ('', '""'), NULL, CAST({text} AS {sql_type}))""")
+
+
+def _first_fields_fit(line: Column, types: Sequence[str], count: int) -> Column:
+    patterns = [FIELD_RULES[sql_type].pattern if at < count else _ANY_FIELD for at, sql_type in enumerate(types)]
+    return line.rlike(rf"\A{','.join(patterns)}\z")

@@ -58,9 +58,8 @@ def load_files(deliveries: DataFrame, feed: Feed, target: Warehouse, *, strict:
     """
     batch = target.last_complete_batch(feed.table) + 1
     earlier = load_history(feed, target)
-    with cached(csv_files.split_into_blocks(deliveries.join(earlier, DELIVERY, "left_anti"))) as blocks:
-        with cached(csv_files.check_files(blocks, feed.table.columns)) as checked:
-            target.write_batch(feed.history, _with_status(checked, earlier), batch)
+    with cached(_blocks_of_unseen(deliveries, earlier)) as blocks:
+        target.write_batch(feed.history, _verdicts(blocks, feed.table, earlier), batch)
         verdicts = target.read_batches(feed.history, batch, batch)
         if _report(verdicts, feed.history, strict):
             good = blocks.join(verdicts.where(F.col("status") == LOADED), DELIVERY, "left_semi")
@@ -97,9 +96,9 @@ def file_counts() -> list[Column]:
 
 def quarantine_bad_lines(deliveries: DataFrame, feed: Feed, target: Warehouse) -> None:
     """Replace the feed's quarantine table with every line that would fail the load, once per distinct file."""
-    with cached(csv_files.split_into_blocks(deliveries)) as blocks:
-        distinct_files = blocks.join(csv_files.first_deliveries(blocks), DELIVERY, "left_semi")
-        target.overwrite(feed.quarantine, csv_files.bad_lines(distinct_files, feed.table.columns))
+    firsts = csv_files.first_deliveries(csv_files.with_content_hash(deliveries))
+    faults = csv_files.bad_lines(csv_files.split_into_blocks(deliveries), feed.table.columns)
+    target.overwrite(feed.quarantine, faults.join(firsts, DELIVERY, "left_semi"))
 
 
 def apply_corrections(deliveries: DataFrame, target: Warehouse) -> DataFrame:
@@ -112,7 +111,7 @@ def apply_corrections(deliveries: DataFrame, target: Warehouse) -> DataFrame:
     batch = target.last_complete_batch(history) + 1
     earlier = target.read_batches(history, 1, batch - 1)
     with (
-        cached(csv_files.split_into_blocks(deliveries.join(earlier, DELIVERY, "left_anti"))) as blocks,
+        cached(_blocks_of_unseen(deliveries, earlier)) as blocks,
         cached(csv_files.check_files(blocks, columns).withColumn("status", _status_by_content())) as checked,
     ):
         winners = _last_good_deliveries(checked.unionByName(earlier)).join(checked, DELIVERY, "left_semi")
@@ -128,10 +127,17 @@ def _status_by_content() -> Column:
     return F.when(F.col("bad_lines") > 0, REJECTED).otherwise(LOADED)
 
 
-def _with_status(checked: DataFrame, earlier: DataFrame) -> DataFrame:
-    new_files = csv_files.first_deliveries(checked).join(earlier, ["file_path", "content_hash"], "left_anti")
-    marked = checked.join(new_files.select(*DELIVERY, F.lit(True).alias("is_new")), DELIVERY, "left")
-    return marked.withColumn("status", F.when(F.col("is_new"), _status_by_content()).otherwise(REPEATED))
+def _blocks_of_unseen(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
+    return csv_files.split_into_blocks(csv_files.with_content_hash(deliveries.join(earlier, DELIVERY, "left_anti")))
+
+
+def _verdicts(blocks: DataFrame, table: Table, earlier: DataFrame) -> DataFrame:
+    new_files = csv_files.first_deliveries(blocks).join(earlier, ["file_path", "content_hash"], "left_anti")
+    return (
+        csv_files.check_files(blocks, table.columns)
+        .join(new_files.select(*DELIVERY, F.lit(True).alias("is_new")), DELIVERY, "left")
+        .withColumn("status", F.when(F.col("is_new"), _status_by_content()).otherwise(REPEATED))
+    )
 
 
 def _last_good_deliveries(verdicts: DataFrame) -> DataFrame:

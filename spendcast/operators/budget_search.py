@@ -63,14 +63,13 @@ def cheapest_match(proposals: DataFrame, model: RevenueModel) -> DataFrame:
 def marginal_gains(proposals: DataFrame, model: RevenueModel) -> DataFrame:
     """Show what one more slider step earns in each channel, null at the slider's end, and name the best channel."""
     gains = {
-        f"{name}_gain": F.when(F.col(name) < SLIDER_MAX, _revenue(model, **{name: SLIDER_STEP}) - F.col("proposal_revenue"))
+        f"{name}_gain": F.when(F.col(name) < SLIDER_MAX, _revenue(model, **{name: SLIDER_STEP}) - F.col("revenue"))
         for name in BUDGET_COLUMNS
     }
     best = F.coalesce(*(F.when(F.col(f"{each.budget}_gain") == F.greatest(*gains), each.code) for each in CHANNELS))
-    return (
-        proposals.withColumn("proposal_revenue", _revenue(model))
-        .withColumns(gains)
-        .select("proposal_id", "proposal_revenue", *gains, best.alias("best_channel"))
+    grid = _scored_grid(proposals.sparkSession, model).withColumns(gains)
+    return proposals.join(F.broadcast(grid), list(BUDGET_COLUMNS)).select(
+        "proposal_id", F.col("revenue").alias("proposal_revenue"), *gains, best.alias("best_channel")
     )
 
 

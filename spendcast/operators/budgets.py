@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.channels import CHANNEL_CODES, CHANNELS
+from spendcast.channels import BUDGET_COLUMNS, CHANNEL_CODES, CHANNELS
 from spendcast.functions.numeric import is_finite
 from spendcast.functions.periods import month_name, month_number
 from spendcast.functions.units import booked_roi, budget_of
@@ -72,16 +72,17 @@ def baseline_roi(budgets: DataFrame, last_month: str = LAST_MONTH) -> DataFrame:
 
 def timeline(budgets: DataFrame, forecasts: DataFrame, planned_month: str = PLANNED_MONTH) -> DataFrame:
     """Return the chart's rows in calendar order: past budgets, and each forecast proposal as the planned month."""
-    past = unpivot_budgets(past_budgets(budgets, planned_month)).withColumn("source_split", F.spark_partition_id())
-    planned = unpivot_budgets(forecasts.withColumn("month", F.lit(planned_month)), "proposal_id")
-    rows = with_channel_labels(past.unionByName(planned, allowMissingColumns=True))
-    # A sort never parts equal keys, so sorting by the month alone would leave each month to a single task.
-    order = (F.asc_nulls_last("month_number"), "proposal_id", "source_split", "channel")
-    return (
-        rows.withColumn("month_number", month_number(F.col("month")))
-        .orderBy(*order)
-        .select("proposal_id", "month", "month_number", "channel", "budget", "roi")
+    past = past_budgets(budgets, planned_month).withColumn("source_split", F.spark_partition_id())
+    planned = forecasts.select("proposal_id", *BUDGET_COLUMNS, "roi", F.lit(planned_month).alias("month"))
+    # A sort never parts equal keys, so sorting by the month alone would leave each month to a single task. Sorting
+    # before the unpivot, which keeps the order, shuffles a quarter of the rows.
+    in_order = (
+        past.unionByName(planned, allowMissingColumns=True)
+        .withColumn("month_number", month_number(F.col("month")))
+        .orderBy(F.asc_nulls_last("month_number"), "proposal_id", "source_split")
     )
+    long = with_channel_labels(unpivot_budgets(in_order, "proposal_id", "month_number"))
+    return long.select("proposal_id", "month", "month_number", "channel", "budget", "roi")
 
 
 def history_from_actuals(spend_and_revenue: DataFrame, months: int = 6) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checking and parsing delivered CSV files, given as one row per file with its text in `csv_text`.
 
-A file's first line is a header and empty lines mean nothing. Fields bind to columns by position.
+Lines end in LF or CRLF. A file's first line is a header and empty lines mean nothing. Fields bind by position to the
+`columns`, which map names to SQL types.
 """
 
 from collections.abc import Mapping
@@ -8,21 +9,31 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.csv_text import FIELD_TYPES, split_fields, unquote
+from spendcast.functions.csv_text import field_value, first_fault, fits, split_fields
 
 DELIVERY = ["file_path", "delivery_id"]
-LINES_PER_BLOCK = 5_000
+LINES_PER_BLOCK = 20_000
+
+
+def with_content_hash(deliveries: DataFrame) -> DataFrame:
+    """Add `content_hash`. Deliveries are one file if their path and this hash are equal."""
+    return deliveries.withColumn("content_hash", F.sha2("csv_text", 256))
+
+
+def first_deliveries(hashed: DataFrame) -> DataFrame:
+    """Return the lowest `delivery_id` of each file."""
+    return hashed.groupBy("file_path", "content_hash").agg(F.min("delivery_id").alias("delivery_id"))
 
 
 def split_into_blocks(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Cut each file into blocks of lines and spread those over the cluster, so that no task parses a huge file alone.
 
-    `csv_text` gives way to `content_hash`, `lines_before` and `block`. An empty file keeps one row with a null block.
+    `csv_text` gives way to `block` and `lines_before`. Every file gives at least one block.
     """
-    block_pattern = rf"(?:[^\n]*+\n|[^\n]++){{1,{lines_per_block}}}+"
+    cut = F.regexp_extract_all("csv_text", F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{lines_per_block}}}+"), 0)
+    blocks = F.when(F.octet_length("csv_text") > lines_per_block, cut).otherwise(F.array("csv_text"))
     return (
-        deliveries.withColumn("content_hash", F.sha2("csv_text", 256))
-        .select("*", F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(block_pattern), 0)).alias("at", "block"))
+        deliveries.select("*", F.posexplode_outer(blocks).alias("at", "block"))
         .withColumn("lines_before", F.col("at") * lines_per_block)
         .drop("csv_text", "at")
         .repartition(*DELIVERY, "lines_before")
@@ -30,49 +41,32 @@ def split_into_blocks(deliveries: DataFrame, lines_per_block: int = LINES_PER_BL
 
 
 def check_files(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Return one row per delivery, with its numbers of `data_lines` and `bad_lines`."""
+    """Put the blocks of each delivery together again, as its numbers of `data_lines` and `bad_lines`."""
+    is_bad = ~fits(F.col("raw_line"), list(columns.values()))
     return (
-        _checked_lines(blocks, columns)
-        .groupBy(*DELIVERY, "arrived_at", "content_hash")
-        .agg(F.count("raw_line").alias("data_lines"), F.count("reason").alias("bad_lines"))
+        _lines(blocks)
+        .groupBy(*blocks.drop("block", "lines_before").columns)
+        .agg(F.count("raw_line").alias("data_lines"), F.count_if(is_bad).alias("bad_lines"))
     )
 
 
 def bad_lines(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Return each line that doesn't fit the columns, with the `reason` of its first fault from the left."""
-    # A filter on the reason would be pushed below the split, and split the line again for every field that it checks.
-    faults = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")
-    return _checked_lines(blocks, columns).select("delivery_id", "line_no", "file_path", faults, "raw_line")
+    """Return each line that doesn't fit the columns, with its `line_no` from 1 and the `reason`."""
+    line, types = F.col("raw_line"), list(columns.values())
+    return _lines(blocks).where(~fits(line, types)).withColumn("reason", first_fault(line, types))
 
 
 def typed_rows(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Return one typed row per data line, with the delivery that it came from. The files must have no bad line."""
-    lines = _lines(blocks).where(F.col("raw_line").isNotNull())
-    values = (F.col(name).cast(sql_type) for name, sql_type in columns.items())
-    return _with_fields(lines, columns).select(*DELIVERY, *values)
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Return the lowest `delivery_id` of each file. Deliveries are one file if path and content are equal."""
-    return deliveries.groupBy("file_path", "content_hash").agg(F.min("delivery_id").alias("delivery_id"))
+    lines = _lines(blocks).where("raw_line IS NOT NULL").select(*DELIVERY, split_fields(F.col("raw_line")).alias("parts"))
+    fields = lines.selectExpr(*DELIVERY, *(f"parts[{at}] AS {name}" for at, name in enumerate(columns)))
+    return fields.withColumns({name: field_value(name, sql_type) for name, sql_type in columns.items()})
 
 
 def _lines(blocks: DataFrame) -> DataFrame:
     """One row per line. Headers and empty lines have a null `raw_line`, which keeps files without data visible."""
-    lines = blocks.select("*", F.posexplode_outer(F.split("block", "\r?\n")).alias("at", "line"))
-    line_no = F.col("lines_before") + F.col("at") + 1
-    raw_line = F.when((line_no > 1) & (F.col("line") != ""), F.col("line"))
-    return lines.withColumns({"line_no": line_no, "raw_line": raw_line}).drop("block", "lines_before", "at", "line")
-
-
-def _with_fields(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    texts = {name: unquote(F.get("fields", at)) for at, name in enumerate(columns)}
-    return lines.withColumn("fields", split_fields(F.col("raw_line"))).withColumns(texts)
-
-
-def _checked_lines(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    reason = F.when(F.col("raw_line").isNull(), None).when(~F.array_size("fields").eqNullSafe(len(columns)), "fields")
-    for name, sql_type in columns.items():
-        rule = FIELD_TYPES[sql_type]
-        reason = reason.when(F.col(name).isNotNull() & ~rule.accepts(F.col(name)), rule.reason)
-    return _with_fields(_lines(blocks), columns).withColumn("reason", reason)
+    return blocks.select("*", F.posexplode(F.split("block", "\r?\n")).alias("at", "line")).selectExpr(
+        "* EXCEPT (block, lines_before, at, line)",
+        "lines_before + at + 1 AS line_no",
+        "IF(line_no > 1 AND line != '', line, NULL) AS raw_line",
+    )

@@ -3,17 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendcast.functions import sketches
 from spendcast.functions.periods import PERIOD, period_of
 from spendcast.operators.campaigns import MEASURES, modeled_spend
-
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# A quantile is off by at most one row in 10,000. A distinct count has a standard error of about 0.8%.
-_QUANTILE_ACCURACY = 10_000
-_SKETCH_SIZE_BITS = 14
+from spendcast.sources.tables import AMOUNT
 
 
 def preview(rows: DataFrame, order: list[str], count: int = 20) -> DataFrame:
@@ -38,46 +34,44 @@ def control_totals(spend_with_period: DataFrame) -> DataFrame:
     )
 
 
-def approx_quantiles(value: str) -> list[Column]:
-    """Aggregate: estimates of `QUANTILES`, all read from one mergeable sketch."""
-    sketch = F.percentile_approx(value, list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return [sketch[at].alias(name) for at, name in enumerate(QUANTILES)]
-
-
 def cost_quantiles(spend: DataFrame) -> DataFrame:
-    """Estimate the spread of daily cost per year and channel. The count and both extremes are exact."""
-    return (
+    """Estimate the spread of daily cost per year and channel, to 15 digits. The count and both extremes are exact."""
+    cost = F.col("total_cost")
+    shares = (
         modeled_spend(spend, "total_cost")
-        .groupBy(F.year("date").alias("year"), "channel")
+        .groupBy(F.year("date").alias("year"), "channel", sketches.merge_share())
         .agg(
             F.count("*").alias("row_count"),
-            F.min("total_cost").alias("min_cost"),
-            *approx_quantiles("total_cost"),
-            F.max("total_cost").alias("max_cost"),
+            F.min(cost).alias("min_cost"),
+            F.max(cost).alias("max_cost"),
+            sketches.quantile_sketch(cost).alias("sketch"),
         )
     )
+    low, high = F.min("min_cost"), F.max("max_cost")
+    quantiles = (
+        F.when(estimate <= low, low).when(estimate >= high, high).otherwise(estimate.cast(AMOUNT)).alias(name)
+        for name, estimate in sketches.merged_quantiles("sketch").items()
+    )
+    return shares.groupBy("year", "channel").agg(
+        F.sum("row_count").alias("row_count"), low.alias("min_cost"), *quantiles, high.alias("max_cost")
+    )
 
 
 def active_campaigns(spend: DataFrame) -> DataFrame:
     """Estimate the number of campaigns per channel for each month ('yyyy-MM'), each year ('yyyy') and 'all'.
 
-    The spend is sketched once per month, and the longer periods are unions of those sketches.
+    The spend is sketched per month only, and the longer periods are unions of those sketches.
     """
-    # Hashing first makes the empty name count; the sketch would skip it.
-    sketch = F.hll_sketch_agg(F.xxhash64("campaign"), _SKETCH_SIZE_BITS)
     months = (
         modeled_spend(spend, "campaign")
-        .groupBy("channel", *period_of("date"))
-        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+        .groupBy("channel", *period_of("date"), sketches.merge_share())
+        .agg(F.count("*").alias("row_count"), sketches.distinct_sketch("campaign").alias("sketch"))
     )
     periods = F.array(F.format_string("%04d-%02d", *PERIOD), F.format_string("%04d", "year"), F.lit("all"))
     return (
         months.withColumn("period_name", F.explode(periods))
         .groupBy("channel", "period_name")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("campaign_count"),
-        )
+        .agg(F.sum("row_count").alias("row_count"), sketches.merged_distinct_count("sketch").alias("campaign_count"))
     )
 
 

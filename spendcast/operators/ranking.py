@@ -1,37 +1,37 @@
 """Numbering the rows of a whole table without sending them through one task.
 
-The rows are cut into ordered ranges. Each range numbers its own rows, starting after the rows of all earlier ranges.
-Only one count per range is ever collected.
+The rows are cut into ordered partitions. Each numbers its own rows, starting after the rows of all earlier ones, so only
+one count per partition is ever collected.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.session import checkpointed
 
+# monotonically_increasing_id counts a partition's rows in this many low bits, and holds the partition number above.
+_PLACE_BITS = 33
+
 
 def with_sort_position(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add `sort_position`, which numbers all rows from 1 in the given order."""
-    # Spark picks range bounds from a random sample, so counting and numbering must read one frozen copy.
-    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("sort_range", F.spark_partition_id()))
-    ranked, _ = rank_across_ranges(ranged, "sort_range", *order)
-    return ranked.withColumn("sort_position", F.col("rank") + 1).drop("rank")
-
-
-def rank_across_ranges(rows: DataFrame, range_column: str, *order: Column | str) -> tuple[DataFrame, int]:
-    """Replace the range column by `rank`, from 0 by range and then by `order`. Also return the number of rows.
-
-    The range column must be repeatable, never null, and take a fixed number of values however large the table is.
-    """
-    counts = rows.groupBy(range_column).count().toArrow().sort_by(range_column)
-    sizes = counts["count"].to_numpy()
-    starts = pa.table({range_column: counts[range_column], "range_start": np.cumsum(sizes) - sizes})
-    numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(range_column).orderBy(*order)))
-    ranked = (
-        numbered.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), range_column)
-        .withColumn("rank", F.col("range_start") + F.col("rank") - 1)
-        .drop(range_column, "range_start")
-    )
-    return ranked, int(sizes.sum())
+    """Sort the rows and add `sort_position`, which numbers them from 1."""
+    # A sort picks its partition bounds from a random sample, so counting and numbering must read one frozen copy.
+    frozen = checkpointed(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
+    sizes = count_parts(frozen, F.shiftright("place", _PLACE_BITS))
+    return frozen.withColumn("sort_position", rank_of_place("place", sizes) + 1).drop("place")
+
+
+def count_parts(rows: DataFrame, part: Column) -> list[int]:
+    """Count the rows for each value of `part`, a partition number, from 0 to the highest that occurs."""
+    counts = dict(rows.groupBy(part).count().collect())
+    return [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]
+
+
+def rank_of_place(place: str, partition_sizes: Sequence[int]) -> Column:
+    """Close the gaps in a column of `monotonically_increasing_id` values, giving ranks from 0."""
+    starts = ", ".join(f"{start}L" for start in accumulate(partition_sizes, initial=0))
+    partition = f"int(shiftright({place}, {_PLACE_BITS}))"
+    return F.expr(f"get(array({starts}), {partition}) + ({place} & {2**_PLACE_BITS - 1})")

@@ -4,10 +4,13 @@
 cluster and in every engine, and a task that is run again sees the same split. Keys must be unique and never null.
 """
 
+import math
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.ranking import rank_across_ranges
+from spendcast.operators.ranking import count_parts, rank_of_place
 from spendcast.session import shuffle_partitions
 
 TRAIN = "train"
@@ -18,7 +21,7 @@ TEST_PERCENT = 20
 WEIGHTED_SEED = 0
 EXACT_SEED = 42
 
-_RANGES_PER_PARTITION = 32
+_LEAST_ROWS_PER_TASK = 2_000
 
 
 def split_weighted(
@@ -37,16 +40,16 @@ def split_weighted_into_folds(
     seed: int = WEIGHTED_SEED,
 ) -> DataFrame:
     """Split like `split_weighted`, and deal the training rows into equal folds in digest order."""
-    is_test = F.col("split_name") == TEST
-    ranked, _ = _rank_by_digest(split_weighted(rows, key, test_percent, seed), key, seed, comes_last=is_test)
-    return ranked.withColumn("fold", F.when(~is_test, F.col("rank") % folds).cast("int")).drop("rank")
+    trains = F.col("split_name") == TRAIN
+    ranked, _ = _rank_by_digest(split_weighted(rows, key, test_percent, seed), key, seed, among=trains)
+    return ranked.withColumn("fold", (F.col("rank") % folds).cast("int")).drop("rank")
 
 
 def split_exact(
     rows: DataFrame, key: str = "row_id", folds: int = FOLDS, test_percent: int = TEST_PERCENT, seed: int = EXACT_SEED
 ) -> DataFrame:
     """Add `split_name` and `fold`: hold out exactly `test_percent` of the rows, rounded up, and deal out the rest."""
-    ranked, row_count = _rank_by_digest(rows, key, seed, comes_last=F.lit(False))
+    ranked, row_count = _rank_by_digest(rows, key, seed, among=F.lit(True))
     training_rank = F.col("rank") - (row_count * test_percent + 99) // 100
     return ranked.withColumns(
         {
@@ -64,10 +67,22 @@ def _leading_bits(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
-def _rank_by_digest(rows: DataFrame, key: str, seed: int, comes_last: Column) -> tuple[DataFrame, int]:
-    """Digests are uniform, so equal slices of their value range are equally full and need no sampling."""
-    slices = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    digest_range = F.shiftright(_leading_bits(F.col("digest")) * slices, 32) + F.when(comes_last, slices).otherwise(0)
-    ranged = rows.withColumn("digest", _digest(key, seed)).withColumn("digest_range", F.coalesce(digest_range, F.lit(0)))
-    ranked, row_count = rank_across_ranges(ranged, "digest_range", "digest", key)
-    return ranked.drop("digest"), row_count
+def _rank_by_digest(rows: DataFrame, key: str, seed: int, among: Column) -> tuple[DataFrame, int]:
+    """Add `rank`, from 0 in digest order for the rows where `among` holds and else null. Also count those rows.
+
+    Digests are uniform, so equal slices of their value range are equally full. Unlike a sort, that needs neither a
+    sample nor a frozen copy, and the counts come from a scan that reads no more than it takes to find the keys.
+    """
+    slices = shuffle_partitions(rows.sparkSession)
+    digest_slice = F.shiftright(_leading_bits(_digest(key, seed)) * slices, 32)
+    sizes = count_parts(rows.where(among), digest_slice)
+    slices_per_task = math.ceil(slices * _LEAST_ROWS_PER_TASK / max(sum(sizes), 1))
+    task_sizes = [sum(neighbors) for neighbors in batched(sizes, slices_per_task)]
+    placed = (
+        rows.withColumns({"digest": F.when(among, F.unhex(_digest(key, seed))), "slice": digest_slice})
+        .repartitionById(math.ceil(slices / slices_per_task), (F.col("slice") / slices_per_task).cast("int"))
+        .sortWithinPartitions(F.asc_nulls_last("digest"), key)
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    rank = F.when(F.col("digest").isNotNull(), rank_of_place("place", task_sizes))
+    return placed.withColumn("rank", rank).drop("digest", "slice", "place"), sum(sizes)

@@ -68,7 +68,7 @@ def roi_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def months_in_calendar_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the saved budgets per month name in calendar order, which leaves misspelled months at the end."""
     counts = _saved(spark, data_dir).groupBy("month").agg(F.count("*").alias("budget_count"))
-    return budgets.number_in_calendar_order(counts).orderBy("sort_position")
+    return budgets.number_in_calendar_order(counts)
 
 
 def last_month_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

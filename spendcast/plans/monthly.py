@@ -53,7 +53,7 @@ def spend_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_per_month_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and sort the monthly spend by period, undated spend first."""
-    return with_sort_position(spend_per_month(spark, data_dir), *PERIOD).orderBy("sort_position")
+    return with_sort_position(spend_per_month(spark, data_dir), *PERIOD)
 
 
 def spend_under_budget_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,18 @@ label of the input may be null.
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby, islice
+from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.sketches import merge_share
 from spendcast.regression.basis import LABEL, Basis
 from spendcast.regression.summary import Summary
 
 _GROUPS_IN_MEMORY = 4_096
-_MERGING_TASKS = 32
 
 
 def summarize_partitions(rows: DataFrame, keys: Sequence[str], basis: Basis, weight: str | None = None) -> DataFrame:
@@ -45,9 +45,9 @@ def summarize_partitions(rows: DataFrame, keys: Sequence[str], basis: Basis, wei
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], basis: Basis, weight: str | None = None) -> DataFrame:
-    """Reduce the rows to at most 32 summaries per key, so that no task merges those of all input partitions."""
+    """Reduce the rows to at most 64 summaries per key, so that no task merges those of all input partitions."""
     partials = summarize_partitions(rows, keys, basis, weight)
-    return merge_within_partitions(partials.repartition(*keys, F.spark_partition_id() % _MERGING_TASKS), keys, basis)
+    return merge_within_partitions(partials.repartition(*keys, merge_share()), keys, basis)
 
 
 def merge_within_partitions(summaries: DataFrame, keys: Sequence[str], basis: Basis) -> DataFrame:
@@ -78,9 +78,7 @@ def merge_sorted(frames: Iterable[pd.DataFrame], basis: Basis) -> Iterator[tuple
 
 def in_frames(records: Iterable[tuple]) -> Iterator[pd.DataFrame]:
     """Inside a task, pack output records into frames of bounded size. Values keep their Python types."""
-    records = iter(records)
-    while chunk := list(islice(records, _GROUPS_IN_MEMORY)):
-        yield pd.DataFrame(chunk, dtype=object)
+    return (pd.DataFrame(chunk, dtype=object) for chunk in batched(records, _GROUPS_IN_MEMORY))
 
 
 def _packed(groups: Iterable[tuple[tuple, Summary]]) -> Iterator[pd.DataFrame]:

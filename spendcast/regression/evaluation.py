@@ -1,22 +1,24 @@
 """Scoring stored models on labeled rows. Nothing is refitted, and the `rows` arguments take complete rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.channels import SPEND_COLUMNS
+from spendcast.functions import sketches
 from spendcast.functions.numeric import varies
-from spendcast.operators.profiling import approx_quantiles
 from spendcast.regression.aggregation import in_frames
 from spendcast.regression.basis import LABEL, Basis
 from spendcast.regression.model import RevenueModel
 from spendcast.regression.training import Gate, summarize_split
+from spendcast.session import literal_frame
 
-_MODELS_PER_SCAN = 32
+_MODELS_PER_SCAN = 64
 
 
 def score_groups(rows: DataFrame, model: RevenueModel, keys: Sequence[str]) -> DataFrame:
@@ -67,29 +69,44 @@ def gate_versions(split_rows: DataFrame, versions: DataFrame, gate: Gate = Gate(
 
 def error_quantiles(rows: DataFrame, models: Iterable[tuple[int, RevenueModel]]) -> DataFrame:
     """Estimate the quantiles of the absolute error of each (version id, model). The mean and maximum are exact."""
-    models = iter(models)
-    scans = [_error_quantiles(rows, list(islice(models, _MODELS_PER_SCAN)))]
-    while more := list(islice(models, _MODELS_PER_SCAN)):
-        scans.append(_error_quantiles(rows, more))
+    scans = (_error_quantiles(rows, dict(some)) for some in batched(models, _MODELS_PER_SCAN))
     return reduce(DataFrame.unionByName, scans)
 
 
-def _error_quantiles(rows: DataFrame, models: Sequence[tuple[int, RevenueModel]]) -> DataFrame:
-    ids = F.lit([version_id for version_id, _ in models]).cast("array<bigint>")
-    all_errors = F.array(*(F.abs(_error(model)) for _, model in models)).cast("array<double>")
-    errors = rows.select(F.posexplode(all_errors).alias("at", "error")).select(F.get(ids, "at").alias("version_id"), "error")
-    # One row without an error per version keeps it in the result when there are no labeled rows.
-    versions = rows.sparkSession.range(1).select(F.explode(ids).alias("version_id"))
-    return (
-        errors.unionByName(versions, allowMissingColumns=True)
+def _error_quantiles(rows: DataFrame, models: Mapping[int, RevenueModel]) -> DataFrame:
+    """One scan with an error column per model. As expressions, that many models outgrow what the JVM compiles."""
+    basis = Basis(SPEND_COLUMNS, tuple(sorted({term for model in models.values() for term in model.basis.powers})))
+    coefficients = np.column_stack([model.coefficients(basis) for model in models.values()])
+
+    def absolute_errors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            predictions = coefficients[0] + basis.expand(frame[list(SPEND_COLUMNS)].to_numpy(float)) @ coefficients[1:]
+            yield pd.DataFrame(np.abs(predictions - frame[[LABEL]].to_numpy()))
+
+    names = [f"error_{at}" for at in range(len(models))]
+    errors = rows.select(*SPEND_COLUMNS, LABEL).mapInPandas(absolute_errors, ", ".join(f"{name} double" for name in names))
+    per_model = (
+        F.struct(
+            F.lit(version_id).cast("bigint").alias("version_id"),
+            F.sum(name).alias("summed"),
+            F.max(name).alias("largest"),
+            sketches.quantile_sketch(F.col(name)).alias("sketch"),
+        )
+        for version_id, name in zip(models, names, strict=True)
+    )
+    shares = errors.groupBy(sketches.merge_share()).agg(F.count("*").alias("rows"), F.array(*per_model).alias("models"))
+    reports = (
+        shares.select("rows", F.inline("models"))
         .groupBy("version_id")
         .agg(
-            F.count("error").alias("row_count"),
-            F.avg("error").alias("mean_error"),
-            *approx_quantiles("error"),
-            F.max("error").alias("max_error"),
+            F.sum("rows").alias("row_count"),
+            (F.sum("summed") / F.sum("rows")).alias("mean_error"),
+            *(estimate.alias(name) for name, estimate in sketches.merged_quantiles("sketch").items()),
+            F.max("largest").alias("max_error"),
         )
     )
+    versions = literal_frame(rows.sparkSession, zip(models), "version_id bigint")
+    return versions.join(reports, "version_id", "left").fillna({"row_count": 0})
 
 
 def _error(model: RevenueModel) -> Column:

@@ -25,10 +25,12 @@ def with_interval(budgets: DataFrame, fitted_rows: Summary, z: float = Z_95) ->
 
     model = fitted_rows.fit()
     deviation = fitted_rows.error_norm(model) / math.sqrt(spare_rows)
-    terms = {f"term_{at}": F.expr(sql) for at, sql in enumerate(model.standardized_sql(budget_spends()))}
+    # Terms that can't be null halve the generated code, which keeps it small enough for the JVM to compile.
+    standardized = enumerate(model.standardized_sql(budget_spends()))
+    terms = {f"term_{at}": F.expr(f"coalesce({sql}, double('NaN'))") for at, sql in standardized}
     # With X = QR, the leverage x'inverse(X'X)x is the squared norm of x times the triangular inverse of R.
     inverse = np.linalg.inv(fitted_rows.regressors(model)[:-1])
     entries = (weighted_sum_sql(column[: at + 1], ["1", *terms][: at + 1]) for at, column in enumerate(inverse.T))
     margin = z * deviation * F.sqrt(1 + F.expr(" + ".join(f"power({entry}, 2)" for entry in entries)))
-    forecast = {"predicted_revenue": model.predict(budget_spends()), "margin": margin}
+    forecast = {"predicted_revenue": model.predict(budget_spends()), "margin": F.nanvl(margin, F.lit(None))}
     return budgets.withColumns(terms).withColumns(forecast).drop(*terms)

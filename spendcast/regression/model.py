@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,12 @@ class RevenueModel:
         fields = [*(f"{name}_power" for name in self.basis.features), "mean", "scale", "weight"]
         return [dict(zip(fields, (*powers, *rest), strict=True)) for powers, *rest in self._beside(self.basis.powers)]
 
+    def coefficients(self, basis: Basis) -> np.ndarray:
+        """Return the constant and the factor of each unscaled term of a basis that includes the model's terms."""
+        slopes = np.divide(self.weights, self.scales)
+        places = [basis.powers.index(term) for term in self.basis.powers]
+        return np.r_[self.intercept - slopes @ self.means, np.bincount(places, slopes, len(basis.powers))]
+
     def standardized_sql(self, inputs: Mapping[str, str] | None = None) -> list[str]:
         """Return SQL for each centered and scaled term. See `Basis.sql` for `inputs`."""
         terms = self._beside(self.basis.sql(inputs))
@@ -49,9 +56,10 @@ class RevenueModel:
     def sql(self, inputs: Mapping[str, str] | None = None) -> str:
         """Return SQL for the signed prediction, which is null if any feature is, even one that no term uses."""
         inputs = inputs or {name: f"`{name}`" for name in self.basis.features}
-        known = " AND ".join(f"({inputs[name]}) IS NOT NULL" for name in self.basis.features)
         prediction = weighted_sum_sql((self.intercept, *self.weights), ("1", *self.standardized_sql(inputs)))
-        return f"IF({known}, {prediction}, NULL)"
+        unused = [name for name in self.basis.features if self.basis.without(name) == self.basis]
+        missing = " OR ".join(f"({inputs[name]}) IS NULL" for name in unused)
+        return f"IF({missing}, NULL, {prediction})" if unused else prediction
 
     def predict(self, inputs: Mapping[str, str] | None = None) -> Column:
         """Return the signed prediction as a column."""

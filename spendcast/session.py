@@ -12,10 +12,16 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression takes longer than most small jobs run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session in UTC. Without `master`, the cluster's own configuration decides where it runs."""
-    builder = SparkSession.builder.appName("spendcast").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("spendcast").config(map=_DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

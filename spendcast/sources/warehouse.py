@@ -184,7 +184,9 @@ def _partitioned(table: Table) -> Table:
 
 
 def _bucket(table: Table, count: int) -> Column:
-    return F.concat(F.pmod(F.xxhash64(*table.key), F.lit(count)).cast("string"), F.lit(f"of{count}"))
+    # Equal numbers of different types have different hashes.
+    key = ", ".join(f"CAST({name} AS {table.columns[name]})" for name in table.key)
+    return F.expr(f"pmod(xxhash64({key}), {count}) || 'of{count}'")
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
