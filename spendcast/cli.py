@@ -5,6 +5,7 @@ import importlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -145,7 +146,7 @@ class Commands:
         return self.source.read_stream(CAMPAIGN_SPEND), self.source.read_stream(MONTHLY_REVENUE)
 
     def _deliveries(self) -> DataFrame:
-        return read_deliveries(self.source.spark, self.options.folder)
+        return read_deliveries(self.source.spark, self.options.folder, self.options.modified_after)
 
     def _feed(self) -> loading.Feed:
         return FEEDS[self.options.feed]
@@ -171,7 +172,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = create_session()
-    options.run(Commands(options, Warehouse(spark, options.source or options.warehouse), Warehouse(spark, options.warehouse)))
+    target = Warehouse(spark, options.warehouse)
+    options.run(Commands(options, Warehouse(spark, options.source) if options.source else target, target))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,8 +190,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(Commands.setup, _setup_options)
-    command(Commands.load, _folder_options).add_argument("--strict", action="store_true", help="fail on any bad line")
-    command(Commands.check, _folder_options)
+    load = command(Commands.load, _folder_options, _age_options)
+    load.add_argument("--strict", action="store_true", help="load nothing if any line is bad")
+    command(Commands.check, _folder_options, _age_options)
     command(Commands.refresh)
     for method in (Commands.retrain, Commands.train, Commands.publish, Commands.forecast_from_actuals):
         command(method, _training_options)
@@ -218,6 +221,10 @@ def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("folder")
 
 
+def _age_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--modified-after", type=datetime.fromisoformat, help="don't open files older than this time")
+
+
 def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", default=MODEL_NAME, help="name to store the model under")
     parser.add_argument("--folds", type=int, default=FOLDS)
@@ -229,7 +236,7 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _model_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--model", default=MODEL_NAME, help="a model of the warehouse or, if it has none, of the source")
+    parser.add_argument("--model", default=MODEL_NAME, help="from the warehouse or, if it has none, the source")
     parser.add_argument("--version", help="by default the latest")
 
 

@@ -132,7 +132,8 @@ def _blocks_of_unseen(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _verdicts(blocks: DataFrame, table: Table, earlier: DataFrame) -> DataFrame:
-    new_files = csv_files.first_deliveries(blocks).join(earlier, ["file_path", "content_hash"], "left_anti")
+    known_files = earlier.where(F.col("status") != REPEATED)
+    new_files = csv_files.first_deliveries(blocks).join(known_files, ["file_path", "content_hash"], "left_anti")
     return (
         csv_files.check_files(blocks, table.columns)
         .join(new_files.select(*DELIVERY, F.lit(True).alias("is_new")), DELIVERY, "left")

@@ -9,8 +9,14 @@ from spendcast.functions.periods import PERIOD, period_of
 from spendcast.jobs.loading import SPEND_FEED, load_files
 from spendcast.operators import monthly
 from spendcast.session import cached
-from spendcast.sources import storage
-from spendcast.sources.tables import CAMPAIGN_SPEND, FEATURES, SPEND_AND_REVENUE_PER_MONTH, SPEND_PER_MONTH, Table
+from spendcast.sources.tables import (
+    CAMPAIGN_SPEND,
+    FEATURES,
+    SPEND_AND_REVENUE_PER_MONTH,
+    SPEND_EXPORT,
+    SPEND_PER_MONTH,
+    Table,
+)
 from spendcast.sources.warehouse import Warehouse
 
 # The training table with the key by which its months are split.
@@ -49,7 +55,7 @@ def rebuild_features(spend: DataFrame, revenue: DataFrame, target: Warehouse, *,
 
 
 def start_incremental_spend(spend: DataFrame, target: Warehouse) -> None:
-    """Build `spend_per_month` for later merges. `spend` must include whatever has been loaded into the target so far."""
+    """Build `spend_per_month` for later merges. `spend` must include all loads into the target so far."""
     notes = {"merge_action": F.lit("kept"), "last_load": F.lit(target.last_complete_batch(CAMPAIGN_SPEND))}
     target.overwrite(MERGED_SPEND, monthly.spend_per_month(spend).withColumns(notes))
 
@@ -72,9 +78,6 @@ def merge_spend_files(deliveries: DataFrame, target: Warehouse) -> None:
         target.upsert(MERGED_SPEND, changed)
 
 
-def export_spend(spend: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder's content with the spend as Parquet, one subfolder per year and month, and read it back."""
-    # Rebalancing gives a small month one file and splits a large month over several tasks.
-    dated = spend.select("*", *period_of("date"))
-    storage.overwriting(dated.hint("rebalance", *PERIOD)).partitionBy(*PERIOD).parquet(folder)
-    return spend.sparkSession.read.schema(dated.schema).parquet(folder)
+def export_spend(spend: DataFrame, target: Warehouse) -> None:
+    """Rebuild `spend_by_month`: all spend as Parquet, in one subfolder per year and month."""
+    target.overwrite(SPEND_EXPORT, spend.select("*", *period_of("date")))

@@ -64,11 +64,15 @@ class TrainingReport(NamedTuple):
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The report as one row."""
-        return literal_frame(spark, [self], ", ".join(f"{name} {TRAINING_REPORTS.columns[name]}" for name in self._fields))
+        ddl = ", ".join(f"{name} {TRAINING_REPORTS.columns[name]}" for name in self._fields)
+        return literal_frame(spark, [self], ddl)
 
 
 def train_and_gate(
-    features: DataFrame, store: ModelStore, settings: TrainingSettings = TrainingSettings(), version: str = RETRAINED_VERSION
+    features: DataFrame,
+    store: ModelStore,
+    settings: TrainingSettings = TrainingSettings(),
+    version: str = RETRAINED_VERSION,
 ) -> TrainingReport:
     """Hold out exactly a fifth of the rows by `row_id`, cross-validate, refit, and store the model if it passes.
 
@@ -129,7 +133,7 @@ def train_robust(
     """Fit all complete rows under the Huber loss and publish the model. Raises if the fit doesn't converge."""
     fit = fit_huber(complete_rows(features), Basis.of_degree(degree), threshold)
     if fit.model:
-        store.publish(fit.model, name, metrics={"huber_loss": fit.robust_loss}, comment=f"Huber threshold {threshold:g}")
+        store.publish(fit.model, name, metrics={"huber_loss": fit.robust_loss, "huber_threshold": threshold})
     return fit
 
 

@@ -1,4 +1,4 @@
-"""Spend per campaign. Every report aggregates before it shuffles, so an always-on campaign costs no more than others."""
+"""Spend per campaign. Every report aggregates before it shuffles, so no campaign can crowd a task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -58,7 +58,7 @@ def bad_lines(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def typed_rows(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Return one typed row per data line, with the delivery that it came from. The files must have no bad line."""
-    lines = _lines(blocks).where("raw_line IS NOT NULL").select(*DELIVERY, split_fields(F.col("raw_line")).alias("parts"))
+    lines = _lines(blocks).where("raw_line IS NOT NULL").withColumn("parts", split_fields(F.col("raw_line")))
     fields = lines.selectExpr(*DELIVERY, *(f"parts[{at}] AS {name}" for at, name in enumerate(columns)))
     return fields.withColumns({name: field_value(name, sql_type) for name, sql_type in columns.items()})
 

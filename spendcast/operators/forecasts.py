@@ -13,9 +13,9 @@ from spendcast.regression.model import RevenueModel
 
 def budget_grid(spark: SparkSession) -> DataFrame:
     """List all 194,481 slider settings, by reading each row number's digits as slider positions."""
-    positions = len(SLIDER_VALUES)
-    digits = (f"id DIV {positions**at} % {positions} * {SLIDER_STEP} AS {name}" for at, name in enumerate(BUDGET_COLUMNS))
-    return spark.range(positions ** len(BUDGET_COLUMNS)).selectExpr(*digits)
+    base = len(SLIDER_VALUES)
+    digits = (f"id DIV {base**at} % {base} * {SLIDER_STEP} AS {name}" for at, name in enumerate(BUDGET_COLUMNS))
+    return spark.range(base ** len(BUDGET_COLUMNS)).selectExpr(*digits)
 
 
 def predicted_revenue(model: RevenueModel, **changes: int) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions import sketches
@@ -13,15 +13,19 @@ from spendcast.sources.tables import AMOUNT
 
 
 def preview(rows: DataFrame, order: list[str], count: int = 20) -> DataFrame:
-    """Return the first rows by `order`, nulls last, with a `sort_position`. Order by all columns to make it repeatable."""
-    ascending = [F.asc_nulls_last(name) for name in order]
-    first = rows.orderBy(*ascending).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(*ascending)).alias("sort_position"), "*")
+    """Return the first rows by `order`, nulls last, with a `sort_position`. Rows that tie come in any order."""
+    # Every task keeps its own first rows, and the winners end up in order in one partition.
+    first = rows.orderBy(*map(F.asc_nulls_last, order)).limit(count)
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("sort_position"), "*")
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows, nulls and exact distinct values of every column, in one scan per table."""
-    return reduce(DataFrame.unionByName, (_profile(name, rows) for name, rows in tables.items()))
+    """Count the rows, nulls and exact distinct values of every column.
+
+    Each column has its own scan. On Parquet that reads no more than one scan of all, and the shuffled keys stay narrow.
+    """
+    profiles = (_profile(table_name, rows, column) for table_name, rows in tables.items() for column in rows.columns)
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def control_totals(spend_with_period: DataFrame) -> DataFrame:
@@ -75,15 +79,12 @@ def active_campaigns(spend: DataFrame) -> DataFrame:
     )
 
 
-def _profile(table_name: str, rows: DataFrame) -> DataFrame:
-    columns = (
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name in rows.columns
+def _profile(table_name: str, rows: DataFrame, column: str) -> DataFrame:
+    values = rows.groupBy(F.col(column).alias("value")).count()
+    return values.agg(
+        F.lit(table_name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.expr("coalesce(sum(count), 0) AS row_count"),
+        F.expr("coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS null_count"),
+        F.count("value").alias("distinct_count"),
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -1,7 +1,7 @@
 """Numbering the rows of a whole table without sending them through one task.
 
-The rows are cut into ordered partitions. Each numbers its own rows, starting after the rows of all earlier ones, so only
-one count per partition is ever collected.
+The rows are cut into ordered partitions. Each numbers its own rows, starting after the rows of all earlier ones, so
+only one count per partition is ever collected.
 """
 
 from collections.abc import Sequence

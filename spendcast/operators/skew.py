@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.session import checkpointed
@@ -21,6 +21,11 @@ def crowded_keys(rows: DataFrame, key: str, more_than: int = CROWDED_ROWS) -> li
     return [row[key] for row in sizes.orderBy(F.desc("count")).limit(_MOST_CROWDED_KEYS).collect()]
 
 
+def last_known(column: str, order: Sequence[str]) -> Column:
+    """Aggregate: a column's last non-null value by `order`. Unlike a window, it shrinks a key before the shuffle."""
+    return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
+
+
 def forward_fill(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], crowded: Sequence = ()
 ) -> DataFrame:
@@ -52,9 +57,7 @@ def _fill_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], co
 
 
 def _inherited_values(segmented: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    last_values = segmented.groupBy(key, "segment").agg(
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in columns)
-    )
+    last_values = segmented.groupBy(key, "segment").agg(*(last_known(name, order) for name in columns))
     earlier = Window.partitionBy(key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     values = (F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns)
     return last_values.select(key, "segment", F.struct(*values).alias("inherited"))

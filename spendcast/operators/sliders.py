@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendcast.channels import BUDGET_COLUMNS, CHANNEL_CODES, CHANNELS
 from spendcast.functions.sliders import label_to_code, on_slider
-from spendcast.operators.skew import CROWDED_ROWS, crowded_keys, forward_fill
+from spendcast.operators.skew import CROWDED_ROWS, crowded_keys, forward_fill, last_known
 
 _MOVE_ORDER = ("moved_at", "move_id")
 
@@ -19,7 +19,7 @@ def counted_moves(moves: DataFrame) -> DataFrame:
 
 
 def current_sliders(moves: DataFrame) -> DataFrame:
-    """Return where each planner last left each slider. Copies and late moves do no harm, so this also suits a stream."""
+    """Return where each planner last left each slider. Copies and late moves do no harm, so it suits a stream."""
     return counted_moves(moves).groupBy("planner_id").agg(*_last_values())
 
 
@@ -36,4 +36,4 @@ def budgets_after_each_move(moves: DataFrame, crowded_rows: int = CROWDED_ROWS)
 
 
 def _last_values() -> list[Column]:
-    return [F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*_MOVE_ORDER))).alias(name) for name in BUDGET_COLUMNS]
+    return [last_known(name, _MOVE_ORDER) for name in BUDGET_COLUMNS]

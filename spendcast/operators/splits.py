@@ -21,7 +21,7 @@ TEST_PERCENT = 20
 WEIGHTED_SEED = 0
 EXACT_SEED = 42
 
-_LEAST_ROWS_PER_TASK = 2_000
+_LEAST_ROWS_PER_TASK = 25_000
 
 
 def split_weighted(

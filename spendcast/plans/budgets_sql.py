@@ -15,8 +15,10 @@ BUDGET_ALLOCATIONS = f"SELECT month, channel, budget FROM ({BUDGET_HISTORY})"
 MONTH_AND_ROI_PAIRS = f"SELECT DISTINCT month, roi FROM ({BUDGET_HISTORY})"
 LAST_MONTH_BUDGETS = f"SELECT * FROM ({BUDGET_HISTORY}) WHERE month = 'June'"
 LAST_MONTH_ALLOCATION = f"SELECT * FROM ({LABELED_BUDGET_HISTORY}) WHERE month = 'June'"
-LAST_MONTH_ROI = "SELECT max(roi) AS baseline_roi FROM budget_allocations_and_roi WHERE month = 'June' AND isfinite(roi)"
 
+LAST_MONTH_ROI = """
+    SELECT max(roi) AS baseline_roi FROM budget_allocations_and_roi WHERE month = 'June' AND isfinite(roi)
+"""
 BUDGETS_UNDER_FEATURE_NAMES = """
     SELECT * RENAME (searchengine AS search_engine, socialmedia AS social_media) FROM budget_allocations_and_roi
 """

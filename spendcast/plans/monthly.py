@@ -58,7 +58,8 @@ def spend_per_month_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_under_budget_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly spend the column names that planners know from the budget table."""
-    return spend_per_month(spark, data_dir).select(*PERIOD, *(F.col(each.spend).alias(each.budget) for each in CHANNELS))
+    spends = (F.col(channel.spend).alias(channel.budget) for channel in CHANNELS)
+    return spend_per_month(spark, data_dir).select(*PERIOD, *spends)
 
 
 def revenue_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,12 @@ SPEND_WITH_PERIOD = f"SELECT *, {YEAR_AND_MONTH} FROM campaign_spend"
 SPEND_PER_CHANNEL = f"SELECT {YEAR_AND_MONTH}, channel, sum(total_cost) AS total_cost FROM campaign_spend GROUP BY ALL"
 SPEND_PER_MONTH = f"SELECT {YEAR_AND_MONTH}, {CHANNEL_SUMS} FROM campaign_spend GROUP BY ALL"
 SPEND_PER_MONTH_IN_ORDER = f"SELECT *, {_BY_PERIOD} FROM ({SPEND_PER_MONTH})"
-REVENUE_PER_MONTH = f"SELECT year, month, sum(revenue) AS revenue, {_BY_PERIOD} FROM monthly_revenue GROUP BY year, month"
 SPEND_AND_REVENUE_PER_MONTH = _spend_and_revenue("campaign_spend", "monthly_revenue")
 SPEND_AND_REVENUE_AFTER_LOADS = _spend_and_revenue(_OLD_AND_NEW_SPEND, _OLD_AND_NEW_REVENUE)
 
+REVENUE_PER_MONTH = f"""
+    SELECT year, month, sum(revenue) AS revenue, {_BY_PERIOD} FROM monthly_revenue GROUP BY year, month
+"""
 FIRST_CHANNEL_TOTALS = f"""
     SELECT row_number() OVER (ORDER BY year, month, channel)::INT AS sort_position, * FROM ({SPEND_PER_CHANNEL})
     QUALIFY sort_position <= 10

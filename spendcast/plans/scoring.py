@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from spendcast.channels import SPEND_COLUMNS
 from spendcast.functions.units import SPEND_PER_BUDGET_UNIT, displayed_revenue
+from spendcast.jobs.training import save_market_models
 from spendcast.operators.features import complete_rows
 from spendcast.operators.splits import split_weighted
 from spendcast.regression import evaluation
+from spendcast.regression.markets import predict_by_market
 from spendcast.sources.catalog import run_sql
 from spendcast.sources.model_store import ModelStore
-from spendcast.sources.tables import BUDGETS, MONTHLY_SCORES, SPEND_OUTCOMES
+from spendcast.sources.tables import BUDGETS, MARKET_MODELS, MONTHLY_SCORES, SPEND_OUTCOMES
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.models import watch_model_error
 from spendcast.streaming.runner import ONCE
@@ -40,8 +42,17 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the latest model's signed prediction to every labeled row; it is null where a spend is missing."""
     source = Warehouse(spark, data_dir)
     stored = ModelStore(source).load()
-    rows = source.read(SPEND_OUTCOMES).select("row_id", *SPEND_COLUMNS, F.lit(stored.version_name).alias("version_name"))
-    return stored.model.transform(rows)
+    rows = source.read(SPEND_OUTCOMES).select("row_id", *SPEND_COLUMNS)
+    return stored.model.transform(rows.withColumn("version_name", F.lit(stored.version_name)))
+
+
+def market_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the market models, then score every row with its market's model or else the latest general one."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "markets")
+    rows = source.read(SPEND_OUTCOMES)
+    save_market_models(rows, target)
+    predicted = predict_by_market(rows, target.read(MARKET_MODELS), ModelStore(source).load().model)
+    return predicted.select("row_id", "market_id", "model_used", "predicted_revenue")
 
 
 def displayed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

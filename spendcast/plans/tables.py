@@ -12,9 +12,8 @@ from spendcast.jobs.setup import starting_budgets
 from spendcast.operators import profiling
 from spendcast.operators.budgets import past_budgets
 from spendcast.operators.campaigns import MEASURES
-from spendcast.session import new_working_folder
 from spendcast.sources.catalog import register_tables, run_sql
-from spendcast.sources.tables import BASE_TABLES, BUDGETS, CAMPAIGN_SPEND, MONTHLY_REVENUE
+from spendcast.sources.tables import BASE_TABLES, BUDGETS, CAMPAIGN_SPEND, MONTHLY_REVENUE, SPEND_EXPORT
 from spendcast.sources.warehouse import Warehouse
 
 SCRATCH_DATABASE = "spendcast_scratch"
@@ -41,7 +40,8 @@ def revenue_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 20 earliest spend rows, the same on every run."""
-    return profiling.preview(Warehouse(spark, data_dir).read(CAMPAIGN_SPEND), ["date", "campaign", "channel", *MEASURES])
+    spend = Warehouse(spark, data_dir).read(CAMPAIGN_SPEND)
+    return profiling.preview(spend, ["date", "campaign", "channel", *MEASURES])
 
 
 def base_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,9 @@ def base_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the spend by year and month, and return control totals of the folder as read back."""
-    exported = export_spend(Warehouse(spark, data_dir).read(CAMPAIGN_SPEND), new_working_folder(spark, "export"))
-    return profiling.control_totals(exported)
+    target = Warehouse.scratch(spark, "export")
+    export_spend(Warehouse(spark, data_dir).read(CAMPAIGN_SPEND), target)
+    return profiling.control_totals(target.read(SPEND_EXPORT))
 
 
 def revenue_postings(spark: SparkSession, data_dir: str) -> DataFrame:

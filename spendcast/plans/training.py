@@ -59,7 +59,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Center and scale the terms of all labeled rows by what the training rows alone show."""
     names = Basis.of_degree().names
     terms = features.with_polynomial_terms(splits.split_weighted(_labeled(spark, data_dir)))
-    return features.standardize(terms, names, F.col("split_name") == splits.TRAIN).select("row_id", "split_name", *names)
+    scaled = features.standardize(terms, names, learn_from=F.col("split_name") == splits.TRAIN)
+    return scaled.select("row_id", "split_name", *names)
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much test R² is lost when the model is refitted without each channel."""
-    full, reduced = training.fits_without_each_feature(splits.split_weighted(_labeled(spark, data_dir)), Basis.of_degree())
+    split_rows = splits.split_weighted(_labeled(spark, data_dir))
+    full, reduced = training.fits_without_each_feature(split_rows, Basis.of_degree())
     rows = ((channel, full.r2_test, fit.r2_test) for channel, fit in reduced.items())
     scores = literal_frame(spark, rows, "channel string, r2_full double, r2_without double")
     return scores.withColumn("r2_drop", F.col("r2_full") - F.col("r2_without"))

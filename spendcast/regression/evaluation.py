@@ -22,7 +22,7 @@ _MODELS_PER_SCAN = 64
 
 
 def score_groups(rows: DataFrame, model: RevenueModel, keys: Sequence[str]) -> DataFrame:
-    """Return `row_count`, `rmse` and `r2` per group, with a null R² where the label is constant. Suits a stream too."""
+    """Return `row_count`, `rmse` and `r2` per group of a table or stream. A constant label gives a null R²."""
     squared_error = F.avg(F.pow(_error(model), 2))
     return rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
@@ -84,7 +84,8 @@ def _error_quantiles(rows: DataFrame, models: Mapping[int, RevenueModel]) -> Dat
             yield pd.DataFrame(np.abs(predictions - frame[[LABEL]].to_numpy()))
 
     names = [f"error_{at}" for at in range(len(models))]
-    errors = rows.select(*SPEND_COLUMNS, LABEL).mapInPandas(absolute_errors, ", ".join(f"{name} double" for name in names))
+    ddl = ", ".join(f"{name} double" for name in names)
+    errors = rows.select(*SPEND_COLUMNS, LABEL).mapInPandas(absolute_errors, ddl)
     per_model = (
         F.struct(
             F.lit(version_id).cast("bigint").alias("version_id"),

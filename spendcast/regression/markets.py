@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.operators.skew import CROWDED_ROWS, crowded_keys
 from spendcast.regression.aggregation import in_frames, merge_sorted, summarize_partitions
 from spendcast.regression.basis import Basis
+from spendcast.regression.model import RevenueModel, predict_from_columns
 from spendcast.regression.training import R2_THRESHOLD
 from spendcast.session import shuffle_partitions
 from spendcast.sources.tables import MARKET_MODELS
@@ -28,8 +29,7 @@ def fit_markets(
     Large markets are salted over all tasks. Each task reduces its share to a summary, so the task that solves a market
     never sees that market's rows.
     """
-    is_crowded = F.col("market_id").isin(crowded_keys(rows, "market_id", crowded_rows))
-    salt = F.when(is_crowded, F.pmod(F.xxhash64("row_id"), F.lit(4 * shuffle_partitions(rows.sparkSession))))
+    salt, _ = _salts(rows, crowded_rows)
     gathered = rows.repartition("market_id", salt).sortWithinPartitions("market_id")
     summaries = summarize_partitions(gathered, ["market_id"], basis)
 
@@ -46,3 +46,34 @@ def fit_markets(
 
     by_market = summaries.repartition("market_id").sortWithinPartitions("market_id")
     return by_market.mapInPandas(lambda frames: in_frames(fit(frames)), MARKET_MODELS.ddl)
+
+
+def predict_by_market(
+    rows: DataFrame, market_models: DataFrame, general: RevenueModel, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Add `predicted_revenue` from the row's own market model, or the general model if none was saved: `model_used`.
+
+    The model table grows with the markets, so it is joined and not broadcast. A large market's model is copied to each
+    salt of its rows.
+    """
+    salt, all_salts = _salts(rows, crowded_rows)
+    saved = market_models.where("model_saved")
+    copies = saved.select("market_id", F.explode(all_salts).alias("salt"), "intercept", "terms")
+    has_own = F.col("intercept").isNotNull()
+    return (
+        rows.withColumn("salt", salt)
+        .join(copies, ["market_id", "salt"], "left")
+        .select(
+            *rows.columns,
+            F.when(has_own, "market").otherwise("general").alias("model_used"),
+            F.when(has_own, predict_from_columns()).otherwise(general.predict()).alias("predicted_revenue"),
+        )
+    )
+
+
+def _salts(rows: DataFrame, crowded_rows: int) -> tuple[Column, Column]:
+    """Return a row's salt, and the array of all salts of its market. Only large markets and null have more than one."""
+    market = F.col("market_id")
+    is_crowded = market.isNull() | market.isin(crowded_keys(rows, "market_id", crowded_rows))
+    count = F.when(is_crowded, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    return F.pmod(F.hash("row_id"), count), F.sequence(F.lit(0), count - 1)

@@ -18,14 +18,10 @@ def feature_assembler(features: Sequence[str] = SPEND_COLUMNS) -> VectorAssemble
 
 def revenue_estimator(features: Sequence[str] = SPEND_COLUMNS, degree: int = DEGREE) -> Pipeline:
     """Return assembly, expansion, scaling and least squares as one estimator."""
-    return Pipeline(
-        stages=[
-            feature_assembler(features),
-            PolynomialExpansion(degree=degree, inputCol="features", outputCol="terms"),
-            StandardScaler(withMean=True, withStd=True, inputCol="terms", outputCol="scaled_terms"),
-            LinearRegression(featuresCol="scaled_terms", labelCol=LABEL, predictionCol="predicted_revenue", solver="normal"),
-        ]
-    )
+    expansion = PolynomialExpansion(degree=degree, inputCol="features", outputCol="terms")
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="terms", outputCol="scaled")
+    fit = LinearRegression(featuresCol="scaled", labelCol=LABEL, predictionCol="predicted_revenue", solver="normal")
+    return Pipeline(stages=[feature_assembler(features), expansion, scaler, fit])
 
 
 def to_revenue_model(fitted: PipelineModel) -> RevenueModel:

@@ -45,7 +45,7 @@ class RevenueModel:
     def coefficients(self, basis: Basis) -> np.ndarray:
         """Return the constant and the factor of each unscaled term of a basis that includes the model's terms."""
         slopes = np.divide(self.weights, self.scales)
-        places = [basis.powers.index(term) for term in self.basis.powers]
+        places = np.array([basis.powers.index(term) for term in self.basis.powers], int)
         return np.r_[self.intercept - slopes @ self.means, np.bincount(places, slopes, len(basis.powers))]
 
     def standardized_sql(self, inputs: Mapping[str, str] | None = None) -> list[str]:
@@ -86,6 +86,13 @@ class RevenueModel:
         return zip(per_term, self.means, self.scales, self.weights, strict=True)
 
 
+def predict_from_columns() -> Column:
+    """Return the prediction for rows that carry their own model, in the `intercept` and `terms` of a model table."""
+    product = " * ".join(f"power({name}, term.{name}_power)" for name in SPEND_COLUMNS)
+    part = f"term.weight * ({product} - term.mean) / term.scale"
+    return F.expr(f"aggregate(terms, intercept, (so_far, term) -> so_far + {part})")
+
+
 def weighted_sum_sql(weights: Iterable[float], values: Iterable[str]) -> str:
     """Return SQL for the sum of each weight times a SQL product or quotient."""
     return " + ".join(f"{_double(weight)} * {value}" for weight, value in zip(weights, values, strict=True))

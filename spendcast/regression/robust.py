@@ -47,7 +47,11 @@ class _Trial(NamedTuple):
 
 
 def fit_huber(
-    rows: DataFrame, basis: Basis, threshold: float = HUBER_THRESHOLD, tolerance: float = 1e-7, max_iterations: int = 200
+    rows: DataFrame,
+    basis: Basis,
+    threshold: float = HUBER_THRESHOLD,
+    tolerance: float = 1e-7,
+    max_iterations: int = 200,
 ) -> RobustFit:
     """Minimize the mean Huber loss over complete rows by damped Newton steps, one scan of the cached rows each.
 
@@ -62,7 +66,8 @@ def fit_huber(
         for iteration in range(max_iterations + 1):
             model, distance = _step(best, damping)
             if distance <= tolerance * threshold:
-                return RobustFit(best.model, everything.count, min(best.loss, least_squares.loss), least_squares.loss, iteration)
+                best = min(best, least_squares, key=lambda tried: tried.loss)
+                return RobustFit(best.model, everything.count, best.loss, least_squares.loss, iteration)
             trial = _try_model(narrow, model, threshold)
             if damping == 1 or trial.loss <= best.loss * (1 + _LOSS_NOISE):
                 best, damping = trial, max(damping / 10, _LEAST_DAMPING)

@@ -66,10 +66,10 @@ class Summary:
         """Fit least squares on standardized terms. Where terms depend on each other, take the smallest weights."""
         if not self.count:
             raise ValueError("There are no complete rows to fit a model on")
-        means = self.factor[0, 1:] / self.factor[0, 0]
+        *means, mean_label = (self.factor[0, 1:] / self.factor[0, 0]).tolist()
         terms, scales = self._standardized_terms()
         weights = np.linalg.lstsq(terms, self.factor[1:, -1], rcond=_DEPENDENT_BELOW)[0]
-        return RevenueModel(self.basis, float(means[-1]), *(tuple(part.tolist()) for part in (means[:-1], scales, weights)))
+        return RevenueModel(self.basis, mean_label, tuple(means), tuple(scales.tolist()), tuple(weights.tolist()))
 
     def has_unique_fit(self) -> bool:
         """Whether the intercept and all terms are linearly independent over the rows."""
@@ -78,7 +78,7 @@ class Summary:
         return bool(sizes[-1] > _DEPENDENT_BELOW * sizes[0])
 
     def regressors(self, model: RevenueModel) -> np.ndarray:
-        """The factor of the columns (1, a model's standardized terms). Those terms must be among the summarized ones."""
+        """The factor of the columns (1, a model's standardized terms). Those terms must have been summarized."""
         ones = self.factor[:, 0]
         terms = self.factor[:, [1 + self.basis.powers.index(term) for term in model.basis.powers]]
         return np.column_stack([ones, (terms - np.outer(ones, model.means)) / model.scales])

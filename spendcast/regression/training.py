@@ -107,8 +107,11 @@ def grid_search(
 def fits_without_each_feature(split_rows: DataFrame, basis: Basis) -> tuple[Fit, dict[str, Fit]]:
     """Return the full fit, and for each feature a refit without any term that involves it."""
     sides = summarize_split(split_rows, basis)
-    reduced = {name: fit_and_score(*(side.restricted_to(basis.without(name)) for side in sides)) for name in basis.features}
-    return fit_and_score(*sides), reduced
+
+    def refit(terms: Basis) -> Fit:
+        return fit_and_score(*(side.restricted_to(terms) for side in sides))
+
+    return refit(basis), {name: refit(basis.without(name)) for name in basis.features}
 
 
 def _summarize_folds(folded_rows: DataFrame, basis: Basis, folds: int) -> list[Summary]:

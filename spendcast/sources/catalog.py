@@ -22,6 +22,8 @@ def register_tables(warehouse: Warehouse, tables: Iterable[Table], database: str
     )
     for table in tables:
         name = f"{database}.{table.name}"
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} isn't an external table, so replacing it would delete its data")
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({table.ddl}) USING parquet"

@@ -22,8 +22,8 @@ def read_deliveries(spark: SparkSession, folder: str, modified_after: datetime |
     present = files.select(
         _relative_path(spark, folder), F.col("_metadata.file_modification_time").alias("modificationTime"), "content"
     )
-    everything = present.unionByName(_empty_files(present, folder))
-    return _as_deliveries(everything.where(F.col("modificationTime") > modified_after) if modified_after else everything)
+    found = present.unionByName(_empty_files(present, folder))
+    return _as_deliveries(found.where(F.col("modificationTime") > modified_after) if modified_after else found)
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:

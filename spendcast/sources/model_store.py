@@ -45,20 +45,22 @@ class ModelStore:
         """Return all stored versions with their parameters."""
         return self.warehouse.read(STORED_MODELS, missing_ok=True)
 
-    def with_scores(self) -> DataFrame:
-        """Return all stored versions with the `r2_train` and `r2_test` that were logged, where those can be read."""
-        scores = parse_object(F.col("metrics"), "R2_train double, R2_test double")
-        return self.versions().withColumns({"r2_train": scores["R2_train"], "r2_test": scores["R2_test"]})
-
     def listing(self) -> DataFrame:
-        """List the versions with their logged scores; `is_latest` marks the one that a call by name uses."""
-        names = self.versions().groupBy("model_name")
-        newest = names.agg(F.count("*").alias("version_count"), F.max("version_id").alias("latest_id"))
-        return (
-            self.with_scores()
-            .join(newest, "model_name")
-            .withColumn("is_latest", F.col("version_id") == F.col("latest_id"))
-            .select("version_id", "model_name", "version_name", "remark", "r2_train", "r2_test", "version_count", "is_latest")
+        """List the versions with those logged scores that can be read. A call by name uses the one that `is_latest`."""
+        versions = self.versions()
+        scores = parse_object(F.col("metrics"), "R2_train double, R2_test double")
+        per_name = versions.groupBy("model_name").agg(
+            F.count("*").alias("version_count"), F.max("version_id").alias("latest_id")
+        )
+        return versions.join(per_name, "model_name").select(
+            "version_id",
+            "model_name",
+            "version_name",
+            "remark",
+            scores["R2_train"].alias("r2_train"),
+            scores["R2_test"].alias("r2_test"),
+            "version_count",
+            (F.col("version_id") == F.col("latest_id")).alias("is_latest"),
         )
 
     def load(self, name: str = MODEL_NAME, version: str | None = None) -> StoredModel:
@@ -101,7 +103,8 @@ class ModelStore:
             raise VersionExistsError(f"Model {name!r} already has a version {version!r}")
         version = version or f"v{(last_number or 0) + 1}"
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        row = ((last_id or 0) + 1, name, version, now, comment, json.dumps(dict(metrics or {})), model.intercept, model.to_terms())
+        logged = ((last_id or 0) + 1, name, version, now, comment, json.dumps(dict(metrics or {})))
+        row = (*logged, model.intercept, model.to_terms())
         self.warehouse.upsert(STORED_MODELS, literal_frame(self.warehouse.spark, [row], STORED_MODELS.ddl))
         return version
 
@@ -115,4 +118,5 @@ def _newest(versions: DataFrame) -> StoredModel | None:
 
 
 def _stored_model(row: Row) -> StoredModel:
-    return StoredModel(row.version_id, row.model_name, row.version_name, RevenueModel.from_terms(row.intercept, row.terms))
+    model = RevenueModel.from_terms(row.intercept, row.terms)
+    return StoredModel(row.version_id, row.model_name, row.version_name, model)

@@ -42,7 +42,8 @@ class Staging:
         if not pending:
             return
         rows = self.rows()
-        storage.overwriting(rows, keep_other_partitions=True).partitionBy(self.partition_column).parquet(self.table_path)
+        writer = storage.overwriting(rows, keep_other_partitions=True)
+        writer.partitionBy(self.partition_column).parquet(self.table_path)
         for subfolder in (f"{self.partition_column}={value}" for value in pending):
             if not storage.exists(self.spark, f"{self.folder}/rows/{subfolder}"):
                 storage.overwriting(rows.drop(self.partition_column).limit(0)).parquet(f"{self.table_path}/{subfolder}")

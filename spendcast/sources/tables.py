@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from spendcast.channels import BUDGET_COLUMNS, SPEND_COLUMNS
+from spendcast.functions.periods import PERIOD
 
 
 @dataclass(frozen=True)
@@ -13,7 +14,7 @@ class Table:
     """A table's fixed schema and the way it changes.
 
     A `batched` table grows by numbered batches. A table with a `key` is changed by upserts. Any other table is only
-    ever replaced as a whole.
+    ever replaced as a whole, and may be laid out in `subfolders` by some of its columns.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     comment: str
     batched: bool = False
     key: tuple[str, ...] = ()
+    subfolders: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -34,7 +36,8 @@ class Table:
 
 AMOUNT = "decimal(38,0)"
 
-_PERIOD = {"year": "int", "month": "int"}
+_PERIOD = dict.fromkeys(PERIOD, "int")
+_SPEND = dict.fromkeys(SPEND_COLUMNS, "bigint")
 _MONTHLY_SPEND = dict.fromkeys(SPEND_COLUMNS, AMOUNT)
 _BUDGET = dict.fromkeys(BUDGET_COLUMNS, "bigint")
 _DELIVERY = {"delivery_id": "bigint", "file_path": "string", "arrived_at": "timestamp_ntz"}
@@ -76,7 +79,7 @@ SPEND_FILES = Table("spend_files", {**_DELIVERY, "csv_text": "string"}, "Deliver
 REVENUE_FILES = Table("revenue_files", SPEND_FILES.columns, "Delivered CSV files of revenue")
 SPEND_OUTCOMES = Table(
     "spend_outcomes",
-    {"row_id": "bigint", "market_id": "bigint", **_PERIOD, **dict.fromkeys(SPEND_COLUMNS, "bigint"), "revenue": "double"},
+    {"row_id": "bigint", "market_id": "bigint", **_PERIOD, **_SPEND, "revenue": "double"},
     "Labeled rows for training: one outlet's spend and revenue in one month",
 )
 BUDGET_PROPOSALS = Table(
@@ -114,6 +117,9 @@ SPEND_CORRECTIONS = Table(
 
 # Monthly tables
 
+SPEND_EXPORT = Table(
+    "spend_by_month", {**CAMPAIGN_SPEND.columns, **_PERIOD}, "Daily spend, laid out by month", subfolders=PERIOD
+)
 SPEND_PER_MONTH = Table("spend_per_month", {**_PERIOD, **_MONTHLY_SPEND}, "Monthly spend, one column per channel")
 SPEND_AND_REVENUE_PER_MONTH = Table(
     "spend_and_revenue_per_month", {**SPEND_PER_MONTH.columns, "revenue": "double"}, "Monthly spend beside revenue"
@@ -138,7 +144,14 @@ STORED_MODELS = Table(
 )
 MARKET_MODELS = Table(
     "market_models",
-    {"market_id": "bigint", "row_count": "bigint", "r2": "double", "rmse": "double", "model_saved": "boolean", **_MODEL},
+    {
+        "market_id": "bigint",
+        "row_count": "bigint",
+        "r2": "double",
+        "rmse": "double",
+        "model_saved": "boolean",
+        **_MODEL,
+    },
     "Each market's scores, and the parameters of the models that were accepted",
 )
 TRAINING_REPORTS = Table(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.session import new_working_folder, shuffle_partitions
@@ -82,12 +82,15 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table with rows that don't come from it. Columns are matched by name."""
+        if storage.is_file(self.spark, self.path(table)):
+            raise ValueError(f"{self.path(table)} is an input file, not a table written here; use another warehouse")
         rows = _conform(rows, table)
         if table.batched:
             writer = storage.overwriting(rows.withColumn(BATCH, F.lit(0))).partitionBy(BATCH)
         elif table.key:
-            bucketed = rows.withColumn(BUCKET, _bucket(table, shuffle_partitions(self.spark)))
-            writer = storage.overwriting(bucketed.hint("rebalance", BUCKET)).partitionBy(BUCKET)
+            writer = _overwriting_by(rows.withColumn(BUCKET, _bucket(table, shuffle_partitions(self.spark))), BUCKET)
+        elif table.subfolders:
+            writer = _overwriting_by(rows, *table.subfolders)
         else:
             writer = storage.overwriting(rows)
         self.finish_pending(table)
@@ -159,7 +162,7 @@ class Warehouse:
     def _prepare_change(self, table: Table) -> None:
         path = self.path(table)
         if storage.is_file(self.spark, path) or storage.glob(self.spark, f"{path}/*.parquet"):
-            raise ValueError(f"{path} isn't partitioned by {_partition_column(table)}; copy it with overwrite() first")
+            raise ValueError(f"{path} isn't partitioned by {_partition_column(table)}; change a working copy instead")
         self.finish_pending(table)
 
     def _partitions(self, table: Table, holding: str = "") -> list[str]:
@@ -173,6 +176,11 @@ class Warehouse:
         return int(buckets[0].partition("of")[2]) if buckets else shuffle_partitions(self.spark)
 
 
+def _overwriting_by(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """Rebalancing gives a small partition one file, and splits a large one over several tasks."""
+    return storage.overwriting(rows.hint("rebalance", *columns)).partitionBy(*columns)
+
+
 def _partition_column(table: Table) -> str:
     return BUCKET if table.key else BATCH
 

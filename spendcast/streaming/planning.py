@@ -41,8 +41,9 @@ def follow_slider_moves(
         target.finish_pending(LIVE_FORECASTS)
         # What an earlier attempt at this batch saved must not hide its changes.
         before = target.read(LIVE_FORECASTS, missing_ok=True).where(F.col("changed_in_batch") < batch)
-        changed = sliders.join(before, [sliders[name].eqNullSafe(before[name]) for name in sliders.columns], "left_anti")
-        target.write_batch(FORECAST_UPDATES, with_forecast(changed, model).withColumn("changed_in_batch", F.lit(batch)), batch)
+        unchanged = [sliders[name].eqNullSafe(before[name]) for name in sliders.columns]
+        updates = with_forecast(sliders.join(before, unchanged, "left_anti"), model)
+        target.write_batch(FORECAST_UPDATES, updates.withColumn("changed_in_batch", F.lit(batch)), batch)
         target.upsert(LIVE_FORECASTS, target.read_batches(FORECAST_UPDATES, batch, batch))
 
     return start(current_sliders(moves), write, target, LIVE_FORECASTS.name, every, "update")

@@ -13,10 +13,15 @@ SPENDS = ["search_engine", "social_media", "video", "email"]
 Predictor = Callable[[pd.DataFrame], np.ndarray]
 
 
+def all_rows(data_dir: str) -> pd.DataFrame:
+    """Read `spend_outcomes`, with NaN for missing numbers."""
+    rows = pd.read_parquet(f"{data_dir}/spend_outcomes.parquet", dtype_backend="numpy_nullable")
+    return rows.astype(dict.fromkeys([*SPENDS, "revenue"], float))
+
+
 def labeled_rows(data_dir: str) -> pd.DataFrame:
     """Read the complete rows of `spend_outcomes`."""
-    rows = pd.read_parquet(f"{data_dir}/spend_outcomes.parquet", dtype_backend="numpy_nullable")
-    rows = rows.astype(dict.fromkeys([*SPENDS, "revenue"], float))
+    rows = all_rows(data_dir)
     return rows[np.isfinite(rows[[*SPENDS, "revenue"]]).all(axis=1)]
 
 

@@ -30,7 +30,8 @@ def test_from_csv_folders_to_monthly_tables(run, target, tmp_path):
     run("stream-files", "spend", tmp_path / "spend", "--once")
     run("refresh", source=target.root)
     assert target.read(tables.SPEND_AND_REVENUE_PER_MONTH).collect() == [(2024, 1, None, None, 21, None, 2.5)]
-    assert "|21 " in run("sql", "SELECT sum(total_cost) FROM campaign_spend WHERE channel = ?", "video", source=target.root)
+    query = "SELECT sum(total_cost) FROM campaign_spend WHERE channel = ?"
+    assert "|21 " in run("sql", query, "video", source=target.root)
 
 
 def test_from_training_to_saved_budgets(run, target):

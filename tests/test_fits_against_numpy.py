@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spendcast.plans import forecasts, monthly_sql, shared_sql, training
+from spendcast.plans import forecasts, monthly_sql, scoring, scoring_sql, shared_sql, training
 from tests import brute_force
 from tests.brute_force import SPENDS, cv_r2, exact_split, fit, folds, r2, regressors, rmse, weighted_split
 from tests.compare import assert_same_rows, connect
@@ -137,6 +137,20 @@ def test_per_market_models(spark, data_dir, rows):
     assert_same_rows(training.per_market_models(spark, data_dir), expected)
 
 
+def test_market_model_predict(spark, data_dir, rows):
+    with connect(data_dir) as connection:
+        general = connection.sql(f"SELECT row_id, predicted_revenue FROM ({scoring_sql.PREDICTIONS})").fetchall()
+    expected = {row_id: ("general", predicted) for row_id, predicted in general}
+    asked = brute_force.all_rows(data_dir).groupby("market_id")
+    for market_id, own in rows.groupby("market_id"):
+        if len(own) >= 30 and (r2(fit(own), own) or 0) >= 0.85:
+            market = asked.get_group(market_id)
+            predictions = (None if np.isnan(predicted) else predicted for predicted in fit(own)(market).tolist())
+            expected.update({row_id: ("market", value) for row_id, value in zip(market.row_id.tolist(), predictions)})
+    found = scoring.market_model_predict(spark, data_dir).drop("market_id")
+    assert_same_rows(found, [(row_id, *rest) for row_id, rest in expected.items()])
+
+
 def test_robust_revenue_fit(spark, data_dir, rows):
     expected = [(len(rows), *brute_force.huber_losses(rows))]
     assert_same_rows(training.robust_revenue_fit(spark, data_dir).drop("rounds"), expected)

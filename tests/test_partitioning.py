@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,13 +10,13 @@ from spendcast.operators import sliders, splits
 from spendcast.operators.features import complete_rows
 from spendcast.operators.ranking import with_sort_position
 from spendcast.operators.skew import crowded_keys, forward_fill
-from spendcast.plans import training_sql
 from spendcast.regression.basis import Basis
-from spendcast.regression.markets import fit_markets
+from spendcast.regression.markets import fit_markets, predict_by_market
 from spendcast.session import literal_frame
+from spendcast.sources.model_store import ModelStore
 from spendcast.sources.tables import SLIDER_MOVES, SPEND_OUTCOMES
-from spendcast.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests import brute_force
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -30,13 +31,23 @@ def test_positions_run_on_across_partitions(spark):
     assert numbered.where("id = 7").collect() == [(7, 4_993)]
 
 
+@pytest.fixture(scope="module")
+def keys():
+    return pd.DataFrame({"row_id": range(-3, 130_000)})
+
+
 @pytest.mark.parametrize("partitions", [1, 5, 37])
-def test_the_exact_split_is_the_same_for_any_partitioning(spark, larger_dir, setting, partitions):
+@pytest.mark.parametrize(
+    ("split", "by_brute_force"),
+    [(splits.split_exact, brute_force.exact_split), (splits.split_weighted_into_folds, brute_force.weighted_split)],
+)
+def test_folds_are_the_same_for_any_partitioning(spark, setting, keys, split, by_brute_force, partitions):
     setting("spark.sql.shuffle.partitions", str(partitions))
-    rows = complete_rows(Warehouse(spark, larger_dir).read(SPEND_OUTCOMES)).repartition(3, "market_id")
-    split = splits.split_exact(rows).select("row_id", "split_name", "fold")
-    assert_matches_sql(split, training_sql.EXACT_SPLIT, larger_dir)
-    assert_matches_sql(split.where("row_id % 2 = 0"), f"FROM ({training_sql.EXACT_SPLIT}) WHERE row_id % 2 = 0", larger_dir)
+    train, test = by_brute_force(keys)
+    expected = {key: at % 10 for at, key in enumerate(train.row_id)} | dict.fromkeys(test.row_id)
+    folded = split(spark.range(-3, 130_000, numPartitions=3).toDF("row_id")).select("row_id", "fold")
+    assert dict(folded.collect()) == expected
+    assert dict(folded.where("row_id < 50").collect()) == {key: expected[key] for key in range(-3, 50)}
 
 
 def test_a_crowded_key_is_filled_in_several_tasks(spark):
@@ -66,6 +77,12 @@ def test_salting_large_markets_changes_no_score(odd):
     assert_same_rows(salted, whole)
 
 
+def test_salting_large_markets_changes_no_prediction(odd):
+    rows, general = odd.read(SPEND_OUTCOMES), ModelStore(odd).load().model
+    models = fit_markets(complete_rows(rows, "market_id"), Basis.of_degree())
+    assert_same_rows(*(predict_by_market(rows, models, general, crowded_rows=size) for size in (10, 10_000)))
+
+
 def test_a_task_copes_with_more_markets_than_it_holds_at_once(spark, setting):
     setting("spark.sql.shuffle.partitions", "1")
     rows = spark.range(27_000).selectExpr("id AS row_id", "id DIV 3 AS market_id", "id AS video", "id % 2 AS revenue")

@@ -46,7 +46,7 @@ def test_rounding_of_revenue_and_of_percentages(spark):
 
 
 def test_each_budget_keeps_its_channel_when_forecast_charted_and_saved(spark, target):
-    proposals = literal_frame(spark, [(number, 1, NOON, 10, 20, 30, 40, True) for number in (1, 2)], BUDGET_PROPOSALS.ddl)
+    proposals = literal_frame(spark, [(at, 1, NOON, 10, 20, 30, 40, True) for at in (1, 2)], BUDGET_PROPOSALS.ddl)
     roi = 10_203_040_000 / 100_000
     target.overwrite(BUDGETS, starting_budgets(spark))
     planning.save_budgets(proposals.select(*reversed(proposals.columns)), PLACE_VALUE_MODEL, target)

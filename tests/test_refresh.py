@@ -10,6 +10,7 @@ from spendcast.sources.tables import (
     CAMPAIGN_SPEND,
     MONTHLY_REVENUE,
     SPEND_AND_REVENUE_PER_MONTH,
+    SPEND_EXPORT,
     SPEND_FILES,
     SPEND_PER_MONTH,
 )
@@ -26,7 +27,8 @@ def test_the_refresh_after_a_stop_brings_both_tables_up_to_date(spark, odd, odd_
     for warehouse in stopped_at_each_write(spark, tmp_path, run, lambda new: run(new, rows=8)):
         run(warehouse)
         assert_matches_sql(warehouse.read(SPEND_PER_MONTH), monthly_sql.SPEND_PER_MONTH, odd_dir)
-        assert_matches_sql(warehouse.read(SPEND_AND_REVENUE_PER_MONTH), monthly_sql.SPEND_AND_REVENUE_PER_MONTH, odd_dir)
+        joined = warehouse.read(SPEND_AND_REVENUE_PER_MONTH)
+        assert_matches_sql(joined, monthly_sql.SPEND_AND_REVENUE_PER_MONTH, odd_dir)
 
 
 def test_revenue_is_not_joined_to_a_failed_spend_rebuild(odd, target):
@@ -63,10 +65,11 @@ def test_a_table_that_does_not_say_what_it_includes_is_not_merged_into(odd, targ
         refresh.merge_spend_files(odd.read(SPEND_FILES), target)
 
 
-def test_an_export_replaces_the_folder_and_keeps_every_row(odd, sample, tmp_path):
-    spend, folder = odd.read(CAMPAIGN_SPEND), str(tmp_path / "export")
-    refresh.export_spend(sample.read(CAMPAIGN_SPEND).limit(5), folder)
-    exported = refresh.export_spend(spend, folder).drop("year", "month")
+def test_an_export_replaces_the_folder_and_keeps_every_row(spark, odd, sample, target):
+    spend, folder = odd.read(CAMPAIGN_SPEND), target.path(SPEND_EXPORT)
+    refresh.export_spend(sample.read(CAMPAIGN_SPEND).limit(5), target)
+    refresh.export_spend(spend, target)
+    exported = spark.read.parquet(folder).drop("year", "month")
     assert exported.dtypes == spend.dtypes
     assert_same_rows(exported, spend)
     assert len(list(Path(folder, "year=2024", "month=2").glob("*.parquet"))) == 1

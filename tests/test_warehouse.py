@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.session import literal_frame, shared_folder
-from spendcast.sources.catalog import run_sql
+from spendcast.sources.catalog import register_tables, run_sql
 from spendcast.sources.tables import Table
 from spendcast.sources.warehouse import Warehouse
 from tests import small_tables
@@ -81,6 +81,16 @@ def test_a_table_in_another_layout_is_never_changed_in_place(target, frame):
         assert_same_rows(target.read(table), [(1, "given")])
 
 
+def test_an_input_file_and_a_managed_table_are_never_replaced(spark, target, frame):
+    small_tables.write(Path(target.root), [(PLAIN, [(1, "given")])])
+    with pytest.raises(ValueError, match="input file"):
+        target.create(PLAIN)
+    frame((2, "managed")).write.saveAsTable("default.plain")
+    with pytest.raises(ValueError, match="isn't an external table"):
+        register_tables(target, [PLAIN], "default")
+    assert_same_rows(target.read(PLAIN).union(spark.table("default.plain")), [(1, "given"), (2, "managed")])
+
+
 def test_a_bound_value_is_only_data(odd):
     # An injection attempt, made up for the test.
     text = "SELECT count(*) FROM campaign_spend WHERE channel = :channel"
