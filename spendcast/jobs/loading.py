@@ -22,7 +22,10 @@ REPEATED = "repeated"
 
 
 class Feed(NamedTuple):
-    """One kind of file: the table whose columns its lines hold, and the tables that report on its loads."""
+    """One kind of file: the table whose columns its lines hold, and the tables that report on its loads.
+
+    The table and its history share their batch numbers, so only loads may append to the table.
+    """
 
     table: Table
     history: Table

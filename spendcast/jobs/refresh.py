@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.periods import PERIOD, period_of
 from spendcast.jobs.loading import SPEND_FEED, load_files
 from spendcast.operators import monthly
+from spendcast.operators.skew import gather_evenly
 from spendcast.session import cached
 from spendcast.sources.tables import (
     CAMPAIGN_SPEND,
@@ -80,4 +81,4 @@ def merge_spend_files(deliveries: DataFrame, target: Warehouse) -> None:
 
 def export_spend(spend: DataFrame, target: Warehouse) -> None:
     """Rebuild `spend_by_month`: all spend as Parquet, in one subfolder per year and month."""
-    target.overwrite(SPEND_EXPORT, spend.select("*", *period_of("date")))
+    target.overwrite(SPEND_EXPORT, gather_evenly(spend.select("*", *period_of("date")), *PERIOD))

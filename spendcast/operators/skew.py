@@ -1,13 +1,16 @@
-"""Ordered work per key when a single key may hold a large share of all rows."""
+"""Work per key when a single key may hold a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.session import checkpointed
+from spendcast.session import checkpointed, shuffle_partitions
 
 CROWDED_ROWS = 100_000
+PIECES_PER_TASK = 4
+
 _MOST_CROWDED_KEYS = 10_000
 
 
@@ -21,6 +24,18 @@ def crowded_keys(rows: DataFrame, key: str, more_than: int = CROWDED_ROWS) -> li
     return [row[key] for row in sizes.orderBy(F.desc("count")).limit(_MOST_CROWDED_KEYS).collect()]
 
 
+def gather_evenly(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring the rows of each of a few groups together, but split a group that is more than one task's fair share."""
+    group = F.xxhash64(*columns)
+    sizes = dict(rows.groupBy(group).count().collect())
+    piece = max(sum(sizes.values()) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), CROWDED_ROWS)
+    split = ", ".join(f"{key}L, {math.ceil(size / piece)}" for key, size in sizes.items() if size > piece)
+    if not split:
+        return rows.hint("rebalance", *columns)
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.expr(f"map({split})")[group])
+    return rows.withColumn("salt", salt).hint("rebalance", *columns, "salt").drop("salt")
+
+
 def last_known(column: str, order: Sequence[str]) -> Column:
     """Aggregate: a column's last non-null value by `order`. Unlike a window, it shrinks a key before the shuffle."""
     return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
@@ -29,17 +44,21 @@ def last_known(column: str, order: Sequence[str]) -> Column:
 def forward_fill(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], crowded: Sequence = ()
 ) -> DataFrame:
-    """Replace each null in `columns` by the last earlier value of the same key. `order` must be unique within a key.
+    """Replace each null in `columns` by the last earlier value of the same key.
+
+    Rows with the same key and `order` must be copies, and count once.
 
     The rows of `crowded` keys are cut into consecutive segments that are filled side by side. What a segment lacks at
     its start is then taken from the last values of the segments before it.
     """
+    is_crowded = F.col(key).isin(list(crowded)).eqNullSafe(True)
+    # One shuffle by key serves both the removal of copies and the window.
+    ordinary = _fill_within(rows.where(~is_crowded).repartition(key).distinct(), [key], order, columns)
     if not crowded:
-        return _fill_within(rows, [key], order, columns)
+        return ordinary
 
-    is_crowded = F.col(key).isin(list(crowded)).eqNullSafe(True)
     segmented = checkpointed(
-        rows.where(is_crowded).repartitionByRange(key, *order).withColumn("segment", F.spark_partition_id())
+        rows.where(is_crowded).distinct().repartitionByRange(key, *order).withColumn("segment", F.spark_partition_id())
     )
     # There is at most one of these rows per crowded key plus one per shuffle partition.
     inherited = F.broadcast(_inherited_values(segmented, key, order, columns))
@@ -48,7 +67,7 @@ def forward_fill(
         .join(inherited, [key, "segment"])
         .withColumns({name: F.coalesce(name, f"inherited.{name}") for name in columns})
     )
-    return _fill_within(rows.where(~is_crowded), [key], order, columns).unionByName(filled.select(*rows.columns))
+    return ordinary.unionByName(filled.select(*rows.columns))
 
 
 def _fill_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

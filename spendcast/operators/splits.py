@@ -21,7 +21,9 @@ TEST_PERCENT = 20
 WEIGHTED_SEED = 0
 EXACT_SEED = 42
 
+# A small table, such as the monthly features, isn't spread over every task of a large cluster.
 _LEAST_ROWS_PER_TASK = 25_000
+_LEAST_TASKS = 4
 
 
 def split_weighted(
@@ -76,7 +78,7 @@ def _rank_by_digest(rows: DataFrame, key: str, seed: int, among: Column) -> tupl
     slices = shuffle_partitions(rows.sparkSession)
     digest_slice = F.shiftright(_leading_bits(_digest(key, seed)) * slices, 32)
     sizes = count_parts(rows.where(among), digest_slice)
-    slices_per_task = math.ceil(slices * _LEAST_ROWS_PER_TASK / max(sum(sizes), 1))
+    slices_per_task = math.ceil(slices / max(sum(sizes) // _LEAST_ROWS_PER_TASK, _LEAST_TASKS))
     task_sizes = [sum(neighbors) for neighbors in batched(sizes, slices_per_task)]
     placed = (
         rows.withColumns({"digest": F.when(among, F.unhex(_digest(key, seed))), "slice": digest_slice})

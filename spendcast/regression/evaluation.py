@@ -14,7 +14,7 @@ from spendcast.functions import sketches
 from spendcast.functions.numeric import varies
 from spendcast.regression.aggregation import in_frames
 from spendcast.regression.basis import LABEL, Basis
-from spendcast.regression.model import RevenueModel
+from spendcast.regression.model import RevenueModel, terms_in_use
 from spendcast.regression.training import Gate, summarize_split
 from spendcast.session import literal_frame
 
@@ -51,8 +51,7 @@ def gate_versions(split_rows: DataFrame, versions: DataFrame, gate: Gate = Gate(
 
     The labeled rows are summarized once over all terms in use, so the scan costs the same for any number of versions.
     """
-    in_use = versions.select(F.inline("terms")).select(*(f"{name}_power" for name in SPEND_COLUMNS)).distinct()
-    train, test = summarize_split(split_rows, Basis(SPEND_COLUMNS, tuple(sorted(map(tuple, in_use.collect())))))
+    train, test = summarize_split(split_rows, terms_in_use(versions))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for frame in frames:

@@ -6,10 +6,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.skew import CROWDED_ROWS, crowded_keys
+from spendcast.operators.skew import CROWDED_ROWS, PIECES_PER_TASK, crowded_keys
 from spendcast.regression.aggregation import in_frames, merge_sorted, summarize_partitions
 from spendcast.regression.basis import Basis
-from spendcast.regression.model import RevenueModel, predict_from_columns
+from spendcast.regression.model import RevenueModel, stored_coefficients, terms_in_use
 from spendcast.regression.training import R2_THRESHOLD
 from spendcast.session import shuffle_partitions
 from spendcast.sources.tables import MARKET_MODELS
@@ -53,20 +53,23 @@ def predict_by_market(
 ) -> DataFrame:
     """Add `predicted_revenue` from the row's own market model, or the general model if none was saved: `model_used`.
 
-    The model table grows with the markets, so it is joined and not broadcast. A large market's model is copied to each
+    The model table grows with the markets, so nothing forces a broadcast. A large market's model is copied to each
     salt of its rows.
     """
     salt, all_salts = _salts(rows, crowded_rows)
     saved = market_models.where("model_saved")
-    copies = saved.select("market_id", F.explode(all_salts).alias("salt"), "intercept", "terms")
-    has_own = F.col("intercept").isNotNull()
+    basis = terms_in_use(saved)
+    copies = saved.select("market_id", stored_coefficients(basis).alias("own")).withColumn("salt", F.explode(all_salts))
+    terms = ["1", *basis.sql()]
+    own_prediction = F.expr(" + ".join(f"own[{at}] * {term}" for at, term in enumerate(terms)))
+    has_own = F.col("own").isNotNull()
     return (
         rows.withColumn("salt", salt)
         .join(copies, ["market_id", "salt"], "left")
         .select(
             *rows.columns,
             F.when(has_own, "market").otherwise("general").alias("model_used"),
-            F.when(has_own, predict_from_columns()).otherwise(general.predict()).alias("predicted_revenue"),
+            F.when(has_own, own_prediction).otherwise(general.predict()).alias("predicted_revenue"),
         )
     )
 
@@ -75,5 +78,5 @@ def _salts(rows: DataFrame, crowded_rows: int) -> tuple[Column, Column]:
     """Return a row's salt, and the array of all salts of its market. Only large markets and null have more than one."""
     market = F.col("market_id")
     is_crowded = market.isNull() | market.isin(crowded_keys(rows, "market_id", crowded_rows))
-    count = F.when(is_crowded, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    count = F.when(is_crowded, PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     return F.pmod(F.hash("row_id"), count), F.sequence(F.lit(0), count - 1)

@@ -86,11 +86,21 @@ class RevenueModel:
         return zip(per_term, self.means, self.scales, self.weights, strict=True)
 
 
-def predict_from_columns() -> Column:
-    """Return the prediction for rows that carry their own model, in the `intercept` and `terms` of a model table."""
-    product = " * ".join(f"power({name}, term.{name}_power)" for name in SPEND_COLUMNS)
-    part = f"term.weight * ({product} - term.mean) / term.scale"
-    return F.expr(f"aggregate(terms, intercept, (so_far, term) -> so_far + {part})")
+def terms_in_use(models: DataFrame) -> Basis:
+    """Return the basis of all terms in a model table. Their number depends on the degrees, not on the table's size."""
+    powers = models.select(F.inline("terms")).select(*(f"{name}_power" for name in SPEND_COLUMNS)).distinct()
+    return Basis(SPEND_COLUMNS, tuple(sorted(map(tuple, powers.collect()))))
+
+
+def stored_coefficients(basis: Basis) -> Column:
+    """Return `RevenueModel.coefficients` as an array for each row of a model table."""
+    powers = ", ".join(f"t.{name}_power" for name in basis.features)
+    constant = "aggregate(terms, intercept, (total, t) -> total - t.weight / t.scale * t.mean)"
+    slopes = (
+        f"aggregate(terms, 0D, (total, t) -> total + IF(array({powers}) = array{term}, t.weight / t.scale, 0))"
+        for term in basis.powers
+    )
+    return F.expr(f"array({', '.join([constant, *slopes])})")
 
 
 def weighted_sum_sql(weights: Iterable[float], values: Iterable[str]) -> str:

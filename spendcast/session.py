@@ -53,9 +53,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Freeze rows in the shared folder, so that later steps see the same partitions even if executors are lost."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if folder not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -47,4 +47,9 @@ class Staging:
         for subfolder in (f"{self.partition_column}={value}" for value in pending):
             if not storage.exists(self.spark, f"{self.folder}/rows/{subfolder}"):
                 storage.overwriting(rows.drop(self.partition_column).limit(0)).parquet(f"{self.table_path}/{subfolder}")
-        storage.write_note(self.spark, f"{self.folder}/pending", "")
+        self.release()
+
+    def release(self) -> None:
+        """Stop treating the staged rows as part of the table."""
+        if self.pending():
+            storage.write_note(self.spark, f"{self.folder}/pending", "")

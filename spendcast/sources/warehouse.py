@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.session import new_working_folder, shuffle_partitions
@@ -88,12 +88,11 @@ class Warehouse:
         if table.batched:
             writer = storage.overwriting(rows.withColumn(BATCH, F.lit(0))).partitionBy(BATCH)
         elif table.key:
-            writer = _overwriting_by(rows.withColumn(BUCKET, _bucket(table, shuffle_partitions(self.spark))), BUCKET)
-        elif table.subfolders:
-            writer = _overwriting_by(rows, *table.subfolders)
+            bucketed = rows.withColumn(BUCKET, _bucket(table, shuffle_partitions(self.spark)))
+            writer = storage.overwriting(bucketed.hint("rebalance", BUCKET)).partitionBy(BUCKET)
         else:
-            writer = storage.overwriting(rows)
-        self.finish_pending(table)
+            writer = storage.overwriting(rows).partitionBy(*table.subfolders)
+        self._staging(table).release()
         writer.parquet(self.path(table))
 
     def write_batch(self, table: Table, rows: DataFrame, batch: int) -> None:
@@ -176,11 +175,6 @@ class Warehouse:
         return int(buckets[0].partition("of")[2]) if buckets else shuffle_partitions(self.spark)
 
 
-def _overwriting_by(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file, and splits a large one over several tasks."""
-    return storage.overwriting(rows.hint("rebalance", *columns)).partitionBy(*columns)
-
-
 def _partition_column(table: Table) -> str:
     return BUCKET if table.key else BATCH
 

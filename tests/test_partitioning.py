@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendcast.operators import sliders, splits
 from spendcast.operators.features import complete_rows
 from spendcast.operators.ranking import with_sort_position
-from spendcast.operators.skew import crowded_keys, forward_fill
+from spendcast.operators.skew import crowded_keys, forward_fill, gather_evenly
 from spendcast.regression.basis import Basis
 from spendcast.regression.markets import fit_markets, predict_by_market
 from spendcast.session import literal_frame
@@ -50,6 +50,15 @@ def test_folds_are_the_same_for_any_partitioning(spark, setting, keys, split, by
     assert dict(folded.where("row_id < 50").collect()) == {key: expected[key] for key in range(-3, 50)}
 
 
+def test_only_a_crowded_group_is_split_over_tasks(spark):
+    rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, id % 20, NULL) AS month", "id")
+    gathered = gather_evenly(rows, "month").withColumn("task", F.spark_partition_id())
+    tasks = dict(gathered.groupBy("month").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(None) > 2
+    assert set(tasks.values()) == {1}
+    assert gathered.count() == 900_000
+
+
 def test_a_crowded_key_is_filled_in_several_tasks(spark):
     draw = random.Random(0)
     rows = [(draw.choice([1, 1, 1, 1, 2, 3, None]), at, at if draw.random() < 0.003 else None) for at in range(4_000)]

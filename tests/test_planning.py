@@ -3,7 +3,6 @@
 import itertools
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from spendcast.channels import BUDGET_COLUMNS
