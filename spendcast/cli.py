@@ -149,7 +149,8 @@ class Commands:
         return read_deliveries(self.source.spark, self.options.folder, self.options.modified_after)
 
     def _feed(self) -> loading.Feed:
-        return FEEDS[self.options.feed]
+        options = self.options
+        return FEEDS[options.feed]._replace(delimiter=options.delimiter, header_lines=options.header_lines)
 
     def _stored(self) -> StoredModel:
         holder = self.target if self.target.exists(tables.STORED_MODELS) else self.source
@@ -219,6 +220,8 @@ def _setup_options(parser: argparse.ArgumentParser) -> None:
 def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("feed", choices=FEEDS)
     parser.add_argument("folder")
+    parser.add_argument("--delimiter", default=",", help="a comma, semicolon, vertical bar or tab")
+    parser.add_argument("--header-lines", type=int, default=1)
 
 
 def _age_options(parser: argparse.ArgumentParser) -> None:

@@ -3,65 +3,75 @@
 Spark's CSV reader repairs stray quotes and accepts '1,250' as a decimal. A load that must refuse such lines, and say
 which line failed and why, needs stricter rules. They are patterns, so a good line costs a single match.
 
-Fields are separated by commas and may stand in double quotes, with inner quotes doubled. Nothing is trimmed, and an
-empty field is null.
+Fields may stand in double quotes, with inner quotes doubled. Nothing is trimmed, and an empty field is null.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_TEXT_LENGTH = 60
-
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_TEXT_FIELD = rf'(?:"(?:[^"]|""){{0,{MAX_TEXT_LENGTH}}}+"|[^",]{{0,{MAX_TEXT_LENGTH}}}+)'
+DELIMITERS = (",", ";", "|", "\t")
 
 _YEARLY_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 _MULTIPLE_OF_4 = r"(?:0[48]|[2468][048]|[13579][26])"
 _REAL_DATE = rf"(?!0000)\d{{4}}-(?:{_YEARLY_DAY})|(?:\d\d{_MULTIPLE_OF_4}|{_MULTIPLE_OF_4}00)-02-29"
 
+# What a field may hold for each SQL type other than text. Possessive quantifiers keep matching linear and off the
+# stack, however long a line is.
+_VALUE_PATTERNS = {
+    "date": _REAL_DATE,
+    "int": r"-?\d{1,9}+",
+    "decimal(38,0)": r"-?\d{1,38}+",
+    "double": r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?",
+}
+_REASONS = {"string": "length", "date": "date", "int": "number", "decimal(38,0)": "number", "double": "number"}
 
-class FieldRule(NamedTuple):
-    """The pattern that a field must match, and the reason that is reported if it doesn't."""
-
-    pattern: str
-    reason: str
 
+@dataclass(frozen=True)
+class CsvFormat:
+    """The columns, by name and SQL type, to which a file's fields bind by position, and how the file is written."""
 
-def _field_holding(value: str) -> str:
-    return f'(?:{value}|"(?:{value})?")?'
+    columns: Mapping[str, str]
+    delimiter: str = ","
+    header_lines: int = 1
 
+    def __post_init__(self) -> None:
+        if self.delimiter not in DELIMITERS:
+            raise ValueError(f"The delimiter must be one of {DELIMITERS}, not {self.delimiter!r}")
 
-# The rule for each SQL type that a loaded table may have.
-FIELD_RULES = {
-    "string": FieldRule(_TEXT_FIELD, "length"),
-    "date": FieldRule(_field_holding(_REAL_DATE), "date"),
-    "int": FieldRule(_field_holding(r"-?\d{1,9}+"), "number"),
-    "decimal(38,0)": FieldRule(_field_holding(r"-?\d{1,38}+"), "number"),
-    "double": FieldRule(_field_holding(r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"), "number"),
-}
+    def fits(self, line: Column) -> Column:
+        """Return whether a line has exactly one well-quoted, fitting field for each column."""
+        return self._first_fields_fit(line, len(self.columns))
 
+    def first_fault(self, bad_line: Column) -> Column:
+        """Return 'fields' if a line's quoting or number of fields is wrong, else why its first unfit field is."""
+        fault = F.when(~self._first_fields_fit(bad_line, 0), "fields")
+        for count, sql_type in enumerate(self.columns.values(), start=1):
+            fault = fault.when(~self._first_fields_fit(bad_line, count), _REASONS[sql_type])
+        return fault
 
-def fits(line: Column, types: Sequence[str]) -> Column:
-    """Return whether a line has exactly one well-quoted, fitting field for each SQL type."""
-    return _first_fields_fit(line, types, len(types))
+    def split(self, line: Column) -> Column:
+        """Split a well-quoted line into its fields, which keep their quotes."""
+        next_field = F.lit(f"{re.escape(self.delimiter)}({self._text_pattern('*')})")
+        with_quotes = F.regexp_extract_all(F.concat(F.lit(self.delimiter), line), next_field)
+        return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, re.escape(self.delimiter)))
 
+    def _first_fields_fit(self, line: Column, count: int) -> Column:
+        types = enumerate(self.columns.values())
+        fields = (self._field_pattern(sql_type) if at < count else self._text_pattern("*") for at, sql_type in types)
+        return line.rlike(rf"\A{re.escape(self.delimiter).join(fields)}\z")
 
-def first_fault(bad_line: Column, types: Sequence[str]) -> Column:
-    """Return 'fields' if a line's quoting or number of fields is wrong, else the reason of its first unfit field."""
-    fault = F.when(~_first_fields_fit(bad_line, types, 0), "fields")
-    for count, sql_type in enumerate(types, start=1):
-        fault = fault.when(~_first_fields_fit(bad_line, types, count), FIELD_RULES[sql_type].reason)
-    return fault
+    def _field_pattern(self, sql_type: str) -> str:
+        if sql_type == "string":
+            return self._text_pattern(f"{{0,{MAX_TEXT_LENGTH}}}")
+        return f'(?:{_VALUE_PATTERNS[sql_type]}|"(?:{_VALUE_PATTERNS[sql_type]})?")?'
 
-
-def split_fields(line: Column) -> Column:
-    """Split a well-quoted line into its fields, which keep their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    def _text_pattern(self, repeats: str) -> str:
+        return f'(?:"(?:[^"]|""){repeats}+"|[^"{self.delimiter}]{repeats}+)'
 
 
 def field_value(field_sql: str, sql_type: str) -> Column:
@@ -69,8 +79,3 @@ def field_value(field_sql: str, sql_type: str) -> Column:
     inner = f"""replace(substring({field_sql}, 2, length({field_sql}) - 2), '""', '"')"""
     text = f"""IF(startswith({field_sql}, '"'), {inner}, {field_sql})"""
     return F.expr(f"""IF({field_sql} IN ('', '""'), NULL, CAST({text} AS {sql_type}))""")
-
-
-def _first_fields_fit(line: Column, types: Sequence[str], count: int) -> Column:
-    patterns = [FIELD_RULES[sql_type].pattern if at < count else _ANY_FIELD for at, sql_type in enumerate(types)]
-    return line.rlike(rf"\A{','.join(patterns)}\z")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.csv_text import CsvFormat
 from spendcast.operators import csv_files
 from spendcast.operators.csv_files import DELIVERY
 from spendcast.session import cached
@@ -30,6 +31,13 @@ class Feed(NamedTuple):
     table: Table
     history: Table
     quarantine: Table
+    delimiter: str = ","
+    header_lines: int = 1
+
+    @property
+    def csv(self) -> CsvFormat:
+        """How the files are written."""
+        return CsvFormat(self.table.columns, self.delimiter, self.header_lines)
 
     @property
     def loaded_rows(self) -> Table:
@@ -61,14 +69,14 @@ def load_files(deliveries: DataFrame, feed: Feed, target: Warehouse, *, strict:
     """
     batch = target.last_complete_batch(feed.table) + 1
     earlier = load_history(feed, target)
-    with cached(_blocks_of_unseen(deliveries, earlier)) as blocks:
-        target.write_batch(feed.history, _verdicts(blocks, feed.table, earlier), batch)
-        verdicts = target.read_batches(feed.history, batch, batch)
-        if _report(verdicts, feed.history, strict):
-            good = blocks.join(verdicts.where(F.col("status") == LOADED), DELIVERY, "left_semi")
-            target.write_batch(feed.loaded_rows, csv_files.typed_rows(good, feed.table.columns), batch)
-        elif not target.exists(feed.table):
-            target.create(feed.table)
+    with cached(_check_unseen(deliveries, feed.csv, earlier)) as checked:
+        target.write_batch(feed.history, _mark_repeats(checked, earlier).hint("rebalance"), batch)
+    verdicts = target.read_batches(feed.history, batch, batch)
+    if _report(verdicts, feed.history, strict):
+        good = verdicts.where(F.col("status") == LOADED)
+        target.write_batch(feed.loaded_rows, _rows_of(good, deliveries, feed.csv), batch)
+    elif not target.exists(feed.table):
+        target.create(feed.table)
     return verdicts
 
 
@@ -100,48 +108,44 @@ def file_counts() -> list[Column]:
 def quarantine_bad_lines(deliveries: DataFrame, feed: Feed, target: Warehouse) -> None:
     """Replace the feed's quarantine table with every line that would fail the load, once per distinct file."""
     firsts = csv_files.first_deliveries(csv_files.with_content_hash(deliveries))
-    faults = csv_files.bad_lines(csv_files.split_into_blocks(deliveries), feed.table.columns)
+    faults = csv_files.bad_lines(csv_files.split_into_blocks(deliveries), feed.csv)
     target.overwrite(feed.quarantine, faults.join(firsts, DELIVERY, "left_semi"))
 
 
-def apply_corrections(deliveries: DataFrame, target: Warehouse) -> DataFrame:
+def apply_corrections(deliveries: DataFrame, target: Warehouse, csv: CsvFormat = SPEND_FEED.csv) -> DataFrame:
     """Make `corrected_spend` hold the rows of each path's last good delivery, and return this run's verdicts.
 
     Deliveries count in the order of `arrived_at` and `delivery_id`, however they are grouped into runs. A good file
     without data lines empties its path, and a rejected file changes nothing.
     """
-    columns, history = tables.CAMPAIGN_SPEND.columns, tables.SPEND_CORRECTIONS
+    history = tables.SPEND_CORRECTIONS
     batch = target.last_complete_batch(history) + 1
     earlier = target.read_batches(history, 1, batch - 1)
-    with (
-        cached(_blocks_of_unseen(deliveries, earlier)) as blocks,
-        cached(csv_files.check_files(blocks, columns).withColumn("status", _status_by_content())) as checked,
-    ):
+    with cached(_check_unseen(deliveries, csv, earlier)) as checked:
         winners = _last_good_deliveries(checked.unionByName(earlier)).join(checked, DELIVERY, "left_semi")
-        rows = csv_files.typed_rows(blocks.join(winners, DELIVERY, "left_semi"), columns)
-        target.upsert(tables.CORRECTED_SPEND, rows, keys=winners)
-        target.write_batch(history, checked, batch)
+        target.upsert(tables.CORRECTED_SPEND, _rows_of(winners, deliveries, csv), keys=winners)
+        target.write_batch(history, checked.hint("rebalance"), batch)
     verdicts = target.read_batches(history, batch, batch)
     _report(verdicts, history, strict=False)
     return verdicts
 
 
-def _status_by_content() -> Column:
-    return F.when(F.col("bad_lines") > 0, REJECTED).otherwise(LOADED)
+def _check_unseen(deliveries: DataFrame, csv: CsvFormat, earlier: DataFrame) -> DataFrame:
+    unseen = csv_files.with_content_hash(deliveries.join(earlier, DELIVERY, "left_anti"))
+    checked = csv_files.check_files(csv_files.split_into_blocks(unseen), csv)
+    return checked.withColumn("status", F.when(F.col("bad_lines") > 0, REJECTED).otherwise(LOADED))
 
 
-def _blocks_of_unseen(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
-    return csv_files.split_into_blocks(csv_files.with_content_hash(deliveries.join(earlier, DELIVERY, "left_anti")))
+def _mark_repeats(checked: DataFrame, earlier: DataFrame) -> DataFrame:
+    known_files = earlier.where(F.col("status") != REPEATED)
+    new_files = csv_files.first_deliveries(checked).join(known_files, ["file_path", "content_hash"], "left_anti")
+    marked = checked.join(new_files.select(*DELIVERY, F.lit(True).alias("is_new")), DELIVERY, "left")
+    return marked.withColumn("status", F.when(F.col("is_new"), F.col("status")).otherwise(REPEATED))
 
 
-def _verdicts(blocks: DataFrame, table: Table, earlier: DataFrame) -> DataFrame:
-    known_files = earlier.where(F.col("status") != REPEATED)
-    new_files = csv_files.first_deliveries(blocks).join(known_files, ["file_path", "content_hash"], "left_anti")
-    return (
-        csv_files.check_files(blocks, table.columns)
-        .join(new_files.select(*DELIVERY, F.lit(True).alias("is_new")), DELIVERY, "left")
-        .withColumn("status", F.when(F.col("is_new"), _status_by_content()).otherwise(REPEATED))
-    )
+def _rows_of(chosen: DataFrame, deliveries: DataFrame, csv: CsvFormat) -> DataFrame:
+    blocks = csv_files.split_into_blocks(deliveries.join(chosen, DELIVERY, "left_semi"))
+    return csv_files.typed_rows(blocks, csv)
 
 
 def _last_good_deliveries(verdicts: DataFrame) -> DataFrame:

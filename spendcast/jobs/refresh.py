@@ -46,7 +46,7 @@ def refresh_monthly_tables(spend: DataFrame, revenue: DataFrame, target: Warehou
 
 
 def save_features(spend_and_revenue: DataFrame, target: Warehouse, *, keep_key: bool = False) -> None:
-    """Rebuild the training table from monthly spend and revenue. Training on it needs `keep_key`, to split by."""
+    """Rebuild the training table from monthly spend and revenue. With `keep_key`, splits follow the month."""
     target.overwrite(KEYED_FEATURES if keep_key else FEATURES, monthly.training_months(spend_and_revenue))
 
 

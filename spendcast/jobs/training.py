@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.jobs.refresh import KEYED_FEATURES, rebuild_features
 from spendcast.operators.features import complete_rows
-from spendcast.operators.splits import FOLDS, split_exact, split_weighted_into_folds
+from spendcast.operators.splits import FOLDS, split_exact, split_weighted_into_folds, with_row_id
 from spendcast.regression.basis import DEGREE, Basis
 from spendcast.regression.markets import fit_markets
 from spendcast.regression.robust import HUBER_THRESHOLD, RobustFit, fit_huber
@@ -74,11 +74,12 @@ def train_and_gate(
     settings: TrainingSettings = TrainingSettings(),
     version: str = RETRAINED_VERSION,
 ) -> TrainingReport:
-    """Hold out exactly a fifth of the rows by `row_id`, cross-validate, refit, and store the model if it passes.
+    """Hold out exactly a fifth of the complete rows, cross-validate, refit, and store the model if it passes.
 
     The model replaces any earlier one of the same version. A failed gate leaves the store untouched.
     """
-    found = cross_validate(split_exact(complete_rows(features), folds=settings.folds), settings.basis, settings.folds)
+    folded = split_exact(with_row_id(complete_rows(features)), folds=settings.folds)
+    found = cross_validate(folded, settings.basis, settings.folds)
     fit, gate = found.refit, settings.gate
     saved = save_if_good(fit, store, settings, version)
     return TrainingReport(fit.n_train, fit.n_test, found.cv_r2, fit.r2_train, gate.train, fit.r2_test, gate.test, saved)
@@ -110,7 +111,7 @@ def train_and_publish(
     comment: str = "Revenue from spend per channel",
 ) -> tuple[str, CrossValidation]:
     """Train on about 80% of the rows and log a new version whatever its scores. Return the version and the scores."""
-    folded = split_weighted_into_folds(complete_rows(features), folds=settings.folds)
+    folded = split_weighted_into_folds(with_row_id(complete_rows(features)), folds=settings.folds)
     found = cross_validate(folded, settings.basis, settings.folds)
     if found.refit.model is None:
         raise ValueError("There are no complete training rows, so there is no model to publish")

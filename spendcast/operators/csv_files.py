@@ -1,15 +1,12 @@
 """Checking and parsing delivered CSV files, given as one row per file with its text in `csv_text`.
 
-Lines end in LF or CRLF. A file's first line is a header and empty lines mean nothing. Fields bind by position to the
-`columns`, which map names to SQL types.
+Lines end in LF or CRLF. Header lines are skipped whatever they say, and empty lines mean nothing.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.csv_text import field_value, first_fault, fits, split_fields
+from spendcast.functions.csv_text import CsvFormat, field_value
 
 DELIVERY = ["file_path", "delivery_id"]
 LINES_PER_BLOCK = 20_000
@@ -40,33 +37,33 @@ def split_into_blocks(deliveries: DataFrame, lines_per_block: int = LINES_PER_BL
     )
 
 
-def check_files(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def check_files(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """Put the blocks of each delivery together again, as its numbers of `data_lines` and `bad_lines`."""
-    is_bad = ~fits(F.col("raw_line"), list(columns.values()))
+    is_bad = ~csv.fits(F.col("raw_line"))
     return (
-        _lines(blocks)
+        _lines(blocks, csv)
         .groupBy(*blocks.drop("block", "lines_before").columns)
         .agg(F.count("raw_line").alias("data_lines"), F.count_if(is_bad).alias("bad_lines"))
     )
 
 
-def bad_lines(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def bad_lines(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """Return each line that doesn't fit the columns, with its `line_no` from 1 and the `reason`."""
-    line, types = F.col("raw_line"), list(columns.values())
-    return _lines(blocks).where(~fits(line, types)).withColumn("reason", first_fault(line, types))
+    line = F.col("raw_line")
+    return _lines(blocks, csv).where(~csv.fits(line)).withColumn("reason", csv.first_fault(line))
 
 
-def typed_rows(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def typed_rows(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """Return one typed row per data line, with the delivery that it came from. The files must have no bad line."""
-    lines = _lines(blocks).where("raw_line IS NOT NULL").withColumn("parts", split_fields(F.col("raw_line")))
-    fields = lines.selectExpr(*DELIVERY, *(f"parts[{at}] AS {name}" for at, name in enumerate(columns)))
-    return fields.withColumns({name: field_value(name, sql_type) for name, sql_type in columns.items()})
+    lines = _lines(blocks, csv).where("raw_line IS NOT NULL").withColumn("parts", csv.split(F.col("raw_line")))
+    fields = lines.selectExpr(*DELIVERY, *(f"parts[{at}] AS {name}" for at, name in enumerate(csv.columns)))
+    return fields.withColumns({name: field_value(name, sql_type) for name, sql_type in csv.columns.items()})
 
 
-def _lines(blocks: DataFrame) -> DataFrame:
+def _lines(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """One row per line. Headers and empty lines have a null `raw_line`, which keeps files without data visible."""
     return blocks.select("*", F.posexplode(F.split("block", "\r?\n")).alias("at", "line")).selectExpr(
         "* EXCEPT (block, lines_before, at, line)",
         "lines_before + at + 1 AS line_no",
-        "IF(line_no > 1 AND line != '', line, NULL) AS raw_line",
+        f"IF(line_no > {csv.header_lines} AND line != '', line, NULL) AS raw_line",
     )

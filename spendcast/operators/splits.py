@@ -1,7 +1,8 @@
 """Train and test splits and cross-validation folds that depend only on each row's key.
 
 `randomSplit` gives other rows when the partitioning changes. The MD5 digest of '<seed>:<key>' is the same on every
-cluster and in every engine, and a task that is run again sees the same split. Keys must be unique and never null.
+cluster and in every engine, and a task that is run again sees the same split. A key is never null, and rows with
+the same key must be equal.
 """
 
 import math
@@ -26,6 +27,11 @@ _LEAST_ROWS_PER_TASK = 25_000
 _LEAST_TASKS = 4
 
 
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Give a table without a `row_id` the hash of each row's values to be split by."""
+    return rows if "row_id" in rows.columns else rows.withColumn("row_id", F.xxhash64(*sorted(rows.columns)))
+
+
 def split_weighted(
     rows: DataFrame, key: str = "row_id", test_percent: int = TEST_PERCENT, seed: int = WEIGHTED_SEED
 ) -> DataFrame:

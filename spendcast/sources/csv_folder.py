@@ -1,7 +1,8 @@
 """A folder of CSV files, seen as a table of deliveries.
 
 `file_path` is relative to the folder, `arrived_at` is the modification time, and `delivery_id` changes whenever a file
-is written again. Each file must be UTF-8 and smaller than 2 GB, which is the most that Spark holds in one value.
+is written again. Each file must be UTF-8 and smaller than 2 GB, which is the most that Spark holds in one value, and
+must not change while a load runs.
 """
 
 from datetime import datetime

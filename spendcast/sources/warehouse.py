@@ -117,10 +117,12 @@ class Warehouse:
     def merge(self, table: Table, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the buckets of a keyed table in which `keys` fall as `combine(their rows)`, and no other buckets."""
         self._prepare_change(table)
-        if not self.is_complete(table):
+        existing = self._partitions(table)
+        if not existing:
             self.overwrite(table, combine(self._no_rows(table)))
             return
-        bucket = _bucket(table, self._bucket_count(table))
+        # A table keeps the number of buckets that it was created with, which is part of each bucket's name.
+        bucket = _bucket(table, int(existing[0].partition("of")[2]))
         if touched := [name for (name,) in keys.select(bucket).distinct().collect()]:
             saved = self._read_partitioned(table, False).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
             merged = _conform(combine(saved), table).withColumn(BUCKET, bucket)
@@ -159,9 +161,10 @@ class Warehouse:
         return self._staging(table).pending() if table.batched or table.key else []
 
     def _prepare_change(self, table: Table) -> None:
-        path = self.path(table)
-        if storage.is_file(self.spark, path) or storage.glob(self.spark, f"{path}/*.parquet"):
-            raise ValueError(f"{path} isn't partitioned by {_partition_column(table)}; change a working copy instead")
+        path, column = self.path(table), _partition_column(table)
+        children = (child.rpartition("/")[2] for child in storage.glob(self.spark, f"{path}/*"))
+        if storage.is_file(self.spark, path) or not all(name.startswith(("_", ".", f"{column}=")) for name in children):
+            raise ValueError(f"{path} isn't partitioned by {column}; change a working copy instead")
         self.finish_pending(table)
 
     def _partitions(self, table: Table, holding: str = "") -> list[str]:
@@ -169,11 +172,6 @@ class Warehouse:
         found = storage.glob(self.spark, f"{self.path(table)}/{column}=*/{holding}")
         return [re.findall(rf"/{column}=([^/]+)", path)[-1] for path in found]
 
-    def _bucket_count(self, table: Table) -> int:
-        """A table keeps the number of buckets that it was created with, which is part of each bucket's name."""
-        buckets = self._partitions(table)
-        return int(buckets[0].partition("of")[2]) if buckets else shuffle_partitions(self.spark)
-
 
 def _partition_column(table: Table) -> str:
     return BUCKET if table.key else BATCH

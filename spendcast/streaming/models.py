@@ -17,7 +17,7 @@ from spendcast.sources.model_store import ModelStore, StoredModel
 from spendcast.sources.tables import MONTHLY_SCORES, RUNNING_FITS, TRAINING_REPORTS
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.monthly import months_with_both, running_totals
-from spendcast.streaming.runner import REFRESH_INTERVAL, RETRAINING_INTERVAL, start
+from spendcast.streaming.runner import REFRESH_INTERVAL, RETRAINING_INTERVAL, start, start_monthly
 
 REFRESHED_VERSION = "refreshed"
 
@@ -39,7 +39,7 @@ def watch_model_error(
         target.overwrite(MONTHLY_SCORES, scores.withColumn("needs_retraining", ~is_good))
 
     scores = score_groups(complete_rows(outcomes, *PERIOD), stored.model, PERIOD)
-    return start(scores, write, target, f"{MONTHLY_SCORES.name}_{stored.version_id}", every, "complete")
+    return start_monthly(scores, write, target, f"{MONTHLY_SCORES.name}_{stored.version_id}", every)
 
 
 def keep_model_fitted(
@@ -93,4 +93,4 @@ def retrain_continuously(
         row = (run, *report, version if report.model_saved else None)
         target.write_batch(TRAINING_REPORTS, literal_frame(target.spark, [row], TRAINING_REPORTS.ddl), run)
 
-    return start(running_totals(spend, revenue), write, target, TRAINING_REPORTS.name, every, "complete")
+    return start_monthly(running_totals(spend, revenue), write, target, TRAINING_REPORTS.name, every)

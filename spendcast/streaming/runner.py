@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendcast.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from spendcast.sources.warehouse import Warehouse
 
 # How often tables are refreshed and models retrained, unless the caller says otherwise.
@@ -14,20 +15,36 @@ RETRAINING_INTERVAL = "5 minutes"
 # As an interval: work through what has arrived, then stop.
 ONCE = None
 
+_MONTHLY_STATE_STORES = 8
+
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def start(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    target: Warehouse,
-    name: str,
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, write: BatchWriter, target: Warehouse, name: str, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start the stream, or resume it from the checkpoint that the target holds under `name`."""
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(write)
         .option("checkpointLocation", target.checkpoint_path(name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
+
+
+def start_monthly(
+    totals: DataFrame, write: BatchWriter, target: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    """Start an aggregation by month, whose complete result is written after each batch.
+
+    A stream keeps one state store per shuffle partition of its first start. A few hundred rows don't need the
+    thousands that suit a large cluster, each of which would write a file per batch.
+    """
+    spark = totals.sparkSession
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(usual, _MONTHLY_STATE_STORES))
+    try:
+        return start(totals, write, target, name, every, "complete")
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)

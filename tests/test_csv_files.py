@@ -3,13 +3,12 @@
 import csv
 import io
 import random
-import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from spendcast.functions.csv_text import FIELD_RULES
+from spendcast.functions.csv_text import CsvFormat
 from spendcast.operators import csv_files
 from spendcast.session import literal_frame
 from spendcast.sources.tables import CAMPAIGN_SPEND, SPEND_FILES
@@ -17,6 +16,7 @@ from tests import small_tables
 from tests.compare import assert_same_rows
 
 COLUMNS = CAMPAIGN_SPEND.columns
+FORMAT = CsvFormat(COLUMNS)
 
 
 def blocks_of(spark, text, lines_per_block=csv_files.LINES_PER_BLOCK):
@@ -24,33 +24,35 @@ def blocks_of(spark, text, lines_per_block=csv_files.LINES_PER_BLOCK):
     return csv_files.split_into_blocks(delivery, lines_per_block)
 
 
-def test_date_pattern_accepts_exactly_the_real_dates():
+def test_exactly_the_real_dates_fit(spark):
     def is_real(year, month, day):
         try:
             return bool(date(year, month, day))
         except ValueError:
             return False
 
-    pattern = re.compile(FIELD_RULES["date"].pattern)
     days = [(year, month, day) for year in (0, 1, 1900, 2023, 2024) for month in range(14) for day in range(33)]
-    for year, month, day in [*days, *((year, 2, 29) for year in range(10_000))]:
-        assert bool(pattern.fullmatch(f"{year:04}-{month:02}-{day:02}")) == is_real(year, month, day)
+    days += [(year, 2, 29) for year in range(10_000)]
+    expected = [("{:04}-{:02}-{:02}".format(*day), is_real(*day)) for day in days]
+    lines = literal_frame(spark, expected, "line string, is_real boolean")
+    assert_same_rows(lines.select("line", CsvFormat({"day": "date"}).fits(lines.line)), expected)
 
 
 def test_bad_lines_are_numbered_and_get_their_first_reason(spark):
     # Broken lines, made up for the test.
     lines = ["header", "", "a,b", f"{'x' * 61},,never,n/a,,", ",,never,n/a,,", ",,,,,", ",,,,,n/a"]
-    found = csv_files.bad_lines(blocks_of(spark, "\r\n".join(lines)), COLUMNS).select("line_no", "reason", "raw_line")
+    found = csv_files.bad_lines(blocks_of(spark, "\r\n".join(lines)), FORMAT).select("line_no", "reason", "raw_line")
     reasons = {3: "fields", 4: "length", 5: "date", 7: "number"}
     assert_same_rows(found, [(number, reason, lines[number - 1]) for number, reason in reasons.items()])
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_rows_survive_being_written_as_csv(spark, quoting):
+@pytest.mark.parametrize(("delimiter", "header_lines"), [(",", 1), ("|", 0), ("\t", 9)])
+def test_rows_survive_being_written_as_csv(spark, quoting, delimiter, header_lines):
     draw = random.Random(0)
 
     def text():
-        return "".join(draw.choices('a ,"\\#\t\0é🎿\u2028', k=draw.choice([0, 1, 2, 5, 60]))) or None
+        return "".join(draw.choices('a |,"\\#\t\0é🎿\u2028', k=draw.choice([0, 1, 2, 5, 60]))) or None
 
     def number():
         return draw.choice([None, Decimal(0), Decimal(-7), Decimal(10**38 - 1), Decimal(1 - 10**38)])
@@ -60,10 +62,10 @@ def test_rows_survive_being_written_as_csv(spark, quoting):
         for _ in range(300)
     ]
     file = io.StringIO()
-    csv.writer(file, quoting=quoting).writerows([list(COLUMNS), *rows])
-    blocks = blocks_of(spark, file.getvalue(), 7)
-    assert csv_files.bad_lines(blocks, COLUMNS).isEmpty()
-    assert_same_rows(csv_files.typed_rows(blocks, COLUMNS).select(*COLUMNS), rows)
+    csv.writer(file, delimiter=delimiter, quoting=quoting).writerows([list(COLUMNS)] * header_lines + rows)
+    blocks, written_as = blocks_of(spark, file.getvalue(), 7), CsvFormat(COLUMNS, delimiter, header_lines)
+    assert csv_files.bad_lines(blocks, written_as).isEmpty()
+    assert_same_rows(csv_files.typed_rows(blocks, written_as).select(*COLUMNS), rows)
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 3])
@@ -71,12 +73,12 @@ def test_block_size_changes_nothing(spark, lines_per_block):
     deliveries = literal_frame(spark, small_tables.spend_files(), SPEND_FILES.ddl)
     small, whole = (csv_files.split_into_blocks(deliveries, size) for size in (lines_per_block, 10_000))
     assert small.count() > whole.count() == deliveries.count()
-    assert_same_rows(csv_files.bad_lines(small, COLUMNS), csv_files.bad_lines(whole, COLUMNS))
-    assert_same_rows(csv_files.check_files(small, COLUMNS), csv_files.check_files(whole, COLUMNS))
+    assert_same_rows(csv_files.bad_lines(small, FORMAT), csv_files.bad_lines(whole, FORMAT))
+    assert_same_rows(csv_files.check_files(small, FORMAT), csv_files.check_files(whole, FORMAT))
 
 
 def test_a_huge_file_is_cut_up_and_checked_to_its_last_line(spark):
     very_long_line = '"' + 'x""' * 200_000 + '",,,,,'
     blocks = blocks_of(spark, "header\n" + "a,video,2024-01-05,1,2,3\n" * 100_000 + very_long_line)
     assert blocks.count() == 6
-    assert_same_rows(csv_files.bad_lines(blocks, COLUMNS).select("line_no", "reason"), [(100_002, "length")])
+    assert_same_rows(csv_files.bad_lines(blocks, FORMAT).select("line_no", "reason"), [(100_002, "length")])

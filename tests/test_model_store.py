@@ -71,6 +71,14 @@ def test_training_uses_the_given_folds_and_degree(sample, sample_dir, target):
     assert len(store.load().model.weights) == 34
 
 
+def test_a_table_without_a_key_trains_the_same_in_any_order(sample, target):
+    rows = sample.read(SPEND_OUTCOMES).drop("row_id")
+    shuffled = rows.repartition(5).select(*reversed(rows.columns))
+    first, second = (training.train_and_gate(each, ModelStore(target)) for each in (rows, shuffled))
+    assert first.model_saved
+    assert_same_rows([first], [second])
+
+
 def test_retraining_after_a_stop_gives_the_same_report_and_one_model(spark, sample, target, tmp_path):
     def retrain(warehouse):
         return training.retrain(sample.read(CAMPAIGN_SPEND), sample.read(MONTHLY_REVENUE), warehouse)

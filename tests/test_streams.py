@@ -54,6 +54,14 @@ def test_monthly_spend(odd, odd_dir, inbox, target):
     assert_matches_sql(target.read(tables.SPEND_PER_MONTH), monthly_sql.SPEND_PER_MONTH, odd_dir)
 
 
+def test_monthly_state_stays_small_on_a_wide_cluster(spark, odd, target, setting):
+    setting("spark.sql.shuffle.partitions", "500")
+    query = monthly.follow_spend(odd.read_stream(CAMPAIGN_SPEND), target, ONCE)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numStateStoreInstances"] == 8
+
+
 def test_a_timed_stream_picks_up_files_while_it_runs(odd, odd_dir, inbox, target):
     inbox.create(CAMPAIGN_SPEND)
     query = monthly.follow_spend(inbox.read_stream(CAMPAIGN_SPEND, files_per_batch=1), target, "100 milliseconds")

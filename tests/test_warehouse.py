@@ -74,7 +74,7 @@ def test_a_stopped_update_loses_no_row(spark, tmp_path, frame):
 
 def test_a_table_in_another_layout_is_never_changed_in_place(target, frame):
     small_tables.write(Path(target.root), [(KEYED, [(1, "given")])])
-    frame((1, "given")).write.parquet(target.path(BATCHED))
+    frame((1, "given")).write.partitionBy("value").parquet(target.path(BATCHED))
     for change, table in ((target.upsert, KEYED), (target.append, BATCHED)):
         with pytest.raises(ValueError, match="isn't partitioned"):
             change(table, frame((2, "new")))
