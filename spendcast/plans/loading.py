@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.jobs import loading
 from spendcast.jobs.loading import REVENUE_FEED, SPEND_FEED, Feed
 from spendcast.jobs.setup import set_up
-from spendcast.plans.tables import SCRATCH_DATABASE
 from spendcast.sources.tables import BUDGETS, CORRECTED_SPEND, REVENUE_FILES, SPEND_FILES
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.loading import follow_deliveries
 from spendcast.streaming.runner import ONCE
 
+# A trial setup must not take over the catalog entries of the real one.
+TRIAL_DATABASE = "spendcast_trial"
+
 
 def setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three base tables afresh from the delivered files and the given budgets, and report their totals."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "setup")
-    return set_up(source.read(SPEND_FILES), source.read(REVENUE_FILES), target, source.read(BUDGETS), SCRATCH_DATABASE)
+    return set_up(source.read(SPEND_FILES), source.read(REVENUE_FILES), target, source.read(BUDGETS), TRIAL_DATABASE)
 
 
 def spend_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

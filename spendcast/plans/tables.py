@@ -16,6 +16,8 @@ from spendcast.sources.catalog import register_tables, run_sql
 from spendcast.sources.tables import BASE_TABLES, BUDGETS, CAMPAIGN_SPEND, MONTHLY_REVENUE, SPEND_EXPORT
 from spendcast.sources.warehouse import Warehouse
 
+# The catalog databases in which these queries enter their tables.
+INPUT_DATABASE = "spendcast_inputs"
 SCRATCH_DATABASE = "spendcast_scratch"
 
 _DAILY_TOTALS = """
@@ -71,8 +73,8 @@ def revenue_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enter the spend in the catalog where it lies, and open it by name."""
-    register_tables(Warehouse(spark, data_dir), [CAMPAIGN_SPEND], SCRATCH_DATABASE)
-    return spark.table(f"{SCRATCH_DATABASE}.{CAMPAIGN_SPEND.name}")
+    register_tables(Warehouse(spark, data_dir), [CAMPAIGN_SPEND], INPUT_DATABASE)
+    return spark.table(f"{INPUT_DATABASE}.{CAMPAIGN_SPEND.name}")
 
 
 def revenue_in_new_table(spark: SparkSession, data_dir: str) -> DataFrame:

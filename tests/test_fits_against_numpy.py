@@ -8,13 +8,40 @@ from spendcast.plans import forecasts, monthly_sql, scoring, scoring_sql, shared
 from tests import brute_force
 from tests.brute_force import SPENDS, cv_r2, exact_split, fit, folds, r2, regressors, rmse, weighted_split
 from tests.compare import assert_same_rows, connect
-
-
-@pytest.fixture(params=["sample_dir", "larger_dir", "odd_dir"])
+from tests.prefetch import prefetched
+
+QUERIES = (
+    training.training_job,
+    training.retraining_job,
+    training.gated_retraining_stream,
+    training.train_and_publish_job,
+    training.publish_next_version,
+    training.model_refresh_stream,
+    training.linear_regression,
+    training.mllib_predictions,
+    training.cv_fold_scores,
+    training.grid_search_cv,
+    training.channel_importance,
+    training.rolling_backtest,
+    training.per_market_models,
+    scoring.market_model_predict,
+    training.robust_revenue_fit,
+    forecasts.forecast_intervals,
+    forecasts.spend_to_forecast_job,
+)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "larger_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    with prefetched(spark, data_dir, QUERIES) as results:
+        yield results
+
+
 @pytest.fixture
 def rows(data_dir):
     return brute_force.labeled_rows(data_dir)
@@ -39,43 +66,43 @@ def gated_report(rows):
     return len(train), len(test), cv_r2(train), scores[0], 0.85, scores[1], 0.85, min(scores) >= 0.85
 
 
-def test_training_job(spark, data_dir, rows):
-    assert_same_rows(training.training_job(spark, data_dir), [gated_report(rows)])
+def test_training_job(result_of, rows):
+    assert_same_rows(result_of(training.training_job), [gated_report(rows)])
 
 
-def test_retraining_job(spark, data_dir, months):
-    assert_same_rows(training.retraining_job(spark, data_dir), [gated_report(months)])
+def test_retraining_job(result_of, months):
+    assert_same_rows(result_of(training.retraining_job), [gated_report(months)])
 
 
-def test_gated_retraining_stream(spark, data_dir, months):
+def test_gated_retraining_stream(result_of, months):
     report = gated_report(months)
-    assert_same_rows(training.gated_retraining_stream(spark, data_dir), [(0, *report, "run-0" if report[-1] else None)])
+    assert_same_rows(result_of(training.gated_retraining_stream), [(0, *report, "run-0" if report[-1] else None)])
 
 
-def test_train_and_publish_job(spark, data_dir, rows):
+def test_train_and_publish_job(result_of, rows):
     train, test = weighted_split(rows)
     model = fit(train)
     predictions = model(pd.DataFrame(training.TRIAL_SPENDS, columns=SPENDS)).tolist()
     logged = "PREDICT_ROI", "v1", r2(model, train), r2(model, test)
     expected = [(*spends, predicted, *logged) for spends, predicted in zip(training.TRIAL_SPENDS, predictions)]
-    assert_same_rows(training.train_and_publish_job(spark, data_dir), expected)
+    assert_same_rows(result_of(training.train_and_publish_job), expected)
 
 
-def test_publish_next_version(spark, data_dir, rows):
+def test_publish_next_version(result_of, rows):
     train, test = weighted_split(rows)
-    latest = training.publish_next_version(spark, data_dir).where("model_name = 'PREDICT_ROI' AND is_latest")
+    latest = result_of(training.publish_next_version).where("model_name = 'PREDICT_ROI' AND is_latest")
     expected = [("v12", r2(fit(train), train), r2(fit(train), test))]
     assert_same_rows(latest.select("version_name", "r2_train", "r2_test"), expected)
 
 
-def test_model_refresh_stream(spark, data_dir, rows):
+def test_model_refresh_stream(result_of, rows):
     train, test = weighted_split(rows)
     scores = r2(fit(train), train), r2(fit(train), test)
     expected = [(len(train), len(test), *scores, min(scores) >= 0.85)]
-    assert_same_rows(training.model_refresh_stream(spark, data_dir), expected)
+    assert_same_rows(result_of(training.model_refresh_stream), expected)
 
 
-def test_linear_regression(spark, data_dir, rows):
+def test_linear_regression(result_of, rows):
     train, _ = weighted_split(rows)
     terms = train[SPENDS].copy()
     for at, first in enumerate(SPENDS):
@@ -84,23 +111,23 @@ def test_linear_regression(spark, data_dir, rows):
     means, scales = terms.mean(), terms.std(ddof=0)
     weights = np.linalg.lstsq((terms - means) / scales, train.revenue)[0]
     expected = [("intercept", None, None, float(train.revenue.mean())), *zip(terms, means, scales, weights.tolist())]
-    assert_same_rows(training.linear_regression(spark, data_dir), expected)
+    assert_same_rows(result_of(training.linear_regression), expected)
 
 
-def test_mllib_predictions(spark, data_dir, rows):
+def test_mllib_predictions(result_of, rows):
     expected = zip(rows.row_id.tolist(), fit(weighted_split(rows)[0])(rows).tolist())
-    assert_same_rows(training.mllib_predictions(spark, data_dir).drop("split_name"), expected)
+    assert_same_rows(result_of(training.mllib_predictions).drop("split_name"), expected)
 
 
-def test_cv_fold_scores(spark, data_dir, rows):
+def test_cv_fold_scores(result_of, rows):
     expected = [
         (number, len(fitted), len(held), r2(fit(fitted), fitted), r2(fit(fitted), held))
         for number, (fitted, held) in enumerate(folds(weighted_split(rows)[0]))
     ]
-    assert_same_rows(training.cv_fold_scores(spark, data_dir), expected)
+    assert_same_rows(result_of(training.cv_fold_scores), expected)
 
 
-def test_grid_search_cv(spark, data_dir, rows):
+def test_grid_search_cv(result_of, rows):
     train, test = weighted_split(rows)
     scores = {degree: cv_r2(train, degree) for degree in (1, 2, 3)}
     best = max(scores, key=scores.get)
@@ -108,36 +135,36 @@ def test_grid_search_cv(spark, data_dir, rows):
         (degree, score, degree == best, r2(fit(train, best), test) if degree == best else None)
         for degree, score in scores.items()
     ]
-    assert_same_rows(training.grid_search_cv(spark, data_dir), expected)
+    assert_same_rows(result_of(training.grid_search_cv), expected)
 
 
-def test_channel_importance(spark, data_dir, rows):
+def test_channel_importance(result_of, rows):
     train, test = weighted_split(rows)
     full = r2(fit(train), test)
     without = {name: r2(fit(train, 2, [other for other in SPENDS if other != name]), test) for name in SPENDS}
     expected = [(name, full, score, full - score) for name, score in without.items()]
-    assert_same_rows(training.channel_importance(spark, data_dir), expected)
+    assert_same_rows(result_of(training.channel_importance), expected)
 
 
-def test_rolling_backtest(spark, data_dir, rows):
+def test_rolling_backtest(result_of, rows):
     expected, past = [], rows.iloc[:0]
     for (year, month), current in rows.groupby(["year", "month"]):
         if len(past) >= 100:
             scores = rmse(fit(past), current), r2(fit(past), current)
             expected.append((int(year), int(month), len(past), len(current), *scores))
         past = pd.concat([past, current])
-    assert_same_rows(training.rolling_backtest(spark, data_dir), expected)
+    assert_same_rows(result_of(training.rolling_backtest), expected)
 
 
-def test_per_market_models(spark, data_dir, rows):
+def test_per_market_models(result_of, rows):
     expected = []
     for market_id, own in rows.groupby("market_id"):
         score, error = (r2(fit(own), own), rmse(fit(own), own)) if len(own) >= 30 else (None, None)
         expected.append((int(market_id), len(own), score, error, score is not None and score >= 0.85))
-    assert_same_rows(training.per_market_models(spark, data_dir), expected)
+    assert_same_rows(result_of(training.per_market_models), expected)
 
 
-def test_market_model_predict(spark, data_dir, rows):
+def test_market_model_predict(result_of, data_dir, rows):
     with connect(data_dir) as connection:
         general = connection.sql(f"SELECT row_id, predicted_revenue FROM ({scoring_sql.PREDICTIONS})").fetchall()
     expected = {row_id: ("general", predicted) for row_id, predicted in general}
@@ -147,25 +174,25 @@ def test_market_model_predict(spark, data_dir, rows):
             market = asked.get_group(market_id)
             predictions = (None if np.isnan(predicted) else predicted for predicted in fit(own)(market).tolist())
             expected.update({row_id: ("market", value) for row_id, value in zip(market.row_id.tolist(), predictions)})
-    found = scoring.market_model_predict(spark, data_dir).drop("market_id")
+    found = result_of(scoring.market_model_predict).drop("market_id")
     assert_same_rows(found, [(row_id, *rest) for row_id, rest in expected.items()])
 
 
-def test_robust_revenue_fit(spark, data_dir, rows):
+def test_robust_revenue_fit(result_of, rows):
     expected = [(len(rows), *brute_force.huber_losses(rows))]
-    assert_same_rows(training.robust_revenue_fit(spark, data_dir).drop("rounds"), expected)
+    assert_same_rows(result_of(training.robust_revenue_fit).drop("rounds"), expected)
 
 
-def test_forecast_intervals(spark, data_dir, rows, proposals):
+def test_forecast_intervals(result_of, rows, proposals):
     known, asked = regressors(rows), regressors(proposals)
     deviation = rmse(fit(rows), rows) * np.sqrt(len(rows) / (len(rows) - 15))
     margins = 1.96 * deviation * np.sqrt(1 + (asked @ np.linalg.inv(known.T @ known) * asked).sum(axis=1))
     expected = zip(proposals.proposal_id.tolist(), fit(rows)(proposals).tolist(), margins.tolist())
-    assert_same_rows(forecasts.forecast_intervals(spark, data_dir), expected)
+    assert_same_rows(result_of(forecasts.forecast_intervals), expected)
 
 
-def test_spend_to_forecast_job(spark, data_dir, months, proposals):
+def test_spend_to_forecast_job(result_of, months, proposals):
     predictions = fit(weighted_split(months)[0])(proposals)
     rois = np.floor(np.abs(predictions) + 0.5) / 100_000
     expected = zip(proposals.proposal_id.tolist(), predictions.tolist(), rois.tolist())
-    assert_same_rows(forecasts.spend_to_forecast_job(spark, data_dir), expected)
+    assert_same_rows(result_of(forecasts.spend_to_forecast_job), expected)

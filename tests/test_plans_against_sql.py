@@ -21,6 +21,7 @@ from spendcast.plans import (
     training_sql,
 )
 from tests.compare import assert_matches_sql
+from tests.prefetch import prefetched
 
 SQL_OF = {
     loading.setup_job: loading_sql.BASE_TABLE_TOTALS,
@@ -117,8 +118,17 @@ SQL_OF = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    with prefetched(spark, data_dir, SQL_OF) as results:
+        yield results
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+def test_query_matches_its_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query), SQL_OF[query], data_dir)
