@@ -5,7 +5,6 @@ import importlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -146,7 +145,7 @@ class Commands:
         return self.source.read_stream(CAMPAIGN_SPEND), self.source.read_stream(MONTHLY_REVENUE)
 
     def _deliveries(self) -> DataFrame:
-        return read_deliveries(self.source.spark, self.options.folder, self.options.modified_after)
+        return read_deliveries(self.source.spark, self.options.folder)
 
     def _feed(self) -> loading.Feed:
         options = self.options
@@ -191,9 +190,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(Commands.setup, _setup_options)
-    load = command(Commands.load, _folder_options, _age_options)
+    load = command(Commands.load, _folder_options)
     load.add_argument("--strict", action="store_true", help="load nothing if any line is bad")
-    command(Commands.check, _folder_options, _age_options)
+    command(Commands.check, _folder_options)
     command(Commands.refresh)
     for method in (Commands.retrain, Commands.train, Commands.publish, Commands.forecast_from_actuals):
         command(method, _training_options)
@@ -224,10 +223,6 @@ def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--header-lines", type=int, default=1)
 
 
-def _age_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--modified-after", type=datetime.fromisoformat, help="don't open files older than this time")
-
-
 def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", default=MODEL_NAME, help="name to store the model under")
     parser.add_argument("--folds", type=int, default=FOLDS)

@@ -69,6 +69,8 @@ def load_files(deliveries: DataFrame, feed: Feed, target: Warehouse, *, strict:
     """
     batch = target.last_complete_batch(feed.table) + 1
     earlier = load_history(feed, target)
+    if batch > 1:
+        deliveries = _since_oldest_unseen(deliveries, earlier)
     with cached(_check_unseen(deliveries, feed.csv, earlier)) as checked:
         target.write_batch(feed.history, _mark_repeats(checked, earlier).hint("rebalance"), batch)
     verdicts = target.read_batches(feed.history, batch, batch)
@@ -121,6 +123,8 @@ def apply_corrections(deliveries: DataFrame, target: Warehouse, csv: CsvFormat =
     history = tables.SPEND_CORRECTIONS
     batch = target.last_complete_batch(history) + 1
     earlier = target.read_batches(history, 1, batch - 1)
+    if batch > 1:
+        deliveries = _since_oldest_unseen(deliveries, earlier)
     with cached(_check_unseen(deliveries, csv, earlier)) as checked:
         winners = _last_good_deliveries(checked.unionByName(earlier)).join(checked, DELIVERY, "left_semi")
         target.upsert(tables.CORRECTED_SPEND, _rows_of(winners, deliveries, csv), keys=winners)
@@ -130,6 +134,12 @@ def apply_corrections(deliveries: DataFrame, target: Warehouse, csv: CsvFormat =
     return verdicts
 
 
+def _since_oldest_unseen(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Unlike a join, a filter on the time reaches the scan, so the text of long-settled files isn't read again."""
+    (oldest,) = deliveries.join(earlier, DELIVERY, "left_anti").agg(F.min("arrived_at").cast("string")).first()
+    return deliveries.where(F.col("arrived_at") >= F.lit(oldest).cast("timestamp_ntz"))
+
+
 def _check_unseen(deliveries: DataFrame, csv: CsvFormat, earlier: DataFrame) -> DataFrame:
     unseen = csv_files.with_content_hash(deliveries.join(earlier, DELIVERY, "left_anti"))
     checked = csv_files.check_files(csv_files.split_into_blocks(unseen), csv)

@@ -9,26 +9,34 @@ from pyspark.sql import functions as F
 from spendcast.session import checkpointed, shuffle_partitions
 
 CROWDED_ROWS = 100_000
-PIECES_PER_TASK = 4
 
 _MOST_CROWDED_KEYS = 10_000
+_PIECES_PER_TASK = 4
 
 
-def crowded_keys(rows: DataFrame, key: str, more_than: int = CROWDED_ROWS) -> list:
-    """Return the non-null keys whose rows are worth splitting over several tasks.
+def crowded_keys(rows: DataFrame, key: str, piece_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Return the non-null keys with more than `piece_rows` rows, and the number of `pieces` to split each into.
 
-    The list only steers partitioning and never changes a result. It holds the 10,000 largest keys at most, so a key
-    that is left out has under a ten-thousandth of the rows.
+    The list only steers partitioning and never changes a result. It holds the 10,000 largest keys at most, so it is
+    safe to broadcast or collect, and a key that is left out has under a ten-thousandth of the rows.
     """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > more_than)
-    return [row[key] for row in sizes.orderBy(F.desc("count")).limit(_MOST_CROWDED_KEYS).collect()]
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
+    return sizes.where(F.col("pieces") > 1).orderBy(F.desc("pieces"), key).limit(_MOST_CROWDED_KEYS)
+
+
+def number_copies(rows: DataFrame, piece_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Add `copy`, which numbers equal rows from 0. They are counted and written out again in pieces, not gathered."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    pieces = counted.withColumn("first_copy", F.expr(f"explode(sequence(0L, copies - 1, {piece_rows}L))"))
+    numbers = F.expr(f"explode(sequence(first_copy, least(first_copy + {piece_rows}, copies) - 1))")
+    return pieces.repartition(*rows.columns, "first_copy").select(*rows.columns, numbers.alias("copy"))
 
 
 def gather_evenly(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring the rows of each of a few groups together, but split a group that is more than one task's fair share."""
     group = F.xxhash64(*columns)
     sizes = dict(rows.groupBy(group).count().collect())
-    piece = max(sum(sizes.values()) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), CROWDED_ROWS)
+    piece = max(sum(sizes.values()) / (_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), CROWDED_ROWS)
     split = ", ".join(f"{key}L, {math.ceil(size / piece)}" for key, size in sizes.items() if size > piece)
     if not split:
         return rows.hint("rebalance", *columns)

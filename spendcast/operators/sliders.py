@@ -31,7 +31,7 @@ def current_budgets(moves: DataFrame) -> DataFrame:
 
 def budgets_after_each_move(moves: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Return each counted move with the values of all sliders just after it, null for a slider not yet set."""
-    busy_planners = crowded_keys(moves, "planner_id", crowded_rows)
+    busy_planners = [row.planner_id for row in crowded_keys(moves, "planner_id", crowded_rows).collect()]
     return forward_fill(counted_moves(moves), "planner_id", _MOVE_ORDER, BUDGET_COLUMNS, busy_planners)
 
 

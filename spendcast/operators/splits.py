@@ -1,8 +1,7 @@
 """Train and test splits and cross-validation folds that depend only on each row's key.
 
 `randomSplit` gives other rows when the partitioning changes. The MD5 digest of '<seed>:<key>' is the same on every
-cluster and in every engine, and a task that is run again sees the same split. A key is never null, and rows with
-the same key must be equal.
+cluster and in every engine, and a task that is run again sees the same split. Keys must be unique and never null.
 """
 
 import math
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.operators.ranking import count_parts, rank_of_place
+from spendcast.operators.skew import number_copies
 from spendcast.session import shuffle_partitions
 
 TRAIN = "train"
@@ -28,8 +28,10 @@ _LEAST_TASKS = 4
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
-    """Give a table without a `row_id` the hash of each row's values to be split by."""
-    return rows if "row_id" in rows.columns else rows.withColumn("row_id", F.xxhash64(*sorted(rows.columns)))
+    """Give a table without a `row_id` one that depends on each row's values and not on its place."""
+    if "row_id" in rows.columns:
+        return rows
+    return number_copies(rows).withColumn("row_id", F.xxhash64(*sorted(rows.columns), "copy")).drop("copy")
 
 
 def split_weighted(

@@ -3,15 +3,14 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.skew import CROWDED_ROWS, PIECES_PER_TASK, crowded_keys
+from spendcast.operators.skew import CROWDED_ROWS, crowded_keys
 from spendcast.regression.aggregation import in_frames, merge_sorted, summarize_partitions
 from spendcast.regression.basis import Basis
 from spendcast.regression.model import RevenueModel, stored_coefficients, terms_in_use
 from spendcast.regression.training import R2_THRESHOLD
-from spendcast.session import shuffle_partitions
 from spendcast.sources.tables import MARKET_MODELS
 
 MIN_MARKET_ROWS = 30
@@ -26,11 +25,11 @@ def fit_markets(
 ) -> DataFrame:
     """Fit and score each market of complete rows that has enough of them, keeping the parameters of good fits.
 
-    Large markets are salted over all tasks. Each task reduces its share to a summary, so the task that solves a market
-    never sees that market's rows.
+    Large markets are salted into pieces. Each piece is reduced to a summary, so the task that solves a market never
+    sees that market's rows.
     """
-    salt, _ = _salts(rows, crowded_rows)
-    gathered = rows.repartition("market_id", salt).sortWithinPartitions("market_id")
+    salted = _with_salt(rows, crowded_keys(rows, "market_id", crowded_rows))
+    gathered = salted.repartition("market_id", "salt").sortWithinPartitions("market_id")
     summaries = summarize_partitions(gathered, ["market_id"], basis)
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
@@ -56,15 +55,19 @@ def predict_by_market(
     The model table grows with the markets, so nothing forces a broadcast. A large market's model is copied to each
     salt of its rows.
     """
-    salt, all_salts = _salts(rows, crowded_rows)
+    crowded = crowded_keys(rows, "market_id", crowded_rows)
     saved = market_models.where("model_saved")
     basis = terms_in_use(saved)
-    copies = saved.select("market_id", stored_coefficients(basis).alias("own")).withColumn("salt", F.explode(all_salts))
+    copies = (
+        saved.select("market_id", stored_coefficients(basis).alias("own"))
+        .join(F.broadcast(crowded), "market_id", "left")
+        .selectExpr("market_id", "own", "explode(sequence(0L, coalesce(pieces, 1) - 1)) AS salt")
+    )
     terms = ["1", *basis.sql()]
     own_prediction = F.expr(" + ".join(f"own[{at}] * {term}" for at, term in enumerate(terms)))
     has_own = F.col("own").isNotNull()
     return (
-        rows.withColumn("salt", salt)
+        _with_salt(rows, crowded)
         .join(copies, ["market_id", "salt"], "left")
         .select(
             *rows.columns,
@@ -74,9 +77,7 @@ def predict_by_market(
     )
 
 
-def _salts(rows: DataFrame, crowded_rows: int) -> tuple[Column, Column]:
-    """Return a row's salt, and the array of all salts of its market. Only large markets and null have more than one."""
-    market = F.col("market_id")
-    is_crowded = market.isNull() | market.isin(crowded_keys(rows, "market_id", crowded_rows))
-    count = F.when(is_crowded, PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    return F.pmod(F.hash("row_id"), count), F.sequence(F.lit(0), count - 1)
+def _with_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add the number of the row's piece within its market. Rows without a market match nothing and may go anywhere."""
+    salt = F.expr("IF(market_id IS NULL, row_id, pmod(xxhash64(row_id), coalesce(pieces, 1)))")
+    return rows.join(F.broadcast(crowded), "market_id", "left").select(*rows.columns, salt.alias("salt"))

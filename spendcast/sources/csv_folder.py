@@ -1,11 +1,10 @@
 """A folder of CSV files, seen as a table of deliveries.
 
-`file_path` is relative to the folder, `arrived_at` is the modification time, and `delivery_id` changes whenever a file
-is written again. Each file must be UTF-8 and smaller than 2 GB, which is the most that Spark holds in one value, and
-must not change while a load runs.
+`file_path` is relative to the folder, `arrived_at` is the modification time, and a new time or size makes a new
+`delivery_id`. Each file must be UTF-8 and smaller than 2 GB, which is the most that Spark holds in one value, and must
+not change while a load runs.
 """
 
-from datetime import datetime
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,24 +16,23 @@ from spendcast.sources import storage
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_deliveries(spark: SparkSession, folder: str, modified_after: datetime | None = None) -> DataFrame:
-    """Return one delivery per file under the folder. Files up to `modified_after` are not even opened."""
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Return one delivery per file under the folder. Only `csv_text` needs a file to be opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    present = files.select(
-        _relative_path(spark, folder), F.col("_metadata.file_modification_time").alias("modificationTime"), "content"
-    )
-    found = present.unionByName(_empty_files(present, folder))
-    return _as_deliveries(found.where(F.col("modificationTime") > modified_after) if modified_after else found)
+    # A filter on the metadata's time, unlike one on the column, is applied to the listing.
+    modified = F.col("_metadata.file_modification_time").alias("modificationTime")
+    present = files.select(_relative_path(spark, folder), modified, "length", "content")
+    return _as_deliveries(present.unionByName(_empty_files(present, folder)))
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Return each new, non-empty file under the folder as a delivery. A stream doesn't see a known path change."""
     files = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("recursiveFileLookup", True).load(folder)
-    return _as_deliveries(files.select(_relative_path(spark, folder), "modificationTime", "content"))
+    return _as_deliveries(files.withColumn("path", _relative_path(spark, folder)))
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
-    return F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2)).alias("file_path")
+    return F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2)).alias("path")
 
 
 def _empty_files(present: DataFrame, folder: str) -> DataFrame:
@@ -42,15 +40,15 @@ def _empty_files(present: DataFrame, folder: str) -> DataFrame:
     spark = present.sparkSession
     depth = storage.depth(spark, folder)
     listed = [(unquote(urlsplit(uri).path).split("/", depth + 1)[-1],) for uri in present.inputFiles()]
-    unread = literal_frame(spark, listed, "file_path string").join(present, "file_path", "left_anti")
-    rows = [(path, storage.modified_at(spark, f"{folder}/{path}"), b"") for (path,) in unread.collect()]
-    return literal_frame(spark, rows, "file_path string, modificationTime timestamp, content binary")
+    unread = literal_frame(spark, listed, "path string").join(present, "path", "left_anti")
+    rows = [(path, storage.modified_at(spark, f"{folder}/{path}"), 0, b"") for (path,) in unread.collect()]
+    return literal_frame(spark, rows, _FILE_COLUMNS)
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
     return files.select(
-        F.xxhash64("file_path", "modificationTime", "content").alias("delivery_id"),
-        "file_path",
+        F.xxhash64("path", "modificationTime", "length").alias("delivery_id"),
+        F.col("path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

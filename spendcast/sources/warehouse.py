@@ -151,7 +151,7 @@ class Warehouse:
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _staging(self, table: Table) -> Staging:
         folder = f"{self.root}/_staging/{table.name}"

@@ -1,7 +1,6 @@
 """Loading files exactly once, from tables of deliveries and from folders. All file contents are made up."""
 
 import os
-from datetime import datetime, timezone
 
 import pytest
 
@@ -10,7 +9,6 @@ from spendcast.jobs.loading import SPEND_FEED, BadFilesError
 from spendcast.jobs.setup import STARTING_BUDGETS, set_up
 from spendcast.plans import loading_sql
 from spendcast.session import literal_frame
-from spendcast.sources.csv_folder import read_deliveries
 from spendcast.sources.tables import CAMPAIGN_SPEND, CORRECTED_SPEND, SPEND_CORRECTIONS, SPEND_FILES
 from tests import small_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -82,12 +80,18 @@ def test_a_folder_loads_new_and_changed_files(target, tmp_path):
     assert campaigns(target) == ["mended", "new", "x"]
 
 
-def test_old_files_of_a_folder_can_be_skipped(spark, tmp_path):
-    folder = put_files(tmp_path, {"old.csv": "h", "old empty.csv": "", "new.csv": "h", "new empty.csv": ""})
-    for name in ("old.csv", "old empty.csv"):
-        os.utime(tmp_path / name, (1e9, 1e9))
-    found = read_deliveries(spark, folder, modified_after=datetime(2010, 1, 1, tzinfo=timezone.utc))
-    assert_same_rows(found.select("file_path", "csv_text"), [("new.csv", "h"), ("new empty.csv", "")])
+def test_settled_files_are_not_opened_again_but_a_backdated_one_still_loads(target, tmp_path, setting):
+    def put(name, modified, rows=1):
+        put_files(tmp_path / "drop", {name: spend_text(*[name] * rows)})
+        os.utime(tmp_path / "drop" / name, (modified, modified))
+        loading.load_folder(str(tmp_path / "drop"), SPEND_FEED, target)
+
+    put("large", 1e9, rows=50)
+    # From here on, opening the large file would raise.
+    setting("spark.sql.sources.binaryFile.maxLength", "200")
+    put("new", 1.6e9)
+    put("backdated", 1.5e9)
+    assert campaigns(target) == ["backdated", *["large"] * 50, "new"]
 
 
 def test_setup_replaces_everything_and_registers_commented_tables(spark, target, tmp_path):

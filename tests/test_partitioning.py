@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendcast.operators import sliders, splits
 from spendcast.operators.features import complete_rows
 from spendcast.operators.ranking import with_sort_position
-from spendcast.operators.skew import crowded_keys, forward_fill, gather_evenly
+from spendcast.operators.skew import crowded_keys, forward_fill, gather_evenly, number_copies
 from spendcast.regression.basis import Basis
 from spendcast.regression.markets import fit_markets, predict_by_market
 from spendcast.session import literal_frame
@@ -59,6 +59,12 @@ def test_only_a_crowded_group_is_split_over_tasks(spark):
     assert gathered.count() == 900_000
 
 
+def test_copies_are_numbered_across_pieces(spark):
+    rows = literal_frame(spark, [("often",)] * 7 + [(None,)] * 3 + [("once",)], "value string")
+    expected = [(value, copy) for value, count in (("often", 7), (None, 3), ("once", 1)) for copy in range(count)]
+    assert_same_rows(number_copies(rows, piece_rows=3), expected)
+
+
 def test_a_crowded_key_is_filled_in_several_tasks(spark):
     draw = random.Random(0)
     rows = [(draw.choice([1, 1, 1, 1, 2, 3, None]), at, at if draw.random() < 0.003 else None) for at in range(4_000)]
@@ -68,7 +74,7 @@ def test_a_crowded_key_is_filled_in_several_tasks(spark):
         expected.append((key, at, latest[key]))
 
     frame = literal_frame(spark, rows, "key int, at int, value int")
-    assert crowded_keys(frame, "key", more_than=1_000) == [1]
+    assert crowded_keys(frame, "key", piece_rows=1_000).collect() == [(1, 3)]
     filled = forward_fill(frame, "key", ["at"], ["value"], crowded=[1, 2])
     assert_same_rows(filled, expected)
     shares = filled.withColumn("task", F.spark_partition_id()).where("key = 1").groupBy("task").count()

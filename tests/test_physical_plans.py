@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from spendcast.plans import budgets, campaigns, forecasts, monthly, scoring, training
+from spendcast.plans import budgets, campaigns, forecasts, loading, monthly, scoring, training
+from spendcast.sources import storage
 
 
 @pytest.fixture
@@ -68,3 +69,16 @@ def test_revenue_shares_scan_the_spend_once(spark, larger_dir, capsys):
 )
 def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(query))
+
+
+@pytest.mark.parametrize("query", [loading.spend_redelivery_upsert, forecasts.slider_forecast_stream])
+def test_the_first_write_of_an_upserted_table_pairs_no_rows(spark, sample_dir, capsys, monkeypatch, query):
+    def explained(rows, overwriting=storage.overwriting, **options):
+        rows.explain()
+        return overwriting(rows, **options)
+
+    monkeypatch.setattr(storage, "overwriting", explained)
+    query(spark, sample_dir)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans
+    assert not re.search("CartesianProduct|NestedLoopJoin", plans)
