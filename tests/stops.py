@@ -5,9 +5,11 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendcast.sources import storage
 from spendcast.sources.warehouse import Warehouse
@@ -36,6 +38,21 @@ def run_with_failing_write(job: Callable[[], object], write_number: int) -> bool
     return False
 
 
+def run_without_committing(start: Callable[[], StreamingQuery]) -> None:
+    """Run a stream that stops after all writes of its batch, so that Spark will hand it the same batch again."""
+    real = DataStreamWriter.foreachBatch
+
+    def for_each_batch(writer: DataStreamWriter, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def write_and_stop(rows: DataFrame, batch: int) -> None:
+            write(rows, batch)
+            raise RuntimeError(_STOP)
+
+        return real(writer, write_and_stop)
+
+    with patch.object(DataStreamWriter, "foreachBatch", for_each_batch), pytest.raises(PySparkException, match=_STOP):
+        start().awaitTermination()
+
+
 def stopped_at_each_write(
     spark: SparkSession,
     folder: Path,

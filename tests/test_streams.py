@@ -19,7 +19,7 @@ from spendcast.streaming.runner import ONCE
 from tests import small_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.small_tables import NOON
-from tests.stops import run_with_failing_write
+from tests.stops import run_with_failing_write, run_without_committing
 
 
 @pytest.fixture
@@ -41,12 +41,18 @@ def deliver(source, inbox, table, part, parts):
 
 
 def feed_with_stops(source, inbox, table, start, writes):
-    """Deliver a table in parts. Each part after the first meets a stop at another write, and then a restart."""
-    for part in range(writes + 1):
-        deliver(source, inbox, table, part, writes + 1)
-        if part:
-            assert run_with_failing_write(lambda: start(inbox.read_stream(table)).awaitTermination(), part)
-        start(inbox.read_stream(table)).awaitTermination()
+    """Deliver a table in parts, with a restart for each. One stop comes at each of the writes, and one after all."""
+
+    def resume():
+        return start(inbox.read_stream(table))
+
+    for part in range(writes + 2):
+        deliver(source, inbox, table, part, writes + 2)
+        if part > writes:
+            run_without_committing(resume)
+        elif part:
+            assert run_with_failing_write(lambda: resume().awaitTermination(), part)
+        resume().awaitTermination()
 
 
 def test_monthly_spend(odd, odd_dir, inbox, target):
@@ -127,11 +133,15 @@ def test_live_forecasts(odd, odd_dir, inbox, target, stored):
 
 
 def test_a_forecast_is_emitted_only_when_a_budget_changes(inbox, target, stored):
+    def resume():
+        return planning.follow_slider_moves(inbox.read_stream(SLIDER_MOVES), stored.model, target, ONCE)
+
     first = [(10 + planner, planner, NOON, "Video", 5) for planner in (1, 2, 3)]
     changed, same_value, too_late = (21, 1, NOON, "Video", 10), (22, 2, NOON, "Video", 5), (3, 3, NOON, "Video", 50)
     for batch, moves in enumerate([first, [changed, same_value, too_late]]):
         small_tables.write_file(Path(inbox.path(SLIDER_MOVES), f"{batch}.parquet"), SLIDER_MOVES, moves)
-        planning.follow_slider_moves(inbox.read_stream(SLIDER_MOVES), stored.model, target, ONCE).awaitTermination()
+        run_without_committing(resume)
+        resume().awaitTermination()
     updates = target.read(tables.FORECAST_UPDATES).select("changed_in_batch", "planner_id", "video")
     assert_same_rows(updates, [(0, 1, 5), (0, 2, 5), (0, 3, 5), (1, 1, 10)])
 
