@@ -12,7 +12,7 @@ from spendcast.sources.tables import Table
 from spendcast.sources.warehouse import Warehouse
 from tests import small_tables
 from tests.compare import assert_same_rows
-from tests.stops import stopped_at_each_write
+from tests.stops import run_with_failing_write, stopped_at_each_write
 
 COLUMNS = {"id": "int", "value": "string"}
 PLAIN = Table("plain", COLUMNS, "")
@@ -58,6 +58,23 @@ def test_upsert_rewrites_only_the_buckets_of_its_keys(target, frame, setting):
     assert len(before - data_files(target, KEYED)) <= 2 < len(before)
 
 
+def test_upsert_can_leave_a_bucket_without_rows(target, frame):
+    target.upsert(KEYED, frame((1, "only")))
+    target.upsert(KEYED, frame(), keys=frame((1, None)))
+    assert target.read(KEYED).isEmpty()
+    target.upsert(KEYED, frame((1, "back")))
+    assert_same_rows(target.read(KEYED), [(1, "back")])
+
+
+def test_rows_survive_a_stop_between_clearing_a_partition_and_filling_it(spark, target, frame):
+    target.overwrite(BATCHED, frame((1, "old")))
+    assert run_with_failing_write(lambda: target.update(BATCHED, lambda rows: rows.replace("old", "new")), 2)
+    frame().write.mode("overwrite").parquet(f"{target.path(BATCHED)}/batch=0")
+    assert_same_rows(target.read(BATCHED), [(1, "new")])
+    target.append(BATCHED, frame((2, "later")))
+    assert_same_rows(spark.read.parquet(target.path(BATCHED)).drop("batch"), [(1, "new"), (2, "later")])
+
+
 def test_a_stopped_update_loses_no_row(spark, tmp_path, frame):
     def prepare(warehouse):
         warehouse.overwrite(BATCHED, frame((1, "a")))
