@@ -127,7 +127,7 @@ def apply_corrections(deliveries: DataFrame, target: Warehouse, csv: CsvFormat =
         deliveries = _since_oldest_unseen(deliveries, earlier)
     with cached(_check_unseen(deliveries, csv, earlier)) as checked:
         winners = _last_good_deliveries(checked.unionByName(earlier)).join(checked, DELIVERY, "left_semi")
-        target.upsert(tables.CORRECTED_SPEND, _rows_of(winners, deliveries, csv), keys=winners)
+        target.replace_rows(tables.CORRECTED_SPEND, winners.select("file_path"), _rows_of(winners, deliveries, csv))
         target.write_batch(history, checked.hint("rebalance"), batch)
     verdicts = target.read_batches(history, batch, batch)
     _report(verdicts, history, strict=False)

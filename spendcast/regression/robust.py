@@ -72,7 +72,7 @@ def fit_huber(
             if damping == 1 or trial.loss <= best.loss * (1 + _LOSS_NOISE):
                 best, damping = trial, max(damping / 10, _LEAST_DAMPING)
             else:
-                damping = min(damping * 30, 1)
+                damping = min(damping * 4, 1)
     raise NotConvergedError(f"The robust fit did not converge in {max_iterations} iterations")
 
 

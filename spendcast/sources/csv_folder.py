@@ -32,6 +32,8 @@ def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
+    if storage.is_file(spark, folder) or not storage.exists(spark, folder):
+        raise NotADirectoryError(f"{folder} must be a folder, not a file or a pattern")
     return F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2)).alias("path")
 
 

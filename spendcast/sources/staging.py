@@ -4,7 +4,7 @@ Spark's overwrite removes the old files before the new ones are in place, so a s
 rows are therefore staged first, and a note lists the partitions that they replace until the copy has finished.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +22,10 @@ class Staging:
     ddl: str
     partition_column: str
 
-    def replace(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of the listed partitions, and leave the others alone."""
+    def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
+        """Make `rows` the whole content of the listed partitions and of their own, and leave the others alone."""
         storage.overwriting(rows).partitionBy(self.partition_column).parquet(f"{self.folder}/rows")
-        storage.write_note(self.spark, f"{self.folder}/pending", " ".join(partitions))
+        storage.write_note(self.spark, f"{self.folder}/pending", " ".join({*partitions, *self._staged_partitions()}))
         self.finish()
 
     def pending(self) -> list[str]:
@@ -44,12 +44,15 @@ class Staging:
         rows = self.rows()
         writer = storage.overwriting(rows, keep_other_partitions=True)
         writer.partitionBy(self.partition_column).parquet(self.table_path)
-        for subfolder in (f"{self.partition_column}={value}" for value in pending):
-            if not storage.exists(self.spark, f"{self.folder}/rows/{subfolder}"):
-                storage.overwriting(rows.drop(self.partition_column).limit(0)).parquet(f"{self.table_path}/{subfolder}")
+        for emptied in set(pending) - set(self._staged_partitions()):
+            nothing = storage.overwriting(rows.drop(self.partition_column).limit(0))
+            nothing.parquet(f"{self.table_path}/{self.partition_column}={emptied}")
         self.release()
 
     def release(self) -> None:
         """Stop treating the staged rows as part of the table."""
         if self.pending():
             storage.write_note(self.spark, f"{self.folder}/pending", "")
+
+    def _staged_partitions(self) -> list[str]:
+        return storage.partition_values(self.spark, f"{self.folder}/rows", self.partition_column)

@@ -1,5 +1,6 @@
 """Small file system calls, through Hadoop so that they work wherever Spark can write."""
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -52,6 +53,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def partition_values(spark: SparkSession, folder: str, column: str, holding: str = "") -> list[str]:
+    """Return the values of a folder's `column=value` subfolders, or only of those holding a file of the given name."""
+    return [re.findall(f"/{column}=([^/]+)", path)[-1] for path in glob(spark, f"{folder}/{column}=*/{holding}")]
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Return the text of a small file; empty if there is none."""
     file_system, location = _locate(spark, path)

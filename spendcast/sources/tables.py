@@ -109,7 +109,7 @@ CORRECTED_SPEND = Table(
     "corrected_spend",
     {"file_path": "string", "delivery_id": "bigint", **CAMPAIGN_SPEND.columns},
     "The rows of each path's last good delivery",
-    key=("file_path",),
+    batched=True,
 )
 SPEND_CORRECTIONS = Table(
     "spend_correction_history", _VERDICT, "Deliveries applied to corrected_spend, or rejected", batched=True

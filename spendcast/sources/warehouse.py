@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,7 +101,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a batched table under an unused batch number."""
-        self.write_batch(table, rows, max(map(int, self._partitions(table)), default=0) + 1)
+        self.write_batch(table, rows, self._unused_batch(table))
 
     def last_complete_batch(self, table: Table) -> int:
         """Return the highest batch number that `write_batch` has finished, or 0."""
@@ -114,6 +113,22 @@ class Warehouse:
         changed = change(self._read_partitioned(table, False))
         self._staging(table).replace(self._partitions(table), _conform(changed, _partitioned(table)))
 
+    def replace_rows(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """As one change to a batched table, drop the rows that match `keys` in all its columns and add `rows`.
+
+        This suits a large table in which most keys are new. Only batches that hold a dropped row are rewritten, and
+        each task's new rows form a batch of their own, so a later correction never has to rewrite much.
+        """
+        self._prepare_change(table)
+        added = _conform(rows, table).withColumn(BATCH, F.spark_partition_id() + self._unused_batch(table))
+        if not self._partitions(table):
+            storage.overwriting(added).partitionBy(BATCH).parquet(self.path(table))
+            return
+        saved = self._read_partitioned(table, False)
+        holding = [batch for (batch,) in saved.join(keys, keys.columns, "left_semi").select(BATCH).distinct().collect()]
+        kept = saved.where(F.col(BATCH).isin(holding)).join(keys, keys.columns, "left_anti")
+        self._staging(table).replace(map(str, holding), kept.hint("rebalance", BATCH).unionByName(added))
+
     def merge(self, table: Table, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the buckets of a keyed table in which `keys` fall as `combine(their rows)`, and no other buckets."""
         self._prepare_change(table)
@@ -128,15 +143,14 @@ class Warehouse:
             merged = _conform(combine(saved), table).withColumn(BUCKET, bucket)
             self._staging(table).replace(touched, merged.hint("rebalance", BUCKET))
 
-    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Replace whatever a keyed table holds for the keys of `rows`, or for `keys` if some are left without rows."""
-        keys = rows if keys is None else keys
-        replaced = keys.select(*(F.col(name).alias(f"replaced_{name}") for name in table.key))
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Update or insert rows of a keyed table. Null is a key value like any other."""
+        replaced = rows.select(*(F.col(name).alias(f"replaced_{name}") for name in table.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"replaced_{name}")) for name in table.key]
-        self.merge(table, keys, lambda saved: saved.join(replaced, same_key, "left_anti").union(_conform(rows, table)))
+        self.merge(table, rows, lambda saved: saved.join(replaced, same_key, "left_anti").union(_conform(rows, table)))
 
     def finish_pending(self, table: Table) -> None:
-        """Complete an update or upsert that was stopped. Call this before deriving a table's next change from it."""
+        """Complete a change in place that was stopped. Call this before deriving a table's next change from it."""
         if table.batched or table.key:
             self._staging(table).finish()
 
@@ -168,9 +182,10 @@ class Warehouse:
         self.finish_pending(table)
 
     def _partitions(self, table: Table, holding: str = "") -> list[str]:
-        column = _partition_column(table)
-        found = storage.glob(self.spark, f"{self.path(table)}/{column}=*/{holding}")
-        return [re.findall(rf"/{column}=([^/]+)", path)[-1] for path in found]
+        return storage.partition_values(self.spark, self.path(table), _partition_column(table), holding)
+
+    def _unused_batch(self, table: Table) -> int:
+        return max(map(int, self._partitions(table)), default=0) + 1
 
 
 def _partition_column(table: Table) -> str:

@@ -80,6 +80,13 @@ def test_a_folder_loads_new_and_changed_files(target, tmp_path):
     assert campaigns(target) == ["mended", "new", "x"]
 
 
+@pytest.mark.parametrize("name", ["a.csv", "*.csv"])
+def test_a_file_or_a_pattern_is_not_taken_for_a_folder(target, tmp_path, name):
+    folder = put_files(tmp_path / "drop", {"a.csv": spend_text("x")})
+    with pytest.raises(NotADirectoryError):
+        loading.load_folder(f"{folder}/{name}", SPEND_FEED, target)
+
+
 def test_settled_files_are_not_opened_again_but_a_backdated_one_still_loads(target, tmp_path, setting):
     def put(name, modified, rows=1):
         put_files(tmp_path / "drop", {name: spend_text(*[name] * rows)})

@@ -58,12 +58,16 @@ def test_upsert_rewrites_only_the_buckets_of_its_keys(target, frame, setting):
     assert len(before - data_files(target, KEYED)) <= 2 < len(before)
 
 
-def test_upsert_can_leave_a_bucket_without_rows(target, frame):
-    target.upsert(KEYED, frame((1, "only")))
-    target.upsert(KEYED, frame(), keys=frame((1, None)))
-    assert target.read(KEYED).isEmpty()
-    target.upsert(KEYED, frame((1, "back")))
-    assert_same_rows(target.read(KEYED), [(1, "back")])
+def test_replacing_rows_rewrites_only_the_batches_that_hold_them(target, frame):
+    def replace(keys, *rows):
+        target.replace_rows(BATCHED, frame(*((key, None) for key in keys)).select("id"), frame(*rows))
+
+    replace([1], (1, "untouched"))
+    untouched = data_files(target, BATCHED)
+    replace([2, 3], (2, "wrong"), (2, "also wrong"), (3, "withdrawn"))
+    replace([2, 3, 4], (2, "right"), (4, "new"))
+    assert_same_rows(target.read(BATCHED), [(1, "untouched"), (2, "right"), (4, "new")])
+    assert untouched and untouched <= data_files(target, BATCHED)
 
 
 def test_rows_survive_a_stop_between_clearing_a_partition_and_filling_it(spark, target, frame):
