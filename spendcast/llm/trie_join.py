@@ -59,7 +59,7 @@ def hamming_links(
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for swapped, depth, *nodes in zip(*batch.columns):
-                left, right = (np.sort(node.values.to_numpy().view(np.uint64)) for node in nodes)
+                left, right = sorted((np.sort(node.values.to_numpy().view(np.uint64)) for node in nodes), key=np.min)
                 links = _walk(left, right, depth.as_py(), budget, swapped.as_py())
                 yield from ({"a": a, "b": b} for a, b in ([spanning_stars(links)] if spanning else links))
 
@@ -113,9 +113,10 @@ def _prefix(column: str, depth: int) -> Column:
 
 
 def _walk(left: np.ndarray, right: np.ndarray, depth: int, budget: _Budget, swapped: bool) -> Iterator[Links]:
-    """Walk two subtries, given as sorted paths, down to their leaves. A node is a range of such paths.
+    """Walk two subtries, given as sorted paths and the lower one first, down to their leaves.
 
-    Each column of a frontier is a pair of nodes: the left range, the right range, and the differing bits so far.
+    A node is a range of such paths. Each column of a frontier is a pair of nodes: the left range, the right range,
+    and the differing bits so far.
     """
     errors = (int(left[0] ^ right[0]) >> (_BITS - depth)).bit_count()
     stack = [(depth, np.array([[0], [len(left)], [0], [len(right)], [errors]]))]
