@@ -26,6 +26,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def with_backups(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Copy each column to a private name, out of the way of any results. Also return how to restore each column."""
+    copies = {name: private_name() for name in rows.columns}
+    backed_up = rows.select("*", *(F.col(f"`{name.replace('`', '``')}`").alias(copy) for name, copy in copies.items()))
+    return backed_up, {name: F.col(copy).alias(name) for name, copy in copies.items()}
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Return `doc_id`, `text_key` and `text`. The first two tell documents apart even if ids are null or reused."""
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.llm.frames import broadcast_if_few, private_name
+from spendcast.llm.frames import broadcast_if_few, with_backups
 from spendcast.llm.text_batches import SLICE_BYTES, Columns, flat_bytes, map_batches, text_slices, with_text_results
 from spendcast.session import checkpointed
 
@@ -150,10 +150,9 @@ def drop_unidentified(
     """
     if not identifier.trees:
         return docs.where(F.col("text").rlike(_LETTER))
-    row = private_name()
-    identified = with_language(docs.select(F.struct("*").alias(row), "text"), identifier)
+    docs, columns = with_backups(docs)
     accepted = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
-    return identified.where(accepted).select(f"{row}.*")
+    return with_language(docs, identifier).where(accepted).select(*columns.values())
 
 
 def _sample(labeled: DataFrame, max_bytes: int) -> DataFrame:

@@ -11,7 +11,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.frames import private_name, with_computed
+from spendcast.llm.frames import private_name, with_backups, with_computed
 from spendcast.llm.secret_examples import DICTIONARY, starter_texts
 from spendcast.llm.spans import SpanPattern, bare, count_of, find_spans, mentions, outermost, redact
 from spendcast.llm.tree_models import MAX_TRAINING_ROWS, TreeModel, feature_array, fit_forest
@@ -92,10 +92,9 @@ def with_secrets(docs: DataFrame, model: TreeModel, path_column: str | None = No
 
 def redact_secrets(docs: DataFrame, model: TreeModel, path_column: str | None = None) -> DataFrame:
     """Return all rows with their columns, and with each secret in `text` replaced by a mark such as <TOKEN>."""
-    row = private_name()
-    path = F.col(path_column) if path_column else F.lit(None)
-    scanned = with_secrets(docs.select(F.struct("*").alias(row), "text", path.alias("path")), model, "path")
-    return scanned.select(F.col(row).withField("text", F.col("redacted_text")).alias(row)).select(f"{row}.*")
+    docs, columns = with_backups(docs)
+    columns["text"] = F.col("redacted_text").alias("text")
+    return with_secrets(docs, model, path_column).select(*columns.values())
 
 
 def _features(span: Column, path: Column) -> Column:
