@@ -36,6 +36,12 @@ def _capital_hex(inventor: Inventor) -> str:
     return inventor.fill("{hex:16-48}").upper()
 
 
+def _private_key(inventor: Inventor) -> str:
+    name = f"{inventor.choice(['', 'RSA ', 'EC ', 'OPENSSH '])}PRIVATE KEY"
+    body = inventor.fill("{base64:64}\n" * inventor.randint(0, 3) + "{base64:16-64}")
+    return f"-----BEGIN {name}-----\n{body}\n-----END {name}-----"
+
+
 _RANDOM_KEYS = ("{hex:12-24}", "{hex:32}", "{hex:40}", "{hex:64}", _capital_hex, "{base62:16-48}", "{base64:40}")
 _PASSWORDS = ("{word:2-3}{digit:2-4}{mark:1}", "{upper:1}{word:2-3}{mark:1}{digit:2-4}", "{base62:8-16}", "{base36:10-24}")
 _PROVIDER_KEYS = (
@@ -68,7 +74,7 @@ _FAMILIES = (
     Family("secret", _RANDOM_KEYS, _ASSIGNMENTS),
     Family("secret", _RANDOM_KEYS, _MENTIONS),
     Family("secret", (*_PASSWORDS, "{hex:12-24}{mark:1-3}"), _ASSIGNMENTS),
-    Family("secret", ("-----BEGIN PRIVATE KEY-----\n" + "{base64:64}\n" * 4 + "-----END PRIVATE KEY-----", "{base62:32-48}")),
+    Family("secret", (_private_key, "{base62:32-48}")),
     Family(None, (_identifier,), ("~", "~(", "import ~", "https://{word}.example/~", *_ASSIGNMENTS)),
     Family(None, (_long_word,), ("~", "~", "~,", "~.", '"~"', "token {word} ~", "password {word} {word} ~")),
     Family(None, (*_RANDOM_KEYS, "{base64:86}==", "{base64:120-400}"), _DIGESTS),
