@@ -24,6 +24,7 @@ from spendcast.llm.text_batches import (
     flat_bytes,
     map_batches,
     offsets_of,
+    release_memory,
     with_text_results,
 )
 from spendcast.session import checkpointed
@@ -113,11 +114,8 @@ def train_language_model(
             yield {"shard": shards, "keys": binary_array(keys, offsets), "counts": counts}
 
     def build_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0)
-        for batch in batches:
-            keys, inverse = np.unique(np.append(keys, _unpack(batch["keys"], np.uint64)), return_inverse=True)
-            counts = np.bincount(inverse, np.append(counts, _unpack(batch["counts"], np.uint32)))
-        yield pa.record_batch({"shard": [shard[0].as_py()], "bits": [bloom.build(keys, counts)]})
+        yield pa.record_batch({"shard": [shard[0].as_py()], "bits": [bloom.build(*_summed(batches))]})
+        release_memory()
 
     partial = map_batches(docs.select("text"), count_locally, "shard long, keys binary, counts binary")
     shards = checkpointed(partial.groupBy("shard").applyInArrow(build_shard, "shard long, bits binary"))
@@ -190,5 +188,13 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return join_by_document(docs, answered.applyInArrow(score, f"doc_id long, text_key long, {_SCORE_COLUMNS}"))
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0)
+    for batch in batches:
+        keys, inverse = np.unique(np.append(keys, _unpack(batch["keys"], np.uint64)), return_inverse=True)
+        counts = np.bincount(inverse, np.append(counts, _unpack(batch["counts"], np.uint32)))
+    return keys, counts
+
+
 def _unpack(packed: pa.Array, dtype: type) -> np.ndarray:
     return flat_bytes(packed)[0].view(dtype)

@@ -29,6 +29,12 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """At the end of a task, hand freed memory back. An executor keeps several idle workers, each at its last size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """Return the Arrow form of a list of SQL columns."""
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -40,9 +46,9 @@ def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Columns], d
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
-    def text_results(texts: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(compute(texts[rows]), schema=schema) for rows in _slices(texts))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = (compute(texts[rows]) for texts in batches for rows in _slices(texts))
+        return (batch.to_struct_array() for batch in _as_batches(parts, schema))
 
     return with_fields(docs, text_results("text"))
 
@@ -51,7 +57,7 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
     """Run `task` on the batches of each partition, and return the columns that it yields as rows of `ddl`."""
     bound_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(part, schema=schema) for part in task(batches)), ddl)
+    return rows.mapInArrow(lambda batches: _as_batches(task(batches), schema), ddl)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +132,11 @@ class Words:
         return binary_array(self.data[begins[phrase] + place], offsets_of(lengths))
 
 
+def _as_batches(parts: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    yield from (pa.record_batch(part, schema=schema) for part in parts)
+    release_memory()
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
     _, offsets = flat_bytes(texts)
     _, first_rows = np.unique(offsets[:-1] // SLICE_BYTES, return_index=True)
