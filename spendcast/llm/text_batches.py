@@ -15,6 +15,7 @@ from spendcast.llm.frames import with_fields
 from spendcast.llm.hashing import hash_ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -26,7 +27,7 @@ Columns = dict[str, np.ndarray | pa.Array | list]
 def bound_batches(spark: SparkSession) -> None:
     """Keep Arrow batches at a few megabytes, unless the session has its own limit. The default suits narrow rows."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def release_memory() -> None:
@@ -40,14 +41,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Columns], ddl: str) -> DataFrame:
+def with_text_results(
+    docs: DataFrame, compute: Callable[[pa.Array], Columns], ddl: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns `ddl`, which `compute` returns for each slice of the texts."""
     bound_batches(docs.sparkSession)
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
     def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parts = (compute(texts[rows]) for texts in batches for rows in _slices(texts))
+        parts = (compute(texts[rows]) for texts in batches for rows in _slices(texts, slice_bytes))
         return (batch.to_struct_array() for batch in _as_batches(parts, schema))
 
     return with_fields(docs, text_results("text"))
@@ -60,10 +63,10 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
     return rows.mapInArrow(lambda batches: _as_batches(task(batches), schema), ddl)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each slice holds at most `SLICE_BYTES` of text before its last row."""
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each slice holds at most `slice_bytes` of text before its last row."""
     for batch in batches:
-        yield from (batch[rows] for rows in _slices(batch["text"]))
+        yield from (batch[rows] for rows in _slices(batch["text"], slice_bytes))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +140,7 @@ def _as_batches(parts: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.Reco
     release_memory()
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     _, offsets = flat_bytes(texts)
-    _, first_rows = np.unique(offsets[:-1] // SLICE_BYTES, return_index=True)
+    _, first_rows = np.unique(offsets[:-1] // slice_bytes, return_index=True)
     return (slice(start, end) for start, end in pairwise([*first_rows.tolist(), len(texts)]))

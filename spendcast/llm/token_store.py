@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.hashing import hash_ranges, scramble
 from spendcast.llm.perfect_hash import PerfectHash
-from spendcast.llm.text_batches import SLICE_BYTES, Columns, binary_array, map_batches, offsets_of, text_slices
-from spendcast.llm.tokenizing import ID_TYPE, Encoder, Vocabulary
+from spendcast.llm.text_batches import BATCH_BYTES, Columns, binary_array, map_batches, offsets_of, text_slices
+from spendcast.llm.tokenizing import ID_TYPE, Vocabulary
 from spendcast.session import checkpointed, literal_frame
 from spendcast.sources import storage
 
@@ -76,7 +76,7 @@ class TokenStore:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             reader = TokenReader(self)
             for shard, places in _runs(batches, "shard"):
-                portion = pa.array(offsets_of(places["n_tokens"].to_numpy())[:-1] // SLICE_BYTES)
+                portion = pa.array(offsets_of(places["n_tokens"].to_numpy())[:-1] * ID_TYPE.itemsize // BATCH_BYTES)
                 for _, some in _runs([places.append_column("portion", portion)], "portion"):
                     sizes = some["n_tokens"].to_numpy()
                     ids = binary_array(reader.read(shard, some["offset"].to_numpy(), sizes), offsets_of(sizes))
@@ -169,13 +169,13 @@ def _claim(spark: SparkSession, folder: str) -> str:
 
 def _write_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str, id_type: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        slices = text_slices(_first_of_each_id(batches))
+        slices = text_slices(_first_of_each_id(batches), BATCH_BYTES)
         if (first := next(slices, None)) is None:
             return
-        shard, encoder, written = TaskContext.get().partitionId(), Encoder(vocabulary), 0
+        shard, written = TaskContext.get().partitionId(), 0
         with _writing(_shard_path(folder, shard)) as file:
             for batch in chain([first], slices):
-                ids, offsets = encoder.encode(batch["text"])
+                ids, offsets = vocabulary.encoder.encode(batch["text"])
                 file.write(ids.astype(id_type))
                 place = {"shard": [shard] * len(batch), "n_tokens": np.diff(offsets), "offset": written + offsets[:-1]}
                 yield {"doc_id": batch["doc_id"]} | place

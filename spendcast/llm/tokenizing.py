@@ -1,33 +1,35 @@
 """Encoding texts with a `tokenizers` vocabulary. Token ids travel as binaries of little-endian 32-bit integers."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from spendcast.llm.text_batches import binary_array, flat_bytes, with_text_results
+from spendcast.llm.hashing import hash_ranges
+from spendcast.llm.text_batches import BATCH_BYTES, Columns, binary_array, flat_bytes, offsets_of, with_text_results
 
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_OVERHEAD = 150
-_WORDS_AT_ONCE = 4096
-# The bytes with which white space and control characters begin in UTF-8.
-_MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_TRIAL_TEXTS = ("It's a  test of the\n\n text, , \t isn't it ? 1 23 ", " x   y ́e ΟΔΟΣ Σ 's", "a\n b.\n c")
+_WORDS_AT_ONCE = 512
+# The bytes that surely begin no white space, which beyond ASCII begins with C2, E1, E2 or E3.
+_VISIBLE = bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
+_TRIAL_TEXTS = ("It's a  test of the\n\n text, , \t isn't it ? 1 23 ", " x   y ́e ΟΔΟΣ Σ 's", "a\n b.\nC,d!\n\ne?")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A broadcast tokenizer definition, and the id that ends each document."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
     highest_id: int
     word_by_word: bool
@@ -39,51 +41,86 @@ class Vocabulary:
             definition = file.read()
         tokenizer = _tokenizer(definition)
         highest_id = max(end_id, *tokenizer.get_vocab().values())
-        return cls(spark.sparkContext.broadcast(definition), end_id, highest_id, _works_word_by_word(tokenizer))
+        shared = spark.sparkContext.broadcast({"definition": definition})
+        return cls(shared, end_id, highest_id, _works_word_by_word(tokenizer))
+
+    @property
+    def encoder(self) -> "Encoder":
+        """This process's encoder. It lives in the broadcast value, which a worker keeps from one task to the next."""
+        local = self.shared.value
+        if "encoder" not in local:
+            local["encoder"] = Encoder(_tokenizer(local["definition"]), self.end_id, self.word_by_word)
+        return local["encoder"]
 
 
 class Encoder:
-    """Encodes texts within one task. The name of a special token in a text is ordinary text.
+    """Encodes texts within one process. The name of a special token in a text is ordinary text.
 
-    Most tokenizers never merge across the space before a word. With those, each distinct word is encoded once and
-    kept in a cache of bounded size, which gives the same ids several times faster.
+    Most tokenizers never merge across the ends of a word. Where trial texts confirm that, each distinct word is
+    encoded once and kept in a cache of bounded size, which gives the same ids several times faster.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+    def __init__(self, tokenizer: Tokenizer, end_id: int, word_by_word: bool):
+        self._tokenizer = tokenizer
+        self._end_id = end_id
+        self._word_by_word = word_by_word
+        self._cache = _WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, each followed by the end id, and the offsets between the texts."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._vocabulary.word_by_word else np.unique(offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
+        cuts = _word_cuts(data, offsets) if self._word_by_word else np.unique(offsets)
+        ids, word_offsets = flat_bytes(self._look_up(binary_array(data, cuts)))
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-        return np.insert(ids.view(ID_TYPE), bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return _tokenizer(self._vocabulary.definition.value)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        encoded = list(map(self._cache.get, words))
-        for unknown in batched((at for at, ids in enumerate(encoded) if ids is None), _WORDS_AT_ONCE):
-            strings = [words[at].decode(errors="replace") for at in unknown]
-            for at, encoding in zip(unknown, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                self._cache[words[at]] = encoded[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._cache_bytes += len(words[at]) + len(encoded[at]) + _CACHE_ENTRY_OVERHEAD
-        return encoded
+        return np.insert(ids.view(ID_TYPE), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._cache.size > _CACHE_BYTES:
+            self._cache = _WordCache()
+        numbered = words.dictionary_encode()
+        return self._cache.ids_of(numbered.dictionary, self._encode_each).take(numbered.indices)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))
+
+
+class _WordCache:
+    """Words beside their ids in two Arrow arrays, found by sorted hashes. A Python dict takes four times the memory."""
+
+    def __init__(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def size(self) -> int:
+        return self._words.nbytes + self._ids.nbytes + self._hashes.nbytes + self._rows.nbytes
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Return the ids of distinct words, after encoding and adding those that are new."""
+        data, offsets = flat_bytes(words)
+        hashes = hash_ranges(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        places, rows = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), np.int32)
+        rows[order] = self._rows[places]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)[order]
+        new, new_words = order[is_new], words.take(order[is_new])
+        rows[new] = len(self._words) + np.arange(len(new))
+        new_ids = [encode(new_words.slice(at, _WORDS_AT_ONCE)) for at in range(0, len(new), _WORDS_AT_ONCE)]
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._rows = np.insert(self._rows, places[is_new], rows[new])
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(rows)
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`: those of the whole text and then the end id, which is all that an empty or null text has."""
-    encoder = Encoder(vocabulary)
-    return with_text_results(docs, lambda texts: {"ids": binary_array(*encoder.encode(texts))}, "ids binary")
+
+    def encode(texts: pa.Array) -> Columns:
+        return {"ids": binary_array(*vocabulary.encoder.encode(texts))}
+
+    return with_text_results(docs, encode, "ids binary", BATCH_BYTES)
 
 
 def _tokenizer(definition: str) -> Tokenizer:
@@ -97,11 +134,16 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space that is surely followed by a visible character of the same text."""
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    """Cut between texts, before the space or line feed that leads to a word, and between a letter and punctuation."""
+    raw = data.tobytes()
+
+    def among(wanted: bytes) -> np.ndarray:
+        return np.frombuffer(raw.translate(bytes(byte in wanted for byte in range(256))), bool)
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~np.isin(data[spaces + 1], _MAY_BEGIN_SPACE)
+    is_cut[:-2] = among(b" \n")[:-1] & among(_VISIBLE)[1:]
     is_cut[offsets - 1] = False
+    is_cut[1:-1] |= among(ascii_letters.encode())[:-1] & among(b".,;:!?")[1:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, normalizers
 from spendcast.llm import queries, tokenizing
 from spendcast.llm.packing import Packing, assemble_sequences, cut_into_pieces, with_placement
 from spendcast.llm.token_store import TokenReader, TokenStore, write_token_store
-from spendcast.llm.tokenizing import Encoder, Vocabulary
+from spendcast.llm.tokenizing import Vocabulary
 from spendcast.session import literal_frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents
@@ -50,9 +50,8 @@ def test_encoding_word_by_word_changes_no_id(spark, monkeypatch, name):
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(4000))]
     vocabulary = Vocabulary.load(spark, name, 7)
     assert vocabulary.word_by_word
-    encoder = Encoder(vocabulary)
     for some in (texts[:2], texts[:300], texts, texts[100:]):
-        ids, offsets = encoder.encode(pa.array(some, pa.string()))
+        ids, offsets = vocabulary.encoder.encode(pa.array(some, pa.string()))
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == encode(name, some, 7)
 
 
@@ -60,7 +59,7 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTES))
     tokenizer.normalizer = normalizers.Strip()
     tokenizer.save(str(tmp_path / BYTES))
-    ids, _ = Encoder(Vocabulary.load(spark, BYTES, 0, str(tmp_path))).encode(pa.array([" two words "]))
+    ids, _ = Vocabulary.load(spark, BYTES, 0, str(tmp_path)).encoder.encode(pa.array([" two words "]))
     assert [ids.tolist()] == encode(BYTES, [" two words "], 0, str(tmp_path))
 
 
