@@ -11,6 +11,7 @@ The input has one row per message: `conv_id`, `turn`, `role` and `text`. Repeate
 """
 
 import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ _MESSAGE_KEY = ("conversation", "message")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is written as `opening`, role, `after_role`, text, `closing`, `after_message`. The default is ChatML."""
+    """A message is `opening`, role, `after_role`, text, `closing` and `after_message`. The default is ChatML."""
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"
@@ -49,7 +50,7 @@ def format_conversations(
     """Render each maximal conversation. Of equal conversations, the one with the smallest id stays.
 
     The columns are `conv_id`, `part`, `n_turns`, `n_copies` (the equal conversations, itself included), `text`, and
-    `trained_spans`: the `start` and exclusive `end`, in code points, of each trained role's text with its closing marker.
+    `trained_spans`: the `start` and exclusive `end`, in code points, of each trained role's text and closing marker.
     A conversation of more than `turns_per_part` messages continues in further parts, so that no row is unbounded.
     """
     messages = _messages(turns)
@@ -112,7 +113,7 @@ def _prefix_hashes(messages: DataFrame, turns_per_segment: int) -> DataFrame:
     )
 
 
-def _with_earlier_segments(rows: DataFrame, combine, columns) -> DataFrame:
+def _with_earlier_segments(rows: DataFrame, combine: Callable[[str], Column], columns: Sequence[str]) -> DataFrame:
     """Add `earlier_<column>`: the aggregate of the conversation's earlier segments, and 0 in its first."""
     earlier = Window.partitionBy("conversation").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     names = [f"earlier_{name}" for name in columns]

@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, max_leftover_links: int = MAX_LEFTOVE
     for step in count():
         lower_end = f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b)"
         ends = links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS neighbor")
-        leaders = checkpointed(ends.groupBy("node").agg(F.expr(f"min_by(neighbor, xxhash64({step}, neighbor)) AS leader")))
+        lowest = F.expr(f"min_by(neighbor, xxhash64({step}, neighbor)) AS leader")
+        leaders = checkpointed(ends.groupBy("node").agg(lowest))
         merges.append(leaders)
         links = checkpointed(
             links.join(leaders.toDF("a", "leader_a"), "a")

@@ -86,14 +86,13 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Mat
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `n_words`, `n_hit` (the words inside any match), the sorted `item_ids` that match, and `contaminated`."""
-    hit_words = "flatten(transform(collect_set(struct(first_word, window_size)), m -> {}))".format(
-        "sequence(m.first_word, m.first_word + m.window_size - 1)"
-    )
+    stretches = F.collect_set(F.expr("struct(first_word AS first, first_word + window_size - 1 AS last)"))
+    hit_words = F.flatten(F.transform(stretches, lambda stretch: F.sequence(stretch["first"], stretch["last"])))
     hits = (
         find_matches(docs, benchmark, matching)
         .groupBy(*DOCUMENT_KEY)
         .agg(
-            F.size(F.array_distinct(F.expr(hit_words))).cast("long").alias("n_hit"),
+            F.size(F.array_distinct(hit_words)).cast("long").alias("n_hit"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
     )
@@ -123,7 +122,8 @@ class _Sieve:
     @classmethod
     def of(cls, wanted: DataFrame, matching: Matching) -> "_Sieve":
         count, sizes = wanted.agg(F.count("*"), F.collect_set("shingle_size")).first()
-        cells = 1 << (max(1, min(count * _SIEVE_BITS_PER_SHINGLE // 64, matching.max_sieve_bytes // 8)).bit_length() - 1)
+        most_cells = min(count * _SIEVE_BITS_PER_SHINGLE // 64, matching.max_sieve_bytes // 8)
+        cells = 1 << (max(most_cells, 1).bit_length() - 1)
         cell = F.expr(f"shiftrightunsigned(shingle, 6) & {cells - 1}").alias("cell")
         filled = wanted.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits")).toArrow()
         bitmap = np.zeros(cells, np.int64)

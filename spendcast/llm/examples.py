@@ -19,7 +19,9 @@ _ALPHABETS = {
     "base64": string.ascii_letters + string.digits + "+/",
     "mark": "!#$%&*?",
 }
-_PLAIN_WORDS = "the of and to in is was for with we then see here new please our report team with und der les que".split()
+_PLAIN_WORDS = (
+    "the of and to in is was for with we then see here new please our report team from und der les que".split()
+)
 _SYLLABLES = "ba co da el fi gor han is jo ka lem mi nor op pra qui ro sul ta un ver wi xe yo zu sch str nth ck".split()
 
 

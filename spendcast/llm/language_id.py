@@ -160,7 +160,8 @@ def _sample(labeled: DataFrame, max_bytes: int) -> DataFrame:
     usable = labeled.where("lang IS NOT NULL AND text != ''").selectExpr(
         "string(lang) AS lang", "text", "octet_length(text) AS bytes", "xxhash64(text) / pow(2, 64) + 0.5 AS draw"
     )
-    languages = checkpointed(usable.groupBy("lang").agg(F.sum("bytes").alias("all_bytes"), F.min("draw").alias("lowest")))
+    sizes = F.sum("bytes").alias("all_bytes"), F.min("draw").alias("lowest")
+    languages = checkpointed(usable.groupBy("lang").agg(*sizes))
     share = max_bytes / max(languages.count(), 1)
     earlier = Window.partitionBy("lang").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)
     return (

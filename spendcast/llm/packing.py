@@ -52,7 +52,11 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, packing: Packing =
 
     encoded = with_token_ids(docs.select("doc_id", "text"), vocabulary)
     return encoded.select("doc_id", F.posexplode(let(F.col("ids"), cut)).alias("piece", "ids")).selectExpr(
-        "doc_id", "piece", f"piece * {packing.capacity}L AS start", f"length(ids) DIV {ID_TYPE.itemsize} AS length", "ids"
+        "doc_id",
+        "piece",
+        f"piece * {packing.capacity}L AS start",
+        f"length(ids) DIV {ID_TYPE.itemsize} AS length",
+        "ids",
     )
 
 
@@ -86,7 +90,7 @@ def with_placement(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into one row per `sequence_id`: its `length`, its `ids`, and `doc_ids` with their `offsets`."""
+    """Join placed pieces into a row per `sequence_id`: its `length` and `ids`, and `doc_ids` with their `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     # As strings, the binaries are joined byte for byte and in linear time.
     ids = F.concat_ws("", F.col("pieces.ids").cast("array<string>")).cast("binary")
@@ -125,7 +129,8 @@ def _pack_level(items: DataFrame, packing: Packing) -> DataFrame:
         passed_up = np.zeros(len(first_items), bool)
         passed_up[emptiest] = filled[emptiest] < packing.full_share * packing.capacity
         placement = {"bin": partition["item"].take(bins), "offset": offsets, "bin_length": filled[own_bin]}
-        return pa.table({"item": partition["item"], "part": partition["part"], **placement, "passed_up": passed_up[own_bin]})
+        kept = {name: partition[name] for name in ("item", "part")}
+        return pa.table(kept | placement | {"passed_up": passed_up[own_bin]})
 
     columns = "item long, part long, bin long, offset long, bin_length long, passed_up boolean"
     return checkpointed(items.groupBy("part").applyInArrow(pack, columns))

@@ -25,7 +25,9 @@ THRESHOLD = 0.5
 _DIGIT = "[0-9]"
 # The look-behinds and possessive repeats change no match. They keep long runs from taking quadratic time or the stack.
 _BASE_PATTERNS = (
-    SpanPattern("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", hint="@"),
+    SpanPattern(
+        "email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", hint="@"
+    ),
     SpanPattern("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", hint=_DIGIT),
     SpanPattern("card", r"[0-9](?:[ -]?[0-9])++", hint=_DIGIT),
     SpanPattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", hint=_DIGIT),
@@ -67,7 +69,9 @@ _OTHER_CUES = ("order", "invoice", "ref", "reference", "serial", "part", "tracki
 _NEAR = 24
 
 
-def train_pii_model(annotated: DataFrame, trees: int = 16, depth: int = 5, max_rows: int = MAX_TRAINING_ROWS) -> TreeModel:
+def train_pii_model(
+    annotated: DataFrame, trees: int = 16, depth: int = 5, max_rows: int = MAX_TRAINING_ROWS
+) -> TreeModel:
     """Learn from texts whose personal data are listed in `marked`, an array of `start`, `end` and `kind`.
 
     A candidate is a true example if it is such a span, is left out if it lies inside one, and is otherwise a false
@@ -75,13 +79,15 @@ def train_pii_model(annotated: DataFrame, trees: int = 16, depth: int = 5, max_r
     """
     candidate = F.col("candidate")
     candidates = annotated.select(
-        F.coalesce("marked", F.array()).alias("marked"), F.explode(find_spans(F.col("text"), _GENERATORS)).alias("candidate")
+        F.coalesce("marked", F.array()).alias("marked"),
+        F.explode(find_spans(F.col("text"), _GENERATORS)).alias("candidate"),
     )
     is_marked = F.exists("marked", lambda span: bare(span) == bare(candidate))
     inside = F.exists("marked", lambda span: (span["start"] <= candidate["start"]) & (candidate["end"] <= span["end"]))
     examples = candidates.where(is_marked | ~inside)
     features = F.transform(F.array(candidate), _features)[0]
-    return fit_boosted_trees(examples.select(candidate, features.alias("features"), is_marked.alias("label")), trees, depth, max_rows)
+    labeled = examples.select(candidate, features.alias("features"), is_marked.alias("label"))
+    return fit_boosted_trees(labeled, trees, depth, max_rows)
 
 
 @functools.lru_cache(maxsize=1)

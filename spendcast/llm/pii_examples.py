@@ -9,7 +9,8 @@ ANNOTATED_COLUMNS = "text string, marked array<struct<start: int, end: int, kind
 
 
 def _card(inventor: Inventor, error: int = 0) -> str:
-    stem = inventor.fill(inventor.choice(["4{digit:14}", "5{digit:14}", "37{digit:12}", "6011{digit:11}", "4{digit:11}"]))
+    shapes = "4{digit:14}", "5{digit:14}", "37{digit:12}", "6011{digit:11}", "4{digit:11}"
+    stem = inventor.fill(inventor.choice(shapes))
     weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(stem)))
     digits = stem + str((error - sum(value // 10 + value % 10 for value in weighted)) % 10)
     cuts = {15: (0, 4, 10, 15), 16: (0, 4, 8, 12, 16)}.get(len(digits), (0, len(digits)))
@@ -70,7 +71,7 @@ _FAMILIES = (
     Family("ssn", (_SSN,), ("~", "~.", "SSN ~")),
     Family("ssn", (_SSN, _SSN.replace("}-", "}"), _SSN.replace("}-", "} ")), ("SSN: ~", "social security number ~")),
     Family("birthdate", _DATES, ("born ~", "born on ~,", "DOB: ~", "date of birth ~", "geboren am ~", "née le ~")),
-    Family("ip", (":".join(["2{hex:3}", *["{hex:1-4}"] * 7]), "2{hex:3}:{hex:3-4}:{hex:2-4}::{hex:1-4}"), ("~", "IP ~")),
+    Family("ip", ("2{hex:3}" + ":{hex:1-4}" * 7, "2{hex:3}:{hex:3-4}:{hex:2-4}::{hex:1-4}"), ("~", "IP ~")),
     Family(
         "email",
         (

@@ -68,7 +68,8 @@ class Policy:
     def keeps(self, failure_bits: Column) -> Column:
         """Return the verdict on a ledger row's bits. It raises if the row was never tested by one of the rules."""
         fatal, minor = self.mask(self.fatal), self.mask(self.minor)
-        verdict = (failure_bits.bitwiseAND(fatal) == 0) & (F.bit_count(failure_bits.bitwiseAND(minor)) <= self.tolerated)
+        few_minor = F.bit_count(failure_bits.bitwiseAND(minor)) <= self.tolerated
+        verdict = (failure_bits.bitwiseAND(fatal) == 0) & few_minor
         outdated = F.raise_error(f"The ledger lacks rules of policy {self.version}; build it again")
         return F.when(F.col("tested_bits").bitwiseAND(fatal | minor) == fatal | minor, verdict).otherwise(outdated)
 
@@ -197,7 +198,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(repeated: Column) -> Column:
-        return total(F.transform(repeated, lambda own, at: F.least(own - F.get(repeated, at - 1), F.lit(_REPEAT_WINDOW))))
+        whole = F.lit(_REPEAT_WINDOW)
+        return total(F.transform(repeated, lambda own, at: F.least(own - F.get(repeated, at - 1), whole)))
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     all_differ = let(hashes, lambda bound: F.size(F.array_distinct(bound)) == F.size(bound))

@@ -101,7 +101,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document with context trees learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(4, 2))
     identifier = language_id.train_identifier(docs.where("NOT held_out"))
-    return language_id.with_language(docs, identifier).select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+    identified = language_id.with_language(docs, identifier)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Labeled texts for the starter model of secrets. Every key and password in them is drawn at random and opens nothing."""
+"""Labeled texts for the starter model of secrets. Their keys and passwords are drawn at random and open nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,12 @@ def _private_key(inventor: Inventor) -> str:
 
 
 _RANDOM_KEYS = ("{hex:12-24}", "{hex:32}", "{hex:40}", "{hex:64}", _capital_hex, "{base62:16-48}", "{base64:40}")
-_PASSWORDS = ("{word:2-3}{digit:2-4}{mark:1}", "{upper:1}{word:2-3}{mark:1}{digit:2-4}", "{base62:8-16}", "{base36:10-24}")
+_PASSWORDS = (
+    "{word:2-3}{digit:2-4}{mark:1}",
+    "{upper:1}{word:2-3}{mark:1}{digit:2-4}",
+    "{base62:8-16}",
+    "{base36:10-24}",
+)
 _PROVIDER_KEYS = (
     "AKIA{base32:16}",
     "AKIA{upper:16}",
@@ -66,7 +71,19 @@ _ASSIGNMENTS = (
     "postgres://{word}:~@{word}.example/db",
 )
 _MENTIONS = ("Authorization: Bearer ~", "the token is ~", 'token "~"', "my password is ~", "use the API key ~ for")
-_DIGESTS = ("commit ~", "sha256:~", "md5 ~", 'checksum = "~"', '"id": "~"', "ETag: ~", "revision ~", "hash ~", "base64,~")
+_DIGESTS = (
+    "commit ~",
+    "sha256:~",
+    "md5 ~",
+    'checksum = "~"',
+    '"id": "~"',
+    "ETag: ~",
+    "revision ~",
+    "hash ~",
+    "base64,~",
+)
+_PLACEHOLDERS = ("changeme", "<your-token-here>", "${API_KEY}", "x" * 24, "********", "None", "null", "os.environ[")
+_SAMPLE_KEYS = ("AKIA{base32:9}EXAMPLE", "AKIA" + "X" * 16, "ghp_" + "x" * 36, "sk_live_" + "0" * 24)
 
 _FAMILIES = (
     Family("secret", _PROVIDER_KEYS, ("~", "~", "~,", '"~"', "key ~")),
@@ -79,12 +96,8 @@ _FAMILIES = (
     Family(None, (_long_word,), ("~", "~", "~,", "~.", '"~"', "token {word} ~", "password {word} {word} ~")),
     Family(None, (*_RANDOM_KEYS, "{base64:86}==", "{base64:120-400}"), _DIGESTS),
     Family(None, ("{hex:32}", "{hex:40}", "{hex:64}", "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}", "{digit:20-40}")),
-    Family(
-        None,
-        ("changeme", "<your-token-here>", "${API_KEY}", "x" * 24, "********", "None", "null", "os.environ[", "{word:2-4}"),
-        _ASSIGNMENTS,
-    ),
-    Family(None, ("AKIA{base32:9}EXAMPLE", "AKIA" + "X" * 16, "ghp_" + "x" * 36, "sk_live_" + "0" * 24), ("~", *_ASSIGNMENTS)),
+    Family(None, (*_PLACEHOLDERS, "{word:2-4}"), _ASSIGNMENTS),
+    Family(None, _SAMPLE_KEYS, ("~", *_ASSIGNMENTS)),
 )
 
 _ANY_PATHS = (None, None, "", "{word}", "src/{word}.py", "web/{word}.html")
@@ -101,5 +114,6 @@ def starter_texts(spark: SparkSession, count: int = 5000) -> DataFrame:
         paths = _PATHS_WITH_SECRETS if family.kind else _PATHS_WITH_LOOKALIKES
         path = inventor.choice(("yarn.lock", "go.sum", "dist/{word}.min.js") if family is _GENERATED else paths)
         text, *place = family.continued(inventor.prose(), inventor)
-        rows.append((f"{text} {inventor.prose()}", path and inventor.fill(path), *(place if family.kind else (None, None))))
+        secret = place if family.kind else (None, None)
+        rows.append((f"{text} {inventor.prose()}", path and inventor.fill(path), *secret))
     return literal_frame(spark, rows, "text string, path string, secret_start int, secret_end int")

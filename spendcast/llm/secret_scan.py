@@ -44,22 +44,24 @@ _GENERATORS = (
     SpanPattern(
         "provider_key",
         rf"(?<!\w)(?:{'|'.join(_PROVIDER_FORMATS)})(?![A-Za-z0-9])",
-        hint=r"[AJ_-](?:(?<![AJ])|(?<=eyJ)|[KS]IA|Iza)",
+        hint="[_-]|A(?:[KS]IA|Iza)|eyJ",
     ),
     SpanPattern("token", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}+"),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in _GENERATORS))
 
 # Words that announce a value which looks random but is public.
-_PUBLIC_CUES = ("commit", "revision", "sha", "md", "hash", "checksum", "digest", "integrity", "etag", "id", "uuid", "base")
+_PUBLIC_CUES = "commit revision sha md hash checksum digest integrity etag id uuid base".split()
 
 
 def list_findings(docs: DataFrame) -> DataFrame:
-    """Return a row per candidate, to be labeled: the input columns without `text`, and the `finding` with its context."""
+    """Return a row per candidate, to be labeled: the input columns without `text`, and the `finding` in context."""
     return docs.withColumn("finding", F.explode(find_spans(F.col("text"), _GENERATORS))).drop("text")
 
 
-def train_secret_model(findings: DataFrame, trees: int = 21, depth: int = 9, max_rows: int = MAX_TRAINING_ROWS) -> TreeModel:
+def train_secret_model(
+    findings: DataFrame, trees: int = 21, depth: int = 9, max_rows: int = MAX_TRAINING_ROWS
+) -> TreeModel:
     """Learn from at most `max_rows` rows of `list_findings` that have a `path` and the label `is_secret`."""
     features = F.transform(F.array("finding"), lambda finding: _features(finding, F.col("path")))[0]
     labeled = findings.select("finding", features.alias("features"), F.col("is_secret").alias("label"))
@@ -73,7 +75,9 @@ def starter_secret_model(spark: SparkSession) -> TreeModel:
     return train_secret_model(list_findings(starter_texts(spark)).withColumn("is_secret", overlaps))
 
 
-def with_secrets(docs: DataFrame, model: TreeModel, path_column: str | None = None, min_votes: float = 0.5) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, model: TreeModel, path_column: str | None = None, min_votes: float = 0.5
+) -> DataFrame:
     """Add `n_candidates`, the `secrets` that at least `min_votes` of the trees accept, and `redacted_text`.
 
     Secrets are spans, by start, each with its `probability`; one that lies within another isn't listed. Without a

@@ -82,7 +82,8 @@ def drop_near_duplicates(
     repeated = surplus.where("is_first").select(*DOCUMENT_KEY)
     if not repeated.count():
         return kept
-    return kept.union(join_by_document(docs, broadcast_if_few(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeats = join_by_document(docs, broadcast_if_few(repeated), "left_semi")
+    return kept.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def _bytes_by_place(hashes: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def bare(span: Column, **more: Column) -> Column:
 
 
 def outermost(spans: Column, fixed: Column | None = None) -> Column:
-    """Return, sorted by start, the spans that lie within no other, and of equal ones the first. `fixed` ones all stay."""
+    """Return by start the spans that lie within no other, and of equal ones the first. `fixed` ones all stay."""
 
     def ranked(some: Column, optional: bool) -> Column:
         return F.transform(
@@ -76,7 +76,7 @@ def outermost(spans: Column, fixed: Column | None = None) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind in capitals and angle brackets. Overlapping spans take one mark. Null stays null."""
+    """Replace each span by a mark of its kind, such as <EMAIL>. Overlapping spans take one mark. Null stays null."""
 
     def rewrite(ordered: Column, reach: Column, chunks: Column) -> Column:
         def up_to_mark(span: Column, at: Column) -> Column:
@@ -122,7 +122,8 @@ def _matches(text: Column, pattern: SpanPattern) -> Column:
     def spans(pieces: Column, ends: Column) -> Column:
         def span(number: Column) -> Column:
             at = 2 * number + 1
-            before, after = (F.concat_ws("", *(F.get(pieces, at + d) for d in side)) for side in ((-3, -2, -1), (1, 2, 3)))
+            before = F.concat_ws("", *(F.get(pieces, at - back) for back in (3, 2, 1)))
+            after = F.concat_ws("", *(F.get(pieces, at + ahead) for ahead in (1, 2, 3)))
             return F.struct(
                 ends[at - 1].alias("start"),
                 ends[at].alias("end"),

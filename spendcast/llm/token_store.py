@@ -21,7 +21,6 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,7 +161,7 @@ def _claim(spark: SparkSession, folder: str) -> str:
     if storage.exists(spark, folder):
         raise FileExistsError(f"{folder} exists; a token store is written to a new folder")
     folder = storage.qualified(spark, folder)
-    file_system, path = _resolve(folder)
+    file_system, path = storage.in_arrow(folder)
     file_system.create_dir(path)
     return folder
 
@@ -235,21 +234,14 @@ def _index_path(folder: str, bucket: int) -> str:
     return f"{folder}/index-{bucket:08d}.mph"
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
-
-
 def _reading(location: str) -> pa.NativeFile:
-    file_system, path = _resolve(location)
+    file_system, path = storage.in_arrow(location)
     return file_system.open_input_file(path)
 
 
 @contextmanager
 def _writing(location: str) -> Iterator[pa.NativeFile]:
-    file_system, path = _resolve(location)
+    file_system, path = storage.in_arrow(location)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None) as file:
         yield file

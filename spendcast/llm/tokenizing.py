@@ -156,4 +156,5 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         data, offsets = flat_bytes(pa.array([text]))
         return binary_array(data, _word_cuts(data, offsets)).cast(pa.large_string()).to_pylist()
 
-    return tokenizer.pre_tokenizer is not None and all(ids_of(words_of(text)) == ids_of([text]) for text in _TRIAL_TEXTS)
+    agrees = (ids_of(words_of(text)) == ids_of([text]) for text in _TRIAL_TEXTS)
+    return tokenizer.pre_tokenizer is not None and all(agrees)

@@ -55,12 +55,14 @@ def fit_boosted_trees(labeled: DataFrame, trees: int, depth: int, max_rows: int
     calibrates = F.pmod(F.xxhash64("row"), F.lit(_CALIBRATION_ONE_IN)) == 0
     boosting = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3)
     boosted = boosting.setSeed(_SEED).fit(rows.where(~calibrates))
-    terms = (f"{weight!r}D * {_tree_sql(tree.toDebugString)}" for tree, weight in zip(boosted.trees, boosted.treeWeights))
+    weighted = zip(boosted.treeWeights, boosted.trees)
+    terms = (f"{weight!r}D * {_tree_sql(tree.toDebugString)}" for weight, tree in weighted)
     raw = " + ".join(terms)
     held_out = rows.where(calibrates).withColumn("candidates", F.array(F.struct("features")))
     scored = held_out.select("label", TreeModel(raw).probabilities("candidates")[0].alias("raw"))
     curve = IsotonicRegression(featuresCol="raw").fit(scored)
-    return TreeModel(raw, _curve_sql(list(zip(curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist()))))
+    points = zip(curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist())
+    return TreeModel(raw, _curve_sql(list(points)))
 
 
 def _training_rows(labeled: DataFrame, max_rows: int) -> DataFrame:

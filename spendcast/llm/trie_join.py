@@ -97,8 +97,9 @@ def _small_node_pairs(paths: DataFrame, budget: _Budget, max_node_size: int) ->
 def _child_pairs(pairs: DataFrame, nodes: DataFrame, depth: int, budget: _Budget) -> DataFrame:
     """Pair each child of a left node with those children of its partner that exist and stay within the budget."""
     parents = pairs.select("swapped", F.col("left").alias("parent"), F.col("right").alias("partner"))
-    children = nodes.toDF("swapped", "left", "left_small").withColumn("parent", _prefix("left", depth - _LEVELS_PER_JOIN))
-    branches = f"transform(sequence(0L, {2**_LEVELS_PER_JOIN - 1}L), bits -> partner | shiftleft(bits, {_BITS - depth}))"
+    parent = _prefix("left", depth - _LEVELS_PER_JOIN)
+    children = nodes.toDF("swapped", "left", "left_small").withColumn("parent", parent)
+    branches = f"transform(sequence(0L, {2**_LEVELS_PER_JOIN - 1}L), way -> partner | shiftleft(way, {_BITS - depth}))"
     return (
         parents.join(children, ["swapped", "parent"])
         .withColumn("right", F.explode(F.expr(branches)))

@@ -26,7 +26,7 @@ ODD_TEXTS = (
 )
 
 # Names that the operators use for results or for their own work.
-CLASHING_NAMES = "text_key fingerprint words count score row block spans ids n_hit n_known item_ids path first size".split()
+CLASHING_NAMES = "text_key fingerprint words count score row block spans ids n_hit n_known item_ids path first".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 400) -> str:

@@ -28,7 +28,8 @@ def test_words_are_cut_like_by_a_pattern(texts):
     words = Words.of(pa.array(["sliced off", *texts], pa.string())[1:])
     expected = [words_of(lower(text)) for text in texts]
     assert words.counts.tolist() == list(map(len, expected))
-    assert words.phrases(np.arange(words.first[-1]), 1).to_pylist() == [word.encode() for own in expected for word in own]
+    found = words.phrases(np.arange(words.first[-1]), 1).to_pylist()
+    assert found == [word.encode() for own in expected for word in own]
 
 
 @pytest.mark.parametrize("base", [1.3, 2.0])

@@ -72,7 +72,8 @@ def test_odd_rows_each_get_a_language(spark, identifier):
     assert len(found) == len(rows)
     for row in found:
         has_letter = any(character.isalpha() for character in row.text or "")
-        assert (row.lang_pred in LESSONS and 0.5 <= row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert row.lang_pred in (LESSONS if has_letter else ["und"])
+        assert (0.5 <= row.score <= 1) if has_letter else (row.score == 0)
     assert with_language(documents(spark, []), identifier).isEmpty()
 
 

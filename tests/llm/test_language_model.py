@@ -83,7 +83,8 @@ def test_the_model_grows_with_the_corpus_and_prefers_the_learned_order(spark):
     small, large = (train_language_model(documents(spark, enumerate(texts[:count]))) for count in (10, 40))
     assert large.filter_bytes > 3 * small.filter_bytes
     shuffled = " ".join(random.Random(0).sample(texts[0].split(), 500))
-    scores = dict(with_model_score(documents(spark, [(0, texts[0]), (1, shuffled)]), large)["doc_id", "score"].collect())
+    scored = with_model_score(documents(spark, [(0, texts[0]), (1, shuffled)]), large)
+    scores = dict(scored.select("doc_id", "score").collect())
     assert scores[1] < scores[0] < 0
 
 

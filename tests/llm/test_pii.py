@@ -51,7 +51,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, model):
     draw = random.Random(0)
     parts = [*"+.- (@😀\x01_0", "+1", "a@b.c", "1.2.3.4", "256", "0000255", "555", "12345678", "4111111111111111", "x"]
     rows = [*odd_documents(), *((0, "".join(draw.choices(parts, k=draw.randint(1, 14)))) for _ in range(3000))]
-    found = with_personal_data(documents(spark, rows), model).select("text", "base_spans", "spans", "redacted_text").collect()
+    scanned = with_personal_data(documents(spark, rows), model)
+    found = scanned.select("text", "base_spans", "spans", "redacted_text").collect()
     assert len(found) == len(rows)
     for text, base, spans, clean in found:
         assert [span[:3] for span in base] == base_spans(text)

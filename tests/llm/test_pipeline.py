@@ -18,7 +18,8 @@ def tables(spark, tmp_path):
     def write(rows):
         docs = literal_frame(spark, rows, COLUMNS).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("clash")))
         docs.write.parquet(str(tmp_path / "documents.parquet"))
-        literal_frame(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        items = literal_frame(spark, [(1, QUESTION)], "item_id long, text string")
+        items.write.parquet(str(tmp_path / "benchmark.parquet"))
         return docs.columns
 
     return write

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from spendcast.llm import queries
 from spendcast.llm.examples import Inventor
-from spendcast.llm.secret_scan import list_findings, redact_secrets, starter_secret_model, train_secret_model, with_secrets
+from spendcast.llm.secret_scan import (
+    list_findings,
+    redact_secrets,
+    starter_secret_model,
+    train_secret_model,
+    with_secrets,
+)
 from spendcast.session import literal_frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_runs_without_python, documents, odd_documents
@@ -40,7 +46,8 @@ def test_secrets_are_redacted_and_lookalikes_stay(spark, model):
     inventor = Inventor(1)
     shapes = [*SECRETS, *LOOKALIKES] * 30
     texts = [inventor.fill(shape) for shape in shapes]
-    found = with_secrets(documents(spark, enumerate(texts)), model).select("doc_id", "n_candidates", "redacted_text").collect()
+    scanned = with_secrets(documents(spark, enumerate(texts)), model)
+    found = scanned.select("doc_id", "n_candidates", "redacted_text").collect()
     assert all(row.n_candidates for row in found)
     wrong = [clean for number, _, clean in found if clean != SECRETS.get(shapes[number], texts[number])]
     assert len(wrong) <= 0.02 * len(texts), wrong

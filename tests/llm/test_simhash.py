@@ -78,7 +78,8 @@ def test_odd_rows_are_grouped_as_by_brute_force(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     long = prose(1, 3000, 10**6)
-    rows = [(5, long), (3, f"{long} more"), (3, f"{long} more"), (None, long), (7, None), (8, ""), (None, "a"), (3, "b")]
+    copies = [(5, long), (3, f"{long} more"), (3, f"{long} more"), (None, long)]
+    rows = [*copies, (7, None), (8, ""), (None, "a"), (3, "b")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
