@@ -10,18 +10,18 @@ from spendcast.session import checkpointed, shuffle_partitions
 
 CROWDED_ROWS = 100_000
 
-_MOST_CROWDED_KEYS = 10_000
 _PIECES_PER_TASK = 4
 
 
-def crowded_keys(rows: DataFrame, key: str, piece_rows: int = CROWDED_ROWS) -> DataFrame:
-    """Return the non-null keys with more than `piece_rows` rows, and the number of `pieces` to split each into.
+def crowded_keys(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """Return the non-null keys with more than one task's fair share of the rows, and the `pieces` to split each into.
 
-    The list only steers partitioning and never changes a result. It holds the 10,000 largest keys at most, so it is
-    safe to broadcast or collect, and a key that is left out has under a ten-thousandth of the rows.
+    There are fewer such keys than `tasks`, by default the shuffle partitions, so the list is safe to broadcast or
+    collect. It only steers partitioning and never changes a result.
     """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    return sizes.where(F.col("pieces") > 1).orderBy(F.desc("pieces"), key).limit(_MOST_CROWDED_KEYS)
+    fair_share = max(rows.count(), 1) / (tasks or shuffle_partitions(rows.sparkSession))
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / fair_share).alias("pieces"))
+    return sizes.where(F.col("pieces") > 1)
 
 
 def number_copies(rows: DataFrame, piece_rows: int = CROWDED_ROWS) -> DataFrame:

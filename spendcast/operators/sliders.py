@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendcast.channels import BUDGET_COLUMNS, CHANNEL_CODES, CHANNELS
 from spendcast.functions.sliders import label_to_code, on_slider
-from spendcast.operators.skew import CROWDED_ROWS, crowded_keys, forward_fill, last_known
+from spendcast.operators.skew import crowded_keys, forward_fill, last_known
 
 _MOVE_ORDER = ("moved_at", "move_id")
 
@@ -29,9 +29,9 @@ def current_budgets(moves: DataFrame) -> DataFrame:
     return once.groupBy("planner_id").agg(*_last_values(), F.count("*").alias("move_count"))
 
 
-def budgets_after_each_move(moves: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+def budgets_after_each_move(moves: DataFrame, tasks: int | None = None) -> DataFrame:
     """Return each counted move with the values of all sliders just after it, null for a slider not yet set."""
-    busy_planners = [row.planner_id for row in crowded_keys(moves, "planner_id", crowded_rows).collect()]
+    busy_planners = [row.planner_id for row in crowded_keys(moves, "planner_id", tasks).collect()]
     return forward_fill(counted_moves(moves), "planner_id", _MOVE_ORDER, BUDGET_COLUMNS, busy_planners)
 
 

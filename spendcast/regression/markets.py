@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.skew import CROWDED_ROWS, crowded_keys
+from spendcast.operators.skew import crowded_keys
 from spendcast.regression.aggregation import in_frames, merge_sorted, summarize_partitions
 from spendcast.regression.basis import Basis
 from spendcast.regression.model import RevenueModel, stored_coefficients, terms_in_use
@@ -21,14 +21,14 @@ def fit_markets(
     basis: Basis,
     min_rows: int = MIN_MARKET_ROWS,
     threshold: float = R2_THRESHOLD,
-    crowded_rows: int = CROWDED_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fit and score each market of complete rows that has enough of them, keeping the parameters of good fits.
 
     Large markets are salted into pieces. Each piece is reduced to a summary, so the task that solves a market never
     sees that market's rows.
     """
-    salted = _with_salt(rows, crowded_keys(rows, "market_id", crowded_rows))
+    salted = _with_salt(rows, crowded_keys(rows, "market_id", tasks))
     gathered = salted.repartition("market_id", "salt").sortWithinPartitions("market_id")
     summaries = summarize_partitions(gathered, ["market_id"], basis)
 
@@ -48,14 +48,14 @@ def fit_markets(
 
 
 def predict_by_market(
-    rows: DataFrame, market_models: DataFrame, general: RevenueModel, crowded_rows: int = CROWDED_ROWS
+    rows: DataFrame, market_models: DataFrame, general: RevenueModel, tasks: int | None = None
 ) -> DataFrame:
     """Add `predicted_revenue` from the row's own market model, or the general model if none was saved: `model_used`.
 
     The model table grows with the markets, so nothing forces a broadcast. A large market's model is copied to each
     salt of its rows.
     """
-    crowded = crowded_keys(rows, "market_id", crowded_rows)
+    crowded = crowded_keys(rows, "market_id", tasks)
     saved = market_models.where("model_saved")
     basis = terms_in_use(saved)
     copies = (

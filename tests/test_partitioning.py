@@ -74,7 +74,7 @@ def test_a_crowded_key_is_filled_in_several_tasks(spark):
         expected.append((key, at, latest[key]))
 
     frame = literal_frame(spark, rows, "key int, at int, value int")
-    assert crowded_keys(frame, "key", piece_rows=1_000).collect() == [(1, 3)]
+    assert crowded_keys(frame, "key", tasks=4).collect() == [(1, 3)]
     filled = forward_fill(frame, "key", ["at"], ["value"], crowded=[1, 2])
     assert_same_rows(filled, expected)
     shares = filled.withColumn("task", F.spark_partition_id()).where("key = 1").groupBy("task").count()
@@ -83,19 +83,19 @@ def test_a_crowded_key_is_filled_in_several_tasks(spark):
 
 def test_splitting_busy_planners_changes_no_budget(odd):
     moves = odd.read(SLIDER_MOVES)
-    assert_same_rows(sliders.budgets_after_each_move(moves, crowded_rows=10), sliders.budgets_after_each_move(moves))
+    assert_same_rows(sliders.budgets_after_each_move(moves, tasks=100), sliders.budgets_after_each_move(moves, tasks=1))
 
 
 def test_salting_large_markets_changes_no_score(odd):
     rows, basis = complete_rows(odd.read(SPEND_OUTCOMES), "market_id"), Basis.of_degree()
-    salted, whole = (fit_markets(rows, basis, crowded_rows=size).drop("intercept", "terms") for size in (10, 10_000))
+    salted, whole = (fit_markets(rows, basis, tasks=tasks).drop("intercept", "terms") for tasks in (100, 1))
     assert_same_rows(salted, whole)
 
 
 def test_salting_large_markets_changes_no_prediction(odd):
     rows, general = odd.read(SPEND_OUTCOMES), ModelStore(odd).load().model
     models = fit_markets(complete_rows(rows, "market_id"), Basis.of_degree())
-    assert_same_rows(*(predict_by_market(rows, models, general, crowded_rows=size) for size in (10, 10_000)))
+    assert_same_rows(*(predict_by_market(rows, models, general, tasks=tasks) for tasks in (100, 1)))
 
 
 def test_a_task_copes_with_more_markets_than_it_holds_at_once(spark, setting):
