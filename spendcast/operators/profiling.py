@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions import sketches
 from spendcast.functions.periods import PERIOD, period_of
 from spendcast.operators.campaigns import MEASURES, modeled_spend
-from spendcast.sources.tables import AMOUNT
+from spendcast.session import checkpointed
 
 
 def preview(rows: DataFrame, order: list[str], count: int = 20) -> DataFrame:
@@ -39,26 +39,27 @@ def control_totals(spend_with_period: DataFrame) -> DataFrame:
 
 
 def cost_quantiles(spend: DataFrame) -> DataFrame:
-    """Estimate the spread of daily cost per year and channel, to 15 digits. The count and both extremes are exact."""
-    cost = F.col("total_cost")
-    shares = (
-        modeled_spend(spend, "total_cost")
-        .groupBy(F.year("date").alias("year"), "channel", sketches.merge_share())
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(cost).alias("min_cost"),
-            F.max(cost).alias("max_cost"),
-            sketches.quantile_sketch(cost).alias("sketch"),
-        )
-    )
-    low, high = F.min("min_cost"), F.max("max_cost")
-    quantiles = (
-        F.when(estimate <= low, low).when(estimate >= high, high).otherwise(estimate.cast(AMOUNT)).alias(name)
-        for name, estimate in sketches.merged_quantiles("sketch").items()
+    """Estimate the spread of daily cost per year and channel. Each quantile is one of the group's costs."""
+    cost, group = F.col("total_cost"), ["year", "channel"]
+    costs = modeled_spend(spend, "total_cost").select(F.year("date").alias("year"), "channel", cost)
+    shares = costs.groupBy(*group, sketches.merge_share()).agg(
+        F.count("*").alias("row_count"),
+        F.min(cost).alias("min_cost"),
+        F.max(cost).alias("max_cost"),
+        sketches.quantile_sketch(cost).alias("sketch"),
     )
-    return shares.groupBy("year", "channel").agg(
-        F.sum("row_count").alias("row_count"), low.alias("min_cost"), *quantiles, high.alias("max_cost")
+    # Sketches draw random numbers, so their estimates are frozen before they are used twice.
+    estimates = checkpointed(
+        shares.groupBy(*group).agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("min_cost").alias("min_cost"),
+            *(estimate.alias(name) for name, estimate in sketches.merged_quantiles("sketch").items()),
+            F.max("max_cost").alias("max_cost"),
+        )
     )
+    exact = {name: F.coalesce(F.col("exact")[name], F.col(name).try_cast("bigint")) for name in sketches.QUANTILES}
+    resolved = estimates.join(_costs_behind_large_estimates(costs, estimates), group, "left")
+    return resolved.withColumns(exact).drop("exact")
 
 
 def active_campaigns(spend: DataFrame) -> DataFrame:
@@ -79,6 +80,26 @@ def active_campaigns(spend: DataFrame) -> DataFrame:
     )
 
 
+def _costs_behind_large_estimates(costs: DataFrame, estimates: DataFrame) -> DataFrame:
+    """From 2**53 on, many costs share one double. Among those behind such an estimate, find the one of the best rank.
+
+    The estimates are a few per calendar year. If none is that large, adaptive execution skips this second scan.
+    """
+    group, quantile = ["year", "channel"], ["year", "channel", "name"]
+    wanted = ", ".join(f"'{name}', {name}, {share}D * row_count" for name, share in sketches.QUANTILES.items())
+    large = estimates.selectExpr(*group, f"stack({len(sketches.QUANTILES)}, {wanted}) AS (name, estimate, wanted_rank)")
+    candidates = (
+        costs.join(F.broadcast(large.where(F.abs("estimate") >= 2**53)), group)
+        .where("double(total_cost) <= estimate")
+        .groupBy(*quantile, "wanted_rank", F.expr("IF(double(total_cost) = estimate, total_cost, NULL) AS cost"))
+        .count()
+        .withColumn("last_rank", F.sum("count").over(Window.partitionBy(*quantile).orderBy(F.asc_nulls_first("cost"))))
+    )
+    best = F.expr("coalesce(min(cost) FILTER (WHERE last_rank >= wanted_rank), max(cost)) AS cost")
+    by_name = F.map_from_entries(F.collect_list(F.struct("name", "cost"))).alias("exact")
+    return candidates.groupBy(*quantile).agg(best).groupBy(*group).agg(by_name)
+
+
 def _profile(table_name: str, rows: DataFrame, column: str) -> DataFrame:
     values = rows.groupBy(F.col(column).alias("value")).count()
     return values.agg(

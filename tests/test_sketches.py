@@ -15,11 +15,18 @@ from tests import brute_force
 FRACTIONS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-@pytest.fixture(params=["odd", "crowded"])
+@pytest.fixture(params=["odd", "crowded", "huge"])
 def spend(request, spark, odd):
-    """Awkward rows, or groups so large that the sketches have to drop values."""
+    """Awkward rows, groups so large that the sketches have to drop values, or costs that no double can tell apart."""
     if request.param == "odd":
         return odd.read(CAMPAIGN_SPEND).select("campaign", "channel", "date", "total_cost")
+    if request.param == "huge":
+        return spark.range(6_000).selectExpr(
+            "'any' AS campaign",
+            "array('email', 'video', 'social_media')[id % 3] AS channel",
+            "DATE '2024-01-01' AS date",
+            "CAST(array(1e17BD, -1e37BD, 9007199254738001BD)[id % 3] + 2 * id + 1 AS decimal(38,0)) AS total_cost",
+        )
     return spark.range(0, 400_000, numPartitions=5).selectExpr(
         "string(pmod(hash(id), 90000)) AS campaign",
         "IF(id % 9 = 0, 'email', 'video') AS channel",
