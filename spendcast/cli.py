@@ -2,27 +2,28 @@
 
 import argparse
 import importlib
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from spendcast.jobs import loading, planning, refresh, setup, training
+from spendcast.jobs import appending, loading, planning, refresh, scoring, setup, training
 from spendcast.operators.splits import FOLDS
 from spendcast.regression.basis import DEGREE
 from spendcast.regression.training import R2_THRESHOLD, Gate
 from spendcast.session import create_session
 from spendcast.sources import tables
-from spendcast.sources.catalog import run_sql
-from spendcast.sources.csv_folder import read_deliveries, stream_deliveries
+from spendcast.sources.csv_folder import read_deliveries
 from spendcast.sources.model_store import MODEL_NAME, ModelStore, StoredModel
+from spendcast.sources.sql import run_sql
 from spendcast.sources.tables import BUDGET_PROPOSALS, CAMPAIGN_SPEND, MONTHLY_REVENUE, SLIDER_MOVES, SPEND_OUTCOMES
 from spendcast.sources.warehouse import Warehouse
-from spendcast.streaming.loading import follow_deliveries
+from spendcast.streaming.loading import follow_corrected_files, follow_folder
 from spendcast.streaming.models import keep_model_fitted, retrain_continuously, watch_model_error
 from spendcast.streaming.monthly import follow_spend, follow_spend_and_revenue
-from spendcast.streaming.planning import follow_proposals, follow_slider_moves
+from spendcast.streaming.planning import follow_proposals, follow_slider_moves, forecast_each_proposal
 from spendcast.streaming.runner import REFRESH_INTERVAL, RETRAINING_INTERVAL
 
 FEEDS = {"spend": loading.SPEND_FEED, "revenue": loading.REVENUE_FEED}
@@ -51,6 +52,12 @@ class Commands:
         loading.quarantine_bad_lines(self._deliveries(), self._feed(), self.target)
         self.target.read(self._feed().quarantine).groupBy("reason").count().show()
 
+    def append(self) -> None:
+        """Append a table's rows to a base table, and quarantine those whose text is too long."""
+        into = tables.table_named(self.options.into)
+        appending.append_fitting_rows(self._table(), into, self.target)
+        appending.length_report(into, self.target).show(truncate=False)
+
     def refresh(self) -> None:
         """Rebuild both monthly tables; schedule this every 3 minutes."""
         refresh.refresh_monthly_tables(*self._actuals(), self.target)
@@ -61,15 +68,28 @@ class Commands:
 
     def train(self) -> None:
         """Train on the labeled rows, and store the model if it passes."""
-        rows = self.source.read(SPEND_OUTCOMES)
-        print(training.train_and_gate(rows, ModelStore(self.target), self._settings()).to_json())
+        print(training.train_and_gate(self._table(), ModelStore(self.target), self._settings()).to_json())
 
     def publish(self) -> None:
         """Train on the labeled rows and publish the next version, whatever its scores."""
         store = ModelStore(self.target)
-        training.train_and_publish(self.source.read(SPEND_OUTCOMES), store, self._settings())
+        training.train_and_publish(self._table(), store, self._settings())
         store.listing().where("is_latest").show(truncate=False)
 
+    def tune(self) -> None:
+        """Choose the degree by cross-validation on a table, and publish the winner."""
+        options, store = self.options, ModelStore(self.target)
+        report = training.tune_and_publish(
+            self._holder(options.table), options.table, store, options.degrees, options.folds, options.model
+        )
+        print(json.dumps(report._asdict()))
+
+    def score(self) -> None:
+        """Score a table that has the four spends, and save the result under another name."""
+        options, store = self.options, self._store()
+        source = self._holder(options.table), options.table
+        scoring.score_table(*source, self.target, options.into, store, options.model, options.version)
+
     def forecast(self) -> None:
         """Write the forecast of every valid proposal, and set the others aside."""
         forecasts = planning.forecast_proposals(self.source.read(BUDGET_PROPOSALS), self._stored().model, self.target)
@@ -97,13 +117,17 @@ class Commands:
         self._deliver(plan(self.source.spark, self.source.root))
 
     def sql(self) -> None:
-        """Run SQL over the base tables, binding the values to its ? markers."""
-        self._deliver(run_sql(self.source, self.options.text, self.options.values))
+        """Run a query or an INSERT on tables and models by name, binding the values to its ? markers."""
+        self._deliver(run_sql([self.target, self.source], self.options.text, self.options.values, self._store()))
 
     def stream_files(self) -> None:
-        """Load CSV files as they appear in a folder."""
-        deliveries = stream_deliveries(self.source.spark, self.options.folder)
-        follow_deliveries(deliveries, self._feed(), self.target, self.options.every).awaitTermination()
+        """Load CSV files as they appear or change in a folder."""
+        follow_folder(self.options.folder, self._feed(), self.target, self.options.every).awaitTermination()
+
+    def stream_corrections(self) -> None:
+        """Keep the monthly tables current from tables of deliveries in which later files correct earlier ones."""
+        deliveries = map(self.source.read_stream, (tables.SPEND_FILES, tables.REVENUE_FILES))
+        follow_corrected_files(*deliveries, self.target, self.options.every).awaitTermination()
 
     def stream_spend(self) -> None:
         """Keep the monthly spend current."""
@@ -116,12 +140,17 @@ class Commands:
     def stream_proposals(self) -> None:
         """Keep each planner's latest saved plan current."""
         proposals = self.source.read_stream(BUDGET_PROPOSALS)
-        follow_proposals(proposals, self._stored().model, self.target, self.options.every).awaitTermination()
+        follow_proposals(proposals, self._stored, self.target, self.options.every).awaitTermination()
+
+    def stream_forecasts(self) -> None:
+        """Forecast each arriving proposal with the version that is then the latest."""
+        proposals = self.source.read_stream(BUDGET_PROPOSALS)
+        forecast_each_proposal(proposals, self._stored, self.target, self.options.every).awaitTermination()
 
     def stream_sliders(self) -> None:
         """Keep each planner's live budget and forecast current."""
         moves = self.source.read_stream(SLIDER_MOVES)
-        follow_slider_moves(moves, self._stored().model, self.target, self.options.every).awaitTermination()
+        follow_slider_moves(moves, self._stored, self.target, self.options.every).awaitTermination()
 
     def stream_scores(self) -> None:
         """Watch a stored model's accuracy per month."""
@@ -151,9 +180,17 @@ class Commands:
         options = self.options
         return FEEDS[options.feed]._replace(delimiter=options.delimiter, header_lines=options.header_lines)
 
+    def _holder(self, table_name: str) -> Warehouse:
+        return self.target if self.target.exists(tables.table_named(table_name)) else self.source
+
+    def _table(self) -> DataFrame:
+        return self._holder(self.options.table).read(tables.table_named(self.options.table))
+
+    def _store(self) -> ModelStore:
+        return ModelStore(self._holder(tables.STORED_MODELS.name))
+
     def _stored(self) -> StoredModel:
-        holder = self.target if self.target.exists(tables.STORED_MODELS) else self.source
-        return ModelStore(holder).load(self.options.model, self.options.version)
+        return self._store().load(self.options.model, self.options.version)
 
     def _settings(self) -> training.TrainingSettings:
         options = self.options
@@ -194,16 +231,23 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="load nothing if any line is bad")
     command(Commands.check, _folder_options)
     command(Commands.refresh)
-    for method in (Commands.retrain, Commands.train, Commands.publish, Commands.forecast_from_actuals):
+    limited = [table.name for table in tables.BASE_TABLES if table.max_lengths]
+    command(Commands.append, _table_argument).add_argument("into", choices=limited)
+    for method in (Commands.retrain, Commands.forecast_from_actuals):
         command(method, _training_options)
+    for method in (Commands.train, Commands.publish):
+        command(method, _labeled_table_option, _training_options)
+    command(Commands.tune, _labeled_table_option, _tuning_options)
+    command(Commands.score, _table_argument, _model_options).add_argument("into", help="name of the scored table")
     for method in (Commands.forecast, Commands.save_budgets, Commands.rescore):
         command(method, _model_options)
     command(Commands.query, _output_options).add_argument("name", help="module.function")
     command(Commands.sql, _sql_options, _output_options)
     command(Commands.stream_files, _folder_options, _stream_options)
-    for method in (Commands.stream_spend, Commands.stream_months):
+    for method in (Commands.stream_spend, Commands.stream_months, Commands.stream_corrections):
         command(method, _stream_options)
-    for method in (Commands.stream_proposals, Commands.stream_sliders, Commands.stream_scores):
+    planning_streams = Commands.stream_proposals, Commands.stream_forecasts, Commands.stream_sliders
+    for method in (*planning_streams, Commands.stream_scores):
         command(method, _model_options, _stream_options)
     for method in (Commands.stream_training, Commands.stream_retraining):
         command(method, _training_options, _stream_options).set_defaults(every=RETRAINING_INTERVAL)
@@ -223,6 +267,20 @@ def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--header-lines", type=int, default=1)
 
 
+def _table_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", help="name of a table in the warehouse or, failing that, the source")
+
+
+def _labeled_table_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", default=SPEND_OUTCOMES.name, help="any table with the four spends and revenue")
+
+
+def _tuning_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--model", default=MODEL_NAME, help="name to store the model under")
+    parser.add_argument("--folds", type=int, default=FOLDS)
+    parser.add_argument("--degrees", type=int, nargs="+", default=training.CANDIDATE_DEGREES)
+
+
 def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", default=MODEL_NAME, help="name to store the model under")
     parser.add_argument("--folds", type=int, default=FOLDS)

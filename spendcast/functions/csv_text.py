@@ -38,18 +38,19 @@ class CsvFormat:
     columns: Mapping[str, str]
     delimiter: str = ","
     header_lines: int = 1
+    max_text_length: int | None = MAX_TEXT_LENGTH
 
     def __post_init__(self) -> None:
         if self.delimiter not in DELIMITERS:
             raise ValueError(f"The delimiter must be one of {DELIMITERS}, not {self.delimiter!r}")
 
     def fits(self, line: Column) -> Column:
-        """Return whether a line has exactly one well-quoted, fitting field for each column."""
-        return self._first_fields_fit(line, len(self.columns))
+        """Return whether a line is UTF-8 and has exactly one well-quoted, fitting field for each column."""
+        return F.is_valid_utf8(line) & self._first_fields_fit(line, len(self.columns))
 
     def first_fault(self, bad_line: Column) -> Column:
-        """Return 'fields' if a line's quoting or number of fields is wrong, else why its first unfit field is."""
-        fault = F.when(~self._first_fields_fit(bad_line, 0), "fields")
+        """Return 'encoding', or 'fields' for wrong quoting or a wrong number, or else why the first unfit field is."""
+        fault = F.when(~F.is_valid_utf8(bad_line), "encoding").when(~self._first_fields_fit(bad_line, 0), "fields")
         for count, sql_type in enumerate(self.columns.values(), start=1):
             fault = fault.when(~self._first_fields_fit(bad_line, count), _REASONS[sql_type])
         return fault
@@ -67,7 +68,7 @@ class CsvFormat:
 
     def _field_pattern(self, sql_type: str) -> str:
         if sql_type == "string":
-            return self._text_pattern(f"{{0,{MAX_TEXT_LENGTH}}}")
+            return self._text_pattern(f"{{0,{self.max_text_length or ''}}}")
         return f'(?:{_VALUE_PATTERNS[sql_type]}|"(?:{_VALUE_PATTERNS[sql_type]})?")?'
 
     def _text_pattern(self, repeats: str) -> str:

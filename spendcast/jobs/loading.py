@@ -1,6 +1,9 @@
 """Loading delivered CSV files into typed tables."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +12,8 @@ from pyspark.sql import functions as F
 from spendcast.functions.csv_text import CsvFormat
 from spendcast.operators import csv_files
 from spendcast.operators.csv_files import DELIVERY
-from spendcast.session import cached
-from spendcast.sources import tables
-from spendcast.sources.csv_folder import read_deliveries
+from spendcast.session import cached, literal_frame
+from spendcast.sources import csv_folder, tables
 from spendcast.sources.tables import Table
 from spendcast.sources.warehouse import Warehouse
 
@@ -21,12 +23,12 @@ LOADED = "loaded"
 REJECTED = "rejected"
 REPEATED = "repeated"
 
+_MOST_IDS_IN_A_FILTER = 10_000
+_MOST_DELIVERIES_TO_BROADCAST = 200_000
 
-class Feed(NamedTuple):
-    """One kind of file: the table whose columns its lines hold, and the tables that report on its loads.
 
-    The table and its history share their batch numbers, so only loads may append to the table.
-    """
+class Feed(NamedTuple):
+    """One kind of file: the table whose columns its lines hold, and the tables that report on its loads."""
 
     table: Table
     history: Table
@@ -49,13 +51,25 @@ SPEND_FEED = Feed(tables.CAMPAIGN_SPEND, tables.SPEND_LOADS, tables.SPEND_QUARAN
 REVENUE_FEED = Feed(tables.MONTHLY_REVENUE, tables.REVENUE_LOADS, tables.REVENUE_QUARANTINE)
 
 
+class Corrections(NamedTuple):
+    """Where a feed's last good delivery of each path is kept: as its rows, or as what `summarize` makes of them."""
+
+    feed: Feed
+    table: Table
+    history: Table
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+SPEND_ROWS = Corrections(SPEND_FEED, tables.CORRECTED_SPEND, tables.SPEND_CORRECTIONS)
+
+
 class BadFilesError(ValueError):
     """A strict load met a file with a bad line."""
 
 
 def load_folder(folder: str, feed: Feed, target: Warehouse, *, strict: bool = False) -> DataFrame:
     """Load all CSV files under a folder; see `load_files`."""
-    return load_files(read_deliveries(target.spark, folder), feed, target, strict=strict)
+    return load_files(csv_folder.read_deliveries(target.spark, folder), feed, target, strict=strict)
 
 
 def load_files(deliveries: DataFrame, feed: Feed, target: Warehouse, *, strict: bool = False) -> DataFrame:
@@ -64,27 +78,26 @@ def load_files(deliveries: DataFrame, feed: Feed, target: Warehouse, *, strict:
     A delivery with the path and text of an earlier one is only noted as repeated. A file with a bad line is rejected;
     with `strict`, it fails the run and nothing is loaded.
 
-    A run writes its verdicts and then its rows under one batch number, and counts only once the rows are complete. The
-    run after a stop takes the same number and so replaces whatever was left.
+    The verdicts are attached to the batch of rows and appear with it, so a stopped run has loaded and noted nothing.
     """
-    batch = target.last_complete_batch(feed.table) + 1
-    earlier = load_history(feed, target)
-    if batch > 1:
-        deliveries = _since_oldest_unseen(deliveries, earlier)
-    with cached(_check_unseen(deliveries, feed.csv, earlier)) as checked:
-        target.write_batch(feed.history, _mark_repeats(checked, earlier).hint("rebalance"), batch)
-    verdicts = target.read_batches(feed.history, batch, batch)
-    if _report(verdicts, feed.history, strict):
-        good = verdicts.where(F.col("status") == LOADED)
-        target.write_batch(feed.loaded_rows, _rows_of(good, deliveries, feed.csv), batch)
-    elif not target.exists(feed.table):
-        target.create(feed.table)
-    return verdicts
+    earlier = load_history(feed, target) if target.last_batch(feed.table) else None
+    with (
+        _checked(deliveries, feed.csv, earlier) as (parsed, checked),
+        cached(_mark_repeats(checked, earlier)) as verdicts,
+    ):
+        count = _report(verdicts, feed.history, strict)
+        if not count:
+            if not target.exists(feed.table):
+                target.create(feed.table)
+            return literal_frame(target.spark, [], feed.history.ddl)
+        rows = _rows_of(verdicts.where(F.col("status") == LOADED), parsed, count)
+        batch = target.append(feed.loaded_rows, rows, {feed.history.name: verdicts.hint("rebalance")})
+    return target.read_attached(feed.table, feed.history, batch)
 
 
 def load_history(feed: Feed, target: Warehouse) -> DataFrame:
-    """Return the verdict on every delivery of the runs that finished."""
-    return target.read_batches(feed.history, 1, target.last_complete_batch(feed.table))
+    """Return the verdict on every delivery since the feed's table was created."""
+    return target.read_attached(feed.table, feed.history)
 
 
 def load_totals_per_path(target: Warehouse) -> DataFrame:
@@ -109,53 +122,87 @@ def file_counts() -> list[Column]:
 
 def quarantine_bad_lines(deliveries: DataFrame, feed: Feed, target: Warehouse) -> None:
     """Replace the feed's quarantine table with every line that would fail the load, once per distinct file."""
-    firsts = csv_files.first_deliveries(csv_files.with_content_hash(deliveries))
-    faults = csv_files.bad_lines(csv_files.split_into_blocks(deliveries), feed.csv)
-    target.overwrite(feed.quarantine, faults.join(firsts, DELIVERY, "left_semi"))
+    blocks = _blocks(deliveries)
+    faults = csv_files.bad_lines(blocks, feed.csv)
+    if "csv_text" not in deliveries.columns:
+        faults = csv_folder.with_true_line_numbers(faults, blocks)
+    target.overwrite(feed.quarantine, _of_distinct_files(faults, blocks))
+
 
+def well_formed_rows(deliveries: DataFrame, feed: Feed) -> DataFrame:
+    """Return the typed rows of all lines whose only fault, if any, is long text, whatever their files' other lines."""
+    blocks = _blocks(deliveries)
+    rows = csv_files.typed_rows(csv_files.parse_lines(blocks, replace(feed.csv, max_text_length=None)))
+    return _of_distinct_files(rows, blocks).select(*feed.table.columns)
 
-def apply_corrections(deliveries: DataFrame, target: Warehouse, csv: CsvFormat = SPEND_FEED.csv) -> DataFrame:
-    """Make `corrected_spend` hold the rows of each path's last good delivery, and return this run's verdicts.
+
+def apply_corrections(deliveries: DataFrame, target: Warehouse, corrections: Corrections = SPEND_ROWS) -> DataFrame:
+    """Make a table hold only what each path's last good delivery says, and return this run's verdicts.
 
     Deliveries count in the order of `arrived_at` and `delivery_id`, however they are grouped into runs. A good file
     without data lines empties its path, and a rejected file changes nothing.
     """
-    history = tables.SPEND_CORRECTIONS
-    batch = target.last_complete_batch(history) + 1
-    earlier = target.read_batches(history, 1, batch - 1)
-    if batch > 1:
-        deliveries = _since_oldest_unseen(deliveries, earlier)
-    with cached(_check_unseen(deliveries, csv, earlier)) as checked:
-        winners = _last_good_deliveries(checked.unionByName(earlier)).join(checked, DELIVERY, "left_semi")
-        target.replace_rows(tables.CORRECTED_SPEND, winners.select("file_path"), _rows_of(winners, deliveries, csv))
-        target.write_batch(history, checked.hint("rebalance"), batch)
-    verdicts = target.read_batches(history, batch, batch)
-    _report(verdicts, history, strict=False)
-    return verdicts
-
-
-def _since_oldest_unseen(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Unlike a join, a filter on the time reaches the scan, so the text of long-settled files isn't read again."""
-    (oldest,) = deliveries.join(earlier, DELIVERY, "left_anti").agg(F.min("arrived_at").cast("string")).first()
+    feed, table, history, summarize = corrections
+    earlier = target.read(history) if target.exists(history) else None
+    with _checked(deliveries, feed.csv, earlier) as (parsed, checked):
+        count = _report(checked, history, strict=False)
+        if earlier is not None and not count:
+            return earlier.limit(0)
+        known = checked if earlier is None else checked.unionByName(earlier)
+        winners = _last_good_deliveries(known).join(checked, DELIVERY, "left_semi")
+        target.replace_rows(table, winners, summarize(_rows_of(winners, parsed, count)))
+        batch = target.append(history, checked.hint("rebalance"))
+    return target.read_batches(history, batch, batch)
+
+
+@contextmanager
+def _checked(deliveries: DataFrame, csv: CsvFormat, earlier: DataFrame | None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Read and parse the text once. Hold the parsed lines, and the verdicts on the deliveries that are new."""
+    with cached(csv_files.parse_lines(_blocks(_worth_reading(deliveries, earlier)), csv)) as parsed:
+        checked = csv_files.check_files(parsed)
+        if earlier is not None:
+            checked = checked.join(earlier, DELIVERY, "left_anti")
+        status = F.when(F.col("bad_lines") > 0, REJECTED).otherwise(LOADED)
+        with cached(checked.withColumn("status", status)) as checked:
+            yield parsed, checked
+
+
+def _worth_reading(deliveries: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Leave out settled deliveries. A join would move their text; a filter reaches the scan, which then skips it."""
+    if earlier is None:
+        return deliveries
+    unseen = deliveries.drop("csv_text").join(earlier, DELIVERY, "left_anti")
+    if "csv_text" not in deliveries.columns:
+        return unseen
+    ids = [f"{row.delivery_id}L" for row in unseen.select("delivery_id").take(_MOST_IDS_IN_A_FILTER + 1)]
+    if len(ids) <= _MOST_IDS_IN_A_FILTER:
+        return deliveries.where(f"delivery_id IN ({', '.join(ids) or 'NULL'})")
+    (oldest,) = unseen.agg(F.min("arrived_at").cast("string")).first()
     return deliveries.where(F.col("arrived_at") >= F.lit(oldest).cast("timestamp_ntz"))
 
 
-def _check_unseen(deliveries: DataFrame, csv: CsvFormat, earlier: DataFrame) -> DataFrame:
-    unseen = csv_files.with_content_hash(deliveries.join(earlier, DELIVERY, "left_anti"))
-    checked = csv_files.check_files(csv_files.split_into_blocks(unseen), csv)
-    return checked.withColumn("status", F.when(F.col("bad_lines") > 0, REJECTED).otherwise(LOADED))
+def _blocks(deliveries: DataFrame) -> DataFrame:
+    return (csv_files.split_into_blocks if "csv_text" in deliveries.columns else csv_folder.read_blocks)(deliveries)
 
 
-def _mark_repeats(checked: DataFrame, earlier: DataFrame) -> DataFrame:
-    known_files = earlier.where(F.col("status") != REPEATED)
-    new_files = csv_files.first_deliveries(checked).join(known_files, ["file_path", "content_hash"], "left_anti")
+def _mark_repeats(checked: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    new_files = csv_files.first_deliveries(checked)
+    if earlier is not None:
+        known_files = earlier.where(F.col("status") != REPEATED)
+        new_files = new_files.join(known_files, ["file_path", "content_hash"], "left_anti")
     marked = checked.join(new_files.select(*DELIVERY, F.lit(True).alias("is_new")), DELIVERY, "left")
-    return marked.withColumn("status", F.when(F.col("is_new"), F.col("status")).otherwise(REPEATED))
+    return marked.withColumn("status", F.when(F.col("is_new"), F.col("status")).otherwise(REPEATED)).drop("is_new")
+
+
+def _of_distinct_files(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    return lines.join(csv_files.first_deliveries(csv_files.hash_files(blocks)), DELIVERY, "left_semi")
 
 
-def _rows_of(chosen: DataFrame, deliveries: DataFrame, csv: CsvFormat) -> DataFrame:
-    blocks = csv_files.split_into_blocks(deliveries.join(chosen, DELIVERY, "left_semi"))
-    return csv_files.typed_rows(blocks, csv)
+def _rows_of(chosen: DataFrame, parsed: DataFrame, most_chosen: int) -> DataFrame:
+    chosen = chosen.select(*DELIVERY)
+    if most_chosen <= _MOST_DELIVERIES_TO_BROADCAST:
+        chosen = F.broadcast(chosen)
+    return csv_files.typed_rows(parsed).join(chosen, DELIVERY, "left_semi")
 
 
 def _last_good_deliveries(verdicts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from spendcast.jobs.refresh import KEYED_FEATURES, refresh_monthly_tables, save_features
+from spendcast.jobs.refresh import KEYED_FEATURES, refresh_derived_tables
 from spendcast.jobs.training import TrainingSettings, train_and_publish
 from spendcast.operators import forecasts
 from spendcast.operators.budgets import PLANNED_MONTH
@@ -35,7 +35,6 @@ def save_budgets(
     Rows carry their proposal's id, so a proposal that is in the table already is never appended again.
     """
     set_invalid_aside(proposals, target)
-    target.finish_pending(TRACKED_BUDGETS)
     new = valid_proposals(proposals.where("saved")).join(target.read(TRACKED_BUDGETS), "proposal_id", "left_anti")
     rows = forecasts.as_planned_budgets(new, model, planned_month)
     target.append(tables.BUDGETS.with_columns(proposal_id="bigint"), rows)
@@ -60,8 +59,7 @@ def forecast_from_actuals(
     settings: TrainingSettings = TrainingSettings(),
 ) -> None:
     """Run the whole chain: monthly tables, features, a newly published model, and `proposal_forecasts` from it."""
-    refresh_monthly_tables(spend, revenue, target)
-    save_features(target.read(tables.SPEND_AND_REVENUE_PER_MONTH), target, keep_key=True)
+    refresh_derived_tables(spend, revenue, target)
     store = ModelStore(target)
     version, _ = train_and_publish(target.read(KEYED_FEATURES), store, settings)
     model = store.load(settings.model_name, version).model

@@ -1,20 +1,21 @@
 """Keeping the monthly tables and the training table in step with the base tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.periods import PERIOD, period_of
-from spendcast.jobs.loading import SPEND_FEED, load_files
+from spendcast.jobs.loading import REVENUE_FEED, SPEND_FEED, Corrections, apply_corrections, load_files
 from spendcast.operators import monthly
 from spendcast.operators.skew import gather_evenly
-from spendcast.session import cached
 from spendcast.sources.tables import (
     CAMPAIGN_SPEND,
     FEATURES,
+    REVENUE_FILE_VERDICTS,
+    REVENUE_PER_FILE,
     SPEND_AND_REVENUE_PER_MONTH,
     SPEND_EXPORT,
+    SPEND_FILE_VERDICTS,
+    SPEND_PER_FILE,
     SPEND_PER_MONTH,
     Table,
 )
@@ -24,7 +25,7 @@ from spendcast.sources.warehouse import Warehouse
 KEYED_FEATURES = FEATURES.with_columns(row_id="bigint")
 
 # Monthly spend as the incremental jobs keep it. Each row notes its last change and the last load that it includes.
-MERGED_SPEND = replace(SPEND_PER_MONTH.with_columns(merge_action="string", last_load="bigint"), key=PERIOD)
+MERGED_SPEND = SPEND_PER_MONTH.with_columns(merge_action="string", last_load="bigint")
 
 
 def save_spend_per_month(spend: DataFrame, target: Warehouse, table: Table = SPEND_PER_MONTH) -> None:
@@ -33,9 +34,7 @@ def save_spend_per_month(spend: DataFrame, target: Warehouse, table: Table = SPE
 
 
 def save_spend_and_revenue(revenue: DataFrame, target: Warehouse) -> None:
-    """Rebuild `spend_and_revenue_per_month` from the saved monthly spend, whose last rebuild must have finished."""
-    if not target.is_complete(SPEND_PER_MONTH):
-        raise RuntimeError(f"{target.path(SPEND_PER_MONTH)} is missing or half written; rebuild it first")
+    """Rebuild `spend_and_revenue_per_month` from the monthly spend as its last finished rebuild left it."""
     target.overwrite(SPEND_AND_REVENUE_PER_MONTH, monthly.with_revenue(target.read(SPEND_PER_MONTH), revenue))
 
 
@@ -55,9 +54,15 @@ def rebuild_features(spend: DataFrame, revenue: DataFrame, target: Warehouse, *,
     save_features(monthly.with_revenue(monthly.spend_per_month(spend), revenue), target, keep_key=keep_key)
 
 
+def refresh_derived_tables(spend: DataFrame, revenue: DataFrame, target: Warehouse) -> None:
+    """Rebuild both monthly tables and then the training table, each from the one before."""
+    refresh_monthly_tables(spend, revenue, target)
+    save_features(target.read(SPEND_AND_REVENUE_PER_MONTH), target, keep_key=True)
+
+
 def start_incremental_spend(spend: DataFrame, target: Warehouse) -> None:
     """Build `spend_per_month` for later merges. `spend` must include all loads into the target so far."""
-    notes = {"merge_action": F.lit("kept"), "last_load": F.lit(target.last_complete_batch(CAMPAIGN_SPEND))}
+    notes = {"merge_action": F.lit("kept"), "last_load": F.lit(target.last_batch(CAMPAIGN_SPEND))}
     target.overwrite(MERGED_SPEND, monthly.spend_per_month(spend).withColumns(notes))
 
 
@@ -66,17 +71,39 @@ def merge_spend_files(deliveries: DataFrame, target: Warehouse) -> None:
 
     The number of the last merged load is saved in the same write as the totals, so no stop can make a file count twice.
     """
-    target.finish_pending(MERGED_SPEND)
     saved = target.read(MERGED_SPEND, missing_ok=True)
     months, merged = saved.agg(F.count("*"), F.max("last_load")).first()
-    if not target.is_complete(MERGED_SPEND) or (months and merged is None):
+    if not target.exists(MERGED_SPEND) or (months and merged is None):
         raise RuntimeError(f"{target.path(MERGED_SPEND)} wasn't built for merging; start it with a full build")
 
     load_files(deliveries, SPEND_FEED, target)
-    loaded = target.last_complete_batch(CAMPAIGN_SPEND)
+    loaded = target.last_batch(CAMPAIGN_SPEND)
     new = monthly.spend_per_month(target.read_batches(CAMPAIGN_SPEND, (merged or 0) + 1, loaded))
-    with cached(monthly.add_monthly_spend(saved, new).withColumn("last_load", F.lit(loaded))) as changed:
-        target.upsert(MERGED_SPEND, changed)
+    changed = monthly.add_monthly_spend(saved, new).withColumn("last_load", F.lit(loaded))
+    newest = F.max_by(F.struct(*saved.columns), "last_load").alias("newest")
+    target.overwrite(MERGED_SPEND, saved.unionByName(changed).groupBy(*PERIOD).agg(newest).select("newest.*"))
+
+
+def refresh_from_corrected_files(spend_files: DataFrame, revenue_files: DataFrame, target: Warehouse) -> None:
+    """Apply new deliveries as corrections of their paths, and bring both monthly tables up to date, spend first.
+
+    Only each file's monthly sums are kept. The months are summed from those afresh, and nothing is ever subtracted, so
+    replaced lines leave no trace: not a zero for a null, an empty month or a rounding error.
+    """
+
+    def spend_sums(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("file_path", *period_of("date"), monthly.model_channel())
+        return groups.agg(F.sum("total_cost").alias("total_cost"))
+
+    def revenue_sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_path", *PERIOD).agg(F.sum("revenue").alias("revenue"))
+
+    apply_corrections(spend_files, target, Corrections(SPEND_FEED, SPEND_PER_FILE, SPEND_FILE_VERDICTS, spend_sums))
+    apply_corrections(
+        revenue_files, target, Corrections(REVENUE_FEED, REVENUE_PER_FILE, REVENUE_FILE_VERDICTS, revenue_sums)
+    )
+    target.overwrite(SPEND_PER_MONTH, monthly.pivot_channels(target.read(SPEND_PER_FILE)))
+    save_spend_and_revenue(target.read(REVENUE_PER_FILE), target)
 
 
 def export_spend(spend: DataFrame, target: Warehouse) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spendcast.jobs.loading import REVENUE_FEED, SPEND_FEED, file_counts, load_files, load_history
 from spendcast.session import literal_frame
-from spendcast.sources.catalog import register_tables
 from spendcast.sources.csv_folder import read_deliveries
 from spendcast.sources.tables import BASE_TABLES, BUDGETS, CAMPAIGN_SPEND, MONTHLY_REVENUE, Table
 from spendcast.sources.warehouse import Warehouse
@@ -40,12 +39,13 @@ def set_up(
     """Create or replace the three base tables, fill them, and return what each holds.
 
     Spend and revenue each come as a folder of CSV files or as a table of deliveries. Without `budgets`, the starting
-    budgets go in. The tables are also entered in the catalog under `database`. Nothing of an earlier run survives.
+    budgets go in. Nothing of an earlier run survives. These tables, and all that jobs write to the warehouse later,
+    are entered in the catalog under `database`.
     """
     spark = target.spark
-    for table in (*BASE_TABLES, SPEND_FEED.history, REVENUE_FEED.history):
+    target.register(database)
+    for table in BASE_TABLES:
         target.create(table)
-    register_tables(target, BASE_TABLES, database)
     for files, feed in ((spend_files, SPEND_FEED), (revenue_files, REVENUE_FEED)):
         load_files(files if isinstance(files, DataFrame) else read_deliveries(spark, files), feed, target)
     target.append(BUDGETS, starting_budgets(spark) if budgets is None else budgets)

@@ -2,21 +2,24 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendcast.channels import SPEND_COLUMNS
 from spendcast.jobs.refresh import KEYED_FEATURES, rebuild_features
 from spendcast.operators.features import complete_rows
-from spendcast.operators.splits import FOLDS, split_exact, split_weighted_into_folds, with_row_id
-from spendcast.regression.basis import DEGREE, Basis
+from spendcast.operators.splits import FOLDS, split_exact, split_into_hashed_folds, with_row_id
+from spendcast.regression.basis import DEGREE, LABEL, Basis
 from spendcast.regression.markets import fit_markets
 from spendcast.regression.robust import HUBER_THRESHOLD, RobustFit, fit_huber
-from spendcast.regression.training import CrossValidation, Fit, Gate, cross_validate
+from spendcast.regression.training import CrossValidation, Fit, Gate, cross_validate, grid_search
 from spendcast.session import literal_frame
 from spendcast.sources.model_store import MODEL_NAME, ModelStore
-from spendcast.sources.tables import MARKET_MODELS, TRAINING_REPORTS
+from spendcast.sources.tables import MARKET_MODELS, TRAINING_REPORTS, table_named
 from spendcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,7 @@ log = logging.getLogger(__name__)
 # The version that unattended training replaces each time, so that it leaves one model and not one per run.
 RETRAINED_VERSION = "retrained"
 ROBUST_MODEL_NAME = f"{MODEL_NAME}_ROBUST"
+CANDIDATE_DEGREES = (1, 2, 3)
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,19 @@ class TrainingReport(NamedTuple):
         return literal_frame(spark, [self], ddl)
 
 
+class TuningReport(NamedTuple):
+    """The winner of a search for the degree, scored as it was loaded from the store."""
+
+    degree: int
+    cv_r2: float
+    n_train: int
+    n_test: int
+    term_count: int
+    r2_train: float | None
+    r2_test: float | None
+    version_name: str
+
+
 def train_and_gate(
     features: DataFrame,
     store: ModelStore,
@@ -78,11 +95,14 @@ def train_and_gate(
 
     The model replaces any earlier one of the same version. A failed gate leaves the store untouched.
     """
-    folded = split_exact(with_row_id(complete_rows(features)), folds=settings.folds)
-    found = cross_validate(folded, settings.basis, settings.folds)
-    fit, gate = found.refit, settings.gate
-    saved = save_if_good(fit, store, settings, version)
-    return TrainingReport(fit.n_train, fit.n_test, found.cv_r2, fit.r2_train, gate.train, fit.r2_test, gate.test, saved)
+    return _train_and_gate(with_row_id(complete_rows(features)), store, settings, version)
+
+
+def train_on_saved_months(
+    target: Warehouse, settings: TrainingSettings = TrainingSettings(), version: str = RETRAINED_VERSION
+) -> TrainingReport:
+    """Train and gate on every month of the saved features. An infinite revenue isn't left out; it fails the gate."""
+    return _train_and_gate(target.read(KEYED_FEATURES), ModelStore(target), settings, version)
 
 
 def save_if_good(fit: Fit, store: ModelStore, settings: TrainingSettings, version: str) -> bool:
@@ -98,7 +118,7 @@ def retrain(
 ) -> TrainingReport:
     """Rebuild the monthly features, then train and gate. This is the job for a scheduler to call every 5 minutes."""
     rebuild_features(spend, revenue, target, keep_key=True)
-    report = train_and_gate(target.read(KEYED_FEATURES), ModelStore(target), settings)
+    report = train_on_saved_months(target, settings)
     log.info("%s", report.to_json())
     return report
 
@@ -111,7 +131,7 @@ def train_and_publish(
     comment: str = "Revenue from spend per channel",
 ) -> tuple[str, CrossValidation]:
     """Train on about 80% of the rows and log a new version whatever its scores. Return the version and the scores."""
-    folded = split_weighted_into_folds(with_row_id(complete_rows(features)), folds=settings.folds)
+    folded = split_into_hashed_folds(with_row_id(complete_rows(features)), folds=settings.folds)
     found = cross_validate(folded, settings.basis, settings.folds)
     if found.refit.model is None:
         raise ValueError("There are no complete training rows, so there is no model to publish")
@@ -119,6 +139,33 @@ def train_and_publish(
     return store.publish(found.refit.model, settings.model_name, version, metrics, comment), found
 
 
+def tune_and_publish(
+    source: Warehouse,
+    table_name: str,
+    store: ModelStore,
+    degrees: Sequence[int] = CANDIDATE_DEGREES,
+    folds: int = FOLDS,
+    model_name: str = MODEL_NAME,
+) -> TuningReport:
+    """Choose the degree by cross-validation on a table with the spends and revenue, and publish only the winner.
+
+    Rows are split by their spends, so the table needs no key, and rows with equal spends never straddle a split.
+    """
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
+    rows = complete_rows(source.read(table_named(table_name)).select(*SPEND_COLUMNS, LABEL))
+    folded = split_into_hashed_folds(rows.withColumn("spends", F.concat_ws(":", *SPEND_COLUMNS)), "spends", folds)
+    search = grid_search(folded, degrees, folds)
+    if (degree := search.best_degree) is None:
+        raise ValueError(f"{table_name} has too few complete rows to choose a degree")
+    cv_r2 = search.candidates[degree].cv_r2
+    comment = f"Degree {degree}, the best of {sorted(degrees)} over {folds} folds of {table_name}"
+    store.publish(search.best.model, model_name, None, {**_metrics(search.best), "R2_cv": cv_r2}, comment)
+    stored, train, test = store.load(model_name), search.train, search.test
+    scores = train.r2(stored.model), test.r2(stored.model)
+    return TuningReport(degree, cv_r2, train.count, test.count, len(stored.model.weights), *scores, stored.version_name)
+
+
 def save_market_models(outcomes: DataFrame, target: Warehouse, degree: int = DEGREE) -> None:
     """Rebuild `market_models`: every market's scores, and the parameters of the models that fit well."""
     target.overwrite(MARKET_MODELS, fit_markets(complete_rows(outcomes, "market_id"), Basis.of_degree(degree)))
@@ -138,5 +185,14 @@ def train_robust(
     return fit
 
 
+def _train_and_gate(
+    keyed_rows: DataFrame, store: ModelStore, settings: TrainingSettings, version: str
+) -> TrainingReport:
+    found = cross_validate(split_exact(keyed_rows, folds=settings.folds), settings.basis, settings.folds)
+    fit, gate = found.refit, settings.gate
+    saved = save_if_good(fit, store, settings, version)
+    return TrainingReport(fit.n_train, fit.n_test, found.cv_r2, fit.r2_train, gate.train, fit.r2_test, gate.test, saved)
+
+
 def _metrics(fit: Fit) -> dict[str, float | None]:
     return {"R2_train": fit.r2_train, "R2_test": fit.r2_test}

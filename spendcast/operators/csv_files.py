@@ -1,9 +1,9 @@
-"""Checking and parsing delivered CSV files, given as one row per file with its text in `csv_text`.
+"""Checking and parsing delivered CSV files, as blocks of whole lines.
 
 Lines end in LF or CRLF. Header lines are skipped whatever they say, and empty lines mean nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.csv_text import CsvFormat, field_value
@@ -11,15 +11,7 @@ from spendcast.functions.csv_text import CsvFormat, field_value
 DELIVERY = ["file_path", "delivery_id"]
 LINES_PER_BLOCK = 20_000
 
-
-def with_content_hash(deliveries: DataFrame) -> DataFrame:
-    """Add `content_hash`. Deliveries are one file if their path and this hash are equal."""
-    return deliveries.withColumn("content_hash", F.sha2("csv_text", 256))
-
-
-def first_deliveries(hashed: DataFrame) -> DataFrame:
-    """Return the lowest `delivery_id` of each file."""
-    return hashed.groupBy("file_path", "content_hash").agg(F.min("delivery_id").alias("delivery_id"))
+_HASH_HALVES = ("hash_high", "hash_low")
 
 
 def split_into_blocks(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -37,33 +29,73 @@ def split_into_blocks(deliveries: DataFrame, lines_per_block: int = LINES_PER_BL
     )
 
 
-def check_files(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
-    """Put the blocks of each delivery together again, as its numbers of `data_lines` and `bad_lines`."""
-    is_bad = ~csv.fits(F.col("raw_line"))
-    return (
-        _lines(blocks, csv)
-        .groupBy(*blocks.drop("block", "lines_before").columns)
-        .agg(F.count("raw_line").alias("data_lines"), F.count_if(is_bad).alias("bad_lines"))
+def parse_lines(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Parse every line once, into all that both the verdict on its file and the typed table need.
+
+    A line `is_data` unless it is a header or empty, and a data line either `is_bad` or has its typed fields.
+    """
+    line = F.col("raw_line")
+    checked = _lines(_with_block_hash(blocks), csv).withColumn("is_bad", line.isNotNull() & ~csv.fits(line))
+    fields = checked.withColumn("parts", F.when(~F.col("is_bad"), csv.split(line))).selectExpr(
+        *DELIVERY,
+        "arrived_at",
+        *(f"IF(opens_block, {half}, 0) AS {half}" for half in _HASH_HALVES),
+        "raw_line IS NOT NULL AS is_data",
+        "is_bad",
+        *(f"parts[{at}] AS {name}" for at, name in enumerate(csv.columns)),
+    )
+    return fields.withColumns({name: field_value(name, sql_type) for name, sql_type in csv.columns.items()})
+
+
+def check_files(parsed: DataFrame) -> DataFrame:
+    """Return per delivery its `data_lines`, `bad_lines` and `content_hash`. Equal paths and hashes mean one file."""
+    return parsed.groupBy(*DELIVERY, "arrived_at").agg(
+        _content_hash(), F.count_if("is_data").alias("data_lines"), F.count_if("is_bad").alias("bad_lines")
     )
 
 
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """Return the typed fields of each good data line, with the delivery that it came from."""
+    return parsed.where("is_data AND NOT is_bad").drop("arrived_at", "is_data", "is_bad", *_HASH_HALVES)
+
+
+def hash_files(blocks: DataFrame) -> DataFrame:
+    """Return the `content_hash` of each delivery, without parsing it."""
+    return _with_block_hash(blocks).groupBy(*DELIVERY).agg(_content_hash())
+
+
+def first_deliveries(hashed: DataFrame) -> DataFrame:
+    """Return the lowest `delivery_id` of each file."""
+    return hashed.groupBy("file_path", "content_hash").agg(F.min("delivery_id").alias("delivery_id"))
+
+
 def bad_lines(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """Return each line that doesn't fit the columns, with its `line_no` from 1 and the `reason`."""
     line = F.col("raw_line")
-    return _lines(blocks, csv).where(~csv.fits(line)).withColumn("reason", csv.first_fault(line))
+    faults = _lines(blocks, csv).where(~csv.fits(line)).drop("opens_block")
+    return faults.withColumns({"reason": csv.first_fault(line), "raw_line": F.make_valid_utf8(line)})
 
 
-def typed_rows(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
-    """Return one typed row per data line, with the delivery that it came from. The files must have no bad line."""
-    lines = _lines(blocks, csv).where("raw_line IS NOT NULL").withColumn("parts", csv.split(F.col("raw_line")))
-    fields = lines.selectExpr(*DELIVERY, *(f"parts[{at}] AS {name}" for at, name in enumerate(csv.columns)))
-    return fields.withColumns({name: field_value(name, sql_type) for name, sql_type in csv.columns.items()})
+def _with_block_hash(blocks: DataFrame) -> DataFrame:
+    """Add 120 bits of the SHA-256 of each block and its place. As numbers, they add up in any order."""
+    hashed = blocks.withColumn("digest", F.sha2(F.concat_ws(":", "lines_before", "block"), 256))
+    halves = {half: F.conv(F.substring("digest", 1 + 15 * at, 15), 16, 10) for at, half in enumerate(_HASH_HALVES)}
+    return hashed.withColumns({half: digits.cast("bigint") for half, digits in halves.items()}).drop("digest")
+
+
+def _content_hash() -> Column:
+    return F.format_string("%015x%015x", *map(F.bit_xor, _HASH_HALVES)).alias("content_hash")
 
 
 def _lines(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """One row per line. Headers and empty lines have a null `raw_line`, which keeps files without data visible."""
-    return blocks.select("*", F.posexplode(F.split("block", "\r?\n")).alias("at", "line")).selectExpr(
-        "* EXCEPT (block, lines_before, at, line)",
+    # Splitting would repair invalid UTF-8 and so hide it. By way of Latin-1, every byte stays what it is.
+    marked = blocks.withColumn("is_utf8", F.is_valid_utf8("block"))
+    text = "IF(is_utf8, block, decode(binary(block), 'ISO-8859-1'))"
+    own_bytes = "IF(is_utf8, line, string(encode(line, 'ISO-8859-1')))"
+    return marked.selectExpr("*", rf"posexplode(split(replace({text}, '\r\n', '\n'), '\n')) AS (at, line)").selectExpr(
+        "* EXCEPT (block, is_utf8, lines_before, at, line)",
+        "at = 0 AS opens_block",
         "lines_before + at + 1 AS line_no",
-        f"IF(line_no > {csv.header_lines} AND line != '', line, NULL) AS raw_line",
+        f"IF(line_no > {csv.header_lines} AND line != '', {own_bytes}, NULL) AS raw_line",
     )

@@ -55,6 +55,18 @@ def split_weighted_into_folds(
     return ranked.withColumn("fold", (F.col("rank") % folds).cast("int")).drop("rank")
 
 
+def split_into_hashed_folds(
+    rows: DataFrame,
+    key: str = "row_id",
+    folds: int = FOLDS,
+    test_percent: int = TEST_PERCENT,
+    seed: int = WEIGHTED_SEED,
+) -> DataFrame:
+    """Split like `split_weighted`, and take the fold from further digits: only about equal folds, but no sort."""
+    fold = (F.floor(_leading_bits(_digest(key, seed)) / 100) % folds).cast("int")
+    return split_weighted(rows, key, test_percent, seed).withColumn("fold", F.when(F.col("split_name") == TRAIN, fold))
+
+
 def split_exact(
     rows: DataFrame, key: str = "row_id", folds: int = FOLDS, test_percent: int = TEST_PERCENT, seed: int = EXACT_SEED
 ) -> DataFrame:

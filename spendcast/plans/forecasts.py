@@ -132,15 +132,15 @@ def slider_forecast_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_plan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the proposals, and return each planner's latest saved plan with its forecast."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "plan-stream")
-    follow_proposals(source.read_stream(BUDGET_PROPOSALS), _model(source), target, ONCE).awaitTermination()
-    return target.read(tables.LATEST_PLANS, missing_ok=True).drop("submitted_at")
+    follow_proposals(source.read_stream(BUDGET_PROPOSALS), ModelStore(source).load, target, ONCE).awaitTermination()
+    return target.read(tables.LATEST_PLANS, missing_ok=True).drop("submitted_at", "version_name")
 
 
 def slider_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the slider moves, and return each planner's live budget with its forecast."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "slider-stream")
-    follow_slider_moves(source.read_stream(SLIDER_MOVES), _model(source), target, ONCE).awaitTermination()
-    return target.read(tables.LIVE_FORECASTS, missing_ok=True).drop("changed_in_batch")
+    follow_slider_moves(source.read_stream(SLIDER_MOVES), ModelStore(source).load, target, ONCE).awaitTermination()
+    return target.read(tables.LIVE_FORECASTS, missing_ok=True).drop("changed_in_batch", "version_name")
 
 
 def _model(source: Warehouse) -> RevenueModel:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.jobs import loading
+from spendcast.jobs.appending import append_fitting_rows, length_report
 from spendcast.jobs.loading import REVENUE_FEED, SPEND_FEED, Feed
 from spendcast.jobs.setup import set_up
-from spendcast.sources.tables import BUDGETS, CORRECTED_SPEND, REVENUE_FILES, SPEND_FILES
+from spendcast.sources.tables import BUDGETS, CAMPAIGN_SPEND, CORRECTED_SPEND, REVENUE_FILES, SPEND_FILES
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.loading import follow_deliveries
 from spendcast.streaming.runner import ONCE
@@ -54,6 +55,17 @@ def spend_file_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_totals_per_path(target)
 
 
+def length_checked_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer given and delivered rows to tables that limit their text, and report what each limited column took."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "length-check")
+    delivered = loading.well_formed_rows(source.read(SPEND_FILES), SPEND_FEED)
+    spend = source.read(CAMPAIGN_SPEND).unionByName(delivered)
+    for table, rows in ((CAMPAIGN_SPEND, spend), (BUDGETS, source.read(BUDGETS))):
+        target.create(table)
+        append_fitting_rows(rows, table, target)
+    return length_report(CAMPAIGN_SPEND, target).union(length_report(BUDGETS, target))
+
+
 def _load(deliveries: DataFrame, feed: Feed) -> DataFrame:
     target = Warehouse.scratch(deliveries.sparkSession, "load")
     loading.load_files(deliveries, feed, target)

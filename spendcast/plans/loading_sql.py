@@ -21,18 +21,23 @@ def _lines(files: str, field_count: int) -> str:
     )"""
 
 
-_SPEND_LINES = rf"""(
-    SELECT delivery_id, line_no, file_path, raw_line, f1 AS campaign, f2 AS channel, try_cast(f3 AS DATE) AS date,
-           try_cast(f4 AS DECIMAL(38, 0)) AS total_clicks, try_cast(f5 AS DECIMAL(38, 0)) AS total_cost,
-           try_cast(f6 AS DECIMAL(38, 0)) AS ads_served,
-           CASE WHEN NOT well_formed THEN 'fields'
-                WHEN length(f1) > 60 OR length(f2) > 60 THEN 'length'
-                WHEN f3 IS NOT NULL AND (length(f3) <> 10 OR try_cast(f3 AS DATE)::VARCHAR IS DISTINCT FROM f3)
-                    THEN 'date'
-                WHEN list_bool_or([NOT regexp_full_match(f, '-?[0-9]{{1,38}}') FOR f IN [f4, f5, f6]]) THEN 'number'
-           END AS reason
-    FROM {_lines("spend_files", 6)}
-)"""
+def _spend_lines(max_length: str) -> str:
+    """The data lines of every spend delivery with their typed fields, and the `reason` why a line is bad."""
+    return rf"""(
+        SELECT delivery_id, line_no, file_path, raw_line, f1 AS campaign, f2 AS channel, try_cast(f3 AS DATE) AS date,
+               try_cast(f4 AS DECIMAL(38, 0)) AS total_clicks, try_cast(f5 AS DECIMAL(38, 0)) AS total_cost,
+               try_cast(f6 AS DECIMAL(38, 0)) AS ads_served,
+               CASE WHEN NOT well_formed THEN 'fields'
+                    WHEN length(f1) > {max_length} OR length(f2) > {max_length} THEN 'length'
+                    WHEN f3 IS NOT NULL AND (length(f3) <> 10 OR try_cast(f3 AS DATE)::VARCHAR IS DISTINCT FROM f3)
+                        THEN 'date'
+                    WHEN list_bool_or([NOT regexp_full_match(f, '-?[0-9]{{1,38}}') FOR f IN [f4, f5, f6]]) THEN 'number'
+               END AS reason
+        FROM {_lines("spend_files", 6)}
+    )"""
+
+
+_SPEND_LINES = _spend_lines("60")
 _REVENUE_LINES = rf"""(
     SELECT delivery_id, line_no, file_path, raw_line,
            try_cast(f1 AS INT) AS year, try_cast(f2 AS INT) AS month, try_cast(f3 AS DOUBLE) AS revenue,
@@ -83,6 +88,35 @@ CORRECTED_SPEND = f"""
         WHERE is_good GROUP BY file_path
     )
 """
+CORRECTED_REVENUE = f"""
+    SELECT year, month, revenue FROM {_REVENUE_LINES}
+    WHERE delivery_id IN (
+        SELECT last(delivery_id ORDER BY arrived_at, delivery_id) FROM {_REVENUE_DELIVERIES}
+        WHERE is_good GROUP BY file_path
+    )
+"""
+LIMITED_COLUMN_REPORT = f"""
+    WITH offered AS (
+        SELECT campaign, channel FROM campaign_spend
+        UNION ALL
+        SELECT campaign, channel FROM {_spend_lines("NULL")}
+        WHERE reason IS NULL AND delivery_id IN (SELECT delivery_id FROM {_SPEND_DELIVERIES} WHERE is_first)
+    ), lengths AS (
+        SELECT unnest(['campaign', 'channel']) AS column_name, unnest([length(campaign), length(channel)]) AS size,
+               (greatest(length(campaign), length(channel)) > 60) IS NOT TRUE AS fits
+        FROM offered
+        UNION ALL
+        SELECT 'month', length(month), (length(month) > 30) IS NOT TRUE FROM budget_allocations_and_roi
+    )
+    SELECT table_name, column_name, max_length, count(*) FILTER (size > max_length) AS too_long,
+           count(*) FILTER (fits) AS row_count, coalesce(sum(size) FILTER (fits), 0)::BIGINT AS total_length
+    FROM (
+        VALUES ('campaign_spend', 'campaign', 60), ('campaign_spend', 'channel', 60),
+               ('budget_allocations_and_roi', 'month', 30)
+    ) limits(table_name, column_name, max_length)
+    LEFT JOIN lengths USING (column_name)
+    GROUP BY table_name, column_name, max_length
+"""
 LOAD_TOTALS_PER_PATH = f"""
     SELECT files.*, coalesce(rows_loaded, 0) AS rows_loaded, total_cost
     FROM (SELECT file_path, count(*) AS delivery_count, {_FILE_COUNTS} FROM {_SPEND_DELIVERIES} GROUP BY ALL) files

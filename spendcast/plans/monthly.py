@@ -21,6 +21,7 @@ from spendcast.sources.tables import (
     SPEND_PER_MONTH,
 )
 from spendcast.sources.warehouse import Warehouse
+from spendcast.streaming.loading import follow_corrected_files
 from spendcast.streaming.monthly import follow_spend, follow_spend_and_revenue
 from spendcast.streaming.runner import ONCE
 
@@ -132,3 +133,11 @@ def spend_and_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     spend, revenue = source.read_stream(CAMPAIGN_SPEND), source.read_stream(MONTHLY_REVENUE)
     follow_spend_and_revenue(spend, revenue, target, ONCE).awaitTermination()
     return target.read(SPEND_AND_REVENUE_PER_MONTH, missing_ok=True)
+
+
+def corrected_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream spend and revenue files, later ones correcting earlier ones, and return the months that have both."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "corrected-stream")
+    spend_files, revenue_files = source.read_stream(SPEND_FILES), source.read_stream(REVENUE_FILES)
+    follow_corrected_files(spend_files, revenue_files, target, ONCE).awaitTermination()
+    return target.read(SPEND_AND_REVENUE_PER_MONTH, missing_ok=True)

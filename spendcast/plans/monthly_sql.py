@@ -1,6 +1,6 @@
 """The results of the monthly queries, in DuckDB's SQL."""
 
-from spendcast.plans.loading_sql import LOADED_REVENUE, LOADED_SPEND
+from spendcast.plans.loading_sql import CORRECTED_REVENUE, CORRECTED_SPEND, LOADED_REVENUE, LOADED_SPEND
 from spendcast.plans.shared_sql import CHANNEL_SUMS, SPENDS, YEAR_AND_MONTH, for_each
 
 _BY_PERIOD = "row_number() OVER (ORDER BY year NULLS FIRST, month NULLS FIRST) AS sort_position"
@@ -21,6 +21,7 @@ SPEND_PER_MONTH = f"SELECT {YEAR_AND_MONTH}, {CHANNEL_SUMS} FROM campaign_spend
 SPEND_PER_MONTH_IN_ORDER = f"SELECT *, {_BY_PERIOD} FROM ({SPEND_PER_MONTH})"
 SPEND_AND_REVENUE_PER_MONTH = _spend_and_revenue("campaign_spend", "monthly_revenue")
 SPEND_AND_REVENUE_AFTER_LOADS = _spend_and_revenue(_OLD_AND_NEW_SPEND, _OLD_AND_NEW_REVENUE)
+SPEND_AND_REVENUE_AFTER_CORRECTIONS = _spend_and_revenue(f"({CORRECTED_SPEND})", f"({CORRECTED_REVENUE})")
 
 REVENUE_PER_MONTH = f"""
     SELECT year, month, sum(revenue) AS revenue, {_BY_PERIOD} FROM monthly_revenue GROUP BY year, month

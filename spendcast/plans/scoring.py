@@ -5,14 +5,24 @@ from pyspark.sql import functions as F
 
 from spendcast.channels import SPEND_COLUMNS
 from spendcast.functions.units import SPEND_PER_BUDGET_UNIT, displayed_revenue
+from spendcast.jobs.refresh import refresh_derived_tables
+from spendcast.jobs.scoring import score_table
 from spendcast.jobs.training import save_market_models
+from spendcast.operators.campaigns import campaign_spend_per_month
 from spendcast.operators.features import complete_rows
 from spendcast.operators.splits import split_weighted
 from spendcast.regression import evaluation
 from spendcast.regression.markets import predict_by_market
-from spendcast.sources.catalog import run_sql
 from spendcast.sources.model_store import ModelStore
-from spendcast.sources.tables import BUDGETS, MARKET_MODELS, MONTHLY_SCORES, SPEND_OUTCOMES
+from spendcast.sources.sql import run_sql
+from spendcast.sources.tables import (
+    CAMPAIGN_SPEND,
+    MARKET_MODELS,
+    MONTHLY_REVENUE,
+    MONTHLY_SCORES,
+    SPEND_OUTCOMES,
+    table_named,
+)
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.models import watch_model_error
 from spendcast.streaming.runner import ONCE
@@ -31,6 +41,20 @@ _SAVED_BUDGET_PREDICTIONS = f"""
     SELECT * EXCEPT (result), result.predicted_revenue, bigint(round(abs(result.predicted_revenue))) AS predicted_roi
     FROM called
 """
+_PREDICTED_AGAINST_BOOKED = f"""
+    WITH months AS (
+        SELECT spend.*, booked.revenue,
+               {MODEL_FUNCTION}(spend.search_engine, spend.social_media, spend.video, spend.email) AS result
+        FROM spend_per_month AS spend LEFT JOIN spend_and_revenue_per_month AS booked USING (year, month)
+    ), features AS (
+        SELECT DISTINCT *, true AS in_features FROM marketing_budgets_features
+    )
+    SELECT year, month, search_engine, social_media, video, email, revenue, in_features IS TRUE AS in_features,
+           result.predicted_revenue,
+           IF(greatest(abs(revenue), abs(result.predicted_revenue)) < double('infinity'),
+              revenue - result.predicted_revenue, NULL) AS residual
+    FROM months LEFT JOIN features USING (search_engine, social_media, video, email, revenue)
+"""
 
 
 def model_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +89,22 @@ def sql_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call the latest model from SQL on every distinct saved budget."""
     source = Warehouse(spark, data_dir)
     ModelStore(source).load().model.register_function(spark, MODEL_FUNCTION)
-    return run_sql(source, _SAVED_BUDGET_PREDICTIONS, {"unit": float(SPEND_PER_BUDGET_UNIT)}, [BUDGETS])
+    return run_sql(source, _SAVED_BUDGET_PREDICTIONS, {"unit": float(SPEND_PER_BUDGET_UNIT)})
+
+
+def named_tables_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the three derived tables, then compare predicted and booked revenue in SQL that names them and the model."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "named-tables")
+    refresh_derived_tables(source.read(CAMPAIGN_SPEND), source.read(MONTHLY_REVENUE), target)
+    return run_sql([target, source], _PREDICTED_AGAINST_BOOKED, models=ModelStore(source))
+
+
+def score_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each campaign's monthly spend under a name, score that table into another, and return the other."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "scoring")
+    target.overwrite(table_named("campaign_months"), campaign_spend_per_month(source.read(CAMPAIGN_SPEND)))
+    score_table(target, "campaign_months", target, "scored_campaign_months", ModelStore(source))
+    return target.read(table_named("scored_campaign_months"))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the queries over stored models, in DuckDB's SQL."""
 
+from spendcast.plans.campaigns_sql import CAMPAIGN_SPEND_PER_MONTH
+from spendcast.plans.monthly_sql import FEATURES, SPEND_AND_REVENUE_PER_MONTH, SPEND_PER_MONTH
 from spendcast.plans.shared_sql import (
     BUDGET_LIST,
     BUDGET_PREDICTION,
@@ -65,3 +67,21 @@ MONTHLY_SCORES = f"""
     SELECT year, month, {_SCORES}, (r2 >= 0.85) IS NOT TRUE AS needs_retraining
     FROM {_ERRORS} WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 """
+
+_PREDICTION_IF_COMPLETE = f"if({for_each('@ IS NOT NULL', SPENDS, ' AND ')}, {prediction()}, NULL)"
+
+SCORED_CAMPAIGN_MONTHS = f"""
+    SELECT months.*, model_name, version_name, {_PREDICTION_IF_COMPLETE} AS predicted_revenue
+    FROM ({CAMPAIGN_SPEND_PER_MONTH}) months, {CURRENT_MODEL}
+"""
+PREDICTED_AGAINST_BOOKED = f"""
+    SELECT months.*,
+           EXISTS (FROM ({FEATURES}) f WHERE {for_each("f.@ = months.@", SPENDS, " AND ")}
+                   AND (f.revenue = months.revenue OR abs(f.revenue / months.revenue - 1) < 1e-12)) AS in_features,
+           {_PREDICTION_IF_COMPLETE} AS predicted_revenue,
+           if(isfinite(revenue) AND isfinite(predicted_revenue), revenue - predicted_revenue, NULL) AS residual
+    FROM (
+        FROM ({SPEND_PER_MONTH})
+        LEFT JOIN (SELECT year, month, revenue FROM ({SPEND_AND_REVENUE_PER_MONTH})) USING (year, month)
+    ) months, {CURRENT_MODEL}
+"""

@@ -12,7 +12,8 @@ from spendcast.jobs.setup import starting_budgets
 from spendcast.operators import profiling
 from spendcast.operators.budgets import past_budgets
 from spendcast.operators.campaigns import MEASURES
-from spendcast.sources.catalog import register_tables, run_sql
+from spendcast.sources.catalog import enter_table
+from spendcast.sources.sql import run_sql
 from spendcast.sources.tables import BASE_TABLES, BUDGETS, CAMPAIGN_SPEND, MONTHLY_REVENUE, SPEND_EXPORT
 from spendcast.sources.warehouse import Warehouse
 
@@ -32,12 +33,12 @@ _YEARLY_ROI = "SELECT year, count(*) AS postings, sum(revenue) / :unit AS roi FR
 
 def spend_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a SQL query for daily totals, with the model's channels as bound values."""
-    return run_sql(Warehouse(spark, data_dir), _DAILY_TOTALS, list(SPEND_COLUMNS), [CAMPAIGN_SPEND])
+    return run_sql(Warehouse(spark, data_dir), _DAILY_TOTALS, list(SPEND_COLUMNS))
 
 
 def revenue_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a SQL query for yearly revenue in ROI units, with the unit as a named value."""
-    return run_sql(Warehouse(spark, data_dir), _YEARLY_ROI, {"unit": REVENUE_PER_ROI_UNIT}, [MONTHLY_REVENUE])
+    return run_sql(Warehouse(spark, data_dir), _YEARLY_ROI, {"unit": REVENUE_PER_ROI_UNIT})
 
 
 def spend_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def revenue_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enter the spend in the catalog where it lies, and open it by name."""
-    register_tables(Warehouse(spark, data_dir), [CAMPAIGN_SPEND], INPUT_DATABASE)
+    enter_table(spark, INPUT_DATABASE, CAMPAIGN_SPEND, Warehouse(spark, data_dir).path(CAMPAIGN_SPEND))
     return spark.table(f"{INPUT_DATABASE}.{CAMPAIGN_SPEND.name}")
 
 
@@ -81,7 +82,7 @@ def revenue_in_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty, typed and commented catalog table, fill it with the revenue postings, and open it by name."""
     target = Warehouse.scratch(spark, "new-table")
     target.create(MONTHLY_REVENUE)
-    register_tables(target, [MONTHLY_REVENUE], SCRATCH_DATABASE)
+    target.register(SCRATCH_DATABASE, [MONTHLY_REVENUE])
     target.append(MONTHLY_REVENUE, revenue_postings(spark, data_dir))
     return spark.table(f"{SCRATCH_DATABASE}.{MONTHLY_REVENUE.name}")
 

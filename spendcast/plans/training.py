@@ -19,6 +19,7 @@ from spendcast.sources.tables import (
     SPEND_OUTCOMES,
     STORED_MODELS,
     TRAINING_REPORTS,
+    table_named,
 )
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.models import keep_model_fitted, latest_running_fit, retrain_continuously
@@ -30,7 +31,6 @@ TRIAL_SPENDS = (
     (500_000, 500_000, 500_000, 500_000),
     (8_500, 9_500, 2_000, 500),
 )
-CANDIDATE_DEGREES = (1, 2, 3)
 
 
 def split_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the polynomial degree by cross-validation. Only the winner is scored on the test rows."""
-    search = training.grid_search(splits.split_weighted_into_folds(_labeled(spark, data_dir)), CANDIDATE_DEGREES)
+    search = training.grid_search(splits.split_weighted_into_folds(_labeled(spark, data_dir)), jobs.CANDIDATE_DEGREES)
     best = search.best_degree
     rows = (
         (degree, found.cv_r2, degree == best, search.best.r2_test if degree == best else None)
@@ -161,6 +161,17 @@ def publish_next_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.listing()
 
 
+def tune_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the degree on a named table of labeled rows, publish the winner in a copy of the store, and report."""
+    target = Warehouse(spark, data_dir).working_copy(STORED_MODELS)
+    target.overwrite(table_named("outcome_features"), _labeled(spark, data_dir).select(*SPEND_COLUMNS, LABEL))
+    report = jobs.tune_and_publish(target, "outcome_features", ModelStore(target))
+    counts = "n_train bigint, n_test bigint, term_count int"
+    return literal_frame(
+        spark, [report], f"degree int, cv_r2 double, {counts}, r2_train double, r2_test double, version_name string"
+    )
+
+
 def model_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the model as the labeled rows stream in, and return the scores of the last fit."""
     target = Warehouse.scratch(spark, "model-stream")

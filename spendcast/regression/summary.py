@@ -46,6 +46,11 @@ class Summary:
         factor[np.triu_indices_from(factor)] = np.frombuffer(packed, "<f8")
         return cls(basis, int(count), factor)
 
+    @property
+    def is_finite(self) -> bool:
+        """Whether all the rows' values were."""
+        return bool(np.isfinite(self.factor).all())
+
     def to_bytes(self) -> bytes:
         """The factor's upper triangle, for a binary column."""
         return self.factor[np.triu_indices_from(self.factor)].astype("<f8").tobytes()
@@ -96,8 +101,8 @@ class Summary:
         return self.error_norm(model) / math.sqrt(self.count) if self.count else None
 
     def r2(self, model: RevenueModel) -> float | None:
-        """A model's R² about the rows' own mean label; None if the label doesn't vary."""
-        label_spread = self._spreads()[-1]
+        """A model's R² about the rows' own mean label; None if the label doesn't vary or isn't finite."""
+        label_spread = self._spreads()[-1] if self.is_finite else 0
         return float(1 - np.square(self.error_norm(model) / label_spread)) if label_spread else None
 
     def _spreads(self) -> np.ndarray:

@@ -34,7 +34,10 @@ class Gate:
 
 
 class Fit(NamedTuple):
-    """A model with its scores on the rows that it was fitted on and on held-out rows. No rows give no model."""
+    """A model with its scores on the rows that it was fitted on and on held-out rows.
+
+    No training rows, or an infinite value among them, give no model.
+    """
 
     model: RevenueModel | None
     n_train: int
@@ -57,9 +60,11 @@ class CrossValidation(NamedTuple):
 
 
 class GridSearch(NamedTuple):
-    """The cross-validation of each candidate degree."""
+    """The cross-validation of each candidate degree, and the summaries on which any of their models can be scored."""
 
     candidates: dict[int, CrossValidation]
+    train: Summary
+    test: Summary
 
     @property
     def best_degree(self) -> int | None:
@@ -81,8 +86,8 @@ def summarize_split(split_rows: DataFrame, basis: Basis) -> list[Summary]:
 
 def fit_and_score(train: Summary, test: Summary) -> Fit:
     """Fit on the training rows, whose means and deviations alone scale the terms, and score both sides."""
-    if not train.count:
-        return Fit(None, 0, test.count, None, None)
+    if not train.count or not train.is_finite:
+        return Fit(None, train.count, test.count, None, None)
     model = train.fit()
     return Fit(model, train.count, test.count, train.r2(model), test.r2(model))
 
@@ -101,7 +106,7 @@ def grid_search(
     for degree in degrees:
         basis = Basis.of_degree(degree, features)
         candidates[degree] = _cross_validate([summary.restricted_to(basis) for summary in summaries], basis)
-    return GridSearch(candidates)
+    return GridSearch(candidates, total(summaries[:-1], summaries[-1].basis), summaries[-1])
 
 
 def fits_without_each_feature(split_rows: DataFrame, basis: Basis) -> tuple[Fit, dict[str, Fit]]:

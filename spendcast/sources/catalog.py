@@ -1,47 +1,32 @@
-"""Making warehouse tables available to SQL by name."""
+"""Entering tables in Spark's catalog, so that `spark.table` and any SQL open them by name."""
 
-from collections.abc import Iterable, Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from spendcast.session import new_working_folder
-from spendcast.sources.tables import BASE_TABLES, Table
-from spendcast.sources.warehouse import Warehouse
+from spendcast.sources import storage
+from spendcast.sources.tables import Table
 
 
-def register_tables(warehouse: Warehouse, tables: Iterable[Table], database: str) -> None:
-    """Create or replace typed, commented catalog tables over the warehouse's folders.
+def enter_table(spark: SparkSession, database: str, table: Table, path: str) -> None:
+    """Create or replace a typed, commented catalog table over the folder that holds a table's present rows.
 
-    The tables are external: the catalog holds only their definitions. As with any external table, a session that has
-    read one needs REFRESH TABLE to see later loads.
+    The table is external, so the catalog holds only its definition, and rows that SQL inserts land where the library
+    reads them. Limited text columns are VARCHAR, which refuses longer text but, as in all SQL, first drops surplus
+    trailing spaces. Another application that has read the table needs REFRESH TABLE to see later writes.
     """
-    spark = warehouse.spark
+    name = f"{database}.{table.name}"
+    if not spark.catalog.databaseExists(database):
+        values = {"name": database, "location": new_working_folder(spark, "catalog")}
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", values)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} isn't an external table, so replacing it would delete its data")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    limited = table.with_columns(**{column: f"varchar({length})" for column, length in table.max_lengths.items()})
     spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-        {"name": database, "location": new_working_folder(spark, "catalog")},
+        f"CREATE TABLE IDENTIFIER(:name) {f'({limited.ddl})' if table.columns and not table.subfolders else ''}"
+        f" USING parquet OPTIONS (recursiveFileLookup {not table.subfolders}) COMMENT :comment LOCATION :location",
+        {"name": name, "comment": table.comment, "location": storage.qualified(spark, path)},
     )
-    for table in tables:
-        name = f"{database}.{table.name}"
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} isn't an external table, so replacing it would delete its data")
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({table.ddl}) USING parquet"
-            " OPTIONS (recursiveFileLookup true) COMMENT :comment LOCATION :location",
-            {"name": name, "comment": table.comment, "location": warehouse.path(table)},
-        )
-
-
-def run_sql(
-    warehouse: Warehouse,
-    text: str,
-    values: Mapping[str, object] | Sequence[object] | None = None,
-    tables: Iterable[Table] = BASE_TABLES,
-) -> DataFrame:
-    """Run a query over those of `tables` that the warehouse holds.
-
-    Values are bound to `:name` or `?` markers and are never read as SQL, whatever quotes they hold.
-    """
-    for table in filter(warehouse.exists, tables):
-        warehouse.read(table).createOrReplaceTempView(table.name)
-    return warehouse.spark.sql(text, values)
+    if table.subfolders:
+        spark.catalog.recoverPartitions(name)

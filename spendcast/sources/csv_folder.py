@@ -1,56 +1,141 @@
 """A folder of CSV files, seen as a table of deliveries.
 
+Spark's own file sources pass over empty files and names that begin with `_` or `.` without a word, and a load must
+account for every file. Tasks therefore list and read the folder themselves, through Arrow's file systems. A file of any
+size is read in ranges by many tasks; only a compressed one (gz, bz2, zst, lz4) is unpacked by a single task.
+
 `file_path` is relative to the folder, `arrived_at` is the modification time, and a new time or size makes a new
-`delivery_id`. Each file must be UTF-8 and smaller than 2 GB, which is the most that Spark holds in one value, and must
-not change while a load runs.
+`delivery_id`. Files must not change while a load runs.
 """
 
-from urllib.parse import unquote, urlsplit
+import io
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spendcast.session import literal_frame
+from spendcast.operators.csv_files import DELIVERY
+from spendcast.session import checkpointed, shuffle_partitions
 from spendcast.sources import storage
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+BYTES_PER_BLOCK = 2 << 20
+
+_ENTRIES = "file_path string, is_folder boolean, size bigint, modified_ns bigint"
+_BLOCKS = "delivery_id bigint, file_path string, arrived_at timestamp_ntz, lines_before bigint, block binary"
+_COMPRESSED = r"\.(?:gz|bz2|zst|lz4)$"
+# Among hidden names, only CSV files are deliveries; the others are markers, checksums and uploads in progress.
+_HIDDEN, _CSV_NAME = r"(?:^|/)[_.]", rf"(?i:\.csv)(?:$|{_COMPRESSED})"
+_UNFINISHED_OUTPUT = r"(?:^|/)(?:_temporary|\.spark-staging[^/]*)$"
+# A task can't know how many lines precede its range, so `lines_before` leaves this gap for each earlier block.
+_LINES_PER_BLOCK = 1 << 32
+# Stands for the lines of a file that is no text, and as invalid UTF-8 gets the file rejected.
+_UNREADABLE = b"\xff"
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Return one delivery per file under the folder. Only `csv_text` needs a file to be opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # A filter on the metadata's time, unlike one on the column, is applied to the listing.
-    modified = F.col("_metadata.file_modification_time").alias("modificationTime")
-    present = files.select(_relative_path(spark, folder), modified, "length", "content")
-    return _as_deliveries(present.unionByName(_empty_files(present, folder)))
+    """Return one delivery per file under the folder, with its `folder` and `size` instead of a `csv_text`."""
+    if storage.is_file(spark, folder) or not storage.exists(spark, folder):
+        raise NotADirectoryError(f"{folder} must be a folder, not a file or a pattern")
+    folder, schema = storage.qualified(spark, folder), to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = storage.in_arrow(folder)
+        for subfolder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            found = file_system.get_file_info(fs.FileSelector(f"{root}/{subfolder}"))
+            rows = [(one.path[len(root) :].lstrip("/"), not one.is_file, one.size, one.mtime_ns) for one in found]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each new, non-empty file under the folder as a delivery. A stream doesn't see a known path change."""
-    files = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("recursiveFileLookup", True).load(folder)
-    return _as_deliveries(files.withColumn("path", _relative_path(spark, folder)))
+    folders, files = spark.sql("SELECT '' AS file_path"), None
+    while not folders.isEmpty():
+        entries = checkpointed(folders.repartition("file_path").mapInArrow(list_entries, _ENTRIES))
+        files = entries if files is None else files.union(entries)
+        folders = entries.where(F.col("is_folder") & ~F.col("file_path").rlike(_UNFINISHED_OUTPUT))
+    path = F.col("file_path")
+    return files.where(~F.col("is_folder") & (~path.rlike(_HIDDEN) | path.rlike(_CSV_NAME))).select(
+        F.xxhash64(path, "modified_ns", "size").alias("delivery_id"),
+        path,
+        F.expr("timestampadd(MICROSECOND, modified_ns DIV 1000, TIMESTAMP_NTZ '1970-01-01')").alias("arrived_at"),
+        F.lit(folder).alias("folder"),
+        "size",
+    )
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    if storage.is_file(spark, folder) or not storage.exists(spark, folder):
-        raise NotADirectoryError(f"{folder} must be a folder, not a file or a pattern")
-    return F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2)).alias("path")
+def read_blocks(deliveries: DataFrame, bytes_per_block: int = BYTES_PER_BLOCK) -> DataFrame:
+    """Open the delivered files and return them as blocks of whole lines, like `csv_files.split_into_blocks`."""
+    schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots, pending, pending_bytes = {}, [], 0
+        for piece in (row for batch in batches for row in batch.to_pylist()):
+            if piece["folder"] not in roots:
+                roots[piece["folder"]] = storage.in_arrow(piece["folder"])
+            file_system, root = roots[piece["folder"]]
+            for number, block in _blocks(file_system, f"{root}/{piece['file_path']}", piece["number"], bytes_per_block):
+                pending.append(piece | {"lines_before": number * _LINES_PER_BLOCK, "block": block})
+                pending_bytes += len(block) + len(piece["file_path"])
+                if pending_bytes >= BYTES_PER_BLOCK:
+                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    pending, pending_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(pending, schema)
 
-def _empty_files(present: DataFrame, folder: str) -> DataFrame:
-    """Spark lists files of zero bytes but gives no row for them, although an empty redelivery means something."""
-    spark = present.sparkSession
-    depth = storage.depth(spark, folder)
-    listed = [(unquote(urlsplit(uri).path).split("/", depth + 1)[-1],) for uri in present.inputFiles()]
-    unread = literal_frame(spark, listed, "path string").join(present, "path", "left_anti")
-    rows = [(path, storage.modified_at(spark, f"{folder}/{path}"), 0, b"") for (path,) in unread.collect()]
-    return literal_frame(spark, rows, _FILE_COLUMNS)
+    last = F.when(F.col("file_path").rlike(_COMPRESSED), 0).otherwise(F.expr(f"size DIV {bytes_per_block}"))
+    ranges = deliveries.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+    # The number of tasks is stated, because adaptive execution would size them by this list and not by the files.
+    tasks = shuffle_partitions(deliveries.sparkSession)
+    blocks = ranges.repartition(tasks, "file_path", "number").mapInArrow(read, _BLOCKS)
+    return blocks.withColumn("block", F.col("block").cast("string"))
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("delivery_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("content").cast("string").alias("csv_text"),
+def with_true_line_numbers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Close the gaps in the `line_no` of some lines from `read_blocks`, by counting the lines of all blocks."""
+    earlier = Window.partitionBy(*DELIVERY).orderBy("lines_before").rowsBetween(Window.unboundedPreceding, -1)
+    counted = blocks.select(*DELIVERY, "lines_before", F.regexp_count("block", F.lit("\n")).alias("lines"))
+    gaps = counted.select(*DELIVERY, "lines_before", F.zeroifnull(F.sum("lines").over(earlier)).alias("truly_before"))
+    return (
+        lines.withColumn("lines_before", F.expr(f"line_no - line_no % {_LINES_PER_BLOCK}"))
+        .join(gaps, [*DELIVERY, "lines_before"])
+        .withColumn("line_no", F.expr("line_no - lines_before + truly_before"))
+        .select(*lines.columns)
     )
+
+
+def _blocks(file_system: fs.FileSystem, path: str, number: int, size: int) -> Iterator[tuple[int, bytes]]:
+    """Yield the numbered blocks that one task reads of a file."""
+    if re.search(_COMPRESSED, path):
+        blocks = _unpacked_blocks(file_system, path, size)
+    else:
+        blocks = [(number, _lines_that_begin_in(file_system, path, number * size, size))]
+    for number, block in blocks:
+        # A header may say anything, but a zero byte in it gives away an archive, a spreadsheet or UTF-16.
+        is_binary = number == 0 and b"\0" in block.partition(b"\n")[0]
+        yield (number + 1, _UNREADABLE) if is_binary or block is _UNREADABLE else (number, block)
+
+
+def _lines_that_begin_in(file_system: fs.FileSystem, path: str, start: int, size: int) -> bytes:
+    with io.BufferedReader(file_system.open_input_file(path)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        return _whole_lines(file, start + size - file.tell())
+
+
+def _unpacked_blocks(file_system: fs.FileSystem, path: str, size: int) -> Iterator[tuple[int, bytes]]:
+    with io.BufferedReader(file_system.open_input_stream(path)) as file:
+        try:
+            yield 0, _whole_lines(file, size)
+            yield from enumerate(iter(lambda: _whole_lines(file, size), b""), start=1)
+        except OSError as error:
+            # Any other error, such as a lost connection, says nothing about the file and must fail the task.
+            if not re.search("compress|zlib", str(error), re.IGNORECASE):
+                raise
+            yield 0, _UNREADABLE
+
+
+def _whole_lines(file: io.BufferedReader, size: int) -> bytes:
+    block = file.read(max(size, 0))
+    return block + file.readline() if block and not block.endswith(b"\n") else block

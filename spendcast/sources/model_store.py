@@ -1,7 +1,7 @@
 """Named, versioned models, kept as rows of the `stored_models` table."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -79,6 +79,16 @@ class ModelStore:
         """Load all versions, one after the other."""
         return map(_stored_model, self.versions().toLocalIterator())
 
+    def register_functions(self, names: Iterable[str]) -> None:
+        """Make the latest version of each model with one of these names callable from SQL, which ignores letter case.
+
+        Of models whose names differ only in case, the one that sorts first is taken, so capitals win.
+        """
+        wanted = self.versions().where(F.lower("model_name").isin(*(name.lower() for name in names)))
+        latest = wanted.groupBy("model_name").agg(F.max_by(F.struct("*"), "version_id").alias("row")).collect()
+        for name, row in sorted(latest, reverse=True):
+            _stored_model(row).model.register_function(self.warehouse.spark, name)
+
     def publish(
         self,
         model: RevenueModel,

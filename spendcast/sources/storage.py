@@ -1,20 +1,22 @@
-"""Small file system calls, through Hadoop so that they work wherever Spark can write."""
+"""Small file system calls, through Hadoop so that they work wherever Spark can write. None of them removes anything."""
 
 import re
-from datetime import datetime, timezone
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer for a folder that doesn't exist yet."""
+    return rows.write.mode("errorifexists")
 
-def overwriting(rows: DataFrame, *, keep_other_partitions: bool = False) -> DataFrameWriter:
-    """Return a writer that overwrites and leaves a success marker, whatever the cluster's defaults are."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final, unused name in one step."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"Could not publish {path}; is another job writing this table?")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,27 +37,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """Return the number of names in the absolute path."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).depth()
-
-
-def modified_at(spark: SparkSession, path: str) -> datetime:
-    """Return when a file was last written."""
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of all files under a path."""
     file_system, location = _locate(spark, path)
-    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, timezone.utc)
+    return file_system.getContentSummary(location).getLength()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Return the paths that match a Hadoop glob pattern."""
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """Return the name that sorts last among those that match a Hadoop glob pattern, without fetching the others."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
-
-
-def partition_values(spark: SparkSession, folder: str, column: str, holding: str = "") -> list[str]:
-    """Return the values of a folder's `column=value` subfolders, or only of those holding a file of the given name."""
-    return [re.findall(f"/{column}=([^/]+)", path)[-1] for path in glob(spark, f"{folder}/{column}=*/{holding}")]
+    found = file_system.globStatus(location)
+    return found[-1].getPath().getName() if found else None
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -80,6 +72,14 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def in_arrow(location: str) -> tuple[fs.FileSystem, str]:
+    """Return the file system and path by which a task reaches an absolute location: mounted, HDFS, S3 or GCS."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@") if rest else location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from spendcast.channels import BUDGET_COLUMNS, SPEND_COLUMNS
 from spendcast.functions.periods import PERIOD
@@ -13,16 +14,26 @@ from spendcast.functions.periods import PERIOD
 class Table:
     """A table's fixed schema and the way it changes.
 
-    A `batched` table grows by numbered batches. A table with a `key` is changed by upserts. Any other table is only
-    ever replaced as a whole, and may be laid out in `subfolders` by some of its columns.
+    A table without `columns` has those of its files. Text in the columns of `max_lengths` may not exceed that many
+    code points. A table that is only ever replaced may be laid out in `subfolders` by some of its columns.
+
+    A table with a `key` takes upserts: of a key's rows, the greatest by `newest_by` counts, and then the last written.
+    In a table with `replaced_by`, all rows that are equal in those columns are replaced together.
     """
 
     name: str
     columns: Mapping[str, str]
     comment: str
-    batched: bool = False
-    key: tuple[str, ...] = ()
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
     subfolders: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    newest_by: tuple[str, ...] = ()
+    replaced_by: tuple[str, ...] = ()
+
+    @property
+    def resolved_on_read(self) -> bool:
+        """Whether its files may hold rows that later ones have superseded."""
+        return bool(self.key or self.replaced_by)
 
     @property
     def ddl(self) -> str:
@@ -33,6 +44,10 @@ class Table:
         """The same table with bookkeeping columns. They read as null where a row was written without them."""
         return replace(self, columns={**self.columns, **extra})
 
+    def too_long(self, column: str) -> str:
+        """SQL for whether a value exceeds its column's limit. Trailing spaces count."""
+        return f"length({column}) > {self.max_lengths[column]}"
+
 
 AMOUNT = "decimal(38,0)"
 
@@ -46,6 +61,7 @@ _BAD_LINE = {"delivery_id": "bigint", "line_no": "int", "file_path": "string", "
 _POWERS = ", ".join(f"{name}_power: int" for name in SPEND_COLUMNS)
 _MODEL = {"intercept": "double", "terms": f"array<struct<{_POWERS}, mean: double, scale: double, weight: double>>"}
 _FORECAST = {"proposal_id": "bigint", **_BUDGET, "predicted_revenue": "double", "roi": "double"}
+_VERSIONED_FORECAST = {**_BUDGET, "version_name": "string", "roi": "double"}
 
 # Base tables
 
@@ -60,16 +76,14 @@ CAMPAIGN_SPEND = Table(
         "ads_served": AMOUNT,
     },
     "Daily clicks, cost and ads served per campaign and channel",
-    batched=True,
-)
-MONTHLY_REVENUE = Table(
-    "monthly_revenue", {**_PERIOD, "revenue": "double"}, "Revenue postings, many per month", batched=True
+    max_lengths={"campaign": 60, "channel": 60},
 )
+MONTHLY_REVENUE = Table("monthly_revenue", {**_PERIOD, "revenue": "double"}, "Revenue postings, many per month")
 BUDGETS = Table(
     "budget_allocations_and_roi",
     {"month": "string", **_BUDGET, "roi": "double"},
     "Saved budgets per channel, with the booked or forecast ROI of their month",
-    batched=True,
+    max_lengths={"month": 30},
 )
 BASE_TABLES = (CAMPAIGN_SPEND, MONTHLY_REVENUE, BUDGETS)
 
@@ -101,19 +115,31 @@ SLIDER_MOVES = Table(
 
 # Loading
 
-SPEND_LOADS = Table("spend_load_history", _VERDICT, "What became of each spend delivery", batched=True)
-REVENUE_LOADS = Table("revenue_load_history", _VERDICT, "What became of each revenue delivery", batched=True)
+SPEND_LOADS = Table("spend_load_history", _VERDICT, "What became of each spend delivery")
+REVENUE_LOADS = Table("revenue_load_history", _VERDICT, "What became of each revenue delivery")
 SPEND_QUARANTINE = Table("spend_bad_lines", _BAD_LINE, "Spend lines that fail the load")
 REVENUE_QUARANTINE = Table("revenue_bad_lines", _BAD_LINE, "Revenue lines that fail the load")
 CORRECTED_SPEND = Table(
     "corrected_spend",
     {"file_path": "string", "delivery_id": "bigint", **CAMPAIGN_SPEND.columns},
     "The rows of each path's last good delivery",
-    batched=True,
+    replaced_by=("file_path",),
+)
+SPEND_CORRECTIONS = Table("spend_correction_history", _VERDICT, "Deliveries applied to corrected_spend, or rejected")
+SPEND_PER_FILE = Table(
+    "spend_per_file",
+    {"file_path": "string", **_PERIOD, "channel": "string", "total_cost": AMOUNT},
+    "The monthly spend in each path's last good delivery",
+    replaced_by=("file_path",),
 )
-SPEND_CORRECTIONS = Table(
-    "spend_correction_history", _VERDICT, "Deliveries applied to corrected_spend, or rejected", batched=True
+REVENUE_PER_FILE = Table(
+    "revenue_per_file",
+    {"file_path": "string", **MONTHLY_REVENUE.columns},
+    "The monthly revenue in each path's last good delivery",
+    replaced_by=("file_path",),
 )
+SPEND_FILE_VERDICTS = Table("spend_file_verdicts", _VERDICT, "Deliveries applied to spend_per_file, or rejected")
+REVENUE_FILE_VERDICTS = Table("revenue_file_verdicts", _VERDICT, "Deliveries applied to revenue_per_file, or rejected")
 
 # Monthly tables
 
@@ -125,6 +151,7 @@ SPEND_AND_REVENUE_PER_MONTH = Table(
     "spend_and_revenue_per_month", {**SPEND_PER_MONTH.columns, "revenue": "double"}, "Monthly spend beside revenue"
 )
 FEATURES = Table("marketing_budgets_features", {**_MONTHLY_SPEND, "revenue": "double"}, "Complete months for training")
+DERIVED_TABLES = (SPEND_PER_MONTH, SPEND_AND_REVENUE_PER_MONTH, FEATURES)
 
 # Models
 
@@ -169,7 +196,6 @@ TRAINING_REPORTS = Table(
         "version_name": "string",
     },
     "One report per run of continuous retraining, with the version that it published",
-    batched=True,
 )
 RUNNING_FITS = Table(
     "running_fits",
@@ -183,7 +209,6 @@ RUNNING_FITS = Table(
         "test_summary": "binary",
     },
     "After each batch of labeled rows, the scores and summaries of all rows so far",
-    batched=True,
 )
 MONTHLY_SCORES = Table(
     "monthly_model_scores",
@@ -196,7 +221,7 @@ MONTHLY_SCORES = Table(
 INVALID_PROPOSALS = Table(
     "invalid_proposals", {**BUDGET_PROPOSALS.columns, "reason": "string"}, "Proposals that no slider setting gives"
 )
-STREAMED_INVALID_PROPOSALS = replace(INVALID_PROPOSALS, name="streamed_invalid_proposals", batched=True)
+STREAMED_INVALID_PROPOSALS = replace(INVALID_PROPOSALS, name="streamed_invalid_proposals")
 PROPOSAL_FORECASTS = Table("proposal_forecasts", _FORECAST, "The forecast of each valid proposal")
 FORECAST_LOOKUP = Table(
     "forecast_lookup",
@@ -205,14 +230,30 @@ FORECAST_LOOKUP = Table(
 )
 LATEST_PLANS = Table(
     "latest_plans",
-    {"planner_id": "bigint", "submitted_at": "timestamp_ntz", "proposal_id": "bigint", **_BUDGET, "roi": "double"},
+    {"planner_id": "bigint", "submitted_at": "timestamp_ntz", "proposal_id": "bigint", **_VERSIONED_FORECAST},
     "Each planner's latest saved proposal",
     key=("planner_id",),
+    newest_by=("submitted_at", "proposal_id"),
 )
 LIVE_FORECASTS = Table(
     "live_forecasts",
-    {"planner_id": "bigint", **_BUDGET, "roi": "double", "changed_in_batch": "bigint"},
+    {"planner_id": "bigint", **_VERSIONED_FORECAST, "changed_in_batch": "bigint"},
     "Each planner's current sliders and their forecast",
     key=("planner_id",),
 )
-FORECAST_UPDATES = Table("forecast_updates", LIVE_FORECASTS.columns, "Every change to live_forecasts", batched=True)
+FORECAST_UPDATES = Table("forecast_updates", LIVE_FORECASTS.columns, "Every change to live_forecasts")
+STREAMED_FORECASTS = Table(
+    "streamed_forecasts",
+    {"proposal_id": "bigint", "planner_id": "bigint", **_VERSIONED_FORECAST},
+    "The forecast of each valid proposal by the version that was the latest when it arrived",
+)
+UNFORECAST_PROPOSALS = replace(INVALID_PROPOSALS, name="unforecast_proposals")
+
+_BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+
+
+def table_named(name: str) -> Table:
+    """Return the table of this name, in any letter case. One that isn't defined here has the columns of its files."""
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"{name!r} is no table name: use letters, digits and underscores, beginning with a letter")
+    return _BY_NAME.get(name.lower(), Table(name.lower(), {}, ""))

@@ -1,27 +1,38 @@
-"""A folder of Parquet tables, and writes to them that can be repeated after a stop."""
+"""A folder of Parquet tables, and writes to them that happen whole or not at all.
+
+A table lies at `<root>/<name>.parquet`. That is either an input, a Parquet file or folder which is only ever read, or a
+table written here:
+
+    campaign_spend.parquet/generation-0000000002/batch-0000000001/part-....parquet
+
+Every write goes to a hidden folder and is renamed when it is complete. An overwrite adds the next *generation*, and
+only the highest counts; an append adds the next *batch* to it. Readers and streams therefore never see half a write,
+and a finished file never changes. Nothing is deleted; a retention rule may clear drafts and lower generations.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.session import new_working_folder, shuffle_partitions
-from spendcast.sources import storage
-from spendcast.sources.staging import Staging
-from spendcast.sources.tables import Table
+from spendcast.session import new_working_folder
+from spendcast.sources import catalog, storage
+from spendcast.sources.tables import Table, table_named
 
-BATCH = "batch"
-BUCKET = "bucket"
+# A file stream otherwise ignores, without a word, any new file that is dated a week before the newest one.
+_NEVER_TOO_OLD = "36500d"
+_BATCHES_BETWEEN_COMPACTIONS = 32
+_GENERATION = "generation"
+_WRITTEN_IN = "written_in_batch"
+_REPLACED = "replaced"
 
 
 class Warehouse:
-    """Tables at `<root>/<name>.parquet`, each a Parquet file or folder that any Parquet reader can open.
-
-    Batched tables are partitioned by batch number, and keyed tables by a hash bucket of their key. A table must have
-    one writer at a time.
-    """
+    """The tables of one folder, on a file system that renames folders atomically. A table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,170 +50,237 @@ class Warehouse:
         return copy
 
     def path(self, table: Table) -> str:
-        """Return where the table lies."""
-        return f"{self.root}/{table.name}.parquet"
+        """Return where the table's present rows lie."""
+        return self._path(table, self.generation(table))
+
+    def generation(self, table: Table) -> int:
+        """Return how often the table has been written anew here; 0 for an input or a missing table."""
+        last = storage.last_name(self.spark, f"{self._path(table, 0)}/{_GENERATION}-*")
+        return int(last.rpartition("-")[2]) if last else 0
 
     def checkpoint_path(self, stream_name: str) -> str:
         """Return where a stream that writes to this warehouse keeps its offsets and state."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
     def exists(self, table: Table) -> bool:
-        """Return whether the table has been created."""
-        return storage.exists(self.spark, self.path(table))
-
-    def is_complete(self, table: Table) -> bool:
-        """Return whether the table's last `overwrite` ran to its end."""
-        return storage.exists(self.spark, f"{self.path(table)}/{storage.SUCCESS_MARKER}")
+        """Return whether the table is an input, or a first write of it has finished."""
+        folder = self._path(table, 0)
+        return storage.is_file(self.spark, folder) or storage.last_name(self.spark, f"{folder}/[^_.]*") is not None
 
     def read(self, table: Table, *, missing_ok: bool = False) -> DataFrame:
         """Read a table with its fixed schema. With `missing_ok`, a table that doesn't exist yet is empty."""
-        return self._read_partitioned(table, missing_ok).select(*table.columns)
+        if generation := self.generation(table):
+            return self._read_generation(table, self._path(table, generation))
+        if self.exists(table):
+            return self._scan(table, self._path(table, 0), nested=False)
+        if missing_ok:
+            return self._no_rows(table)
+        raise FileNotFoundError(f"{self._path(table, 0)} is missing or half written")
 
     def read_batches(self, table: Table, first: int, last: int) -> DataFrame:
-        """Read the batches `first` to `last` of a batched table."""
-        if first > last:
-            return self._no_rows(table)
-        return self._read_partitioned(table, True).where(F.col(BATCH).between(first, last)).select(*table.columns)
+        """Read the batches `first` to `last` of a batched table, which must exist."""
+        folder = self.path(table)
+        return self._scan(table, *(_batch_path(folder, batch) for batch in range(first, last + 1)))
+
+    def read_attached(self, table: Table, attached: Table, batch: int | None = None) -> DataFrame:
+        """Read what was attached to one batch of a table, or to all of them."""
+        pattern = _attached_path(_batch_path(self.path(table), batch), attached.name)
+        return self._scan(attached, *([pattern] if storage.last_name(self.spark, pattern) else []))
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table's present and future files as a stream."""
-        path = self.path(table)
-        if storage.is_file(self.spark, path):
-            # A file stream takes a folder or a pattern, but not a single file.
-            path = f"{self.root}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(_partitioned(table).ddl)
+        """Read a table's present and future files as a stream, however they are dated.
+
+        The stream fails if the table is replaced while it runs. `streamed_generation` tells which one it follows.
+        """
+        generation = self.generation(table)
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", _NEVER_TOO_OLD)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path).select(*table.columns)
+        if generation:
+            own, successor = _generation_name(generation), _generation_name(generation + 1)
+            rows = reader.option("recursiveFileLookup", True).parquet(f"{self._path(table, 0)}/{{{own},{successor}}}")
+            replaced = F.col("_metadata.file_path").contains(f"/{successor}/")
+            complaint = F.raise_error(f"{table.name} was replaced; start the stream again to follow its new rows")
+            rows = rows.where(F.when(replaced, complaint).otherwise(True))
+        elif storage.is_file(self.spark, self._path(table, 0)):
+            # A file stream takes a folder or a pattern, but not a single file.
+            rows = reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
+        else:
+            rows = reader.parquet(self._path(table, 0))
+        return rows.select(*(F.col(name).alias(name, metadata={_GENERATION: generation}) for name in table.columns))
+
+    def register(self, database: str, tables: Iterable[Table] = ()) -> None:
+        """Enter these tables, and from now on every table that is written here, in a database of Spark's catalog."""
+        storage.write_note(self.spark, f"{self.root}/_database", database)
+        for table in tables:
+            self._announce(table)
 
     def create(self, table: Table) -> None:
         """Create the table without rows, replacing any earlier content."""
         self.overwrite(table, self._no_rows(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table with rows that don't come from it. Columns are matched by name."""
-        if storage.is_file(self.spark, self.path(table)):
-            raise ValueError(f"{self.path(table)} is an input file, not a table written here; use another warehouse")
-        rows = _conform(rows, table)
-        if table.batched:
-            writer = storage.overwriting(rows.withColumn(BATCH, F.lit(0))).partitionBy(BATCH)
-        elif table.key:
-            bucketed = rows.withColumn(BUCKET, _bucket(table, shuffle_partitions(self.spark)))
-            writer = storage.overwriting(bucketed.hint("rebalance", BUCKET)).partitionBy(BUCKET)
-        else:
-            writer = storage.overwriting(rows).partitionBy(*table.subfolders)
-        self._staging(table).release()
-        writer.parquet(self.path(table))
-
-    def write_batch(self, table: Table, rows: DataFrame, batch: int) -> None:
-        """Add rows to a batched table. Writing the same number again replaces that batch, so a retry adds nothing."""
-        self._prepare_change(table)
-        storage.overwriting(_conform(rows, table)).parquet(f"{self.path(table)}/{BATCH}={batch}")
+        """Replace the table. Columns are matched by name, and the old rows stay until the new ones are whole."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a batched table under an unused batch number."""
-        self.write_batch(table, rows, self._unused_batch(table))
+        def write(draft: str) -> None:
+            self._write_files(table, rows, _batch_path(draft, 0) if table.resolved_on_read else draft, 0)
 
-    def last_complete_batch(self, table: Table) -> int:
-        """Return the highest batch number that `write_batch` has finished, or 0."""
-        return max(map(int, self._partitions(table, holding=storage.SUCCESS_MARKER)), default=0)
+        self._add_generation(table, write)
 
     def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a batched table as `change(rows)`, which must pass on the columns that it doesn't know."""
-        self._prepare_change(table)
-        changed = change(self._read_partitioned(table, False))
-        self._staging(table).replace(self._partitions(table), _conform(changed, _partitioned(table)))
+        """Replace the table by `change(its rows)`, in one write."""
+        self.overwrite(table, change(self.read(table)))
+
+    def append(self, table: Table, rows: DataFrame, attached: Mapping[str, DataFrame] | None = None) -> int:
+        """Add rows as the next batch and return its number. `attached` rows, such as a report, appear with it."""
+
+        def write(draft: str, batch: int) -> None:
+            self._write_files(table, rows, draft, batch)
+            for name, more in (attached or {}).items():
+                storage.writer(more).parquet(_attached_path(draft, name))
+
+        if not (generation := self.generation(table)):
+            self._add_generation(table, lambda draft: write(_batch_path(draft, 1), 1))
+            return 1
+        folder = self._path(table, generation)
+        batch, draft = self._last_batch(folder) + 1, _draft_path(folder)
+        write(draft, batch)
+        storage.publish(self.spark, draft, _batch_path(folder, batch))
+        self._announce(table, moved=False)
+        return batch
+
+    def append_once(self, table: Table, rows: DataFrame, batch: int) -> None:
+        """Add rows as the batch of this number, from 1, unless an earlier attempt has done so."""
+        last = self.last_batch(table)
+        if batch > last + 1:
+            raise ValueError(f"Batch {batch} can't follow batch {last} of {table.name}, which must have been replaced")
+        if batch > last:
+            self.append(table, rows)
+
+    def last_batch(self, table: Table) -> int:
+        """Return the number of the last append since the table was written anew, or 0."""
+        return self._last_batch(self.path(table))
 
-    def replace_rows(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """As one change to a batched table, drop the rows that match `keys` in all its columns and add `rows`.
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Update or insert rows of a keyed table, each key at most once. Only these rows are written."""
+        self._compact_if_due(table, self.append(table, rows))
 
-        This suits a large table in which most keys are new. Only batches that hold a dropped row are rewritten, and
-        each task's new rows form a batch of their own, so a later correction never has to rewrite much.
-        """
-        self._prepare_change(table)
-        added = _conform(rows, table).withColumn(BATCH, F.spark_partition_id() + self._unused_batch(table))
-        if not self._partitions(table):
-            storage.overwriting(added).partitionBy(BATCH).parquet(self.path(table))
-            return
-        saved = self._read_partitioned(table, False)
-        holding = [batch for (batch,) in saved.join(keys, keys.columns, "left_semi").select(BATCH).distinct().collect()]
-        kept = saved.where(F.col(BATCH).isin(holding)).join(keys, keys.columns, "left_anti")
-        self._staging(table).replace(map(str, holding), kept.hint("rebalance", BATCH).unionByName(added))
-
-    def merge(self, table: Table, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets of a keyed table in which `keys` fall as `combine(their rows)`, and no other buckets."""
-        self._prepare_change(table)
-        existing = self._partitions(table)
-        if not existing:
-            self.overwrite(table, combine(self._no_rows(table)))
-            return
-        # A table keeps the number of buckets that it was created with, which is part of each bucket's name.
-        bucket = _bucket(table, int(existing[0].partition("of")[2]))
-        if touched := [name for (name,) in keys.select(bucket).distinct().collect()]:
-            saved = self._read_partitioned(table, False).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            merged = _conform(combine(saved), table).withColumn(BUCKET, bucket)
-            self._staging(table).replace(touched, merged.hint("rebalance", BUCKET))
+    def replace_rows(self, table: Table, groups: DataFrame, rows: DataFrame) -> None:
+        """As one change, drop the table's rows in `groups` of its `replaced_by` columns and add `rows`.
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Update or insert rows of a keyed table. Null is a key value like any other."""
-        replaced = rows.select(*(F.col(name).alias(f"replaced_{name}") for name in table.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"replaced_{name}")) for name in table.key]
-        self.merge(table, rows, lambda saved: saved.join(replaced, same_key, "left_anti").union(_conform(rows, table)))
-
-    def finish_pending(self, table: Table) -> None:
-        """Complete a change in place that was stopped. Call this before deriving a table's next change from it."""
-        if table.batched or table.key:
-            self._staging(table).finish()
-
-    def _read_partitioned(self, table: Table, missing_ok: bool) -> DataFrame:
-        if missing_ok and not self.exists(table):
-            return self._no_rows(_partitioned(table))
-        rows = self.spark.read.schema(_partitioned(table).ddl).parquet(self.path(table))
-        if pending := self._pending(table):
-            staging = self._staging(table)
-            return rows.where(~F.col(staging.partition_column).isin(pending)).unionByName(staging.rows())
-        return rows
+        Only the new rows and the list of groups are written; readers leave the dropped rows out.
+        """
+        attached = {_REPLACED: groups.select(*table.replaced_by)} if self.generation(table) else None
+        self._compact_if_due(table, self.append(table, rows, attached))
+
+    def _path(self, table: Table, generation: int) -> str:
+        folder = f"{self.root}/{table.name}.parquet"
+        return f"{folder}/{_generation_name(generation)}" if generation else folder
+
+    def _last_batch(self, folder: str) -> int:
+        """Batches are numbered without gaps, so a few probes find the last one where a listing would name them all."""
+
+        def is_free(batch: int) -> bool:
+            return not storage.exists(self.spark, _batch_path(folder, batch))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+
+    def _read_generation(self, table: Table, folder: str) -> DataFrame:
+        if not table.resolved_on_read or not self._has_several_batches(folder):
+            return self._scan(table, folder, nested=not table.subfolders)
+        rows = self._scan(table.with_columns(**{_WRITTEN_IN: "bigint"}), folder)
+        if table.key:
+            newest = F.max_by(F.struct(*table.columns), F.struct(*table.newest_by, _WRITTEN_IN))
+            return rows.groupBy(*table.key).agg(newest.alias("newest")).select("newest.*")
+        groups = Table(_REPLACED, {name: table.columns[name] for name in table.replaced_by}, "")
+        replaced_in = F.regexp_extract(F.input_file_name(), r".*/batch-(\d+)/", 1).cast("bigint")
+        replaced = self.read_attached(table, groups).withColumn("replaced_in", replaced_in)
+        same_group = [rows[name].eqNullSafe(replaced[name]) for name in table.replaced_by]
+        is_older = rows[_WRITTEN_IN] < replaced.replaced_in
+        return rows.join(replaced, [*same_group, is_older], "left_anti").drop(_WRITTEN_IN)
+
+    def _has_several_batches(self, folder: str) -> bool:
+        return sum(storage.exists(self.spark, _batch_path(folder, batch)) for batch in range(3)) > 1
+
+    def _scan(self, table: Table, *paths: str, nested: bool = True) -> DataFrame:
+        if not paths:
+            return self._no_rows(table)
+        reader = self.spark.read.option("recursiveFileLookup", nested)
+        if not table.columns:
+            return reader.parquet(*paths)
+        return reader.schema(table.ddl).parquet(*paths).select(*table.columns)
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _staging(self, table: Table) -> Staging:
-        folder = f"{self.root}/_staging/{table.name}"
-        return Staging(self.spark, folder, self.path(table), _partitioned(table).ddl, _partition_column(table))
+    def _add_generation(self, table: Table, write: Callable[[str], None]) -> None:
+        generation, draft = self.generation(table), _draft_path(self._path(table, 0))
+        if not generation and self.exists(table):
+            raise ValueError(f"{self._path(table, 0)} is an input, not a table written here; change a working copy")
+        write(draft)
+        storage.publish(self.spark, draft, self._path(table, generation + 1))
+        self._announce(table)
 
-    def _pending(self, table: Table) -> list[str]:
-        return self._staging(table).pending() if table.batched or table.key else []
+    def _write_files(self, table: Table, rows: DataFrame, path: str, batch: int) -> None:
+        rows = _conform(rows, table)
+        if table.resolved_on_read:
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(batch).cast("bigint"))
+        storage.writer(rows).partitionBy(*table.subfolders).parquet(path)
+
+    def _compact_if_due(self, table: Table, batch: int) -> None:
+        """Rewrite a table only once its changes outweigh it, so that over time a change costs what it holds."""
+        if batch % _BATCHES_BETWEEN_COMPACTIONS == 0:
+            folder = self.path(table)
+            base = _batch_path(folder, 0)
+            base_bytes = storage.size(self.spark, base) if storage.exists(self.spark, base) else 0
+            if storage.size(self.spark, folder) > 2 * base_bytes:
+                self.overwrite(table, self.read(table))
+
+    def _announce(self, table: Table, *, moved: bool = True) -> None:
+        """Bring the catalog up to date. A table whose files hold superseded rows can't be offered as a plain folder."""
+        database = storage.read_note(self.spark, f"{self.root}/_database")
+        if not database or table.resolved_on_read:
+            return
+        if not moved and self.spark.catalog.tableExists(f"{database}.{table.name}"):
+            self.spark.catalog.refreshTable(f"{database}.{table.name}")
+        else:
+            declared = table_named(table.name)
+            catalog.enter_table(self.spark, database, declared if declared.columns else table, self.path(table))
 
-    def _prepare_change(self, table: Table) -> None:
-        path, column = self.path(table), _partition_column(table)
-        children = (child.rpartition("/")[2] for child in storage.glob(self.spark, f"{path}/*"))
-        if storage.is_file(self.spark, path) or not all(name.startswith(("_", ".", f"{column}=")) for name in children):
-            raise ValueError(f"{path} isn't partitioned by {column}; change a working copy instead")
-        self.finish_pending(table)
 
-    def _partitions(self, table: Table, holding: str = "") -> list[str]:
-        return storage.partition_values(self.spark, self.path(table), _partition_column(table), holding)
+def streamed_generation(stream: DataFrame) -> int:
+    """Return the generation of the table behind a stream from `read_stream`, and 0 for any other stream."""
+    return max(field.metadata.get(_GENERATION, 0) for field in stream.schema)
 
-    def _unused_batch(self, table: Table) -> int:
-        return max(map(int, self._partitions(table)), default=0) + 1
 
+def _generation_name(generation: int) -> str:
+    return f"{_GENERATION}-{generation:010d}"
 
-def _partition_column(table: Table) -> str:
-    return BUCKET if table.key else BATCH
 
+def _batch_path(folder: str, batch: int | None) -> str:
+    return f"{folder}/batch-*" if batch is None else f"{folder}/batch-{batch:010d}"
 
-def _partitioned(table: Table) -> Table:
-    if table.key:
-        return table.with_columns(**{BUCKET: "string"})
-    return table.with_columns(**{BATCH: "bigint"}) if table.batched else table
 
+def _attached_path(batch_folder: str, name: str) -> str:
+    return f"{batch_folder}/_attached/{name}"
 
-def _bucket(table: Table, count: int) -> Column:
-    # Equal numbers of different types have different hashes.
-    key = ", ".join(f"CAST({name} AS {table.columns[name]})" for name in table.key)
-    return F.expr(f"pmod(xxhash64({key}), {count}) || 'of{count}'")
+
+def _draft_path(folder: str) -> str:
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()))
+    """Pick and cast the table's columns. Text over a column's limit fails the write."""
+
+    def value(name: str) -> str:
+        if name not in table.max_lengths:
+            return name
+        complaint = f"{table.name}.{name} holds at most {table.max_lengths[name]} characters"
+        return f"IF({table.too_long(name)}, raise_error('{complaint}'), {name})"
+
+    columns = [f"CAST({value(name)} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
+    return rows.selectExpr(*columns) if columns else rows

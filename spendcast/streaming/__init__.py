@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-No job uses a watermark: a row counts however late it comes, as it would in a full rebuild. Offsets and state lie in the
-target warehouse, and every write can be repeated, so a stream resumes after a stop with the same final tables.
+No job uses a watermark or a limit on a file's age: a row counts however late it comes, as it would in a full rebuild.
+Offsets and state lie in the target warehouse, and every write can be repeated, so a stopped stream resumes to the
+same final tables.
 """

@@ -1,19 +1,48 @@
-"""Loading CSV files as they are delivered."""
+"""Loading CSV files as they are delivered. The load history is the only state, and batch loads share it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcast.jobs.loading import Feed, load_files
+from spendcast.jobs.loading import Feed, load_files, load_folder
+from spendcast.jobs.refresh import refresh_from_corrected_files
+from spendcast.session import new_working_folder
 from spendcast.sources.warehouse import Warehouse
-from spendcast.streaming.runner import REFRESH_INTERVAL, start
+from spendcast.streaming.runner import REFRESH_INTERVAL, checkpoint_for, start
 
 
 def follow_deliveries(
     deliveries: DataFrame, feed: Feed, target: Warehouse, every: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """Load each delivered file exactly once. The load history is the only state, and batch loads share it."""
+    """Load each file of a stream of deliveries exactly once. If the feed's table is created anew, all load again."""
 
     def write(arrived: DataFrame, _batch: int) -> None:
         load_files(arrived, feed, target)
 
-    return start(deliveries, write, target, feed.history.name, every)
+    if not target.exists(feed.table):
+        target.create(feed.table)
+    name = f"{feed.history.name}-{target.generation(feed.table)}"
+    return start(deliveries, write, checkpoint_for(name, [deliveries], target), every)
+
+
+def follow_folder(folder: str, feed: Feed, target: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
+    """List a folder at every interval and load what is new. Unlike a file stream, it sees files corrected in place."""
+
+    def write(_tick: DataFrame, _batch: int) -> None:
+        load_folder(folder, feed, target)
+
+    ticks = target.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, write, new_working_folder(target.spark, "ticks"), every)
+
+
+def follow_corrected_files(
+    spend_files: DataFrame, revenue_files: DataFrame, target: Warehouse, every: str | None = REFRESH_INTERVAL
+) -> StreamingQuery:
+    """Keep both monthly tables equal to a rebuild from each path's last good file, as deliveries stream in."""
+
+    def write(arrived: DataFrame, _batch: int) -> None:
+        refresh_from_corrected_files(arrived.where("is_spend"), arrived.where("NOT is_spend"), target)
+
+    spend, revenue = spend_files.withColumn("is_spend", F.lit(True)), revenue_files.withColumn("is_spend", F.lit(False))
+    both = spend.unionByName(revenue)
+    return start(both, write, checkpoint_for("corrected_files", [spend_files, revenue_files], target), every)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.functions.periods import PERIOD
-from spendcast.jobs.refresh import KEYED_FEATURES, save_features
-from spendcast.jobs.training import TrainingSettings, save_if_good, train_and_gate
+from spendcast.jobs.refresh import save_features
+from spendcast.jobs.training import TrainingSettings, save_if_good, train_on_saved_months
 from spendcast.operators.features import complete_rows
 from spendcast.operators.splits import split_weighted
 from spendcast.regression.evaluation import score_groups
@@ -17,7 +17,7 @@ from spendcast.sources.model_store import ModelStore, StoredModel
 from spendcast.sources.tables import MONTHLY_SCORES, RUNNING_FITS, TRAINING_REPORTS
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.monthly import months_with_both, running_totals
-from spendcast.streaming.runner import REFRESH_INTERVAL, RETRAINING_INTERVAL, start, start_monthly
+from spendcast.streaming.runner import REFRESH_INTERVAL, RETRAINING_INTERVAL, checkpoint_for, start, start_monthly
 
 REFRESHED_VERSION = "refreshed"
 
@@ -39,7 +39,8 @@ def watch_model_error(
         target.overwrite(MONTHLY_SCORES, scores.withColumn("needs_retraining", ~is_good))
 
     scores = score_groups(complete_rows(outcomes, *PERIOD), stored.model, PERIOD)
-    return start_monthly(scores, write, target, f"{MONTHLY_SCORES.name}_{stored.version_id}", every)
+    checkpoint = checkpoint_for(f"{MONTHLY_SCORES.name}_{stored.version_id}", [outcomes], target)
+    return start_monthly(scores, write, checkpoint, every)
 
 
 def keep_model_fitted(
@@ -56,22 +57,24 @@ def keep_model_fitted(
 
     def write(arrived: DataFrame, batch: int) -> None:
         train, test = summarize_split(arrived, basis)
-        if before := target.read_batches(RUNNING_FITS, batch - 1, batch - 1).first():
+        if batch:
+            before = target.read_batches(RUNNING_FITS, batch, batch).first()
             train += Summary.from_bytes(basis, before.n_train, before.train_summary)
             test += Summary.from_bytes(basis, before.n_test, before.test_summary)
         fit = fit_and_score(train, test)
         save_if_good(fit, ModelStore(target), settings, REFRESHED_VERSION)
         scores = fit.r2_train, fit.r2_test
         row = (fit.n_train, fit.n_test, *scores, settings.gate.passes(*scores), train.to_bytes(), test.to_bytes())
-        target.write_batch(RUNNING_FITS, literal_frame(target.spark, [row], RUNNING_FITS.ddl), batch)
+        target.append_once(RUNNING_FITS, literal_frame(target.spark, [row], RUNNING_FITS.ddl), batch + 1)
 
-    return start(split_weighted(complete_rows(outcomes)), write, target, RUNNING_FITS.name, every)
+    checkpoint = checkpoint_for(RUNNING_FITS.name, [outcomes], target, [RUNNING_FITS])
+    return start(split_weighted(complete_rows(outcomes)), write, checkpoint, every)
 
 
 def latest_running_fit(target: Warehouse) -> DataFrame:
     """Return the row counts and scores that `keep_model_fitted` reached last."""
-    batch = target.last_complete_batch(RUNNING_FITS)
-    return target.read_batches(RUNNING_FITS, batch, batch).drop("train_summary", "test_summary")
+    batch = target.last_batch(RUNNING_FITS)
+    return target.read_batches(RUNNING_FITS, max(batch, 1), batch).drop("train_summary", "test_summary")
 
 
 def retrain_continuously(
@@ -89,8 +92,9 @@ def retrain_continuously(
     def write(totals: DataFrame, run: int) -> None:
         save_features(months_with_both(totals), target, keep_key=True)
         version = f"run-{run}"
-        report = train_and_gate(target.read(KEYED_FEATURES), ModelStore(target), settings, version)
+        report = train_on_saved_months(target, settings, version)
         row = (run, *report, version if report.model_saved else None)
-        target.write_batch(TRAINING_REPORTS, literal_frame(target.spark, [row], TRAINING_REPORTS.ddl), run)
+        target.append_once(TRAINING_REPORTS, literal_frame(target.spark, [row], TRAINING_REPORTS.ddl), run + 1)
 
-    return start_monthly(running_totals(spend, revenue), write, target, TRAINING_REPORTS.name, every)
+    checkpoint = checkpoint_for(TRAINING_REPORTS.name, [spend, revenue], target, [TRAINING_REPORTS])
+    return start_monthly(running_totals(spend, revenue), write, checkpoint, every)

@@ -8,7 +8,7 @@ from spendcast.functions.periods import PERIOD, period_of
 from spendcast.operators.monthly import channel_sums, model_channel, pivot_channels, spend_per_channel
 from spendcast.sources.tables import SPEND_AND_REVENUE_PER_MONTH, SPEND_PER_MONTH
 from spendcast.sources.warehouse import Warehouse
-from spendcast.streaming.runner import REFRESH_INTERVAL, start_monthly
+from spendcast.streaming.runner import REFRESH_INTERVAL, checkpoint_for, start_monthly
 
 
 def follow_spend(spend: DataFrame, target: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
@@ -18,7 +18,7 @@ def follow_spend(spend: DataFrame, target: Warehouse, every: str | None = REFRES
         target.overwrite(SPEND_PER_MONTH, pivot_channels(totals))
 
     totals = spend_per_channel(spend.withColumn("channel", model_channel()))
-    return start_monthly(totals, write, target, SPEND_PER_MONTH.name, every)
+    return start_monthly(totals, write, checkpoint_for(SPEND_PER_MONTH.name, [spend], target), every)
 
 
 def follow_spend_and_revenue(
@@ -29,7 +29,8 @@ def follow_spend_and_revenue(
     def write(totals: DataFrame, _batch: int) -> None:
         target.overwrite(SPEND_AND_REVENUE_PER_MONTH, months_with_both(totals))
 
-    return start_monthly(running_totals(spend, revenue), write, target, SPEND_AND_REVENUE_PER_MONTH.name, every)
+    checkpoint = checkpoint_for(SPEND_AND_REVENUE_PER_MONTH.name, [spend, revenue], target)
+    return start_monthly(running_totals(spend, revenue), write, checkpoint, every)
 
 
 def running_totals(spend: DataFrame, revenue: DataFrame) -> DataFrame:

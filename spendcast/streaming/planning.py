@@ -1,49 +1,101 @@
-"""Following what planners do in the app."""
+"""Following what planners do in the app.
+
+Each batch asks `current_model` anew, such as a store's `load`, so a running stream takes up a newly published version.
+Every forecast names the version that made it.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendcast.functions.sliders import all_on_sliders
 from spendcast.operators.forecasts import with_forecast
 from spendcast.operators.proposals import invalid_proposals, latest_per_planner, saved_plans
 from spendcast.operators.sliders import current_sliders
-from spendcast.regression.model import RevenueModel
-from spendcast.sources.tables import FORECAST_UPDATES, LATEST_PLANS, LIVE_FORECASTS, STREAMED_INVALID_PROPOSALS
+from spendcast.session import cached
+from spendcast.sources import tables
+from spendcast.sources.model_store import StoredModel
 from spendcast.sources.warehouse import Warehouse
-from spendcast.streaming.runner import REFRESH_INTERVAL, start
+from spendcast.streaming.runner import REFRESH_INTERVAL, checkpoint_for, start
+
+_MOST_PLANNERS_TO_BROADCAST = 1_000_000
+
+CurrentModel = Callable[[], StoredModel]
 
 
 def follow_proposals(
-    proposals: DataFrame, model: RevenueModel, target: Warehouse, every: str | None = REFRESH_INTERVAL
+    proposals: DataFrame, current_model: CurrentModel, target: Warehouse, every: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep each planner's latest saved plan, with its forecast, in `latest_plans`, and set invalid proposals aside.
 
-    A batch's plans compete with the saved ones, so a late, repeated or replayed proposal never replaces a newer one.
+    A batch writes only its own plans. The table lets the latest submitted win, so a late one never replaces a newer.
     """
 
-    def write(arrived: DataFrame, batch: int) -> None:
-        target.write_batch(STREAMED_INVALID_PROPOSALS, invalid_proposals(arrived), batch)
-        plans = with_forecast(saved_plans(arrived), model).select(*LATEST_PLANS.columns)
-        target.merge(LATEST_PLANS, plans, lambda saved: latest_per_planner(saved.unionByName(plans)))
+    def keep_plans(valid: DataFrame, _batch: int) -> None:
+        target.upsert(tables.LATEST_PLANS, _forecast(latest_per_planner(saved_plans(valid)), current_model()))
+
+    relevant = proposals.where(F.col("saved") | ~all_on_sliders())
+    written = tables.LATEST_PLANS, tables.STREAMED_INVALID_PROPOSALS
+    return _follow_new_proposals(relevant, keep_plans, *written, target, every)
+
+
+def forecast_each_proposal(
+    proposals: DataFrame, current_model: CurrentModel, target: Warehouse, every: str | None = REFRESH_INTERVAL
+) -> StreamingQuery:
+    """Append each valid proposal's forecast to `streamed_forecasts`, once and for good, and set the others aside."""
 
-    return start(proposals, write, target, LATEST_PLANS.name, every)
+    def append(valid: DataFrame, batch: int) -> None:
+        target.append_once(tables.STREAMED_FORECASTS, _forecast(valid, current_model()), batch + 1)
+
+    written = tables.STREAMED_FORECASTS, tables.UNFORECAST_PROPOSALS
+    return _follow_new_proposals(proposals, append, *written, target, every)
 
 
 def follow_slider_moves(
-    moves: DataFrame, model: RevenueModel, target: Warehouse, every: str | None = REFRESH_INTERVAL
+    moves: DataFrame, current_model: CurrentModel, target: Warehouse, every: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Emit a forecast to `forecast_updates` whenever a planner's budget changes, and keep `live_forecasts` current.
 
-    The state is the last move of each planner's four sliders.
+    The state is the last move of each planner's four sliders. A batch writes only the planners that it changes.
     """
+    live, log = tables.LIVE_FORECASTS, tables.FORECAST_UPDATES
+
+    def write(touched: DataFrame, batch: int) -> None:
+        with cached(touched) as sliders:
+            before = target.read(live, missing_ok=True)
+            if sliders.count() <= _MOST_PLANNERS_TO_BROADCAST:
+                before = before.join(F.broadcast(sliders.select("planner_id")), "planner_id", "left_semi")
+            changed = sliders.subtract(before.select(*sliders.columns)) if target.exists(live) else sliders
+            updates = _forecast(changed, current_model()).withColumn("changed_in_batch", F.lit(batch))
+            target.append_once(log, updates, batch + 1)
+        target.upsert(live, target.read_batches(log, batch + 1, batch + 1))
+
+    checkpoint = checkpoint_for(live.name, [moves], target, [live, log])
+    return start(current_sliders(moves), write, checkpoint, every, "update")
+
+
+def _follow_new_proposals(
+    proposals: DataFrame,
+    write_valid: Callable[[DataFrame, int], None],
+    results: tables.Table,
+    set_aside: tables.Table,
+    target: Warehouse,
+    every: str | None,
+) -> StreamingQuery:
+    """The state holds every id, so a repeated delivery counts once whichever batch it falls in."""
+
+    def write(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived) as new:
+            # Computing the batch is what saves its state, also when a replay finds all its writes done.
+            new.count()
+            target.append_once(set_aside, invalid_proposals(new), batch + 1)
+            write_valid(new.where(all_on_sliders()), batch)
+
+    checkpoint = checkpoint_for(results.name, [proposals], target, [results, set_aside])
+    return start(proposals.dropDuplicates(["proposal_id"]), write, checkpoint, every)
 
-    def write(sliders: DataFrame, batch: int) -> None:
-        target.finish_pending(LIVE_FORECASTS)
-        # What an earlier attempt at this batch saved must not hide its changes.
-        before = target.read(LIVE_FORECASTS, missing_ok=True).where(F.col("changed_in_batch") < batch)
-        unchanged = [sliders[name].eqNullSafe(before[name]) for name in sliders.columns]
-        updates = with_forecast(sliders.join(before, unchanged, "left_anti"), model)
-        target.write_batch(FORECAST_UPDATES, updates.withColumn("changed_in_batch", F.lit(batch)), batch)
-        target.upsert(LIVE_FORECASTS, target.read_batches(FORECAST_UPDATES, batch, batch))
 
-    return start(current_sliders(moves), write, target, LIVE_FORECASTS.name, every, "update")
+def _forecast(budgets: DataFrame, stored: StoredModel) -> DataFrame:
+    return with_forecast(budgets, stored.model).withColumn("version_name", F.lit(stored.version_name))

@@ -1,12 +1,14 @@
 """Starting a stream whose batches are written by a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
-from spendcast.sources.warehouse import Warehouse
+from spendcast.sources import storage
+from spendcast.sources.tables import Table
+from spendcast.sources.warehouse import Warehouse, streamed_generation
 
 # How often tables are refreshed and models retrained, unless the caller says otherwise.
 REFRESH_INTERVAL = "3 minutes"
@@ -20,22 +22,34 @@ _MONTHLY_STATE_STORES = 8
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def checkpoint_for(
+    name: str, sources: Sequence[DataFrame], target: Warehouse, accumulated: Sequence[Table] = ()
+) -> str:
+    """Return where a stream keeps its progress, which holds for one generation of each source table.
+
+    Once a source has been replaced, the stream starts over, and so do the tables that it has `accumulated`.
+    """
+    path = target.checkpoint_path("-".join([name, *(str(streamed_generation(source)) for source in sources)]))
+    if not storage.exists(target.spark, path):
+        for table in filter(target.exists, accumulated):
+            target.create(table)
+    return path
+
+
 def start(
-    stream: DataFrame, write: BatchWriter, target: Warehouse, name: str, every: str | None, output_mode: str = "append"
+    stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Start the stream, or resume it from the checkpoint that the target holds under `name`."""
+    """Start the stream, or resume it from its checkpoint."""
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(write)
-        .option("checkpointLocation", target.checkpoint_path(name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
-def start_monthly(
-    totals: DataFrame, write: BatchWriter, target: Warehouse, name: str, every: str | None
-) -> StreamingQuery:
+def start_monthly(totals: DataFrame, write: BatchWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start an aggregation by month, whose complete result is written after each batch.
 
     A stream keeps one state store per shuffle partition of its first start. A few hundred rows don't need the
@@ -45,6 +59,6 @@ def start_monthly(
     usual = shuffle_partitions(spark)
     spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(usual, _MONTHLY_STATE_STORES))
     try:
-        return start(totals, write, target, name, every, "complete")
+        return start(totals, write, checkpoint, every, "complete")
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)

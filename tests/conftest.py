@@ -34,13 +34,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest generated tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Generated tables with enough rows to spread over several tasks."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +83,9 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -18,16 +18,16 @@ _STOP = "stopped by the test"
 
 
 def run_with_failing_write(job: Callable[[], object], write_number: int) -> bool:
-    """Run a job whose nth write fails after Spark has cleared its target. Return whether the job got that far."""
-    real, writes = storage.overwriting, count(1)
+    """Run a job whose nth write fails after it has begun. Return whether the job got that far."""
+    real, writes = storage.writer, count(1)
 
-    def overwriting(rows: DataFrame, **options: bool) -> DataFrameWriter:
+    def writer(rows: DataFrame) -> DataFrameWriter:
         if next(writes) == write_number:
             failing = rows.sparkSession.range(1).where(f"assert_true(id < 0, '{_STOP}') IS NULL").drop("id")
             rows = rows.unionByName(failing, allowMissingColumns=True)
-        return real(rows, **options)
+        return real(rows)
 
-    with patch.object(storage, "overwriting", overwriting):
+    with patch.object(storage, "writer", writer):
         try:
             job()
         except (PySparkException, Py4JJavaError) as error:
@@ -38,6 +38,12 @@ def run_with_failing_write(job: Callable[[], object], write_number: int) -> bool
     return False
 
 
+def run_without_publishing(job: Callable[[], object]) -> None:
+    """Run a job that stops when all files of its first write are complete, just before they would count."""
+    with patch.object(storage, "publish", side_effect=RuntimeError(_STOP)), pytest.raises(RuntimeError, match=_STOP):
+        job()
+
+
 def run_without_committing(start: Callable[[], StreamingQuery]) -> None:
     """Run a stream that stops after all writes of its batch, so that Spark will hand it the same batch again."""
     real = DataStreamWriter.foreachBatch

@@ -47,6 +47,16 @@ def test_from_training_to_saved_budgets(run, target):
         assert saved.subtract(target.read(table).select(saved.columns)).isEmpty()
 
 
+def test_tuning_scoring_and_sql_work_on_tables_by_name(run, target):
+    assert "|campaign " in run("append", "campaign_spend", "campaign_spend")
+    run("forecast-from-actuals")
+    tuned = json.loads(run("tune", "--table", "marketing_budgets_features", "--degrees", 1, 2))
+    run("score", "spend_per_month", "scored")
+    called = "predict_roi(search_engine, social_media, video, email).predicted_revenue"
+    shown = run("sql", f"SELECT DISTINCT version_name, predicted_revenue <=> {called} FROM scored")
+    assert tuned["version_name"] in shown and "true" in shown and "false" not in shown
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path):
     run("query", "tables.base_table_row_counts", "--output", tmp_path / "counts")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 3
@@ -58,6 +68,8 @@ def test_a_query_can_be_saved(spark, run, tmp_path):
         ("stream-spend", tables.SPEND_PER_MONTH),
         ("stream-months", tables.SPEND_AND_REVENUE_PER_MONTH),
         ("stream-proposals", tables.LATEST_PLANS),
+        ("stream-corrections", tables.SPEND_AND_REVENUE_PER_MONTH),
+        ("stream-forecasts", tables.STREAMED_FORECASTS),
         ("stream-sliders", tables.LIVE_FORECASTS),
         ("stream-scores", tables.MONTHLY_SCORES),
         ("stream-training", tables.RUNNING_FITS),

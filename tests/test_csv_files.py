@@ -65,7 +65,7 @@ def test_rows_survive_being_written_as_csv(spark, quoting, delimiter, header_lin
     csv.writer(file, delimiter=delimiter, quoting=quoting).writerows([list(COLUMNS)] * header_lines + rows)
     blocks, written_as = blocks_of(spark, file.getvalue(), 7), CsvFormat(COLUMNS, delimiter, header_lines)
     assert csv_files.bad_lines(blocks, written_as).isEmpty()
-    assert_same_rows(csv_files.typed_rows(blocks, written_as).select(*COLUMNS), rows)
+    assert_same_rows(csv_files.typed_rows(csv_files.parse_lines(blocks, written_as)).select(*COLUMNS), rows)
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 3])
@@ -74,7 +74,8 @@ def test_block_size_changes_nothing(spark, lines_per_block):
     small, whole = (csv_files.split_into_blocks(deliveries, size) for size in (lines_per_block, 10_000))
     assert small.count() > whole.count() == deliveries.count()
     assert_same_rows(csv_files.bad_lines(small, FORMAT), csv_files.bad_lines(whole, FORMAT))
-    assert_same_rows(csv_files.check_files(small, FORMAT), csv_files.check_files(whole, FORMAT))
+    checked = (csv_files.check_files(csv_files.parse_lines(blocks, FORMAT)) for blocks in (small, whole))
+    assert_same_rows(*(files.drop("content_hash") for files in checked))
 
 
 def test_a_huge_file_is_cut_up_and_checked_to_its_last_line(spark):

@@ -1,6 +1,8 @@
 """Loading files exactly once, from tables of deliveries and from folders. All file contents are made up."""
 
+import gzip
 import os
+from functools import partial
 
 import pytest
 
@@ -9,6 +11,7 @@ from spendcast.jobs.loading import SPEND_FEED, BadFilesError
 from spendcast.jobs.setup import STARTING_BUDGETS, set_up
 from spendcast.plans import loading_sql
 from spendcast.session import literal_frame
+from spendcast.sources import csv_folder
 from spendcast.sources.tables import CAMPAIGN_SPEND, CORRECTED_SPEND, SPEND_CORRECTIONS, SPEND_FILES
 from tests import small_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -26,7 +29,7 @@ def delivered(spark, *files):
 def put_files(folder, files):
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text, encoding="utf-8")
+        (folder / name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(folder)
 
 
@@ -87,18 +90,67 @@ def test_a_file_or_a_pattern_is_not_taken_for_a_folder(target, tmp_path, name):
         loading.load_folder(f"{folder}/{name}", SPEND_FEED, target)
 
 
-def test_settled_files_are_not_opened_again_but_a_backdated_one_still_loads(target, tmp_path, setting):
-    def put(name, modified, rows=1):
-        put_files(tmp_path / "drop", {name: spend_text(*[name] * rows)})
+def test_settled_files_are_not_opened_again_but_a_backdated_one_still_loads(target, tmp_path, monkeypatch):
+    def read_blocks(deliveries, real=csv_folder.read_blocks):
+        opened.extend(row.file_path for row in deliveries.collect())
+        return real(deliveries)
+
+    opened = []
+    monkeypatch.setattr(csv_folder, "read_blocks", read_blocks)
+    for name, modified in (("old", 1e9), ("new", 1.6e9), ("backdated", 0.5e9)):
+        put_files(tmp_path / "drop", {name: spend_text(name)})
         os.utime(tmp_path / "drop" / name, (modified, modified))
         loading.load_folder(str(tmp_path / "drop"), SPEND_FEED, target)
-
-    put("large", 1e9, rows=50)
-    # From here on, opening the large file would raise.
-    setting("spark.sql.sources.binaryFile.maxLength", "200")
-    put("new", 1.6e9)
-    put("backdated", 1.5e9)
-    assert campaigns(target) == ["backdated", *["large"] * 50, "new"]
+    assert campaigns(target) == sorted(opened) == ["backdated", "new", "old"]
+
+
+def test_every_kind_of_file_gets_the_right_verdict(target, tmp_path):
+    packed = gzip.compress(spend_text("packed", "packed").encode())
+    good = {
+        "_late.csv": spend_text("underscore").encode(),
+        "_old/.late.CSV": spend_text("dot").encode(),
+        "packed.csv.gz": packed,
+        "empty.csv": b"",
+        "latin header.csv": "coût\nheader,,,,,".encode("latin-1"),
+    }
+    bad = {
+        "latin.csv": spend_text("fine", "café").encode("latin-1"),
+        "wide.csv": "header".encode("utf-16"),
+        "cut off.csv.gz": packed[:-12],
+        "not packed.csv.gz": spend_text("plain").encode(),
+        "packed but not named so.csv": packed,
+    }
+    ignored = dict.fromkeys(["_SUCCESS", ".a.csv.crc", "_temporary/0/part.csv"], spend_text("ignored").encode())
+    folder = put_files(tmp_path / "drop", good | bad | ignored)
+    verdicts = loading.load_folder(folder, SPEND_FEED, target).select("file_path", "status")
+    assert dict(verdicts.collect()) == dict.fromkeys(good, "loaded") | dict.fromkeys(bad, "rejected")
+    assert campaigns(target) == ["dot", "header", "packed", "packed", "underscore"]
+    loading.quarantine_bad_lines(csv_folder.read_deliveries(target.spark, folder), SPEND_FEED, target)
+    reasons = target.read(SPEND_FEED.quarantine).select("file_path", "reason")
+    assert_same_rows(reasons, [(name, "encoding") for name in bad])
+
+
+@pytest.mark.parametrize("bytes_per_block", [7, 500])
+def test_several_tasks_read_one_file_and_agree_on_its_lines(spark, target, tmp_path, monkeypatch, bytes_per_block):
+    names = [f"é{number}" for number in range(100)]
+    text = spend_text(*names).replace("\n", "\r\n")
+    files = {"good.csv": text[:-2], "good.csv.gz": gzip.compress(text.encode()), "bad.csv": f"{text}\nfooter"}
+    deliveries = csv_folder.read_deliveries(spark, put_files(tmp_path / "drop", files))
+    monkeypatch.setattr(csv_folder, "read_blocks", partial(csv_folder.read_blocks, bytes_per_block=bytes_per_block))
+    one_file = csv_folder.read_blocks(deliveries.where("file_path = 'good.csv'"))
+    assert one_file.selectExpr("spark_partition_id()").distinct().count() > 2
+    loading.load_files(deliveries, SPEND_FEED, target)
+    assert campaigns(target) == sorted(names * 2)
+    loading.quarantine_bad_lines(deliveries, SPEND_FEED, target)
+    assert_same_rows(target.read(SPEND_FEED.quarantine).select("line_no", "raw_line"), [(103, "footer")])
+
+
+def test_many_new_deliveries_are_picked_by_their_time(odd, odd_dir, target, monkeypatch):
+    monkeypatch.setattr(loading, "_MOST_IDS_IN_A_FILTER", 2)
+    monkeypatch.setattr(loading, "_MOST_DELIVERIES_TO_BROADCAST", 2)
+    for wanted in ("delivery_id % 2 = 0", "true"):
+        loading.load_files(odd.read(SPEND_FILES).where(wanted), SPEND_FEED, target)
+    assert_matches_sql(loading.load_totals_per_path(target), loading_sql.LOAD_TOTALS_PER_PATH, odd_dir)
 
 
 def test_setup_replaces_everything_and_registers_commented_tables(spark, target, tmp_path):

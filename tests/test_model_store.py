@@ -1,17 +1,23 @@
 """Publishing and loading models, and the training jobs that do so."""
 
+import hashlib
 import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendcast.jobs import training
+from spendcast.jobs.refresh import KEYED_FEATURES
 from spendcast.jobs.training import TrainingSettings
+from spendcast.operators.features import complete_rows
+from spendcast.operators.splits import split_exact, split_weighted_into_folds
 from spendcast.regression.basis import Basis
 from spendcast.regression.model import RevenueModel
-from spendcast.regression.training import Gate
+from spendcast.regression.training import Gate, grid_search
 from spendcast.sources.model_store import ModelStore, UnknownModelError, VersionExistsError
-from spendcast.sources.tables import CAMPAIGN_SPEND, MARKET_MODELS, MONTHLY_REVENUE, SPEND_OUTCOMES
+from spendcast.sources.tables import CAMPAIGN_SPEND, MARKET_MODELS, MONTHLY_REVENUE, SPEND_OUTCOMES, STORED_MODELS
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.stops import stopped_at_each_write
@@ -101,3 +107,48 @@ def test_stored_market_models_earn_their_scores(odd, odd_dir, target):
             own = rows[rows.market_id == market.market_id]
             predictions = brute_force.stored_prediction(market.intercept, market.terms, own)
             assert ((predictions - own.revenue) ** 2).mean() ** 0.5 == pytest.approx(market.rmse)
+
+
+def test_a_month_of_infinite_revenue_is_counted_and_fails_the_gate(sample, target):
+    spend, revenue = sample.read(CAMPAIGN_SPEND), sample.read(MONTHLY_REVENUE)
+    usual = training.retrain(spend, revenue, target)
+    for side, month in split_exact(target.read(KEYED_FEATURES)).groupBy("split_name").min("row_id").collect():
+        spoilt = revenue.withColumn("revenue", F.expr(f"IF(year * 100 + month = {month}, double('inf'), revenue)"))
+        report = training.retrain(spend, spoilt, target)
+        assert (report.n_train, report.n_test) == (usual.n_train, usual.n_test)
+        assert report.n_train + report.n_test == target.read(KEYED_FEATURES).count()
+        assert (report.r2_train is None, report.r2_test, report.model_saved) == (side == "train", None, False)
+
+
+def test_the_robust_model_is_stored_with_the_loss_that_was_reported(sample, sample_dir, target):
+    fit = training.train_robust(sample.read(SPEND_OUTCOMES), ModelStore(target))
+    model, rows = ModelStore(target).load(training.ROBUST_MODEL_NAME).model, brute_force.labeled_rows(sample_dir)
+    errors = np.abs(brute_force.stored_prediction(model.intercept, model.to_terms(), rows) - rows.revenue)
+    losses = np.where(errors <= 50_000, errors**2 / 2, 50_000 * (errors - 25_000))
+    assert losses.mean() == pytest.approx(fit.robust_loss)
+
+
+def test_a_grid_search_takes_its_degrees_and_folds(sample, sample_dir):
+    search = grid_search(split_weighted_into_folds(complete_rows(sample.read(SPEND_OUTCOMES)), folds=3), (4, 1), 3)
+    train, _ = brute_force.weighted_split(brute_force.labeled_rows(sample_dir))
+    expected = {degree: brute_force.cv_r2(train, degree, count=3) for degree in (1, 4)}
+    assert {degree: found.cv_r2 for degree, found in search.candidates.items()} == pytest.approx(expected, abs=1e-9)
+
+
+def test_tuning_publishes_only_the_winner(sample, sample_dir):
+    rows = brute_force.labeled_rows(sample_dir)
+    keys = (":".join(map(str, (0, *spends))) for spends in rows[brute_force.SPENDS].astype(int).to_numpy())
+    draws = np.array([int(hashlib.md5(key.encode()).hexdigest()[:8], 16) for key in keys])
+    train, test, fold = rows[draws % 100 < 80], rows[draws % 100 >= 80], draws[draws % 100 < 80] // 100 % 4
+    scores = {
+        degree: np.mean([brute_force.r2(brute_force.fit(train[fold != k], degree), train[fold == k]) for k in range(4)])
+        for degree in (1, 3)
+    }
+    degree = max(scores, key=scores.get)
+    refit_scores = (brute_force.r2(brute_force.fit(train, degree), side) for side in (train, test))
+
+    store = ModelStore(sample.working_copy(STORED_MODELS))
+    report = training.tune_and_publish(sample, "Spend_Outcomes", store, (1, 3), folds=4)
+    expected = degree, float(scores[degree]), len(train), len(test), {1: 4, 3: 34}[degree], *refit_scores
+    assert_same_rows([report], [(*expected, store.load().version_name)])
+    assert_same_rows(store.versions().where(f"version_id != {store.load().version_id}"), sample.read(STORED_MODELS))

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendcast.jobs.loading import SPEND_FEED, load_files
+from spendcast.operators.splits import split_into_hashed_folds
 from spendcast.plans import budgets, campaigns, forecasts, loading, monthly, scoring, training
 from spendcast.sources import storage
+from spendcast.sources.tables import SPEND_FILES, SPEND_OUTCOMES
 
 
 @pytest.fixture
@@ -73,12 +77,33 @@ def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(plan_of, query):
 
 @pytest.mark.parametrize("query", [loading.spend_redelivery_upsert, forecasts.slider_forecast_stream])
 def test_the_first_write_of_an_upserted_table_pairs_no_rows(spark, sample_dir, capsys, monkeypatch, query):
-    def explained(rows, overwriting=storage.overwriting, **options):
+    def explained(rows, writer=storage.writer):
         rows.explain()
-        return overwriting(rows, **options)
+        return writer(rows)
 
-    monkeypatch.setattr(storage, "overwriting", explained)
+    monkeypatch.setattr(storage, "writer", explained)
     query(spark, sample_dir)
     plans = capsys.readouterr().out
     assert "Physical Plan" in plans
     assert not re.search("CartesianProduct|NestedLoopJoin", plans)
+
+
+def test_a_load_reads_each_new_text_once_and_no_join_carries_it(spark, odd, target, setting, capsys, monkeypatch):
+    def explained(rows, writer=storage.writer):
+        rows.explain("formatted")
+        return writer(rows)
+
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string")
+    load_files(odd.read(SPEND_FILES).where("delivery_id < 4"), SPEND_FEED, target)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(storage, "writer", explained)
+    verdicts = load_files(odd.read(SPEND_FILES).withColumn("csv_text", counted("csv_text")), SPEND_FEED, target)
+    assert reads.value == verdicts.count() > 0
+    plans = capsys.readouterr().out
+    assert "csv_text" in plans
+    assert not re.search(r"^\(\d+\) \w*(Exchange|Sort)\b.*\nInput.*csv_text", plans, re.MULTILINE)
+
+
+def test_hashed_folds_need_no_shuffle(plan_of, sample):
+    assert "Exchange" not in operators(plan_of(lambda *_: split_into_hashed_folds(sample.read(SPEND_OUTCOMES))))

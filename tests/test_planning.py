@@ -16,6 +16,7 @@ from spendcast.plans import forecasts_sql
 from spendcast.regression.basis import Basis
 from spendcast.regression.model import RevenueModel
 from spendcast.session import literal_frame
+from spendcast.sources import tables
 from spendcast.sources.model_store import ModelStore
 from spendcast.sources.tables import BUDGET_PROPOSALS, BUDGETS, INVALID_PROPOSALS
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -108,3 +109,17 @@ def test_the_cheapest_match_equals_a_search_of_the_whole_grid(sample):
 
     expected = itertools.starmap(match, proposals.select("proposal_id", *BUDGET_COLUMNS).collect())
     assert_same_rows(budget_search.cheapest_match(proposals, model), expected)
+
+
+def test_a_failed_step_ends_the_chain_and_a_rerun_gives_the_same_forecasts(spark, sample, target, tmp_path):
+    def run(warehouse):
+        inputs = map(sample.read, (tables.CAMPAIGN_SPEND, tables.MONTHLY_REVENUE, BUDGET_PROPOSALS))
+        planning.forecast_from_actuals(*inputs, warehouse)
+
+    steps = [*tables.DERIVED_TABLES, tables.STORED_MODELS, INVALID_PROPOSALS, tables.PROPOSAL_FORECASTS]
+    run(target)
+    for finished, warehouse in enumerate(stopped_at_each_write(spark, tmp_path, run)):
+        assert list(filter(warehouse.exists, steps)) == steps[:finished]
+        if finished in (1, 4):
+            run(warehouse)
+            assert_same_rows(warehouse.read(tables.PROPOSAL_FORECASTS), target.read(tables.PROPOSAL_FORECASTS))

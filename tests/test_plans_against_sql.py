@@ -114,6 +114,10 @@ SQL_OF = {
     scoring.model_error_stream: scoring_sql.MONTHLY_SCORES,
     scoring.displayed_predictions: scoring_sql.DISPLAYED_PREDICTIONS,
     scoring.prediction_errors: scoring_sql.PREDICTION_ERRORS,
+    loading.length_checked_append_job: loading_sql.LIMITED_COLUMN_REPORT,
+    monthly.corrected_files_stream: monthly_sql.SPEND_AND_REVENUE_AFTER_CORRECTIONS,
+    scoring.score_table_job: scoring_sql.SCORED_CAMPAIGN_MONTHS,
+    scoring.named_tables_sql_job: scoring_sql.PREDICTED_AGAINST_BOOKED,
     scoring.current_model_scores: scoring_sql.SCORES_PER_SPLIT,
 }
 

@@ -34,7 +34,7 @@ def test_the_refresh_after_a_stop_brings_both_tables_up_to_date(spark, odd, odd_
 def test_revenue_is_not_joined_to_a_failed_spend_rebuild(odd, target):
     spend, revenue = odd.read(CAMPAIGN_SPEND), odd.read(MONTHLY_REVENUE)
     assert run_with_failing_write(lambda: refresh.refresh_monthly_tables(spend, revenue, target), 1)
-    with pytest.raises(RuntimeError, match="half written"):
+    with pytest.raises(FileNotFoundError, match="half written"):
         refresh.save_spend_and_revenue(revenue, target)
     assert not target.exists(SPEND_AND_REVENUE_PER_MONTH)
 
@@ -66,9 +66,10 @@ def test_a_table_that_does_not_say_what_it_includes_is_not_merged_into(odd, targ
 
 
 def test_an_export_replaces_the_folder_and_keeps_every_row(spark, odd, sample, target):
-    spend, folder = odd.read(CAMPAIGN_SPEND), target.path(SPEND_EXPORT)
+    spend = odd.read(CAMPAIGN_SPEND)
     refresh.export_spend(sample.read(CAMPAIGN_SPEND).limit(5), target)
     refresh.export_spend(spend, target)
+    folder = target.path(SPEND_EXPORT)
     exported = spark.read.parquet(folder).drop("year", "month")
     assert exported.dtypes == spend.dtypes
     assert_same_rows(exported, spend)

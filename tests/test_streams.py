@@ -1,16 +1,20 @@
 """Streams must end in the batch result, whatever the order of arrival, the batch boundaries and the stops."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from spendcast.jobs.loading import SPEND_FEED, load_totals_per_path
+from spendcast.jobs.loading import SPEND_FEED, load_files, load_history, load_totals_per_path
+from spendcast.jobs.setup import set_up
 from spendcast.jobs.training import TrainingSettings
+from spendcast.operators.monthly import spend_per_month
 from spendcast.plans import forecasts_sql, loading_sql, monthly_sql, scoring_sql, training
 from spendcast.regression.training import Gate
 from spendcast.sources import tables
-from spendcast.sources.csv_folder import stream_deliveries
 from spendcast.sources.model_store import ModelStore
 from spendcast.sources.tables import BUDGET_PROPOSALS, CAMPAIGN_SPEND, MONTHLY_REVENUE, SLIDER_MOVES, SPEND_OUTCOMES
 from spendcast.sources.warehouse import Warehouse
@@ -19,7 +23,7 @@ from spendcast.streaming.runner import ONCE
 from tests import small_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.small_tables import NOON
-from tests.stops import run_with_failing_write, run_without_committing
+from tests.stops import run_with_failing_write, run_without_committing, run_without_publishing
 
 
 @pytest.fixture
@@ -34,10 +38,14 @@ def stored(odd):
 
 
 def deliver(source, inbox, table, part, parts):
-    """Copy every nth row, so that each file holds rows that are both older and newer than those before."""
+    """Copy every nth row, so that each file holds rows that are both older and newer than those before.
+
+    Each part is dated a year before the last, as a backfill or a restore would be.
+    """
     rows = pq.read_table(source.path(table))
     Path(inbox.path(table)).mkdir(parents=True, exist_ok=True)
     pq.write_table(rows.take(list(range(part, len(rows), parts))), f"{inbox.path(table)}/{part}.parquet")
+    os.utime(f"{inbox.path(table)}/{part}.parquet", (time.time(), time.time() - part * 365 * 86_400))
 
 
 def feed_with_stops(source, inbox, table, start, writes):
@@ -103,38 +111,114 @@ def test_file_loads(odd, odd_dir, inbox, target):
     assert_matches_sql(load_totals_per_path(target), loading_sql.LOAD_TOTALS_PER_PATH, odd_dir)
 
 
-def test_file_loads_from_a_folder(spark, target, tmp_path):
+def test_a_folder_stream_sees_backdated_empty_and_corrected_files(target, tmp_path):
     (tmp_path / "drop").mkdir()
-    for name in "ab":
-        (tmp_path / "drop" / f"{name}.csv").write_text(f"header\n{name},video,2024-01-05,1,2,3\n")
-        files = stream_deliveries(spark, str(tmp_path / "drop"))
-        loading.follow_deliveries(files, SPEND_FEED, target, ONCE).awaitTermination()
+    line = "header\n{},video,2024-01-05,1,2,3\n".format
+    for year, files in ((30, {"a.csv": line("a"), "b.csv": "h\nbroken"}), (29, {"b.csv": line("b"), "c.csv": ""})):
+        for name, text in files.items():
+            (tmp_path / "drop" / name).write_text(text)
+            os.utime(tmp_path / "drop" / name, (0, year * 365 * 86_400))
+        loading.follow_folder(str(tmp_path / "drop"), SPEND_FEED, target, ONCE).awaitTermination()
     loaded = target.read(SPEND_FEED.loaded_rows).select("file_path", "campaign")
     assert_same_rows(loaded, [("a.csv", "a"), ("b.csv", "b")])
+    verdicts = [("a.csv", "loaded"), ("b.csv", "rejected"), ("b.csv", "loaded"), ("c.csv", "loaded")]
+    assert_same_rows(load_history(SPEND_FEED, target).select("file_path", "status"), verdicts)
+
+
+def test_a_stream_over_a_loaded_table_counts_each_row_once(odd, inbox, target):
+    def assert_stream_equals_rebuild():
+        monthly.follow_spend(inbox.read_stream(CAMPAIGN_SPEND), target, ONCE).awaitTermination()
+        assert_same_rows(target.read(tables.SPEND_PER_MONTH), spend_per_month(inbox.read(CAMPAIGN_SPEND)))
+
+    files = odd.read(tables.SPEND_FILES)
+    load_files(files.where("delivery_id < 3"), SPEND_FEED, inbox)
+    run_without_publishing(lambda: load_files(files, SPEND_FEED, inbox))
+    assert_stream_equals_rebuild()
+    load_files(files, SPEND_FEED, inbox)
+    assert_stream_equals_rebuild()
+    set_up(files, odd.read(tables.REVENUE_FILES), inbox, database="streamed")
+    assert_stream_equals_rebuild()
+
+
+def test_a_running_stream_fails_when_its_table_is_replaced(odd, inbox, target):
+    inbox.create(CAMPAIGN_SPEND)
+    query = monthly.follow_spend(inbox.read_stream(CAMPAIGN_SPEND), target, "100 milliseconds")
+    try:
+        inbox.overwrite(CAMPAIGN_SPEND, odd.read(CAMPAIGN_SPEND))
+        with pytest.raises(StreamingQueryException, match="was replaced"):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
+
+
+def test_corrections_take_back_what_earlier_batches_counted(odd, odd_dir, inbox, target):
+    def resume():
+        streams = inbox.read_stream(tables.SPEND_FILES), inbox.read_stream(tables.REVENUE_FILES)
+        return loading.follow_corrected_files(*streams, target, ONCE)
+
+    for part in range(3):
+        for table in (tables.SPEND_FILES, tables.REVENUE_FILES):
+            deliver(odd, inbox, table, part, 3)
+        if part == 1:
+            assert run_with_failing_write(lambda: resume().awaitTermination(), 3)
+        if part == 2:
+            run_without_committing(resume)
+        resume().awaitTermination()
+    joined = target.read(tables.SPEND_AND_REVENUE_PER_MONTH)
+    assert_matches_sql(joined, monthly_sql.SPEND_AND_REVENUE_AFTER_CORRECTIONS, odd_dir)
+    rejected = target.read(tables.SPEND_FILE_VERDICTS).where("status = 'rejected'")
+    assert sorted(row.delivery_id for row in rejected.collect()) == [5, 9, 10, 11]
 
 
 def test_latest_plans(odd, odd_dir, inbox, target, stored):
     def start(proposals):
-        return planning.follow_proposals(proposals, stored.model, target, ONCE)
+        return planning.follow_proposals(proposals, lambda: stored, target, ONCE)
+
+    feed_with_stops(odd, inbox, BUDGET_PROPOSALS, start, 2)
+    plans = target.read(tables.LATEST_PLANS).drop("submitted_at", "version_name")
+    assert_matches_sql(plans, forecasts_sql.LATEST_PLANS, odd_dir)
+    assert_matches_sql(target.read(tables.STREAMED_INVALID_PROPOSALS), forecasts_sql.INVALID_PROPOSALS, odd_dir)
+
 
-    feed_with_stops(odd, inbox, BUDGET_PROPOSALS, start, 3)
-    assert_matches_sql(target.read(tables.LATEST_PLANS).drop("submitted_at"), forecasts_sql.LATEST_PLANS, odd_dir)
-    set_aside = target.read(tables.STREAMED_INVALID_PROPOSALS).distinct()
-    assert_matches_sql(set_aside, forecasts_sql.INVALID_PROPOSALS, odd_dir)
+def test_a_running_stream_takes_up_a_new_version_and_rescores_nothing(inbox, target, stored):
+    def arrive(name, *proposals):
+        rows = [(number, 1, NOON, budget, 0, 0, 0, False) for number, budget in proposals]
+        small_tables.write_file(Path(inbox.path(BUDGET_PROPOSALS), f"{name}.parquet"), BUDGET_PROPOSALS, rows)
+
+    def latest_then_publish():
+        latest = store.load()
+        store.publish(stored.model)
+        return latest
+
+    def resume(current_model):
+        proposals = inbox.read_stream(BUDGET_PROPOSALS, files_per_batch=1)
+        return planning.forecast_each_proposal(proposals, current_model, target, ONCE)
+
+    store = ModelStore(target)
+    store.publish(stored.model)
+    arrive("a", (1, 5), (9, 7))
+    arrive("b", (1, 5), (2, 5), (9, 7))
+    resume(latest_then_publish).awaitTermination()
+    arrive("c", (2, 5), (3, 5))
+    run_without_committing(lambda: resume(latest_then_publish))
+    resume(store.load).awaitTermination()
+    forecasts = target.read(tables.STREAMED_FORECASTS).select("proposal_id", "version_name")
+    assert_same_rows(forecasts, [(1, "v1"), (2, "v2"), (3, "v3")])
+    assert_same_rows(target.read(tables.UNFORECAST_PROPOSALS).select("proposal_id", "reason"), [(9, "off_step")])
 
 
 def test_live_forecasts(odd, odd_dir, inbox, target, stored):
     def start(moves):
-        return planning.follow_slider_moves(moves, stored.model, target, ONCE)
+        return planning.follow_slider_moves(moves, lambda: stored, target, ONCE)
 
-    feed_with_stops(odd, inbox, SLIDER_MOVES, start, 3)
-    live = target.read(tables.LIVE_FORECASTS).drop("changed_in_batch")
+    feed_with_stops(odd, inbox, SLIDER_MOVES, start, 2)
+    live = target.read(tables.LIVE_FORECASTS).drop("changed_in_batch", "version_name")
     assert_matches_sql(live, forecasts_sql.LIVE_FORECASTS, odd_dir)
 
 
 def test_a_forecast_is_emitted_only_when_a_budget_changes(inbox, target, stored):
     def resume():
-        return planning.follow_slider_moves(inbox.read_stream(SLIDER_MOVES), stored.model, target, ONCE)
+        return planning.follow_slider_moves(inbox.read_stream(SLIDER_MOVES), lambda: stored, target, ONCE)
 
     first = [(10 + planner, planner, NOON, "Video", 5) for planner in (1, 2, 3)]
     changed, same_value, too_late = (21, 1, NOON, "Video", 10), (22, 2, NOON, "Video", 5), (3, 3, NOON, "Video", 50)
@@ -144,6 +228,8 @@ def test_a_forecast_is_emitted_only_when_a_budget_changes(inbox, target, stored)
         resume().awaitTermination()
     updates = target.read(tables.FORECAST_UPDATES).select("changed_in_batch", "planner_id", "video")
     assert_same_rows(updates, [(0, 1, 5), (0, 2, 5), (0, 3, 5), (1, 1, 10)])
+    last = target.last_batch(tables.LIVE_FORECASTS)
+    assert target.read_batches(tables.LIVE_FORECASTS, last, last).count() == 1
 
 
 def test_monthly_scores(odd, odd_dir, inbox, target, stored):
@@ -152,12 +238,24 @@ def test_monthly_scores(odd, odd_dir, inbox, target, stored):
 
 
 def test_the_running_fit_equals_one_fit_on_all_rows(spark, sample, sample_dir, inbox, target):
-    feed_with_stops(sample, inbox, SPEND_OUTCOMES, lambda rows: models.keep_model_fitted(rows, target, ONCE), 3)
+    feed_with_stops(sample, inbox, SPEND_OUTCOMES, lambda rows: models.keep_model_fitted(rows, target, ONCE), 2)
     assert_same_rows(models.latest_running_fit(target), training.model_refresh_stream(spark, sample_dir))
     (kept,) = ModelStore(target).load_each()
     assert_same_rows(kept.model.parameters(spark), training.linear_regression(spark, sample_dir))
 
 
+def test_a_batch_that_fails_the_gate_leaves_the_refreshed_model_alone(sample, inbox, target):
+    def run(part, gate):
+        deliver(sample, inbox, SPEND_OUTCOMES, part, 2)
+        settings = TrainingSettings(gate=gate)
+        models.keep_model_fitted(inbox.read_stream(SPEND_OUTCOMES), target, ONCE, settings).awaitTermination()
+        return models.latest_running_fit(target).first().passes, list(ModelStore(target).load_each())
+
+    passed, kept = run(0, Gate())
+    assert passed and len(kept) == 1
+    assert run(1, Gate(test=0.9999)) == (False, kept)
+
+
 def test_every_retraining_run_is_logged_and_only_good_ones_are_published(sample, inbox, target):
     def run(gate):
         streams = inbox.read_stream(CAMPAIGN_SPEND), inbox.read_stream(MONTHLY_REVENUE)

@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.session import literal_frame, shared_folder
-from spendcast.sources.catalog import register_tables, run_sql
+from spendcast.sources import storage, warehouse
+from spendcast.sources.sql import run_sql
 from spendcast.sources.tables import Table
 from spendcast.sources.warehouse import Warehouse
 from tests import small_tables
 from tests.compare import assert_same_rows
-from tests.stops import run_with_failing_write, stopped_at_each_write
+from tests.stops import run_with_failing_write, run_without_publishing
 
 COLUMNS = {"id": "int", "value": "string"}
 PLAIN = Table("plain", COLUMNS, "")
-BATCHED = Table("batched", COLUMNS, "", batched=True)
+GROUPED = Table("grouped", COLUMNS, "", replaced_by=("id",))
 KEYED = Table("keyed", COLUMNS, "", key=("id",))
 
 
@@ -25,11 +26,12 @@ def frame(spark):
     return lambda *rows: literal_frame(spark, rows, PLAIN.ddl)
 
 
-def data_files(warehouse, table):
-    return set(Path(warehouse.path(table)).rglob("part-*.parquet"))
+def stored_rows(target, table):
+    """What the table's present files hold, superseded rows included."""
+    return target.spark.read.option("recursiveFileLookup", True).parquet(target.path(table)).count()
 
 
-@pytest.mark.parametrize("table", [PLAIN, BATCHED, KEYED], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [PLAIN, GROUPED, KEYED], ids=lambda table: table.name)
 def test_overwrite_replaces_all_rows_and_matches_columns_by_name(target, frame, setting, table):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     assert target.read(table, missing_ok=True).dtypes == list(COLUMNS.items())
@@ -40,76 +42,84 @@ def test_overwrite_replaces_all_rows_and_matches_columns_by_name(target, frame,
     assert target.read(table).isEmpty()
 
 
-def test_writing_a_batch_again_replaces_it(target, frame):
-    target.write_batch(BATCHED, frame((1, "first try")), 1)
-    target.write_batch(BATCHED, frame((1, "second try")), 1)
-    target.append(BATCHED, frame((2, "appended")))
-    assert_same_rows(target.read(BATCHED), [(1, "second try"), (2, "appended")])
-    assert_same_rows(target.read_batches(BATCHED, 2, 2), [(2, "appended")])
+def test_writing_a_batch_again_adds_nothing(target, frame):
+    target.append_once(PLAIN, frame((1, "first try")), 1)
+    target.append_once(PLAIN, frame((1, "second try")), 1)
+    target.append(PLAIN, frame((2, "appended")))
+    assert_same_rows(target.read(PLAIN), [(1, "first try"), (2, "appended")])
+    assert_same_rows(target.read_batches(PLAIN, 2, 2), [(2, "appended")])
+    with pytest.raises(ValueError, match="can't follow"):
+        target.append_once(PLAIN, frame(), 4)
 
 
-def test_upsert_rewrites_only_the_buckets_of_its_keys(target, frame, setting):
-    rows = [(number, "old") for number in (None, *range(50))]
-    target.upsert(KEYED, frame(*rows))
-    before = data_files(target, KEYED)
-    setting("spark.sql.shuffle.partitions", "3")
+def test_an_append_does_not_look_at_every_earlier_batch(target, frame, monkeypatch):
+    target.create(PLAIN)
+    for batch in range(1, 3001):
+        Path(target.path(PLAIN), f"batch-{batch:010d}").mkdir()
+    probes = []
+    monkeypatch.setattr(storage, "exists", lambda *asked, real=storage.exists: probes.append(asked) or real(*asked))
+    assert target.append(PLAIN, frame((1, "new"))) == 3001
+    assert len(probes) < 30
+
+
+def test_an_upsert_writes_only_its_own_rows_until_they_outweigh_the_table(target, frame, monkeypatch):
+    monkeypatch.setattr(warehouse, "_BATCHES_BETWEEN_COMPACTIONS", 1)
+    rows = [(number, f"old {number}") for number in (None, *range(20_000))]
+    target.overwrite(KEYED, frame(*rows))
     target.upsert(KEYED, frame((None, "new"), (0, "new")).withColumn("id", F.col("id").cast("bigint")))
     assert_same_rows(target.read(KEYED), [(None, "new"), (0, "new"), *rows[2:]])
-    assert len(before - data_files(target, KEYED)) <= 2 < len(before)
+    assert (target.generation(KEYED), stored_rows(target, KEYED)) == (1, len(rows) + 2)
+
+    newer = [(number, f"newer {number}") for number in range(1, 40_000)]
+    target.upsert(KEYED, frame(*newer))
+    assert_same_rows(target.read(KEYED), [(None, "new"), (0, "new"), *newer])
+    assert (target.generation(KEYED), stored_rows(target, KEYED)) == (2, len(newer) + 2)
 
 
-def test_replacing_rows_rewrites_only_the_batches_that_hold_them(target, frame):
+def test_replacing_rows_writes_only_the_new_ones(target, frame):
     def replace(keys, *rows):
-        target.replace_rows(BATCHED, frame(*((key, None) for key in keys)).select("id"), frame(*rows))
+        target.replace_rows(GROUPED, frame(*((key, None) for key in keys)), frame(*rows))
 
     replace([1], (1, "untouched"))
-    untouched = data_files(target, BATCHED)
     replace([2, 3], (2, "wrong"), (2, "also wrong"), (3, "withdrawn"))
     replace([2, 3, 4], (2, "right"), (4, "new"))
-    assert_same_rows(target.read(BATCHED), [(1, "untouched"), (2, "right"), (4, "new")])
-    assert untouched and untouched <= data_files(target, BATCHED)
-
-
-def test_rows_survive_a_stop_between_clearing_a_partition_and_filling_it(spark, target, frame):
-    target.overwrite(BATCHED, frame((1, "old")))
-    assert run_with_failing_write(lambda: target.update(BATCHED, lambda rows: rows.replace("old", "new")), 2)
-    frame().write.mode("overwrite").parquet(f"{target.path(BATCHED)}/batch=0")
-    assert_same_rows(target.read(BATCHED), [(1, "new")])
-    target.append(BATCHED, frame((2, "later")))
-    assert_same_rows(spark.read.parquet(target.path(BATCHED)).drop("batch"), [(1, "new"), (2, "later")])
-
+    assert_same_rows(target.read(GROUPED), [(1, "untouched"), (2, "right"), (4, "new")])
+    assert (target.generation(GROUPED), stored_rows(target, GROUPED)) == (1, 6)
 
-def test_a_stopped_update_loses_no_row(spark, tmp_path, frame):
-    def prepare(warehouse):
-        warehouse.overwrite(BATCHED, frame((1, "a")))
-        warehouse.append(BATCHED, frame((2, "b")))
 
-    def update(warehouse):
-        warehouse.update(BATCHED, lambda rows: rows.withColumn("value", F.upper("value")))
+@pytest.mark.parametrize("stop", [run_without_publishing, lambda job: run_with_failing_write(job, 1)])
+def test_a_stopped_write_leaves_the_table_as_it_was(target, frame, stop):
+    def update():
+        target.update(PLAIN, lambda rows: rows.withColumn("value", F.upper("value")))
 
-    for warehouse in stopped_at_each_write(spark, tmp_path, update, prepare):
-        assert sorted(row.value for row in warehouse.read(BATCHED).collect()) in (["a", "b"], ["A", "B"])
-        update(warehouse)
-        assert_same_rows(spark.read.parquet(warehouse.path(BATCHED)).drop("batch"), [(1, "A"), (2, "B")])
+    stop(lambda: target.overwrite(PLAIN, frame((0, "never"))))
+    with pytest.raises(FileNotFoundError):
+        target.read(PLAIN)
+    target.overwrite(PLAIN, frame((1, "a")))
+    target.append(PLAIN, frame((2, "b")))
+    for job in (update, lambda: target.append(PLAIN, frame((0, "never"))), lambda: target.create(PLAIN)):
+        stop(job)
+        assert_same_rows(target.read(PLAIN), [(1, "a"), (2, "b")])
+    assert not run_with_failing_write(update, 2)
+    assert_same_rows(target.read(PLAIN), [(1, "A"), (2, "B")])
 
 
-def test_a_table_in_another_layout_is_never_changed_in_place(target, frame):
+def test_an_input_is_never_changed(target, frame):
     small_tables.write(Path(target.root), [(KEYED, [(1, "given")])])
-    frame((1, "given")).write.partitionBy("value").parquet(target.path(BATCHED))
-    for change, table in ((target.upsert, KEYED), (target.append, BATCHED)):
-        with pytest.raises(ValueError, match="isn't partitioned"):
-            change(table, frame((2, "new")))
-        assert_same_rows(target.read(table), [(1, "given")])
+    frame((1, "given")).write.partitionBy("value").parquet(target.path(PLAIN))
+    for change in (target.upsert, target.append, target.overwrite):
+        for table in (KEYED, PLAIN):
+            with pytest.raises(ValueError, match="is an input"):
+                change(table, frame((2, "new")))
+            assert_same_rows(target.read(table), [(1, "given")])
 
 
-def test_an_input_file_and_a_managed_table_are_never_replaced(spark, target, frame):
-    small_tables.write(Path(target.root), [(PLAIN, [(1, "given")])])
-    with pytest.raises(ValueError, match="input file"):
-        target.create(PLAIN)
+def test_a_managed_table_is_never_replaced(spark, target, frame):
+    target.create(PLAIN)
     frame((2, "managed")).write.saveAsTable("default.plain")
     with pytest.raises(ValueError, match="isn't an external table"):
-        register_tables(target, [PLAIN], "default")
-    assert_same_rows(target.read(PLAIN).union(spark.table("default.plain")), [(1, "given"), (2, "managed")])
+        target.register("default", [PLAIN])
+    assert_same_rows(spark.table("default.plain"), [(2, "managed")])
 
 
 def test_a_bound_value_is_only_data(odd):
