@@ -44,6 +44,7 @@ _GENERATORS = (
     SpanPattern(
         "email",
         rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++{_AT}[\p{{L}}\p{{N}}-]++(?:{_DOT}[\p{{L}}\p{{N}}-]++)++",
+        # An @, "at" in brackets, "dot" as a word, or "at" before a name with a dot in it.
         hint=r"[@\[( ](?:(?<=@)|(?i:at[\])]|dot[\]) ]|at [\p{L}\p{N}-]++\.[\p{L}\p{N}-]))",
     ),
     _number("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"),

@@ -88,13 +88,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and tell where each piece lies."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    pieces = training_pieces(read_table(spark, data_dir, "documents"))
+    return packing.with_placement(pieces.drop("ids"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Return the place of each piece of the given documents, with a checksum instead of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Encode documents and cut them to fit a sequence. Each piece has its `ids` and their checksum."""
     pieces = packing.cut_into_pieces(docs, Vocabulary.load(docs.sparkSession, "word_bpe_49k.json", end_id=1))
-    return packing.with_placement(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

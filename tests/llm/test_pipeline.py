@@ -39,6 +39,7 @@ def test_every_stage_takes_effect(spark, tmp_path, tables):
     columns = tables([*rows, rows[-1], (None, prose(8, 50), None, None, None)])
     placed = corpus_pipeline.run(spark, str(tmp_path))
     assert {row.doc_id for row in placed.collect()} == {1, 6, 7, None}
+    assert placed.where("length(ids) != 4 * length").isEmpty()
 
     folder = Path(placed.inputFiles()[0].removeprefix("file://")).parents[1]
     assert folder.is_relative_to(shared_folder(spark))
