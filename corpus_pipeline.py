@@ -7,9 +7,9 @@ empty table passes through as an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm import decontamination, language_id, secret_scan, simhash
+from spendcast.llm import decontamination, language_id, packing, secret_scan, simhash
 from spendcast.llm.frames import private_name
-from spendcast.llm.queries import pack_documents, read_table
+from spendcast.llm.queries import read_table, training_pieces
 from spendcast.session import new_working_folder
 
 
@@ -38,8 +38,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and return, piece by piece, its place in a sequence of at most 4,096 tokens."""
-    return pack_documents(docs)
+    """Encode every row, and return each piece with its token ids and its place in a sequence of 4,096 at most.
+
+    `packing.assemble_sequences` turns the result into one row per sequence.
+    """
+    return packing.with_placement(training_pieces(docs))
 
 
 STAGES = [
