@@ -54,7 +54,7 @@ def test_cost_quantiles(spend):
     for row in found:
         own = costs[row.year, row.channel]
         assert (row.row_count, row.min_cost, row.max_cost) == (len(own), min(own), max(own))
-        assert_quantiles_near(row, own)
+        assert_quantiles_near({name: int(row[name]) for name in FRACTIONS}, own)
 
 
 def test_active_campaigns(spend):
