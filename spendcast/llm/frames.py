@@ -19,10 +19,8 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Evaluate a struct once per row, and add its fields as columns."""
-    name = private_name()
-    rows = with_computed(rows, name, result)
+def unpacked(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a struct column by its fields."""
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import indexes, let, total
-from spendcast.llm.frames import with_computed, with_fields
+from spendcast.llm.frames import unpacked, with_computed
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 5
@@ -95,10 +95,10 @@ def build_ledger(
     cut = with_computed(texts, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
     cut = with_computed(cut, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)))
     cut = with_computed(cut, "characters", F.concat_ws("", "words"))
-    measured = with_fields(cut, _measurements(abusive_words)).drop("text", "words", "lines", "characters")
+    measured = with_computed(cut, "measured", _measurements(abusive_words)).select("doc_id", "measured")
     failures = " | ".join(f"if({rule.fails_if}, {1 << rule.bit}L, 0L)" for rule in rules)
     tested = F.lit(sum(1 << bit for bit in bits)).cast("long")
-    return measured.withColumns({"failure_bits": F.expr(failures), "tested_bits": tested})
+    return unpacked(measured, "measured").withColumns({"failure_bits": F.expr(failures), "tested_bits": tested})
 
 
 def store_ledger(ledger: DataFrame, path: str) -> DataFrame:

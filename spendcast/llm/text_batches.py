@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendcast.llm.frames import with_fields
+from spendcast.llm.frames import private_name, unpacked
 from spendcast.llm.hashing import hash_ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -53,7 +53,9 @@ def with_text_results(
         parts = (compute(texts[rows]) for texts in batches for rows in _slices(texts, slice_bytes))
         return (batch.to_struct_array() for batch in _as_batches(parts, schema))
 
-    return with_fields(docs, text_results("text"))
+    # So marked, the function runs once however many filters use its results, and not at all if none is used.
+    name = private_name()
+    return unpacked(docs.withColumn(name, text_results.asNondeterministic()("text")), name)
 
 
 def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:

@@ -88,6 +88,13 @@ def test_the_model_grows_with_the_corpus_and_prefers_the_learned_order(spark):
     assert scores[1] < scores[0] < 0
 
 
+def test_texts_are_scored_once_and_only_if_the_score_is_used(spark):
+    docs = documents(spark, [(1, "a b")])
+    scored = with_model_score(docs, train_language_model(docs))
+    assert plan_of(scored.where("score < 0")).count("ArrowEvalPython") == 1
+    assert "ArrowEvalPython" not in plan_of(scored.select("text"))
+
+
 def test_an_empty_corpus_gives_an_empty_model(spark):
     model = train_language_model(documents(spark, []))
     assert with_model_score(documents(spark, []), model).isEmpty()
