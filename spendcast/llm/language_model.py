@@ -27,7 +27,7 @@ from spendcast.llm.text_batches import (
     release_memory,
     with_text_results,
 )
-from spendcast.session import checkpointed
+from spendcast.session import checkpointed, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 192 << 20
 
@@ -117,8 +117,10 @@ def train_language_model(
         yield pa.record_batch({"shard": [shard[0].as_py()], "bits": [bloom.build(*_summed(batches))]})
         release_memory()
 
-    partial = map_batches(docs.select("text"), count_locally, "shard long, keys binary, counts binary")
-    shards = checkpointed(partial.groupBy("shard").applyInArrow(build_shard, "shard long, bits binary"))
+    partial = map_batches(docs.select("text"), count_locally, "shard int, keys binary, counts binary")
+    # Shards are of equal size, so dealing them out in turn loads the tasks more evenly than hashing would.
+    dealt = partial.repartitionById(min(shard_count, shuffle_partitions(docs.sparkSession)), "shard")
+    shards = checkpointed(dealt.groupBy("shard").applyInArrow(build_shard, "shard long, bits binary"))
     (filter_bytes,) = shards.agg(F.sum(F.length("bits"))).first()
     estimator = Estimator(order, bloom, smoothing, token_counts.total, token_counts.distinct)
     return LanguageModel(estimator, token_counts, shards, shard_count, filter_bytes or 0)
