@@ -22,7 +22,11 @@ _CACHE_BYTES = 64 << 20
 _WORDS_AT_ONCE = 512
 # The bytes that surely begin no white space, which beyond ASCII begins with C2, E1, E2 or E3.
 _VISIBLE = bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
-_TRIAL_TEXTS = ("It's a  test of the\n\n text, , \t isn't it ? 1 23 ", " x   y ́e ΟΔΟΣ Σ 's", "a\n b.\nC,d!\n\ne?")
+_TRIAL_TEXTS = (
+    "It's a  test of the\n\n text, , \t isn't it ? 1 23 ",
+    " x \u00a0 y \u0301e ΟΔΟΣ Σ 's",
+    "a\n b.\nC,d!\n\ne?",
+)
 
 
 @dataclass(frozen=True)

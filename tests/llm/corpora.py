@@ -15,12 +15,12 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "ÄRGER İstanbul ΟΔΟΣ ärger a b c \x1c\x85",
+    "ÄRGER İstanbul ΟΔΟΣ ärger a\u00a0b\u2003c \x1c\x85",
     "😀 two 😀😀 emoji 𝔘 and 中文字符",
     "nul\x00and\x01control\x02 characters",
     "line\r\nline\r\nline\n\n \nline",
     "spaces at the end   ",
-    "<|endoftext|> it's  isn't é ́",
+    "<|endoftext|> it's  isn't e\u0301 \u0301",
     "x" * 5000,
     "again " * 300,
 )

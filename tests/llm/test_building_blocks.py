@@ -23,7 +23,7 @@ def test_ranges_of_every_length_get_their_xxh64():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text(" \t\n\x00aZÄ😀 ", max_size=12), min_size=1, max_size=6))
+@given(st.lists(st.none() | st.text(" \t\n\x00aZÄ😀\u00a0", max_size=12), min_size=1, max_size=6))
 def test_words_are_cut_like_by_a_pattern(texts):
     words = Words.of(pa.array(["sliced off", *texts], pa.string())[1:])
     expected = [words_of(lower(text)) for text in texts]

@@ -46,7 +46,7 @@ def sequence_lengths(placed, capacity):
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_encoding_word_by_word_changes_no_id(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 100_000)
-    draw, parts = random.Random(0), [*"    \n\t\r\x1c\x85  　́aZ1.'éΣ中😀", "'s", "the"]
+    draw, parts = random.Random(0), [*"    \n\t\r\x1c\x85\u00a0\u2003\u3000\u0301aZ1.'éΣ中😀", "'s", "the"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(4000))]
     vocabulary = Vocabulary.load(spark, name, 7)
     assert vocabulary.word_by_word
