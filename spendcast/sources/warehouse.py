@@ -194,7 +194,9 @@ class Warehouse:
         rows = self._scan(table.with_columns(**{_WRITTEN_IN: "bigint"}), folder)
         if table.key:
             newest = F.max_by(F.struct(*table.columns), F.struct(*table.newest_by, _WRITTEN_IN))
-            return rows.groupBy(*table.key).agg(newest.alias("newest")).select("newest.*")
+            # Taken from the grouping and not from the struct, the key lets filters and semi-joins reach the scan.
+            columns = (name if name in table.key else f"newest.{name}" for name in table.columns)
+            return rows.groupBy(*table.key).agg(newest.alias("newest")).select(*columns)
         groups = Table(_REPLACED, {name: table.columns[name] for name in table.replaced_by}, "")
         replaced_in = F.regexp_extract(F.input_file_name(), r".*/batch-(\d+)/", 1).cast("bigint")
         replaced = self.read_attached(table, groups).withColumn("replaced_in", replaced_in)

@@ -76,6 +76,16 @@ def test_an_upsert_writes_only_its_own_rows_until_they_outweigh_the_table(target
     assert (target.generation(KEYED), stored_rows(target, KEYED)) == (2, len(newer) + 2)
 
 
+def test_looking_up_some_keys_does_not_shuffle_the_whole_table(target, frame, capsys):
+    for value in ("old", "new"):
+        target.upsert(KEYED, frame((1, value), (2, value)))
+    found = target.read(KEYED).join(F.broadcast(frame((1, None))), "id", "left_semi")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert_same_rows(found, [(1, "new")])
+
+
 def test_replacing_rows_writes_only_the_new_ones(target, frame):
     def replace(keys, *rows):
         target.replace_rows(GROUPED, frame(*((key, None) for key in keys)), frame(*rows))
