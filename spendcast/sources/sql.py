@@ -22,23 +22,24 @@ def run_sql(
 
     With `models`, `predict_roi(search_engine, social_media, video, email).predicted_revenue` calls the latest version
     of the model of that name. Names are looked up anew for every statement, so it sees all that was written before.
-    Values are bound to `:name` or `?` markers and are never read as SQL, whatever quotes they hold.
+    Values are bound to `:name` or `?` markers and are never read as SQL, whatever quotes they hold. An INSERT only
+    ever changes the first warehouse.
     """
     warehouses = [warehouses] if isinstance(warehouses, Warehouse) else warehouses
-    words, holders = set(re.findall(r"\b[a-z]\w*", text.lower(), re.ASCII)), {}
+    own, words = warehouses[0], set(re.findall(r"\b[a-z]\w*", text.lower(), re.ASCII))
     for table in map(table_named, words):
         if holder := next((warehouse for warehouse in warehouses if warehouse.exists(table)), None):
-            holders[table.name] = holder
             # Unlike a bare scan, a view with a filter can't be inserted into behind the warehouse's back.
             holder.read(table).where("true").createOrReplaceTempView(table.name)
     if models:
         models.register_functions(words)
-    if (insert := _INSERT.match(text)) and (holder := holders.get(insert["name"].lower())):
+    if insert := _INSERT.match(text):
         table = table_named(insert["name"])
-        write = holder.append if insert["mode"].upper() == "INTO" else holder.overwrite
-        write(table, rows := _rows_to_insert(holder, table, text[insert.end() :], values))
+        rows = _rows_to_insert(own, table, text[insert.end() :], values)
+        write = own.append if insert["mode"].upper() == "INTO" else own.overwrite
+        write(table, rows)
         return rows.selectExpr("count(*) AS rows_inserted")
-    return warehouses[0].spark.sql(text, values)
+    return own.spark.sql(text, values)
 
 
 def _rows_to_insert(holder: Warehouse, table: Table, rest_of_statement: str, values: Values) -> DataFrame:

@@ -61,6 +61,15 @@ def test_each_statement_sees_the_latest_rows_and_the_latest_model(spark, target)
     assert_same_rows(target.read(BUDGETS), STARTING_BUDGETS)
 
 
+def test_an_insert_never_changes_a_warehouse_that_is_only_read(odd, target):
+    source = odd.working_copy(BUDGETS)
+    with pytest.raises(FileNotFoundError):
+        run_sql([target, source], f"INSERT INTO {BUDGETS.name} VALUES ('May', 1, 1, 1, 1, 1)")
+    with pytest.raises(PySparkException):
+        run_sql([target, source], f"INSERT INTO `{BUDGETS.name}` VALUES ('May', 1, 1, 1, 1, 1)")
+    assert_same_rows(source.read(BUDGETS), odd.read(BUDGETS))
+
+
 def test_no_write_gets_long_text_into_a_limited_column(spark, target):
     target.overwrite(BUDGETS, starting_budgets(spark))
     target.register("limited", [BUDGETS])
