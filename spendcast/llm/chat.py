@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import let, running
-from spendcast.llm.frames import broadcast_if_few
 from spendcast.session import checkpointed
 
 TURNS_PER_PART = 4096
 
-_MESSAGE_KEY = ("conversation", "message")
+_MESSAGE_KEY = ["conversation", "message"]
+_SEGMENT_KEY = ["conversation", "segment"]
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,9 @@ def format_conversations(
     A conversation of more than `turns_per_part` messages continues in further parts, so that no row is unbounded.
     """
     messages = _messages(turns)
-    prefixes = _prefix_hashes(messages.select(*_MESSAGE_KEY).distinct(), turns_per_part)
-    kept = prefixes.select(*_MESSAGE_KEY, "position").join(checkpointed(_maximal(prefixes)), "conversation")
+    prefixes = _prefix_hashes(messages.select(_MESSAGE_KEY).distinct())
+    kept_segments = checkpointed(prefixes.select(_SEGMENT_KEY).distinct().join(_maximal(prefixes), "conversation"))
+    kept = prefixes.join(kept_segments, _SEGMENT_KEY).select(*_MESSAGE_KEY, "position", "n_copies")
     header = F.concat(F.lit(template.opening), template.defused(F.col("message.role")), F.lit(template.after_role))
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
     written = F.struct(
@@ -64,9 +65,10 @@ def format_conversations(
         F.when(F.col("message.role").isin(*template.trained_roles), F.length(body)).alias("trained_length"),
     )
     parts = (
-        messages.join(kept, list(_MESSAGE_KEY))
+        messages.dropDuplicates(_MESSAGE_KEY)
+        .join(kept, _MESSAGE_KEY)
         .groupBy("conversation", "n_copies", F.expr(f"position DIV {turns_per_part}").alias("part"))
-        .agg(F.sort_array(F.collect_set(written)).alias("messages"))
+        .agg(F.sort_array(F.collect_list(written)).alias("messages"))
     )
     return parts.select(
         "conversation.conv_id",
@@ -88,25 +90,27 @@ def _messages(turns: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_hashes(messages: DataFrame, turns_per_segment: int) -> DataFrame:
+def _prefix_hashes(messages: DataFrame) -> DataFrame:
     """Return each message's `position`, the 128-bit hash of the `prefix` that it ends, and that of the one `before`.
 
-    A prefix's hash is the XOR of its messages' hashes, each salted with its position. Windows run over segments of a
-    conversation, and a later segment adds what the earlier ones sum to, so a huge conversation is spread over tasks.
+    A prefix's hash is the XOR of its messages' hashes, each salted with its position. All messages are cut, in their
+    order, into one `segment` per task. Windows stay within a segment and add what the conversation's earlier ones sum
+    to, so a huge conversation is spread over tasks however its turns are numbered.
     """
-    segment = F.expr(f"greatest(message.turn, 0) DIV {turns_per_segment}")
-    in_segment = Window.partitionBy("conversation", "segment").orderBy("message")
+    in_segment = Window.partitionBy(_SEGMENT_KEY).orderBy("message")
     so_far = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     halves = ("high", "low")
 
-    numbered = checkpointed(messages.withColumn("segment", segment).withColumn("one", F.lit(1)))
-    numbered = _with_earlier_segments(numbered, F.sum, ["one"])
+    # The cuts come from a random sample, so all later steps must read one frozen copy.
+    segmented = checkpointed(messages.repartitionByRange(*_MESSAGE_KEY).withColumn("segment", F.spark_partition_id()))
+    numbered = _with_earlier_segments(segmented.withColumn("one", F.lit(1)), F.sum, ["one"])
     numbered = numbered.withColumn("position", F.col("earlier_one") + F.row_number().over(in_segment) - 1)
     own = {half: F.xxhash64(F.lit(half), "position", "message.role", "message.digest") for half in halves}
     hashed = numbered.withColumns(own).withColumns({f"rolled_{half}": F.bit_xor(half).over(so_far) for half in halves})
     rolled = {half: F.col(f"rolled_{half}").bitwiseXOR(F.col(f"earlier_{half}")) for half in halves}
     return _with_earlier_segments(checkpointed(hashed), F.bit_xor, halves).select(
         *_MESSAGE_KEY,
+        "segment",
         "position",
         F.struct(*(rolled[half].alias(half) for half in halves)).alias("prefix"),
         F.struct(*(rolled[half].bitwiseXOR(F.col(half)).alias(half) for half in halves)).alias("before"),
@@ -117,10 +121,11 @@ def _with_earlier_segments(rows: DataFrame, combine: Callable[[str], Column], co
     """Add `earlier_<column>`: the aggregate of the conversation's earlier segments, and 0 in its first."""
     earlier = Window.partitionBy("conversation").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     names = [f"earlier_{name}" for name in columns]
-    segments = rows.groupBy("conversation", "segment").agg(*(combine(name).alias(name) for name in columns))
-    carried = segments.select("conversation", "segment", *(combine(name).over(earlier) for name in columns))
-    carried = checkpointed(carried.toDF("conversation", "segment", *names).dropna(subset=names))
-    return rows.join(broadcast_if_few(carried), ["conversation", "segment"], "left").fillna(0, names)
+    segments = rows.groupBy(_SEGMENT_KEY).agg(*(combine(name).alias(name) for name in columns))
+    carried = segments.select(*_SEGMENT_KEY, *(combine(name).over(earlier) for name in columns))
+    # Only a segment's first conversation can have begun earlier, so at most one row per shuffle partition remains.
+    carried = checkpointed(carried.toDF(*_SEGMENT_KEY, *names).dropna(subset=names))
+    return rows.join(F.broadcast(carried), _SEGMENT_KEY, "left").fillna(0, names)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

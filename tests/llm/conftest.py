@@ -1,4 +1,4 @@
-"""The generated documents, as a table and as Python rows."""
+"""The generated documents, as a table and as Python rows, and the plans that large tables get."""
 
 import pytest
 
@@ -13,3 +13,10 @@ def corpus(spark, larger_dir):
 @pytest.fixture(scope="session")
 def corpus_rows(corpus):
     return [tuple(row) for row in corpus.select("doc_id", "text").collect()]
+
+
+@pytest.fixture
+def large_table_plans(setting):
+    """Keep Spark from merging small partitions and from broadcasting small tables of its own accord."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,11 +1,12 @@
 """Collapsing and rendering against comparing every pair of conversations. All chat turns are made up."""
 
 import random
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendcast.llm import queries
+from spendcast.llm import chat, queries
 from spendcast.llm.chat import ChatTemplate, format_conversations
 from spendcast.session import literal_frame
 from tests.compare import assert_same_rows
@@ -32,7 +33,7 @@ def brute_force(conversations, turns_per_part):
 
 
 @pytest.mark.parametrize("turns_per_part", [3, 4096])
-def test_only_maximal_conversations_stay(spark, turns_per_part):
+def test_only_maximal_conversations_stay(spark, large_table_plans, turns_per_part):
     draw, choices = random.Random(0), [("user", "a"), ("assistant", "a"), ("user", "b")]
     conversations = {conv_id: draw.choices(choices, k=draw.randint(1, 7)) for conv_id in range(150)}
     conversations |= {150 + number: conversations[number][:5] for number in range(50)}
@@ -45,6 +46,17 @@ def test_only_maximal_conversations_stay(spark, turns_per_part):
     assert_same_rows(found.drop("trained_spans"), brute_force(conversations, turns_per_part))
 
 
+def test_the_messages_of_a_crowded_turn_are_spread_over_tasks(spark, large_table_plans):
+    texts = sorted((f"message {number}" for number in range(6000)), key=lambda text: md5(text.encode()).hexdigest())
+    crowd = [("user", text) for text in texts]
+    conversations = {1: crowd[:1500], 2: crowd, 3: [("user", "again")]}
+    rows = [(conv_id, 0, *message) for conv_id, messages in conversations.items() for message in messages]
+    found = format_conversations(turns_frame(spark, rows + rows[-1:] * 6000), turns_per_part=50)
+    assert_same_rows(found.drop("trained_spans"), brute_force(conversations, 50))
+    segments = chat._prefix_hashes(chat._messages(turns_frame(spark, rows))).groupBy("segment").count()
+    assert max(size for _, size in segments.collect()) < len(rows) / 4
+
+
 def test_nulls_ties_markers_and_long_texts(spark):
     long = "é" * 1_500_000
     rows = [
