@@ -29,6 +29,7 @@ from spendcast.llm.hashing import hash_ranges, scramble
 from spendcast.llm.perfect_hash import PerfectHash
 from spendcast.llm.text_batches import BATCH_BYTES, Columns, binary_array, map_batches, offsets_of, text_slices
 from spendcast.llm.tokenizing import ID_TYPE, Vocabulary
+from spendcast.operators.skew import crowded_keys
 from spendcast.session import checkpointed, literal_frame
 from spendcast.sources import storage
 
@@ -180,9 +181,17 @@ def _write_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str, id_type:
                 yield {"doc_id": batch["doc_id"]} | place
                 written += len(ids)
 
+    return map_batches(_in_id_order(docs), write, "doc_id long, shard long, n_tokens long, offset long")
+
+
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    """A range can't split an id, so one with more rows than a task's share shrinks to its first text beforehand."""
     keyed = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    ordered = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered, write, "doc_id long, shard long, n_tokens long, offset long")
+    if crowded := [key.doc_id for key in crowded_keys(keyed, "doc_id").collect()]:
+        is_crowded = F.col("doc_id").isin(crowded)
+        firsts = keyed.where(is_crowded).groupBy("doc_id").agg(F.min(F.coalesce("text", F.lit(""))))
+        keyed = keyed.where(~is_crowded).union(firsts)
+    return keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
 
 def _write_index(places: DataFrame, store: TokenStore) -> None:

@@ -10,9 +10,10 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
-from spendcast.llm import queries, tokenizing
+from spendcast.llm import queries, token_store, tokenizing
 from spendcast.llm.packing import Packing, assemble_sequences, cut_into_pieces, with_placement
 from spendcast.llm.token_store import TokenReader, TokenStore, write_token_store
 from spendcast.llm.tokenizing import Vocabulary
@@ -86,6 +87,16 @@ def test_odd_rows_survive_the_store(spark, tmp_path, setting, end_id, id_type):
         write_token_store(documents(spark, []), vocabulary, str(folder))
 
 
+def test_crowded_ids_shrink_to_their_first_text_before_the_sort(spark, tmp_path, large_table_plans):
+    texts = {key: f"text {key}" for key in range(400)} | {7: "draft 0", 8: None}
+    docs = documents(spark, [*texts.items(), *((key, f"draft {number}") for key in (7, 8) for number in range(400))])
+    sizes = token_store._in_id_order(docs).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 100
+    store = write_token_store(docs, Vocabulary.load(spark, BYTES, 0), str(tmp_path / "store"))
+    expected = zip(texts, map(packed, encode(BYTES, texts.values(), 0)))
+    assert_same_rows(store.fetch(docs).select("doc_id", "ids"), expected)
+
+
 def test_no_documents_make_an_empty_store_and_no_sequences(spark, tmp_path):
     vocabulary = Vocabulary.load(spark, BYTES, 0)
     store = write_token_store(documents(spark, []), vocabulary, str(tmp_path / "store"))
