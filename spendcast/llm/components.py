@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.llm.frames import salted_join
 from spendcast.llm.text_batches import Columns, map_batches
+from spendcast.operators.skew import crowded_keys
 from spendcast.session import checkpointed
 
 MAX_LEFTOVER_LINKS = 500_000
@@ -19,8 +21,8 @@ Links = tuple[np.ndarray, np.ndarray]
 def connected_components(links: DataFrame, max_leftover_links: int = MAX_LEFTOVER_LINKS) -> DataFrame:
     """Return each `node` of the links (`a`, `b`) with its `component`, which is named after one of its nodes.
 
-    In each step every node merges into its neighbor of the lowest hash, which is an aggregate and so copes with
-    nodes of any degree. The number of steps grows with the logarithm of the largest component, even for a chain.
+    In each step every node merges into its neighbor of the lowest hash. That is an aggregate, and the joins salt the
+    nodes of high degree. The number of steps grows with the logarithm of the largest component, even for a chain.
     Once a step leaves at most `max_leftover_links` between the merged nodes, one task resolves those.
     """
     links, merges = checkpointed(links.select("a", "b")), []
@@ -30,9 +32,9 @@ def connected_components(links: DataFrame, max_leftover_links: int = MAX_LEFTOVE
         lowest = F.expr(f"min_by(neighbor, xxhash64({step}, neighbor)) AS leader")
         leaders = checkpointed(ends.groupBy("node").agg(lowest))
         merges.append(leaders)
+        with_first_leader = salted_join(links, leaders.toDF("a", "leader_a"), crowded_keys(links, "a"))
         links = checkpointed(
-            links.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
+            salted_join(with_first_leader, leaders.toDF("b", "leader_b"), crowded_keys(links, "b"))
             .where("leader_a != leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
             .distinct()
@@ -42,7 +44,7 @@ def connected_components(links: DataFrame, max_leftover_links: int = MAX_LEFTOVE
 
     components = map_batches(links.coalesce(1), _resolve_leftovers, "node long, component long")
     for leaders in reversed(merges):
-        merged = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        merged = salted_join(leaders, components.toDF("leader", "component"), crowded_keys(leaders, "leader"), "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

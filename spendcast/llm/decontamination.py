@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import indexes, let
-from spendcast.llm.frames import DOCUMENT_KEY, broadcast_if_few, join_by_document, keyed_texts
+from spendcast.llm.frames import DOCUMENT_KEY, broadcast_if_few, join_by_document, keyed_texts, salted_join
 from spendcast.llm.text_batches import Columns, Words, enumerate_runs, map_batches, text_slices, with_text_results
-from spendcast.session import checkpointed
+from spendcast.session import checkpointed, shuffle_partitions
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -65,16 +65,12 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Mat
         shingles.join(_corpus_frequencies(docs, _Sieve.of(shingles, matching)), "shingle", "left")
         .withColumn("rank", F.row_number().over(by_rarity))
         .where(F.col("rank") <= F.col("spare") + 1)
-        .select("window_id", "shingle", "offset")
+        .select("window_id", "shingle", "offset", "frequency")
         .join(windows, "window_id")
     )
     postings = _postings(docs, _Sieve.of(prefixes, matching), matching.window_words)
-    (prefix_bytes,) = prefixes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("words"))).first()
-    if (prefix_bytes or 0) <= matching.max_broadcast_bytes:
-        prefixes = F.broadcast(prefixes)
-
     matches = (
-        postings.join(prefixes, "shingle")
+        _candidates(postings, prefixes, matching.max_broadcast_bytes)
         .withColumns({"first_word": F.col("position") - F.col("offset"), "window_size": F.size("words")})
         .where("window_size <= n_words AND first_word BETWEEN 0 AND n_words - window_size")
         .where(_missing_shingles() <= F.col("spare"))
@@ -178,6 +174,17 @@ def _missing_shingles() -> Column:
     return F.size(F.array_remove(same, True))
 
 
+def _candidates(postings: DataFrame, prefixes: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Join by shingle. If the prefixes are too large to broadcast, their frequencies tell which shingles to salt."""
+    (prefix_bytes,) = prefixes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("words"))).first()
+    if (prefix_bytes or 0) <= max_broadcast_bytes:
+        return postings.join(F.broadcast(prefixes), "shingle")
+    frequencies = prefixes.select("shingle", "frequency").distinct()
+    fair_share = (frequencies.agg(F.sum("frequency")).first()[0] or 1) / shuffle_partitions(postings.sparkSession)
+    sizes = frequencies.select("shingle", F.ceil(F.col("frequency") / fair_share).alias("pieces"))
+    return salted_join(postings, prefixes, sizes.where("pieces > 1"))
+
+
 def _corpus_frequencies(docs: DataFrame, sieve: _Sieve) -> DataFrame:
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):

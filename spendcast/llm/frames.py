@@ -1,10 +1,12 @@
-"""Attaching results to documents, whatever other columns they have and however often they repeat."""
+"""Attaching results to rows, whatever other columns they have and however often they or their keys repeat."""
 
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.operators.skew import crowded_keys
+
 DOCUMENT_KEY = ("doc_id", "text_key")
 MAX_BROADCAST_ROWS = 500_000
 
@@ -49,3 +51,28 @@ def join_by_document(docs: DataFrame, results: DataFrame, how: str = "left") ->
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count narrow, checkpointed rows and broadcast them if they are few. Otherwise a join shuffles them."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two narrow, checkpointed tables: by broadcast if `lookup` has few rows, and else by a salted shuffle."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, crowded_keys(rows, key), how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, crowded: DataFrame, how: str = "inner") -> DataFrame:
+    """Make an inner or left join in which no key of `rows` crowds a task.
+
+    `crowded` has the join's key and its `pieces`, for fewer keys than there are tasks. The rows of such a key are dealt
+    into that many pieces, and each piece gets its own copy of the key's rows in `lookup`.
+    """
+    key, listed = crowded.columns[0], crowded.toArrow()
+    if not listed.num_rows:
+        return rows.join(lookup, key, how)
+    salt = private_name()
+    crowded = F.broadcast(rows.sparkSession.createDataFrame(listed).toDF(key, salt))
+    pieces = F.coalesce(salt, F.lit(1))
+    own_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
+    dealt = rows.join(crowded, key, "left").withColumn(salt, own_piece)
+    copies = lookup.join(crowded, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copies, [key, salt], how).drop(salt)

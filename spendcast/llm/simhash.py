@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
-from spendcast.llm.frames import DOCUMENT_KEY, broadcast_if_few, join_by_document, keyed_texts
+from spendcast.llm.frames import DOCUMENT_KEY, broadcast_if_few, join_by_document, keyed_texts, look_up
 from spendcast.llm.text_batches import Columns, Words, enumerate_runs, with_text_results
 from spendcast.llm.trie_join import hamming_links
 from spendcast.session import checkpointed
@@ -59,11 +59,10 @@ def near_duplicate_groups(
         .where("size > 1 OR component IS NOT NULL")
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    # Adaptive execution splits a crowded key of a join only if neither side comes straight from an aggregation.
     totals = checkpointed(grouped.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("size")))
-    groups = checkpointed(grouped.select("fingerprint", "component").join(broadcast_if_few(totals), "component"))
+    groups = checkpointed(look_up(grouped.select("fingerprint", "component"), totals, "component"))
     first = F.coalesce("first", rank)
-    return members.join(broadcast_if_few(groups), "fingerprint", "left").select(
+    return look_up(members, groups, "fingerprint", "left").select(
         *DOCUMENT_KEY,
         "fingerprint",
         first["doc_id"].alias("component_id"),

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendcast.llm import queries
 from spendcast.llm.decontamination import Matching, drop_contaminated, find_matches, with_contamination
@@ -61,6 +62,13 @@ def test_odd_rows_match_as_by_brute_force(spark, matching):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), brute_force(rows, ITEMS))
 
 
+def test_an_item_that_every_document_quotes_is_verified_by_several_tasks(spark, large_table_plans):
+    docs = documents(spark, [(number, f"w{number} said good morning") for number in range(1000)])
+    found = find_matches(docs, items_frame(spark, [(1, "Good morning")]), Matching(max_broadcast_bytes=0))
+    assert_same_rows(found.select("doc_id", "first_word"), [(number, 2) for number in range(1000)])
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 600
+
+
 def test_partial_containment_finds_every_stretch_with_enough_shingles(spark):
     rows, item = [(number, prose(number, 300, 4)) for number in range(6)], prose(99, 8, 4).split()
     expected = [

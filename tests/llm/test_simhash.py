@@ -6,8 +6,9 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from spendcast.llm import queries
+from spendcast.llm import frames, queries
 from spendcast.llm.components import connected_components
 from spendcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from spendcast.llm.trie_join import hamming_links
@@ -76,6 +77,15 @@ def test_odd_rows_are_grouped_as_by_brute_force(spark):
     assert_same_rows(found.select("doc_id", "fingerprint", "component_id", "group_size"), expected)
 
 
+def test_a_large_group_of_copies_is_split_when_the_groups_cannot_be_broadcast(spark, large_table_plans, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    rows = [(number, prose(max(number, 900), 30)) for number in range(1000)]
+    found = near_duplicate_groups(documents(spark, rows))
+    expected = [(doc_id, *rest) for doc_id, _, *rest in brute_force(rows)]
+    assert_same_rows(found.select("doc_id", "component_id", "group_size"), expected)
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 600
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long = prose(1, 3000, 10**6)
     copies = [(5, long), (3, f"{long} more"), (3, f"{long} more"), (None, long)]
