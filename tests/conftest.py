@@ -13,6 +13,18 @@ from tests import small_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests are thousands of tiny jobs, whose time goes into compiling code, describing plans and creating files.
+_LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "50",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,11 +33,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[*]", settings)
+    session = create_session("local[*]", settings | _LOW_OVERHEAD)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
