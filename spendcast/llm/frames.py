@@ -38,13 +38,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
 
-def join_by_document(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join results that have one row per `DOCUMENT_KEY` to the documents that they were computed from."""
+def join_by_document(docs: DataFrame, results: DataFrame, how: str = "left", text_key: str | None = None) -> DataFrame:
+    """Join results that have one row per `DOCUMENT_KEY` to the documents that they were computed from.
+
+    `text_key` names a column that has the key of each text already, so that earlier joins needn't carry the texts.
+    """
     own_key, their_id, their_key = private_name(), private_name(), private_name()
     replaced = [name for name in results.columns if name not in DOCUMENT_KEY]
     results = results.withColumnsRenamed({"doc_id": their_id, "text_key": their_key})
     same = F.col("doc_id").eqNullSafe(F.col(their_id)) & (F.col(own_key) == F.col(their_key))
-    keyed = docs.withColumn(own_key, F.xxhash64("text")).drop(*replaced)
+    keyed = docs.withColumn(own_key, F.col(text_key) if text_key else F.xxhash64("text")).drop(*replaced)
     return keyed.join(results, same, how).drop(own_key, their_id, their_key)
 
 

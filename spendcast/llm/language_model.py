@@ -3,11 +3,15 @@
 Every n-gram of the training texts is counted and stored, singletons too, in about one and a half bytes. The filter
 therefore grows with the corpus. While it fits a size limit it is broadcast, and scoring needs no shuffle. Beyond the
 limit the probes travel to the filter's shards instead, which gives the very same scores.
+
+Counts and probes are each larger than the compressed texts. So the counts leave the disk once the filter is built, and
+probes travel in waves, each of which frees its disk for the next.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +31,15 @@ from spendcast.llm.text_batches import (
     release_memory,
     with_text_results,
 )
-from spendcast.session import checkpointed, shuffle_partitions
+from spendcast.session import settled, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 192 << 20
 
 _SCORE_COLUMNS = "n_tokens long, score double"
 _BLOCK_BYTES = 4 * SLICE_BYTES
 _BLOCKS_PER_PROBING_TASK = 2
+_SHARDS_PER_BUILDING_TASK = 8
+_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -118,9 +124,11 @@ def train_language_model(
         release_memory()
 
     partial = map_batches(docs.select("text"), count_locally, "shard int, keys binary, counts binary")
+    # A task sorts the counts of its shards, and would spill those of many.
+    tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(shard_count / _SHARDS_PER_BUILDING_TASK))
     # Shards are of equal size, so dealing them out in turn loads the tasks more evenly than hashing would.
-    dealt = partial.repartitionById(min(shard_count, shuffle_partitions(docs.sparkSession)), "shard")
-    shards = checkpointed(dealt.groupBy("shard").applyInArrow(build_shard, "shard long, bits binary"))
+    dealt = partial.repartitionById(min(shard_count, tasks), "shard")
+    shards = settled(dealt.groupBy("shard").applyInArrow(build_shard, "shard long, bits binary"))
     (filter_bytes,) = shards.agg(F.sum(F.length("bits"))).first()
     estimator = Estimator(order, bloom, smoothing, token_counts.total, token_counts.distinct)
     return LanguageModel(estimator, token_counts, shards, shard_count, filter_bytes or 0)
@@ -156,8 +164,9 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
     estimator, shard_count = model.estimator, model.shard_count
     (text_bytes,) = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()
     block_count = (text_bytes or 0) // _BLOCK_BYTES + 1
+    waves = min(_WAVES, block_count)
     # A shard is copied as often as it takes to keep the questions to one copy within bounds.
-    copies = math.ceil(block_count / (_BLOCKS_PER_PROBING_TASK * shard_count))
+    copies = math.ceil(block_count / (waves * _BLOCKS_PER_PROBING_TASK * shard_count))
 
     def ask(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         keys = np.unique_counts(Tokens.of(rows["text"].combine_chunks()).ngrams(estimator.order)).values
@@ -177,17 +186,25 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = estimator.score(rows["text"].combine_chunks(), lambda _: levels)
         return pa.table({name: rows[name] for name in DOCUMENT_KEY} | scores)
 
-    texts = keyed_texts(docs).distinct().withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(block_count)))
-    questions = texts.groupBy("block").applyInArrow(ask, "asker long, shard long, keys binary")
+    blocks = keyed_texts(docs).withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(block_count)))
     shard_copies = model.shards.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))"))
-    answers = (
-        questions.withColumn("copy", F.col("asker") % copies)
-        .groupBy("shard", "copy")
-        .cogroup(shard_copies.groupBy("shard", "copy"))
-        .applyInArrow(answer, "asker long, shard long, levels binary")
-    )
-    answered = texts.groupBy("block").cogroup(answers.groupBy("asker"))
-    return join_by_document(docs, answered.applyInArrow(score, f"doc_id long, text_key long, {_SCORE_COLUMNS}"))
+
+    def score_wave(wave: int) -> DataFrame:
+        # One shuffle of the texts serves the removal of copies, the questions and the scores.
+        texts = blocks.where(F.col("block") % waves == wave).repartition("block").distinct()
+        questions = texts.groupBy("block").applyInArrow(ask, "asker long, shard long, keys binary")
+        answers = (
+            questions.withColumn("copy", F.expr(f"asker DIV {waves} % {copies}"))
+            .groupBy("shard", "copy")
+            .cogroup(shard_copies.groupBy("shard", "copy"))
+            .applyInArrow(answer, "asker long, shard long, levels binary")
+        )
+        answered = texts.groupBy("block").cogroup(answers.groupBy("asker"))
+        return answered.applyInArrow(score, f"doc_id long, text_key long, {_SCORE_COLUMNS}")
+
+    # No wave needs the disk after the last one, which therefore runs when its scores are read.
+    earlier = [settled(score_wave(wave)) for wave in range(waves - 1)]
+    return join_by_document(docs, reduce(DataFrame.union, earlier, score_wave(waves - 1)))
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from spendcast.llm.text_batches import (
     text_slices,
     with_text_results,
 )
-from spendcast.session import checkpointed
+from spendcast.session import checkpointed, settled
 
 _END_TOKEN = 0
 _KEYS_COUNTED_AT_ONCE = 2_000_000
@@ -78,7 +78,7 @@ def count_tokens(docs: DataFrame) -> TokenCounts:
             yield {"token": keys.view(np.int64), "count": counts}
 
     partial = map_batches(docs.select("text"), count_locally, "token long, count long")
-    table = checkpointed(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    table = settled(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = table.agg(F.sum("count"), F.count("*")).first()
     return TokenCounts(table, total or 0, distinct)
 

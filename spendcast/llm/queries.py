@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm import chat, decontamination, language_id, packing, pii, quality, secret_scan, simhash
+from spendcast.llm.frames import join_by_document, keyed_texts
 from spendcast.llm.language_model import train_language_model, with_model_score
 from spendcast.llm.ngrams import with_unigram_score
 from spendcast.llm.spans import listed
 from spendcast.llm.token_store import write_token_store
 from spendcast.llm.tokenizing import Vocabulary
-from spendcast.session import new_working_folder
+from spendcast.session import new_working_folder, settled
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,7 +22,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a Bloom filter model learned from nine tenths of them, and with exact unigrams."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(10, 0))
     model = train_language_model(docs.where("NOT held_out"))
-    scored = with_unigram_score(with_model_score(docs, model), model.token_counts)
+    # Both scores start from the table. One after the other, the first would shuffle all texts for the second.
+    base = settled(with_unigram_score(keyed_texts(docs), model.token_counts).drop("text").distinct())
+    scored = with_model_score(docs.withColumn("text_key", F.xxhash64("text")), model)
+    scored = join_by_document(scored, base, text_key="text_key")
     train_tokens = F.lit(model.token_counts.total).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
 

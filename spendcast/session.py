@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than most small jobs run.
@@ -60,6 +61,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows and free the disk that their shuffles took, which Spark otherwise holds until a later cleanup."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        # The setting holds for frames made under it. A new frame also has its own shuffles, so `rows` stays usable.
+        return checkpointed(rows.select("*"))
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost partitions are recomputed."""

@@ -2,11 +2,17 @@
 
 import math
 import random
+import re
+import time
 import zlib
 from collections import Counter
+from contextlib import suppress
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
 from spendcast.llm import language_model, queries
 from spendcast.llm.bloom import LogFrequencyBloom
@@ -57,6 +63,22 @@ def quantized_scorer(texts, order):
     return lambda text: sum(times * math.log10(probability(ngram)) for ngram, times in ngrams(text).items())
 
 
+def shuffle_files():
+    local_folder = Path(SparkFiles.getRootDirectory()).parents[1]
+    return set(local_folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+
+def assert_little_is_left_on_disk(files_before, most_bytes):
+    deadline = time.monotonic() + 3
+    while True:
+        with suppress(FileNotFoundError):
+            left = sum(path.stat().st_size for path in shuffle_files() - files_before)
+            if left <= most_bytes:
+                return
+            assert time.monotonic() < deadline, f"{left} bytes of shuffle files are left"
+        time.sleep(0.1)
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_odd_rows_score_as_with_exact_counts(spark, order):
     rows = [*odd_documents(), (200, "never seen w1 w2")]
@@ -78,6 +100,32 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatc
     assert_same_rows(routed.select(*columns), with_model_score(docs, model).select(*columns))
 
 
+def test_counts_and_probes_leave_the_disk_once_they_are_used(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 50_000)
+    rows = [(number, prose(number, 1_000, 100_000)) for number in range(100)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs, before = spark.read.parquet(str(tmp_path / "docs")), shuffle_files()
+    assert before
+    model = train_language_model(docs, ngrams_per_shard=50_000)
+    assert_little_is_left_on_disk(before, 10_000)
+    routed = with_model_score(docs, model, max_broadcast_bytes=0)
+    assert_little_is_left_on_disk(before, 10_000)
+    assert_same_rows(routed.select("doc_id", "score"), with_model_score(docs, model).select("doc_id", "score"))
+    assert_little_is_left_on_disk(before, 2 * sum(len(text) for _, text in rows))
+
+
+def test_no_join_of_the_query_carries_texts_if_the_filter_is_large(spark, monkeypatch, tmp_path, large_table_plans):
+    rows = [(doc_id, text and text[:2_000]) for doc_id, text in odd_documents()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = queries.language_model_scores(spark, str(tmp_path))
+    monkeypatch.setattr(queries, "with_model_score", partial(with_model_score, max_broadcast_bytes=0))
+    routed = queries.language_model_scores(spark, str(tmp_path))
+    joined = re.findall(r"Project (\[.*)\n.*SortMergeJoin", plan_of(routed))
+    assert joined and not any(re.search(r"[\[ ]text#", columns) for columns in joined)
+    assert_same_rows(routed, expected)
+    assert expected.count() == len(rows)
+
+
 def test_the_model_grows_with_the_corpus_and_prefers_the_learned_order(spark):
     texts = [prose(number, 500, 100_000) for number in range(40)]
     small, large = (train_language_model(documents(spark, enumerate(texts[:count]))) for count in (10, 40))
