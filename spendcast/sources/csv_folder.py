@@ -51,8 +51,10 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
     folders, files = spark.sql("SELECT '' AS file_path"), None
-    while not folders.isEmpty():
-        entries = checkpointed(folders.repartition("file_path").mapInArrow(list_entries, _ENTRIES))
+    while count := folders.count():
+        # Adaptive execution would give so short a list to one task, however many files its folders hold.
+        tasks = min(count, spark.sparkContext.defaultParallelism)
+        entries = checkpointed(folders.repartition(tasks).mapInArrow(list_entries, _ENTRIES))
         files = entries if files is None else files.union(entries)
         folders = entries.where(F.col("is_folder") & ~F.col("file_path").rlike(_UNFINISHED_OUTPUT))
     path = F.col("file_path")

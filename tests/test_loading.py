@@ -90,6 +90,14 @@ def test_a_file_or_a_pattern_is_not_taken_for_a_folder(target, tmp_path, name):
         loading.load_folder(f"{folder}/{name}", SPEND_FEED, target)
 
 
+def test_several_tasks_list_the_subfolders(spark, tmp_path):
+    files = {f"{month}/{day}.csv": spend_text("a") for month in range(12) for day in range(3)}
+    listed = csv_folder.read_deliveries(spark, put_files(tmp_path / "in", files))
+    task_of = listed.selectExpr("file_path", "spark_partition_id()").collect()
+    assert sorted(path for path, _ in task_of) == sorted(files)
+    assert len({task for _, task in task_of}) == min(12, spark.sparkContext.defaultParallelism)
+
+
 def test_settled_files_are_not_opened_again_but_a_backdated_one_still_loads(target, tmp_path, monkeypatch):
     def read_blocks(deliveries, real=csv_folder.read_blocks):
         opened.extend(row.file_path for row in deliveries.collect())
