@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendcast.channels import SPEND_COLUMNS
 from spendcast.functions.periods import PERIOD, period_of
 from spendcast.operators.monthly import model_channel, revenue_per_month
+from spendcast.operators.skew import count_copies
 
 
 def month_coverage(spend: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -60,5 +61,5 @@ def spend_reconciliation(spend: DataFrame, revenue: DataFrame) -> DataFrame:
 
 def repeated_spend(spend: DataFrame) -> DataFrame:
     """List the rows that occur more than once, with their number of `copies` and the cost that the extra ones add."""
-    repeated = spend.groupBy(*spend.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    repeated = count_copies(spend).where(F.col("copies") > 1)
     return repeated.withColumn("excess_cost", (F.col("copies") - 1) * F.col("total_cost"))

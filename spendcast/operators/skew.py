@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from spendcast.session import checkpointed, shuffle_partitions
 
 CROWDED_ROWS = 100_000
+COUNTED_ROWS_PER_TASK = 2_000_000
 
 _PIECES_PER_TASK = 4
+_HASH_BUCKETS = 1 << 15
 
 
 def crowded_keys(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
@@ -24,6 +26,28 @@ def crowded_keys(rows: DataFrame, key: str, tasks: int | None = None) -> DataFra
     return sizes.where(F.col("pieces") > 1)
 
 
+def count_copies(rows: DataFrame, rows_per_task: int = COUNTED_ROWS_PER_TASK) -> DataFrame:
+    """Return each distinct row with its number of `copies`, for a table in which most rows may be unique.
+
+    A plain grouping holds all distinct rows of an input split, and a well compressed split has very many. Here the rows
+    are first dealt out to as many tasks as their number calls for. Only the hash buckets that a crowded row swells are
+    counted before the shuffle, so that its copies never meet in one task.
+    """
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = [key for key, size in sizes.items() if size > total / _HASH_BUCKETS + CROWDED_ROWS]
+    tasks = max(math.ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    if not crowded:
+        return counted(rows.repartition(tasks, *rows.columns))
+    is_crowded = bucket.isin(crowded)
+    return counted(rows.where(~is_crowded).repartition(tasks, *rows.columns)).union(counted(rows.where(is_crowded)))
+
+
 def number_copies(rows: DataFrame, piece_rows: int = CROWDED_ROWS) -> DataFrame:
     """Add `copy`, which numbers equal rows from 0. They are counted and written out again in pieces, not gathered."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendcast.operators import sliders, splits
 from spendcast.operators.features import complete_rows
 from spendcast.operators.ranking import with_sort_position
-from spendcast.operators.skew import crowded_keys, forward_fill, gather_evenly, number_copies
+from spendcast.operators.skew import count_copies, crowded_keys, forward_fill, gather_evenly, number_copies
 from spendcast.regression.basis import Basis
 from spendcast.regression.markets import fit_markets, predict_by_market
 from spendcast.session import literal_frame
@@ -59,6 +59,23 @@ def test_only_a_crowded_group_is_split_over_tasks(spark):
     assert gathered.count() == 900_000
 
 
+def test_more_rows_are_counted_by_more_tasks(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    counted = count_copies(spark.range(1_000 * tasks, numPartitions=1), rows_per_task=1_000)
+    shares = dict(counted.groupBy(F.spark_partition_id()).agg(F.sum("copies")).collect())
+    assert sum(shares.values()) == 1_000 * tasks
+    assert max(shares.values()) < 1_200
+
+
+def test_a_crowded_row_is_counted_apart_from_the_others(spark, capsys):
+    counted = count_copies(spark.range(300_000).selectExpr("IF(id < 100000, id % 99000, NULL) AS value"))
+    expected = {value: 2 if value < 1_000 else 1 for value in range(99_000)} | {None: 200_000}
+    found = counted.collect()
+    assert len(found) == len(expected) and dict(found) == expected
+    counted.explain()
+    assert "Union" in capsys.readouterr().out
+
+
 def test_copies_are_numbered_across_pieces(spark):
     rows = literal_frame(spark, [("often",)] * 7 + [(None,)] * 3 + [("once",)], "value string")
     expected = [(value, copy) for value, count in (("often", 7), (None, 3), ("once", 1)) for copy in range(count)]

@@ -33,6 +33,12 @@ def test_monthly_spend_reads_three_columns_and_sums_before_it_shuffles(plan_of):
     assert operators(plan).index("HashAggregate") < operators(plan).index("Exchange")
 
 
+def test_no_task_holds_a_whole_split_to_find_repeated_spend(plan_of):
+    steps = operators(plan_of(campaigns.repeated_spend_audit))
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("HashAggregate")
+
+
 def test_the_history_filter_reaches_the_scan(plan_of):
     plan = plan_of(budgets.budget_history)
     assert "Not(EqualTo(month,July))" in plan
